@@ -36,24 +36,28 @@ def removal_funnel(rows: DataFrame, steps: Sequence[str], scope: Sequence[str] =
 
 
 def omission_funnel(rows: DataFrame, rules: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
-    """The unattempted rows, and the sittings and students that have any, after each recoding rule.
+    """The unattempted rows, and the sittings and students that have any, after each of ``rules``.
 
-    ``rows`` have their ``omit_reason`` but are not recoded yet. A sitting or student joins the
-    count with its first unattempted row.
+    ``rows`` are not recoded yet. They have an ``omit_reason``, and a ``reason`` if one of the rules
+    removes them instead. A row's mark has one bit for each step at which it is there and
+    unattempted, so that of a sitting or student is the union of the bits of its rows.
     """
     names = ", ".join(["string(NULL)", *(f"'{name}'" for name in rules)])
-    first_step = f"if(attempted, int(array_position(array({names}), omit_reason)) - 1, 0)"
+    step_of = f"(nullif(int(array_position(array({names}), {{}})), 0) - 1)"
+    first = f"if(attempted, {step_of.format('omit_reason')}, 0)"
+    end = f"coalesce({step_of.format('reason')}, {len(rules) + 1})"
+    mark = f"greatest(shiftleft(1, {end}) - shiftleft(1, {first}), 0)"
     omitted = rows.where("NOT attempted OR omit_reason IS NOT NULL")
     units = {"sittings": "activity_id", "students": "student_id"}
-    tallies = _tally(omitted, first_step, "min", units, scope, last_step=len(rules))
-    so_far, added = "sum(if(mark <= step, {}, 0))", "sum(if(step > 0, if(mark = step, {}, 0), NULL))"
+    tallies = _tally(omitted, mark, "bit_or", units, scope, last_step=len(rules))
+    now, before = "bit_get(mark, step)", "if(step > 0, bit_get(mark * 2, step), NULL)"
     counts = {
-        "omitted_rows": so_far.format("response_rows"),
-        "sittings": so_far.format("sittings"),
-        "students": so_far.format("students"),
-        "added_rows": added.format("response_rows"),
-        "added_sittings": added.format("sittings"),
-        "added_students": added.format("students"),
+        "omitted_rows": f"sum({now} * response_rows)",
+        "sittings": f"sum({now} * sittings)",
+        "students": f"sum({now} * students)",
+        "added_rows": f"sum(({now} - {before}) * response_rows)",
+        "added_sittings": f"sum(({now} - {before}) * sittings)",
+        "added_students": f"sum(({now} - {before}) * students)",
     }
     return summarize(tallies, [*scope, "step"], **counts).selectExpr(
         *scope, "step", f"{_label(['start', *rules])} AS rule", *counts
@@ -72,12 +76,12 @@ def before_and_after(rows: DataFrame, kept: str) -> DataFrame:
 def _tally(
     rows: DataFrame,
     mark: str,
-    extreme: str,
+    combine: str,
     units: Mapping[str, str],
     scope: Sequence[str],
     last_step: int,
 ) -> DataFrame:
-    """Count rows by their ``mark``, and each kind of unit by the ``extreme`` mark of its rows.
+    """Count rows by their ``mark``, and units by the aggregate ``combine`` of their rows' marks.
 
     The few resulting counts are repeated for every ``step`` from 0, so that no step lacks a row.
     """
@@ -85,7 +89,7 @@ def _tally(
     groups = (
         rows.selectExpr(*scope, *units.values(), f"{mark} AS row_mark", f"{mark} AS unit_mark")
         .groupingSets([[*scope, key] for key in keys], *scope, *keys)
-        .agg(F.expr(f"{extreme}(unit_mark) AS mark"), F.expr("count(*) AS size"))
+        .agg(F.expr(f"{combine}(unit_mark) AS mark"), F.expr("count(*) AS size"))
     )
     counts = {name: f"count({column})" for name, column in units.items()}
     counts["response_rows"] = "sum(if(row_mark IS NULL, 0, size))"

@@ -28,13 +28,13 @@ class CleaningRun:
     """Applies the rules to ``responses``, and offers the outcome from several angles.
 
     Nothing is filtered along the way: every answer and sitting is tagged with the step that removes
-    it. However many rules are on, that takes three staged tables, each computed on first use:
+    it. However many rules are on, that takes three passes over the answers, each made on first use
+    and staged:
 
-    1. the profile of every sitting, which the disqualifying rules judge;
-    2. the answers, tagged by the rules that remove or recode single rows;
-    3. the totals of every sitting after recoding, which the remaining rules judge.
+    1. profile every sitting, and let the disqualifying rules judge it;
+    2. tag the answers by the rules that remove or recode single rows;
+    3. total every sitting after recoding, and let the remaining rules judge it.
 
-    The answers are read three times, so pass ``responses.staged()`` if they are costly to compute.
     Sittings that differ in a ``scope`` column are cleaned as if the others did not exist, which
     lets many projects share one run, and even a sitting.
     """
@@ -46,7 +46,7 @@ class CleaningRun:
         lookups: Lookups | None = None,
         scope: Sequence[str] = (),
     ) -> None:
-        self.responses, self.settings, self.scope = responses, settings, tuple(scope)
+        self._responses, self.settings, self.scope = responses, settings, tuple(scope)
         self.lookups = lookups or Lookups()
         if not settings.by_section:
             self.lookups = replace(self.lookups, section_map=None)
@@ -76,8 +76,9 @@ class CleaningRun:
         return self._with_reason(self._screened)
 
     def prepared_rows(self) -> DataFrame:
-        """All answers that entered the run, unchanged."""
-        return self._tagged_rows.drop("dropped_at", "omit_reason", "repeat_omitted")
+        """All answers that entered the run, unchanged, with the columns of their sitting."""
+        answers = self._answers.selectExpr(*self._responses.answers.columns)
+        return self._responses.with_sitting(answers)
 
     def recoded_rows(self) -> DataFrame:
         """The answers that reach the recoding rules, after recoding."""
@@ -114,8 +115,9 @@ class CleaningRun:
 
     def omission_funnel(self) -> DataFrame:
         """How many answers, sittings and students each recoding rule left unattempted."""
-        rows = self._tagged_rows.where(self.chain.reaches("too_fast"))
-        names = [rule.name for rule in self.chain.of(Phase.RECODE)]
+        rows = self._with_reason(self._tagged_rows.where(self.chain.reaches("repeat")))
+        recodes = self.chain.of(Phase.RECODE)
+        names = [r.name for r in self.chain.rules if r in recodes or r.name == "repeat_removed"]
         return ledger.omission_funnel(rows, names, self.scope)
 
     def _applicable_rules(self) -> list[str]:
@@ -137,54 +139,51 @@ class CleaningRun:
 
     @cached_property
     def _answers(self) -> DataFrame:
-        """The answers with ``attempted``, and with ``dropped_at`` as the section map decides it."""
+        """The answers with what the lists say of them, and ``dropped_at`` by the section map."""
         attempted = F.expr("response IS NOT NULL")
         if self.settings.blank_codes:
             attempted &= ~F.expr("response").isin(*self.settings.blank_codes)
-        answers, final = self.responses.answers, self.chain.final_step
-        if not self.settings.by_section:
-            return derive(answers, attempted=attempted, dropped_at=str(final))
-        keys, section = self.responses.match_on, ["template_name", "section_title"]
-        forms = self.responses.sittings.selectExpr(*keys, "template_name").distinct()
-        rows = attach(answers, forms, keys, match_nulls=True)
-        rows = flag_listed(rows, self.lookups.section_map, section, "is_mapped")
-        dropped_at = f"if(is_mapped, {final}, {self.chain.step('unmapped_section')})"
-        rows = rows.selectExpr(*answers.columns, f"{dropped_at} AS dropped_at")
-        return stage(derive(rows, attempted=attempted), "mapped-answers")
+        rules = self.chain.of(Phase.ROW, Phase.RECODE)
+        rows = self.lookups.attach_for(self._responses.answers, rules)
+        dropped_at = str(self.chain.final_step)
+        if self.settings.by_section:
+            keys, section = self._responses.match_on, ["template_name", "section_title"]
+            forms = self._responses.sittings.selectExpr(*keys, "template_name").distinct()
+            rows = attach(rows, forms, keys, match_nulls=True)
+            rows = flag_listed(rows, self.lookups.section_map, section, "is_mapped")
+            dropped_at = f"if(is_mapped, {dropped_at}, {self.chain.step('unmapped_section')})"
+        rows = derive(rows, attempted=attempted, dropped_at=dropped_at)
+        return stage(rows.drop("template_name", "is_mapped"), "answers")
 
     @cached_property
     def _profile(self) -> DataFrame:
-        keys = self.responses.match_on
+        keys = self._responses.match_on
         counted = self.chain.reaches("deleted_student")
-        profile = self.responses.with_sitting(facts.profile_sittings(self._answers, keys, counted))
+        profile = self._responses.with_sitting(facts.profile_sittings(self._answers, keys, counted))
         if "section_over_time" in self.chain:
-            sections = self.responses.with_sitting(scores.section_totals(self._answers, keys))
+            sections = self._responses.with_sitting(scores.section_totals(self._answers, keys))
             limited = scores.score_sections(sections, self.lookups.section_map)
             overrun = limited.where("section_minutes > section_minutes_allowed")
             profile = flag_listed(profile, overrun, ["activity_id"], "has_section_over_time")
         return stage(profile, "sitting-profiles")
 
-    @cached_property
-    def _limited_profile(self) -> DataFrame:
-        return with_form_limits(self._profile, self.test_map)
-
     @cached_property
     def _screened(self) -> DataFrame:
-        sittings = self._limited_profile
+        sittings = with_form_limits(self._profile, self.test_map)
         if "deleted_student" in self.chain:
             deleted = facts.deleted_sittings(self._profile)
             student = [*self.scope, "student_id"]
             sittings = flag_listed(sittings, deleted, student, "student_has_deleted")
-        return derive(sittings, dropped_at=self.chain.first_step(Phase.SCREEN))
+        screened = derive(sittings, dropped_at=self.chain.first_step(Phase.SCREEN))
+        return stage(screened, "screened-sittings")
 
     @cached_property
     def _tagged_rows(self) -> DataFrame:
-        chain, keys = self.chain, self.responses.match_on
+        chain, keys = self.chain, self._responses.match_on
         sittings = self._screened.selectExpr(
             *keys, *self.scope, "timestamp_created", "dropped_at AS screened_at"
         )
         rows = attach(self._answers, sittings, keys, match_nulls=True)
-        rows = self.lookups.attach_for(rows, chain.of(Phase.ROW, Phase.RECODE))
         first_removal = f"least(dropped_at, screened_at, {chain.first_step(Phase.ROW)})"
         if "repeat" in chain or "repeat_removed" in chain:
             # Which rows are repeats depends on which rows the earlier rules leave.
@@ -212,7 +211,7 @@ class CleaningRun:
         totals = scores.section_totals(self._recoded_rows.where(counted), self._sitting)
         if not self.settings.by_section:
             return totals
-        forms = self._limited_profile.selectExpr(
+        forms = self._screened.selectExpr(
             *self._sitting, "template_name", "response_threshold AS form_threshold"
         )
         totals = attach(totals, forms, self._sitting)
@@ -244,12 +243,12 @@ class CleaningRun:
             has_missing_position=f"bool_or({self._kept} AND item_section_position IS NULL)",
             last_row_dropped_at="max(dropped_at)",
         )
-        sittings = self._limited_profile.drop("total_minutes").join(totals, self._sitting)
+        sittings = self._screened.drop("total_minutes").join(totals, self._sitting)
         if self.settings.by_section or "slow_section" in self.chain:
             sittings = sittings.join(self._section_facts(), self._sitting, "left")
         sittings = self.lookups.attach_for(sittings, self.chain.of(Phase.VERDICT))
         judged = sittings.selectExpr(
-            *self.responses.sittings.columns,
+            *self._responses.sittings.columns,
             "row_count",
             "num_questions",
             *attempts,
@@ -262,10 +261,11 @@ class CleaningRun:
         if "retake" not in self.chain:
             return self._judged
         flagged = facts.flag_retakes(self._judged, self.chain.reaches("retake"), self.scope)
-        return flagged.selectExpr(
+        verdicts = flagged.selectExpr(
             "* EXCEPT (dropped_at, is_retake)",
             f"least(dropped_at, {self.chain.first_step(Phase.RETAKE)}) AS dropped_at",
         )
+        return stage(verdicts, "verdicts")
 
     @cached_property
     def _fates(self) -> DataFrame:

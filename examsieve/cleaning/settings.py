@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from examsieve.cleaning.rules import Mode, in_order
+from examsieve.cleaning.rules import RULES, Mode, in_order
 
 DEFAULT_RULES = frozenset(
     {
@@ -126,6 +126,10 @@ PRESETS = {
         disable=["deleted", "over_time", "incomplete"],
         derive_test_map=True,
     ),
+    # Everything that can be held against a record, for calibrating high-stakes items.
+    "strict": CleaningSettings(frozenset(RULES)).change(
+        disable=["after_cutoff", "repeat_removed", "no_item_info", "section_over_time"]
+    ),
     # Practice sessions, judged only by the number of attempts.
     "bank": CleaningSettings(frozenset({"staged", "short_session"}), question_bank=True),
     # Tests judged only by the attempts in each section.

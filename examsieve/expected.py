@@ -2,11 +2,13 @@
 
 Each statement lies in the ``sql`` folder beside its job, in DuckDB's dialect. They are written for
 clarity and not for scale, and share no logic with the jobs, which makes them a fair test. A first
-line of the form ``-- uses: a, b`` lets a statement read other statements as if they were tables.
+line of the form ``-- uses: a, b`` lets a statement read other statements as if they were tables, and
+``{{name}}`` stands for a whole statement, to run it over tables that the enclosing query redefines.
 """
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from graphlib import TopologicalSorter
 from importlib import resources
@@ -30,7 +32,8 @@ def statement(name: str) -> str:
         uses[current] = heading.partition(_USES)[2].replace(",", " ").split()
         pending += [used for used in uses[current] if used not in uses]
     steps = (f"{step} AS (\n{_texts()[step]})" for step in TopologicalSorter(uses).static_order())
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    whole = "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    return re.sub(r"\{\{(\w+)\}\}", lambda nested: statement(nested[1]), whole)
 
 
 @cache

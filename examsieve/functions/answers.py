@@ -21,18 +21,20 @@ def canonical_answer(answer: str, *, keep_order: bool = False) -> Column:
     repeats go, and the rest is sorted as text: ``'c, a,A|B'`` gives ``'1,3|2'``. Ordering
     questions need ``keep_order``, which leaves choices in the order of their first mention.
     """
-    choices = f"""
-        array_distinct(transform(
-            transform(split(part, ',', -1), choice -> btrim(choice, {_WHITE_SPACE})),
-            choice -> if(
-                octet_length(choice) = 1 AND choice RLIKE '[A-Za-z]',
-                string(ascii(choice) % 32),
-                choice)))"""
-    if not keep_order:
-        choices = f"sort_array({choices})"
-    # Most answers are a single digit, which needs none of the splitting.
+    order = "" if keep_order else "sort_array"
+
+    def rejoined(choices: str) -> str:
+        part = f"array_join({order}(array_distinct({choices})), ',')"
+        return rf"array_join(transform(split({answer}, r'\|', -1), part -> {part}), '|')"
+
+    as_given = "split(part, ',', -1)"
+    respelled = f"""transform(
+        transform({as_given}, choice -> btrim(choice, {_WHITE_SPACE})),
+        choice -> if(octet_length(choice) = 1 AND choice RLIKE '[A-Za-z]',
+                     string(ascii(choice) % 32),
+                     choice))"""
+    # Most answers are one number or a list of numbers, and can skip some or all of the work.
     return F.expr(f"""
-        if(octet_length({answer}) = 1 AND {answer} >= '0' AND {answer} <= '9',
-           {answer},
-           array_join(transform(split({answer}, '[|]', -1), part -> array_join({choices}, ',')),
-                      '|'))""")
+        CASE WHEN NOT {answer} RLIKE '[^0-9]' THEN {answer}
+             WHEN NOT {answer} RLIKE '[^0-9,|]' THEN {rejoined(as_given)}
+             ELSE {rejoined(respelled)} END""")

@@ -75,7 +75,7 @@ class CleanedStore:
             students = students.union(self._students_of_changed_forms(number, lookups.test_map))
         students = stage(students.distinct(), "affected-students")
 
-        history = self._prepare(self._responses.read(keys=students)).staged()
+        history = self._prepare(self._responses.read(keys=students))
         run = CleaningRun(history, self._settings.change(derive_test_map=False), lookups)
         self._cleaned.upsert(number, run.cleaned(), replacing=students)
 

@@ -46,7 +46,7 @@ def fit_response_times(
         cells, observations="sum(answers)", log_time="sum(answers * log_time) / sum(answers)"
     )
     start = packed.items["log_time"].to_numpy()
-    demand = packed.fit(_terms, start, 0.0, tolerance=1e-4, max_dense=max_dense)
+    demand = packed.fit(_terms, start, 0.0, tolerance=1e-9, max_dense=max_dense)
     students = packed.student_table(partial(_paces, demand=demand), ["pace", "answers"])
     return ResponseTimeFit(
         packed.item_table(typical_milliseconds=np.exp(demand)).drop("log_time"),

@@ -1,7 +1,7 @@
 """Item versions and their declared keys.
 
-These tables have the size of the item bank, however many sittings there are. Their windows cover
-the versions of one item, after copies have been merged.
+These tables have the size of the item bank, however many sittings there are. They are shuffled once,
+by item, and their windows cover the versions of one item after copies have been merged.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from examsieve.functions import canonical_answer, strip_white_space
 from examsieve.operators.grouping import derive, summarize, where_filled
-from examsieve.schemas import VERSION
+from examsieve.schemas import ITEM, VERSION
 
 # The interaction tags of questions in which the order of the choices does not matter.
 ORDER_INSENSITIVE_TAGS = (
@@ -76,7 +76,7 @@ def refresh_max_points(content: DataFrame, catalogue: DataFrame) -> DataFrame:
     described = content.selectExpr("* EXCEPT (max_points)", "false AS from_catalogue")
     rows = lower_item_names(described.unionByName(points, allowMissingColumns=True))
     versions = summarize(
-        where_filled(rows, VERSION),
+        where_filled(rows, VERSION).repartition(*ITEM),
         VERSION,
         in_both="bool_or(from_catalogue) AND bool_or(NOT from_catalogue)",
         is_blank="""bool_or(NOT from_catalogue AND interaction_tag IS NULL

@@ -87,7 +87,7 @@ class LogContext:
             types="collect_set(if(item_type = 'question', struct(interaction_type), NULL))",
         )
         return cls(
-            attach(titles.distinct(), sittings, ["activity_id"]),
+            stage(attach(titles.distinct(), sittings, ["activity_id"]), "sections"),
             items.selectExpr("item_id", "field_test", "inline_outer(types)"),
         )
 

@@ -114,6 +114,20 @@ def clean_default_preset(
     return run.sittings().selectExpr("activity_id", "student_id", "reason", *totals)
 
 
+def clean_strict_preset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The funnel of a run with every optional rule and all of the analysts' lists and limits.
+
+    Writes the cleaned rows, the funnel and the rejects.
+    """
+    run = steps.start_run(Tables(spark, data_dir), PRESETS["strict"])
+    run.require_input()
+    folder = ReportFolder(spark, output_dir)
+    _deliver(run, folder)
+    return folder.read("cleaning_funnel")
+
+
 def clean_bank_sessions(
     spark: SparkSession,
     data_dir: str,

@@ -23,6 +23,7 @@ class Loading:
 
     Attributes:
         required_columns: Rows without these are dropped, as are those without student or sitting.
+        line_breaks_in_fields: Switch off if extract files have none, so that Spark can split them.
         rescore_rationale: Take the scores of rationale questions from the event log.
         ordered_types: Interaction types in whose answers the order of the choices is kept.
         extra_columns: Further response or sitting columns to carry into the cleaned responses.
@@ -31,6 +32,7 @@ class Loading:
     """
 
     required_columns: Sequence[str] = ()
+    line_breaks_in_fields: bool = True
     rescore_rationale: bool = False
     ordered_types: Sequence[str] = ()
     extra_columns: Sequence[str] = ()

@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 from examsieve.concurrency import run_together
 from examsieve.operators import lists, reports
 from examsieve.operators.cohort import Cohort
-from examsieve.operators.columns import conform_columns
 from examsieve.operators.grouping import derive, stack
 from examsieve.operators.matrices import headings
 from examsieve.plans import steps
 from examsieve.plans.parameters import ProjectParameters
-from examsieve.plans.projects import CLEANING
+from examsieve.plans.projects import Project
 from examsieve.sources import files
-from examsieve.sources.bundle import ReportFolder
 from examsieve.sources.scratch import new_folder, stage
 from examsieve.sources.tables import Tables
 
@@ -130,10 +128,9 @@ class _SharedRun:
             frame.where(f"project_no = {number}").drop("project_no") for frame in self._outputs
         )
         order = steps.project_item_list(self._tables, project)
-        folder = files.child(files.child(root, project.report_name), CLEANING)
-        responses = steps.in_display_order(lists.restrict_to_items(cleaned, order), project.loading)
-        ReportFolder(self._tables.spark, folder).write(
-            clean_responses=conform_columns(responses, style=project.header_style),
+        listed = lists.restrict_to_items(cleaned, order)
+        Project(self._tables, project, root).report_folder().write(
+            clean_responses=steps.in_display_order(listed, project.loading),
             cleaning_funnel=steps.in_step_order(funnel),
             reject_ledger=steps.in_ledger_order(rejects),
             item_statistics=steps.in_list_order(items, order),

@@ -13,7 +13,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from examsieve.operators import events, lists, matrices, prepare, reports
-from examsieve.operators.columns import conform_columns
 from examsieve.operators.grouping import attach
 from examsieve.plans import steps
 from examsieve.plans.parameters import ProjectParameters, read_parameters
@@ -50,7 +49,7 @@ def run_project(
     cleaning.run.require_input()
     tables = {**cleaning.core_reports(), **cleaning.further_reports()}
     ReportFolder(spark, project.folder(DIAGNOSTICS)).write(**cleaning.diagnostics())
-    folder = ReportFolder(spark, project.folder(CLEANING))
+    folder = project.report_folder()
     folder.write(**tables)
     return steps.table_totals({name: folder.read(name) for name in tables}, _SCORE_COLUMNS)
 
@@ -87,8 +86,7 @@ def pull_and_report(
     if not (reuse_pull and project.is_pulled()):
         project.pull()
     cleaning = ProjectCleaning(project.with_extracts(project.folder(PULL)), parameters)
-    folder = ReportFolder(spark, project.folder(CLEANING))
-    folder.write(**cleaning.core_reports())
+    project.report_folder().write(**cleaning.core_reports())
     return cleaning.item_report
 
 
@@ -105,11 +103,18 @@ class Project:
         """The folder of one stage."""
         return files.child(self._root, name)
 
+    def report_folder(self) -> ReportFolder:
+        """Where the cleaning stage writes its reports."""
+        styles = {"clean_responses": self._parameters.header_style}
+        return ReportFolder(self._spark, self.folder(CLEANING), styles)
+
     def with_extracts(self, folder: str | None) -> Tables:
         """The warehouse's tables, with the three extracts taken from ``folder`` if one is given."""
         if folder is None:
             return self._tables
-        return self._tables.replace(**extracts.read_extracts(self._spark, folder))
+        line_breaks = self._parameters.loading.line_breaks_in_fields
+        found = extracts.read_extracts(self._spark, folder, line_breaks_in_fields=line_breaks)
+        return self._tables.replace(**found)
 
     def pull(self) -> None:
         """Export the cohort's responses, sittings and content, and then the parameters used."""
@@ -166,9 +171,8 @@ class ProjectCleaning:
 
     def core_reports(self) -> dict[str, DataFrame]:
         """The cleaned responses, the funnel, the rejects and the item report, each in order."""
-        responses = steps.in_display_order(self._cleaned, self._parameters.loading)
         return {
-            "clean_responses": conform_columns(responses, style=self._parameters.header_style),
+            "clean_responses": steps.in_display_order(self._cleaned, self._parameters.loading),
             **steps.account_of(self.run),
             "item_statistics": steps.in_list_order(self.item_report, self._order),
         }

@@ -39,7 +39,7 @@ def item_statistics_by_form(
     tables = Tables(spark, data_dir)
     versions = steps.versions(tables)
     run = steps.start_run(tables, settings, item_versions=versions)
-    inferred = keys.infer_keys(run.responses.joined())
+    inferred = keys.infer_keys(run.prepared_rows())
     report = reports.item_statistics_by_form(run.cleaned(), inferred, versions)
     return _publish("item_statistics_by_form", report, output_dir)
 

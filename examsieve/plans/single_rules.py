@@ -84,9 +84,9 @@ def screen_slow_sittings(
     """Every sitting's minutes, and the time limit that it broke. Writes the others' responses."""
     tables = Tables(spark, data_dir)
     responses = prepare.ResponseSet(
-        prepare.load_responses(tables["responses"]),
+        stage(prepare.load_responses(tables["responses"]), "loaded"),
         prepare.load_sittings(tables["activities"], ["template_name"]),
-    ).staged()
+    )
     sittings = tag(
         responses.with_sitting(facts.sitting_minutes(responses.answers)),
         ["over_time", "slow_item", "slow_section", "slow_sitting"],

@@ -88,7 +88,7 @@ def start_run(
         extra_columns=[*loading.extra_columns, *scope],
     )
     side_tables = lookups(tables, item_versions, settings, loading)
-    return CleaningRun(responses.staged(), settings, side_tables, scope)
+    return CleaningRun(responses, settings, side_tables, scope)
 
 
 def lookups(

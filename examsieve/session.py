@@ -17,6 +17,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One cleaning run generates several hundred classes; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # The plan is rendered for listeners after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

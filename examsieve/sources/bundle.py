@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from examsieve.concurrency import run_together
+from examsieve.operators.columns import conform_columns
 from examsieve.sources import files
 from examsieve.sources.delimited import read_delimited, write_delimited
 from examsieve.sources.scratch import new_folder
@@ -62,16 +63,27 @@ class Bundle:
 
 
 class ReportFolder:
-    """CSV reports with headers in one folder; a new one in the shared folder if none is given."""
+    """CSV reports with headers in one folder; a new one in the shared folder if none is given.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    ``header_styles`` gives the case style in which the headers of the named reports are written.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        header_styles: Mapping[str, str] | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = str(folder or new_folder(spark, "reports"))
+        self._header_styles = header_styles or {}
         self._schemas: dict[str, T.StructType] = {}
 
     def write(self, **reports: DataFrame) -> None:
         """Write each report under its name, replacing an earlier one."""
         self._schemas.update({name: frame.schema for name, frame in reports.items()})
+        for name in reports.keys() & self._header_styles.keys():
+            reports[name] = conform_columns(reports[name], style=self._header_styles[name])
         run_together(
             self.spark,
             [

@@ -43,13 +43,14 @@ def read_delimited(
     separator: str = ",",
     *,
     line_breaks_in_fields: bool = True,
+    line_end: str = "\n",
 ) -> DataFrame:
     """Read files with headers into ``schema``, by position. A bad record stops the job.
 
     Spark cannot split a file whose fields may hold line breaks. That is harmless for the part
     files of :func:`write_delimited`; switch it off for one huge file without any.
     """
-    layout = {"multiLine": True, "lineSep": "\n"} if line_breaks_in_fields else {}
+    layout = {"multiLine": True, "lineSep": line_end} if line_breaks_in_fields else {}
     return (
         spark.read.schema(schema)
         .options(sep=separator, mode="FAILFAST", timestampNTZFormat=_TIME_FORMAT)

@@ -45,12 +45,16 @@ def read_extract(
     """
     path = files.child(folder, EXTRACT_FILES[table])
     declared = {field.name: field.dataType for field in TABLE_SCHEMAS[table]}
-    headers = map(snake_case, spark.read.csv(path, sep="\t", **DIALECT).columns)
+    first_line = "".join(row.value for row in spark.read.text(path, lineSep="\n").take(1))
+    headers = map(snake_case, first_line.split("\t"))
     names = [HEADER_ALIASES.get(header, header) for header in headers]
     if missing := sorted(set(REQUIRED_COLUMNS[table]) - set(names)):
         raise ValueError(f"{path} lacks the columns {missing}.")
     schema = T.StructType([T.StructField(n, declared.get(n, T.StringType())) for n in names])
-    rows = read_delimited(spark, path, schema, "\t", line_breaks_in_fields=line_breaks_in_fields)
+    line_end = "\r\n" if first_line.endswith("\r") else "\n"
+    rows = read_delimited(
+        spark, path, schema, "\t", line_breaks_in_fields=line_breaks_in_fields, line_end=line_end
+    )
     return rows.selectExpr(
         *(
             name if name in names else f"CAST(NULL AS {kind.simpleString()}) AS {name}"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -11,14 +13,14 @@ from pyspark.sql import DataFrame
 
 from examsieve.schemas import TABLE_SCHEMAS
 
-_SPARK_TYPES = {
-    "BIGINT": "bigint",
-    "INTEGER": "int",
-    "DOUBLE": "double",
-    "VARCHAR": "string",
-    "BOOLEAN": "boolean",
-    "TIMESTAMP": "timestamp_ntz",
-    "DATE": "date",
+_ARROW_TYPES = {
+    "BIGINT": pa.int64(),
+    "INTEGER": pa.int32(),
+    "DOUBLE": pa.float64(),
+    "VARCHAR": pa.string(),
+    "BOOLEAN": pa.bool_(),
+    "TIMESTAMP": pa.timestamp("us"),
+    "DATE": pa.date32(),
 }
 
 
@@ -58,12 +60,26 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, connection, sql: str) -> None:
-    """The frame has the columns, types and rows of the query."""
+def assert_matches_sql(result: DataFrame | pa.Table, connection, sql: str) -> None:
+    """The result has the columns, types and rows of the query."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     expected = connection.sql(sql)
-    types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
-    assert frame.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(rows_of(frame), expected.fetchall())
+    assert table.column_names == list(expected.columns)
+    assert table.schema.types == [_ARROW_TYPES[str(kind)] for kind in expected.types]
+    assert_same_rows(rows_of(table), expected.fetchall())
+
+
+def records(connection, sql: str) -> list[dict]:
+    """The rows of a query, by column name."""
+    result = connection.sql(sql)
+    names = list(result.columns)
+    return [dict(zip(names, row)) for row in result.fetchall()]
+
+
+def in_background(cases: Mapping[str, Callable[[], object]]) -> dict[str, Future]:
+    """Compute slow cases side by side; a failure is raised in the test that asks for its result."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(case) for name, case in cases.items()}
 
 
 def _close(a: object, b: object) -> bool:
