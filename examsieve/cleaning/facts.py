@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from examsieve.cleaning.rules import IS_DELETED, STAGED_ITEM_ID
 from examsieve.operators.grouping import attach, sort_key, summarize
 from examsieve.schemas import ITEM, SITTING
+from examsieve.sources.scratch import stage
 
 # Times are summed as doubles, so that a nonsensical one cannot overflow.
 _MILLISECONDS = "double(coalesce(milliseconds_used, 0))"
@@ -101,26 +102,33 @@ def deleted_sittings(sittings: DataFrame) -> DataFrame:
 
 def flag_repeats(rows: DataFrame, among: str = "true", scope: Sequence[str] = ()) -> DataFrame:
     """Add ``is_repeat``: the student met this item version earlier, ``among`` the same rows."""
-    order = ["timestamp_created", "activity_id", "item_position"]
-    return _flag_later(rows, [*scope, "student_id", "content_item_id"], order, among, "is_repeat")
+    exposures = _Sequences([*scope, "student_id", "content_item_id"], ["item_position"], among)
+    # Staged, so that Spark knows their size in time to spare the rows a shuffle if they are few.
+    return exposures.flag_later(rows, stage(exposures.firsts(rows), "first-exposures"), "is_repeat")
 
 
 def flag_retakes(sittings: DataFrame, among: str = "true", scope: Sequence[str] = ()) -> DataFrame:
     """Add ``is_retake``: the student sat this form earlier, ``among`` the same sittings."""
-    order = ["timestamp_created", "activity_id"]
-    return _flag_later(sittings, [*scope, "student_id", "template_name"], order, among, "is_retake")
-
-
-def _flag_later(
-    frame: DataFrame, group: Sequence[str], order: Sequence[str], among: str, name: str
-) -> DataFrame:
-    """Flag the dated rows that come strictly after the first of their group.
-
-    Only groups of several rows are joined back, which keeps the lookup small.
-    """
-    takes_part = f"({among}) AND timestamp_created IS NOT NULL"
-    place = sort_key(*order)
-    firsts = summarize(frame.where(takes_part), group, _first=f"min({place})", _rows="count(*)")
-    return attach(frame, firsts.where("_rows > 1"), group, "left").selectExpr(
-        "* EXCEPT (_first, _rows)", f"coalesce({takes_part} AND {place} > _first, false) AS {name}"
-    )
+    takes = _Sequences([*scope, "student_id", "template_name"], [], among)
+    return takes.flag_later(sittings, takes.firsts(sittings), "is_retake")
+
+
+class _Sequences:
+    """Dated rows in groups, ordered by their sitting's creation, its id, and ``tie_breakers``."""
+
+    def __init__(self, group: Sequence[str], tie_breakers: Sequence[str], among: str) -> None:
+        self._group = group
+        self._takes_part = f"({among}) AND timestamp_created IS NOT NULL"
+        self._place = sort_key("timestamp_created", "activity_id", *tie_breakers)
+
+    def firsts(self, rows: DataFrame) -> DataFrame:
+        """The first place of each group that has more than one row; most have just one."""
+        first = f"if(count(*) > 1, min({self._place}), NULL)"
+        groups = summarize(rows.where(self._takes_part), self._group, _first=first)
+        return groups.where("_first IS NOT NULL")
+
+    def flag_later(self, rows: DataFrame, firsts: DataFrame, name: str) -> DataFrame:
+        """Flag the rows that come strictly after the first of their group."""
+        is_later = f"coalesce({self._takes_part} AND {self._place} > _first, false)"
+        flagged = attach(rows, firsts, self._group, "left")
+        return flagged.selectExpr("* EXCEPT (_first)", f"{is_later} AS {name}")

@@ -36,7 +36,8 @@ class CleaningRun:
     3. total every sitting after recoding, and let the remaining rules judge it.
 
     Sittings that differ in a ``scope`` column are cleaned as if the others did not exist, which
-    lets many projects share one run, and even a sitting.
+    lets many projects share one run, and even a sitting. Work that only needs scores is faster
+    without ``keep_answer_text``; answers and keys then read as null.
     """
 
     def __init__(
@@ -45,7 +46,9 @@ class CleaningRun:
         settings: CleaningSettings,
         lookups: Lookups | None = None,
         scope: Sequence[str] = (),
+        keep_answer_text: bool = True,
     ) -> None:
+        self._keep_answer_text = keep_answer_text
         self._responses, self.settings, self.scope = responses, settings, tuple(scope)
         self.lookups = lookups or Lookups()
         if not settings.by_section:
@@ -140,7 +143,7 @@ class CleaningRun:
     @cached_property
     def _answers(self) -> DataFrame:
         """The answers with what the lists say of them, and ``dropped_at`` by the section map."""
-        attempted = F.expr("response IS NOT NULL")
+        attempted = F.expr("attempted")
         if self.settings.blank_codes:
             attempted &= ~F.expr("response").isin(*self.settings.blank_codes)
         rules = self.chain.of(Phase.ROW, Phase.RECODE)
@@ -153,6 +156,8 @@ class CleaningRun:
             rows = flag_listed(rows, self.lookups.section_map, section, "is_mapped")
             dropped_at = f"if(is_mapped, {dropped_at}, {self.chain.step('unmapped_section')})"
         rows = derive(rows, attempted=attempted, dropped_at=dropped_at)
+        if not self._keep_answer_text:
+            rows = derive(rows, response="string(NULL)", correct_answer="string(NULL)")
         return stage(rows.drop("template_name", "is_mapped"), "answers")
 
     @cached_property

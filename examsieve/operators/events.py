@@ -32,6 +32,7 @@ REBUILT_COLUMNS = tuple(
 )
 _SLOT = ("activity_id", "item_position", "content_item_id")
 _COMPARED = {"status": "item_status", "score": "item_score", "time": "milliseconds_used"}
+_SIDES = {"in_log": "bool_or(in_log)", "in_extract": "bool_or(in_extract)"}
 
 
 def submissions(events: DataFrame) -> DataFrame:
@@ -124,14 +125,20 @@ class LogContext:
         ).drop("submission", "last_event")
 
 
-def rebuild_responses(events: DataFrame, context: LogContext) -> DataFrame:
-    """Every student's final answer, time and status for each item placed in a sitting."""
+def rebuild_responses(
+    events: DataFrame, context: LogContext, *, keep_copies: bool = False
+) -> DataFrame:
+    """Every student's final answer, time and status for each item placed in a sitting.
+
+    Work that repeated placements cannot affect should ``keep_copies``, which saves a shuffle.
+    """
     rows = context.responses(placements(events), latest_events(events))
-    return rows.selectExpr(*REBUILT_COLUMNS).distinct()
+    rebuilt = rows.selectExpr(*REBUILT_COLUMNS)
+    return rebuilt if keep_copies else rebuilt.distinct()
 
 
 def rebuild_some_responses(events: DataFrame, context: LogContext, placed: DataFrame) -> DataFrame:
-    """Like :func:`rebuild_responses` for a small share of the placements, such as one cohort's.
+    """The responses, with copies, of a small share of the placements, such as one cohort's.
 
     The log is narrowed to the placed item versions, and to the range of instance ids of each. That
     filter has the size of the item bank, so the raw log is never shuffled. Sittings and names would
@@ -143,13 +150,13 @@ def rebuild_some_responses(events: DataFrame, context: LogContext, placed: DataF
     )
     relevant = attach(events, stage(ranges, "instance-ranges"), ["item_id"])
     latest = latest_events(relevant.where("parent_instance_id BETWEEN low AND high"))
-    return context.responses(placed, latest).selectExpr(*REBUILT_COLUMNS).distinct()
+    return context.responses(placed, latest).selectExpr(*REBUILT_COLUMNS)
 
 
 def as_extract(rebuilt: DataFrame) -> DataFrame:
-    """Rebuilt responses in the columns of a delivered extract."""
+    """The distinct rebuilt responses, in the columns of a delivered extract."""
     return derive(
-        rebuilt,
+        rebuilt.distinct(),
         source_system=f"'{LOGGED_SYSTEM}'",
         history_db_id=f"'{LOGGED_DATABASE}'",
         item_section_position="item_position",
@@ -193,30 +200,34 @@ def extract_log_mismatches(responses: DataFrame, rebuilt: DataFrame) -> DataFram
     rows = responses.selectExpr(*columns, "false AS logged").unionByName(
         rebuilt.selectExpr(*columns, "true AS logged")
     )
-    cases = " ".join(f"WHEN grouping({c}) = 0 THEN '{kind}'" for kind, c in _COMPARED.items())
-    values = (
-        where_filled(rows, _SLOT)
-        .groupingSets([[*_SLOT, column] for column in _COMPARED.values()], *columns)
-        .agg(
-            F.expr(f"CASE {cases} END AS kind"),
-            F.expr("bool_or(logged) AS in_log"),
-            F.expr("bool_or(NOT logged) AS in_extract"),
-        )
+    records = summarize(
+        where_filled(rows, _SLOT), columns, in_log="bool_or(logged)", in_extract="bool_or(NOT logged)"
     )
-    sides = {"in_log": "bool_or(in_log)", "in_extract": "bool_or(in_extract)"}
-    differs = {f"{k}_differs": f"bool_or(kind = '{k}' AND in_log != in_extract)" for k in _COMPARED}
-    slots = stage(summarize(values, _SLOT, **sides, **differs), "slots")
-    kinds = ", ".join(f"if({kind}_differs, '{kind}', NULL)" for kind in _COMPARED)
-    mismatches = slots.selectExpr(
-        *_SLOT,
-        f"""explode(CASE WHEN NOT in_log THEN array('only_extract')
-                         WHEN NOT in_extract THEN array('only_log')
-                         ELSE array({kinds}) END) AS kind""",
-    ).where("kind IS NOT NULL")
-    shared = summarize(slots, ["activity_id"], **sides).where("in_log AND in_extract")
+    records = stage(records, "compared-records")
+    # Only a slot with a record that one side lacks can differ, and few have one.
+    suspects = records.where("in_log != in_extract").selectExpr(*_SLOT).distinct()
+    mismatches = _slot_mismatches(attach(records, suspects, _SLOT, "left_semi"))
+    shared = summarize(records, ["activity_id"], **_SIDES).where("in_log AND in_extract")
     return attach(mismatches, shared, ["activity_id"], "left_semi")
 
 
+def _slot_mismatches(records: DataFrame) -> DataFrame:
+    cases = " ".join(f"WHEN grouping({c}) = 0 THEN '{kind}'" for kind, c in _COMPARED.items())
+    by_value = [[*_SLOT, column] for column in _COMPARED.values()]
+    values = records.groupingSets(by_value, *_SLOT, *_COMPARED.values()).agg(
+        F.expr(f"CASE {cases} END AS kind"),
+        *(F.expr(f"{sql} AS {name}") for name, sql in _SIDES.items()),
+    )
+    differences = ", ".join(
+        f"if(bool_or(kind = '{kind}' AND in_log != in_extract), '{kind}', NULL)" for kind in _COMPARED
+    )
+    kinds = f"""CASE WHEN NOT bool_or(in_log) THEN array('only_extract')
+                     WHEN NOT bool_or(in_extract) THEN array('only_log')
+                     ELSE array({differences}) END"""
+    slots = summarize(values, _SLOT, kinds=kinds)
+    return slots.selectExpr(*_SLOT, "explode(kinds) AS kind").where("kind IS NOT NULL")
+
+
 def answer_changes(events: DataFrame) -> DataFrame:
     """Per item version, how often answers were sent again, and what that did to the score."""
     scored = "struct(event_timestamp, event_id, item_score)"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examsieve.functions import canonical_answer
@@ -76,8 +76,7 @@ def load_sittings(activities: DataFrame, columns: Sequence[str] = SITTING_COLUMN
 
 def as_delivered(loaded: DataFrame) -> DataFrame:
     """Loaded responses in the columns that the rules expect, with answers spelled as given."""
-    named = lower_item_names(loaded).withColumnRenamed("raw_response", "response")
-    return named.selectExpr(*SITTING, *ANSWER_COLUMNS, "response IS NOT NULL AS attempted")
+    return _conform(loaded, "raw_response").selectExpr(*SITTING, *ANSWER_COLUMNS, "attempted")
 
 
 def prepare(
@@ -93,17 +92,19 @@ def prepare(
     Choices keep their order for the interaction types in ``ordered_types``. ``extra_columns`` of
     either input are carried along.
     """
-    of_sitting = [name for name in extra_columns if name not in loaded.columns]
-    of_answer = [name for name in extra_columns if name in loaded.columns]
+    always = {*SITTING_IN_DATABASE, *ANSWER_COLUMNS, *SITTING_COLUMNS, "max_points", "correct_answer"}
+    extra = [name for name in extra_columns if name not in always]
+    of_answer = [name for name in extra if name in loaded.columns]
+    of_sitting = [name for name in extra if name not in of_answer]
     response = canonical_answer("raw_response")
     if ordered_types:
         in_order = canonical_answer("raw_response", keep_order=True)
         is_ordered = F.col("interaction_type").isin(*ordered_types)
         response = F.when(is_ordered, in_order).otherwise(response)
-    answers = derive(loaded, content_item_name="lower(content_item_name)", response=response)
+    answers = _conform(loaded, response)
     return ResponseSet(
         attach(
-            answers.selectExpr(*SITTING_IN_DATABASE, *ANSWER_COLUMNS, *of_answer),
+            answers.selectExpr(*SITTING_IN_DATABASE, *ANSWER_COLUMNS, "attempted", *of_answer),
             versions.selectExpr(*VERSION, "max_points", "correct_answer"),
             VERSION,
         ),
@@ -144,3 +145,12 @@ def reconcile_content(loaded: DataFrame, content: DataFrame) -> DataFrame:
         response_rows="count_if(answered)",
     )
     return versions.where("side IS NOT NULL")
+
+
+def _conform(loaded: DataFrame, response: str | Column) -> DataFrame:
+    return derive(
+        loaded,
+        content_item_name="lower(content_item_name)",
+        response=response,
+        attempted="raw_response IS NOT NULL",
+    )

@@ -18,7 +18,7 @@ def item_discrimination(
     spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT
 ) -> DataFrame:
     """How well each question of each form separates strong from weak students."""
-    cleaned = steps.start_run(Tables(spark, data_dir), settings).cleaned()
+    cleaned = steps.start_scoring_run(Tables(spark, data_dir), settings).cleaned()
     return item_analysis.item_discrimination(cleaned)
 
 
@@ -37,7 +37,7 @@ def form_reliability(
 ) -> DataFrame:
     """The internal consistency of each fixed form, as coefficient alpha."""
     loading = Loading(extra_columns=["activity_type"])
-    cleaned = steps.start_run(Tables(spark, data_dir), settings, loading=loading).cleaned()
+    cleaned = steps.start_scoring_run(Tables(spark, data_dir), settings, loading=loading).cleaned()
     return item_analysis.form_reliability(cleaned.where(f"NOT {IS_BANK}"))
 
 
@@ -45,7 +45,7 @@ def inter_item_correlations(
     spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT
 ) -> DataFrame:
     """The correlation of scores on every pair of questions, to find redundant or dependent ones."""
-    cleaned = steps.start_run(Tables(spark, data_dir), settings).cleaned()
+    cleaned = steps.start_scoring_run(Tables(spark, data_dir), settings).cleaned()
     return item_pairs.inter_item_correlations(cleaned)
 
 
@@ -53,7 +53,7 @@ def score_norms(
     spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT
 ) -> DataFrame:
     """Every cleaned sitting's percentile rank and T score among the sittings of its form."""
-    sittings = steps.start_run(Tables(spark, data_dir), settings).sittings()
+    sittings = steps.start_scoring_run(Tables(spark, data_dir), settings).sittings()
     return item_analysis.score_norms(sittings.where("reason IS NULL"))
 
 
@@ -61,7 +61,7 @@ def item_drift(
     spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT
 ) -> DataFrame:
     """Each question's easiness month by month against its past, to spot leaked or dated items."""
-    return item_analysis.item_drift(steps.start_run(Tables(spark, data_dir), settings).cleaned())
+    return item_analysis.item_drift(steps.start_scoring_run(Tables(spark, data_dir), settings).cleaned())
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def item_sample_sizes(
     spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT
 ) -> DataFrame:
     """Each question's students before cleaning, against its remaining attempts on each form."""
-    run = steps.start_run(Tables(spark, data_dir), settings)
+    run = steps.start_scoring_run(Tables(spark, data_dir), settings)
     return audit.item_sample_sizes(run.prepared_rows(), run.cleaned())
 
 
@@ -71,7 +71,7 @@ def score_frequencies(
     spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT, wide: bool = False
 ) -> DataFrame:
     """How many students earned each score on each question; ``wide`` gives a column per score."""
-    counts = audit.score_frequencies(steps.start_run(Tables(spark, data_dir), settings).cleaned())
+    counts = audit.score_frequencies(steps.start_scoring_run(Tables(spark, data_dir), settings).cleaned())
     return audit.frequency_table(stage(counts, "frequencies"), "score") if wide else counts
 
 

@@ -20,7 +20,7 @@ def disqualify_sittings(
     spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT
 ) -> DataFrame:
     """First stage: every sitting, with the reason why its record cannot be trusted, if any."""
-    sittings = steps.start_run(Tables(spark, data_dir), settings).disqualifications()
+    sittings = steps.start_scoring_run(Tables(spark, data_dir), settings).disqualifications()
     return sittings.selectExpr("activity_id", "student_id", "template_name", "row_count", "reason")
 
 
@@ -51,7 +51,7 @@ def sitting_verdicts(
     spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT
 ) -> DataFrame:
     """Third stage: every sitting, with the first rule that removes it, or null if it is kept."""
-    sittings = steps.start_run(Tables(spark, data_dir), settings).sittings()
+    sittings = steps.start_scoring_run(Tables(spark, data_dir), settings).sittings()
     return sittings.selectExpr("activity_id", "student_id", "enrollment_id", "template_id", "reason")
 
 
@@ -78,7 +78,7 @@ def cleaning_funnel(
     spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT
 ) -> DataFrame:
     """The sittings, students, items and rows at the start, removed by each rule, and at the end."""
-    return steps.start_run(Tables(spark, data_dir), settings).funnel()
+    return steps.start_scoring_run(Tables(spark, data_dir), settings).funnel()
 
 
 def reject_ledger(
@@ -88,7 +88,7 @@ def reject_ledger(
     settings: CleaningSettings = PROJECT,
 ) -> DataFrame:
     """Whose records were removed, on which enrollment and form, and why. Also written as CSV."""
-    rejects = steps.start_run(Tables(spark, data_dir), settings).rejects()
+    rejects = steps.start_scoring_run(Tables(spark, data_dir), settings).rejects()
     ReportFolder(spark, output_dir).write(reject_ledger=steps.in_ledger_order(rejects))
     return rejects
 
@@ -97,7 +97,7 @@ def omission_funnel(
     spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT
 ) -> DataFrame:
     """How many responses, sittings and students each recoding rule adds to the unattempted ones."""
-    return steps.start_run(Tables(spark, data_dir), settings).omission_funnel()
+    return steps.start_scoring_run(Tables(spark, data_dir), settings).omission_funnel()
 
 
 def clean_default_preset(

@@ -87,8 +87,10 @@ def rescore_rationale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_log_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the extract's rows, statuses, scores or times disagree with the event log."""
-    responses = Tables(spark, data_dir)["responses"]
-    return events.extract_log_mismatches(responses, rebuild_responses(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    log, context = tables["item_events"], steps.log_context(tables)
+    rebuilt = events.rebuild_responses(log, context, keep_copies=True)
+    return events.extract_log_mismatches(tables["responses"], rebuilt)
 
 
 def answer_changes(spark: SparkSession, data_dir: str) -> DataFrame:

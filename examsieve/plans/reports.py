@@ -25,7 +25,7 @@ def item_statistics(
     """How often each question was seen and attempted, and how easy it is. Also written as CSV."""
     tables = Tables(spark, data_dir)
     versions = steps.versions(tables)
-    cleaned = steps.start_run(tables, settings, item_versions=versions).cleaned()
+    cleaned = steps.start_scoring_run(tables, settings, item_versions=versions).cleaned()
     return _publish("item_statistics", reports.item_statistics(cleaned, versions), output_dir)
 
 
@@ -51,7 +51,7 @@ def activity_summary(
     settings: CleaningSettings = PROJECT,
 ) -> DataFrame:
     """Each cleaned sitting's score, weighted by points. Also written as CSV."""
-    cleaned = steps.start_run(Tables(spark, data_dir), settings).cleaned()
+    cleaned = steps.start_scoring_run(Tables(spark, data_dir), settings).cleaned()
     return _publish("activity_summary", reports.activity_summary(cleaned), output_dir)
 
 
@@ -65,7 +65,7 @@ def student_summary(
 
     Also written as CSV, with an ``incl_<form>`` column for each form.
     """
-    run = steps.start_run(Tables(spark, data_dir), settings)
+    run = steps.start_scoring_run(Tables(spark, data_dir), settings)
     panel = None if settings.question_bank else run.test_map
     students = stage(reports.student_summary(run.cleaned(), panel), "student-summary")
     ReportFolder(spark, output_dir).write(student_summary=steps.wide_student_summary(students))
@@ -76,7 +76,7 @@ def student_item_totals(
     spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT
 ) -> DataFrame:
     """Each student's cleaned work counted in questions, with first and last test dates."""
-    return reports.student_item_totals(steps.start_run(Tables(spark, data_dir), settings).cleaned())
+    return reports.student_item_totals(steps.start_scoring_run(Tables(spark, data_dir), settings).cleaned())
 
 
 def student_item_matrix(
@@ -119,7 +119,7 @@ def restrict_to_item_list(
     """
     tables = Tables(spark, data_dir)
     order = steps.item_list(tables, list_name)
-    cleaned = steps.start_run(tables, settings).cleaned()
+    cleaned = steps.start_scoring_run(tables, settings).cleaned()
     ReportFolder(spark, output_dir).write(item_list_effect=steps.item_list_effect(cleaned, order))
     return lists.restrict_to_items(cleaned, order).selectExpr(
         *SITTING,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from examsieve.cleaning import CleaningSettings, Lookups, facts, omit, tag
 from examsieve.cleaning.ledger import reject_ledger
 from examsieve.operators import lists, prepare
-from examsieve.operators.grouping import attach, derive, summarize
+from examsieve.operators.grouping import attach, summarize
 from examsieve.plans import steps
 from examsieve.schemas import SITTING, VERSION
 from examsieve.sources.bundle import Bundle, ReportFolder
@@ -68,9 +68,9 @@ def drop_repeat_items(
 ) -> DataFrame:
     """Each student's first exposure to each item version. Writes the others' rejects."""
     shown = [*_PLACE, "timestamp_created", "item_status", "item_score"]
-    flagged = facts.flag_repeats(steps.delivered_responses(Tables(spark, data_dir)).joined())
-    reason = "if(is_repeat, 'repeat_removed', NULL) AS reason"
-    rows = stage(flagged.selectExpr(*shown, "enrollment_id", "template_id", reason), "exposures")
+    joined = steps.delivered_responses(Tables(spark, data_dir)).joined()
+    exposures = stage(joined.selectExpr(*shown, "enrollment_id", "template_id"), "exposures")
+    rows = tag(facts.flag_repeats(exposures), ["repeat_removed"])
     ReportFolder(spark, output_dir).write(reject_ledger=reject_ledger(rows))
     return rows.where("reason IS NULL").selectExpr(*shown)
 
@@ -125,8 +125,7 @@ def keep_first_administration(
     tables = Tables(spark, data_dir)
     answered = tables["responses"].selectExpr(*SITTING).distinct()
     sittings = attach(prepare.load_sittings(tables["activities"]), answered, SITTING)
-    flagged = derive(facts.flag_retakes(sittings), reason="if(is_retake, 'retake', NULL)")
-    flagged = stage(flagged, "administrations")
+    flagged = stage(tag(facts.flag_retakes(sittings), ["retake"]), "administrations")
     ReportFolder(spark, output_dir).write(reject_ledger=reject_ledger(flagged))
     loaded = prepare.load_responses(tables["responses"])
     return attach(loaded, flagged.where("reason IS NULL"), SITTING).selectExpr(

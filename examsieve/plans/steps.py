@@ -77,6 +77,7 @@ def start_run(
     loaded: DataFrame | None = None,
     loading: Loading = Loading(),
     scope: Sequence[str] = (),
+    keep_answer_text: bool = True,
 ) -> CleaningRun:
     """Load and prepare the responses, unless they are given as ``loaded``, and set up a run."""
     item_versions = versions(tables) if item_versions is None else item_versions
@@ -88,7 +89,12 @@ def start_run(
         extra_columns=[*loading.extra_columns, *scope],
     )
     side_tables = lookups(tables, item_versions, settings, loading)
-    return CleaningRun(responses, settings, side_tables, scope)
+    return CleaningRun(responses, settings, side_tables, scope, keep_answer_text)
+
+
+def start_scoring_run(tables: Tables, settings: CleaningSettings, **options) -> CleaningRun:
+    """Like :func:`start_run`, for jobs that look at scores and verdicts but at no answer's text."""
+    return start_run(tables, settings, keep_answer_text=False, **options)
 
 
 def lookups(

@@ -38,16 +38,17 @@ def results(request, spark, data_dir, outputs):
     start_run, lock = steps.start_run, threading.Lock()
 
     @cache
-    def project_run():
-        run = start_run(steps.Tables(spark, data_dir))
+    def project_run(keep_answer_text):
+        run = start_run(steps.Tables(spark, data_dir), keep_answer_text=keep_answer_text)
         run.cleaned()
         return run
 
     def start_or_share(tables, settings=steps.PRESETS["project"], **options):
-        if settings != steps.PRESETS["project"] or options.keys() - {"item_versions"}:
+        is_special = options.keys() - {"item_versions", "keep_answer_text"}
+        if is_special or settings != steps.PRESETS["project"]:
             return start_run(tables, settings, **options)
         with lock:
-            return project_run()
+            return project_run(options.get("keep_answer_text", True))
 
     def run(name):
         writes = "output_dir" in inspect.signature(JOBS[name]).parameters
