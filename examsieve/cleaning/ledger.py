@@ -1,4 +1,4 @@
-"""The account of a cleaning run, read off its tagged records in one pass instead of one per rule."""
+"""The account of a cleaning run, read off its tagged records in one pass for all rules."""
 
 from __future__ import annotations
 

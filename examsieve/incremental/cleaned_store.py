@@ -93,5 +93,5 @@ class CleanedStore:
     def _students_of_changed_forms(self, number: int, test_map: DataFrame) -> DataFrame:
         form = ["template_name", "num_questions"]
         changed = attach(test_map, self._test_map(before=number), form, "left_anti")
-        sittings = attach(self._lengths.read(before=number), changed, ["template_name"], "left_semi")
-        return sittings.selectExpr("student_id")
+        earlier = self._lengths.read(before=number)
+        return attach(earlier, changed, ["template_name"], "left_semi").selectExpr("student_id")

@@ -13,7 +13,7 @@ _SCHEMA = T.StructType([*RESPONSES]).add("pull_id", "long")
 
 
 class ResponseStore:
-    """All response columns and the ``pull_id`` that brought them, which is null for the first load."""
+    """All response columns, and the ``pull_id`` that brought them; null for the first load."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._table = KeyedTable(spark, folder, ["activity_id"], _SCHEMA)

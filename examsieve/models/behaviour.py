@@ -19,7 +19,7 @@ _TOLERANCE = 0.01
 
 
 def behaviour_features(responses: DataFrame, fast_milliseconds: float) -> DataFrame:
-    """Per sitting, the shares of omitted, unreached and hastily answered rows, and the mean time."""
+    """Per sitting, the shares of omitted, unreached and hasty rows, and the mean time."""
     is_fast = f"item_status = 'responded' AND milliseconds_used <= {fast_milliseconds}"
     spent = f"least(greatest(coalesce(milliseconds_used, 0), 0), {LONGEST_MILLISECONDS})"
     return summarize(
@@ -40,9 +40,8 @@ def cluster_sittings(features: DataFrame, clusters: int, seed: int = 1) -> DataF
     points = summarize(features.selectExpr(f"{point} AS point"), ["point"], weight="count(*)")
     centres = _fit_centres(stage(points, "behaviour-points"), clusters, seed)
     placed = derive(features, distances=_distances(point, centres))
-    return placed.selectExpr(
-        "* EXCEPT (distances)", "int(array_position(distances, array_min(distances))) - 1 AS cluster"
-    )
+    nearest = "int(array_position(distances, array_min(distances))) - 1"
+    return placed.selectExpr("* EXCEPT (distances)", f"{nearest} AS cluster")
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:

@@ -94,8 +94,8 @@ def _filter_sittings(activities: DataFrame, cohort: Cohort) -> DataFrame:
     )
     for comparison, date in ((">=", cohort.start_date), ("<=", cohort.end_date)):
         if date:
-            bound = f"TIMESTAMP_NTZ '{datetime.fromisoformat(date)}'"
-            sittings = sittings.where(f"{_DATE_COLUMNS[cohort.dates_apply_to]} {comparison} {bound}")
+            column, bound = _DATE_COLUMNS[cohort.dates_apply_to], datetime.fromisoformat(date)
+            sittings = sittings.where(f"{column} {comparison} TIMESTAMP_NTZ '{bound}'")
     if not cohort.include_tutor_mode:
         sittings = sittings.where("NOT tutor_mode <=> true")
     if not cohort.include_banks:

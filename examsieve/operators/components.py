@@ -33,8 +33,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
             .sortWithinPartitions("a")
             .selectExpr("a", "b", *(f"xxhash64({end}, {len(merges)}) AS lot_{end}" for end in "ab"))
         )
-        local = map_in_arrow(chunks, _local_roots, "node string, root string, lot long", chunk_edges)
-        roots = stage(local, "local-roots")
+        schema = "node string, root string, lot long"
+        roots = stage(map_in_arrow(chunks, _local_roots, schema, chunk_edges), "local-roots")
         merged = summarize(roots, ["node"], component="min(struct(lot, root)).root")
         merges.append(merged)
         links = attach(roots, merged, ["node"]).where("root != component")

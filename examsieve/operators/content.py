@@ -1,7 +1,7 @@
 """Item versions and their declared keys.
 
-These tables have the size of the item bank, however many sittings there are. They are shuffled once,
-by item, and their windows cover the versions of one item after copies have been merged.
+These tables have the size of the item bank, however many sittings there are. They are shuffled
+once, by item, and their windows cover the versions of one item after copies have been merged.
 """
 
 from __future__ import annotations

@@ -24,7 +24,7 @@ GLIMPSE_MILLISECONDS = 100
 # The source system whose sittings are logged, and the history database that it exports as.
 LOGGED_SYSTEM, LOGGED_DATABASE = "platform", "200"
 
-PLACEMENT = ("activity_id", "section_id", *INSTANCE, "item_name", "item_position", "scorable")
+PLACEMENT = (*INSTANCE, "activity_id", "section_id", "item_name", "item_position", "scorable")
 REBUILT_COLUMNS = tuple(
     name
     for name in RESPONSES.names
@@ -200,10 +200,8 @@ def extract_log_mismatches(responses: DataFrame, rebuilt: DataFrame) -> DataFram
     rows = responses.selectExpr(*columns, "false AS logged").unionByName(
         rebuilt.selectExpr(*columns, "true AS logged")
     )
-    records = summarize(
-        where_filled(rows, _SLOT), columns, in_log="bool_or(logged)", in_extract="bool_or(NOT logged)"
-    )
-    records = stage(records, "compared-records")
+    sides = {"in_log": "bool_or(logged)", "in_extract": "bool_or(NOT logged)"}
+    records = stage(summarize(where_filled(rows, _SLOT), columns, **sides), "compared-records")
     # Only a slot with a record that one side lacks can differ, and few have one.
     suspects = records.where("in_log != in_extract").selectExpr(*_SLOT).distinct()
     mismatches = _slot_mismatches(attach(records, suspects, _SLOT, "left_semi"))
@@ -219,7 +217,8 @@ def _slot_mismatches(records: DataFrame) -> DataFrame:
         *(F.expr(f"{sql} AS {name}") for name, sql in _SIDES.items()),
     )
     differences = ", ".join(
-        f"if(bool_or(kind = '{kind}' AND in_log != in_extract), '{kind}', NULL)" for kind in _COMPARED
+        f"if(bool_or(kind = '{kind}' AND in_log != in_extract), '{kind}', NULL)"
+        for kind in _COMPARED
     )
     kinds = f"""CASE WHEN NOT bool_or(in_log) THEN array('only_extract')
                      WHEN NOT bool_or(in_extract) THEN array('only_log')

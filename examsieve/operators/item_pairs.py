@@ -30,7 +30,7 @@ _NOISE = 1e-12
 
 
 def inter_item_correlations(cleaned: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
-    """The correlation of each pair of items, over the students with a score on both; two or more."""
+    """The correlation of each pair of items, over the two or more students with both scores."""
     scores = scored_attempts(earliest_exposures(cleaned, ["item_score"])).where(IS_SEEN)
     # A student has one score per item at most, so even a shared login's list is bounded.
     students = summarize(
@@ -74,6 +74,7 @@ def _tile_sums(students: pa.ListArray, tile_items: int) -> Iterator[pa.RecordBat
             has_b, b = tile(first_b)
             together = has_a.T @ has_b
             rows, columns = np.nonzero(np.triu(together, first_a - first_b + 1))
-            sums = [together, a.T @ has_b, has_a.T @ b, (a * a).T @ has_b, has_a.T @ (b * b), a.T @ b]
+            factors = [(a, has_b), (has_a, b), (a * a, has_b), (has_a, b * b), (a, b)]
+            sums = [together, *(left.T @ right for left, right in factors)]
             pair = [names.take(first_a + rows), names.take(first_b + columns)]
             yield pa.record_batch([*pair, *(s[rows, columns] for s in sums)], [*_PAIR, *_SUMS])

@@ -1,7 +1,7 @@
 """Keys as the responses show them, to fill in for declared keys or to check them.
 
-These take prepared responses with their sitting's columns; copies among them change nothing. An
-answer counts as credited if it scored exactly 1, unless the caller gives another condition.
+These take prepared responses with their sitting's columns. Finding keys is not affected by copies
+among them. An answer counts as credited if it scored exactly 1, unless the caller says otherwise.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from examsieve.operators.grouping import attach, derive, sort_key, summarize, where_filled
-from examsieve.schemas import ITEM
+from examsieve.schemas import ITEM, VERSION
 from examsieve.sources.scratch import stage
 
 CREDITED = "item_score = 1"
@@ -87,3 +87,21 @@ def describe_key_conflicts(prepared: DataFrame, credited: str = CREDITED) -> Dat
     return attach(answers.where("is_credited"), conflicts, ITEM, "left_semi").selectExpr(
         *ITEM, "response", "students", "first_date", "last_date"
     )
+
+
+def key_scoring_conflicts(prepared: DataFrame) -> DataFrame:
+    """The versions with scores that their declared key does not explain.
+
+    ``denied`` counts answers equal to the key without full points, and ``granted`` other answers
+    with full points. Many of either mean that the content and the scoring engine disagree.
+    """
+    judged = where_filled(prepared, ["response", "correct_answer", "item_score"])
+    versions = summarize(
+        judged.where("max_points > 0"),
+        [*VERSION, "correct_answer"],
+        answers="count(*)",
+        denied="count_if(response = correct_answer AND item_score < max_points)",
+        granted="count_if(response != correct_answer AND item_score >= max_points)",
+    )
+    conflicting = versions.where("denied + granted > 0")
+    return conflicting.selectExpr("*", "(denied + granted) / answers AS conflict_share")

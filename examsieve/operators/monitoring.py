@@ -20,16 +20,16 @@ REACH_PRECISION = 13
 def timing_quantiles(events: DataFrame) -> DataFrame:
     """Per item, its number of submissions and sketched percentiles of their time."""
     timed = where_filled(events.where(IS_SUBMISSION), ["item_name", "time_test_total"])
-    once = timed.selectExpr("event_id", "lower(item_name) AS item_name", "time_test_total").distinct()
+    named = timed.selectExpr("event_id", "lower(item_name) AS item_name", "time_test_total")
     shares = ", ".join(str(percent / 100) for percent in TIMING_PERCENTILES)
     items = summarize(
-        once,
+        named.distinct(),
         ["item_name"],
         submissions="count(*)",
         times=f"percentile_approx(time_test_total, array({shares}), {QUANTILE_ACCURACY})",
     )
-    named = (f"times[{n}] AS p{percent:02d}_ms" for n, percent in enumerate(TIMING_PERCENTILES))
-    return items.selectExpr("item_name", "submissions", *named)
+    times = (f"times[{n}] AS p{percent:02d}_ms" for n, percent in enumerate(TIMING_PERCENTILES))
+    return items.selectExpr("item_name", "submissions", *times)
 
 
 def item_reach(responses: DataFrame) -> DataFrame:

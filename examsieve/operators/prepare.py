@@ -34,6 +34,7 @@ SITTING_COLUMNS = (
     "tutor_mode",
     "activity_status",
 )
+VERSION_COLUMNS = ("max_points", "correct_answer")
 
 
 @dataclass(frozen=True)
@@ -90,12 +91,12 @@ def prepare(
     """Canonical answers to known ``versions``, with their points and key, and their sittings.
 
     Choices keep their order for the interaction types in ``ordered_types``. ``extra_columns`` of
-    either input are carried along.
+    either input are carried along; one that both have is the sitting's.
     """
-    always = {*SITTING_IN_DATABASE, *ANSWER_COLUMNS, *SITTING_COLUMNS, "max_points", "correct_answer"}
+    always = {*SITTING_IN_DATABASE, *ANSWER_COLUMNS, *SITTING_COLUMNS, *VERSION_COLUMNS}
     extra = [name for name in extra_columns if name not in always]
-    of_answer = [name for name in extra if name in loaded.columns]
-    of_sitting = [name for name in extra if name not in of_answer]
+    of_sitting = [name for name in extra if name in activities.columns]
+    of_answer = [name for name in extra if name not in of_sitting]
     response = canonical_answer("raw_response")
     if ordered_types:
         in_order = canonical_answer("raw_response", keep_order=True)
@@ -105,7 +106,7 @@ def prepare(
     return ResponseSet(
         attach(
             answers.selectExpr(*SITTING_IN_DATABASE, *ANSWER_COLUMNS, "attempted", *of_answer),
-            versions.selectExpr(*VERSION, "max_points", "correct_answer"),
+            versions.selectExpr(*VERSION, *VERSION_COLUMNS),
             VERSION,
         ),
         load_sittings(activities, ["history_db_id", *SITTING_COLUMNS, *of_sitting]),

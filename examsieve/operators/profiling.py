@@ -58,7 +58,8 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
             "within[jj] AS bb",
         )
     )
-    pooled_mean = "sum(size * {}.mean) OVER (PARTITION BY i, j) / sum(size) OVER (PARTITION BY i, j)"
+    per_pair = "OVER (PARTITION BY i, j)"
+    pooled_mean = f"sum(size * {{}}.mean) {per_pair} / sum(size) {per_pair}"
     centred = derive(
         parts, da=f"a.mean - {pooled_mean.format('a')}", db=f"b.mean - {pooled_mean.format('b')}"
     )
@@ -164,7 +165,9 @@ def timing_profile(rows: DataFrame, min_milliseconds: float) -> DataFrame:
     times = rows.where("milliseconds_used IS NOT NULL").selectExpr(
         f"explode({names}) AS content_item_name", "milliseconds_used AS ms", "response"
     )
-    counts = summarize(times, [*ITEM, "ms"], seen="count(*)", answers="count(response)")
+    counts = summarize(
+        _with_blank_row(times), [*ITEM, "ms"], seen="count(ms)", answers="count(response)"
+    )
     ordered = OrderedGroups(counts, ITEM, ["ms"])
     totals = summarize(
         ordered.rows,
@@ -197,5 +200,6 @@ def _interpolated_quantile(share: float) -> str:
 
 
 def _with_blank_row(frame: DataFrame) -> DataFrame:
+    """Add a row of nulls, which counts for nothing but gives an empty input its result rows."""
     blank = frame.sparkSession.range(1, numPartitions=1).select()
     return frame.unionByName(blank, allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """The jobs: functions of ``(spark, data_dir)`` that read the tables and return one DataFrame.
 
 A job that also writes reports or tables takes an ``output_dir``. Without one, it writes to a new
-folder under ``spark.checkpoint.dir`` and logs where. The ``sql`` folder states most results a second
-time, in plain SQL, for the tests to compare with.
+folder under ``spark.checkpoint.dir`` and logs where. The ``sql`` folder states most results a
+second time, in plain SQL, for the tests to compare with.
 """

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from examsieve.cleaning import PRESETS, CleaningSettings
-from examsieve.operators import item_analysis, item_pairs, linking
+from examsieve.operators import fairness, item_analysis, item_pairs, linking
 from examsieve.operators.cohort import IS_BANK
+from examsieve.operators.prepare import load_sittings
 from examsieve.plans import steps
 from examsieve.plans.parameters import Loading
 from examsieve.sources.tables import Tables
@@ -61,7 +63,35 @@ def item_drift(
     spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT
 ) -> DataFrame:
     """Each question's easiness month by month against its past, to spot leaked or dated items."""
-    return item_analysis.item_drift(steps.start_scoring_run(Tables(spark, data_dir), settings).cleaned())
+    cleaned = steps.start_scoring_run(Tables(spark, data_dir), settings).cleaned()
+    return item_analysis.item_drift(cleaned)
+
+
+def item_system_bias(
+    spark: SparkSession,
+    data_dir: str,
+    settings: CleaningSettings = PROJECT,
+    source_system: str = "legacy",
+) -> DataFrame:
+    """Whether each question is harder on one source system, which would forbid pooling its data."""
+    loading = Loading(extra_columns=["source_system"])
+    cleaned = steps.start_scoring_run(Tables(spark, data_dir), settings, loading=loading).cleaned()
+    return fairness.differential_functioning(cleaned, F.expr("source_system") == source_system)
+
+
+def form_speededness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many completed sittings of each form got to its end, to find forms short of time."""
+    tables = Tables(spark, data_dir)
+    sittings = load_sittings(tables["activities"], ["template_name", "activity_status"])
+    return fairness.form_speededness(tables["responses"], sittings)
+
+
+def cleaning_effect(
+    spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT
+) -> DataFrame:
+    """How far cleaning moves each question's easiness, to see what hinges on the rules."""
+    run = steps.start_scoring_run(Tables(spark, data_dir), settings)
+    return fairness.cleaning_effect(run.prepared_rows(), run.cleaned())
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,8 @@ def score_frequencies(
     spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT, wide: bool = False
 ) -> DataFrame:
     """How many students earned each score on each question; ``wide`` gives a column per score."""
-    counts = audit.score_frequencies(steps.start_scoring_run(Tables(spark, data_dir), settings).cleaned())
+    cleaned = steps.start_scoring_run(Tables(spark, data_dir), settings).cleaned()
+    counts = audit.score_frequencies(cleaned)
     return audit.frequency_table(stage(counts, "frequencies"), "score") if wide else counts
 
 
@@ -79,7 +80,8 @@ def response_frequencies(
     spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT, wide: bool = False
 ) -> DataFrame:
     """How many students gave each answer to each question; ``wide`` gives a column per answer."""
-    counts = audit.response_frequencies(steps.start_run(Tables(spark, data_dir), settings).cleaned())
+    cleaned = steps.start_run(Tables(spark, data_dir), settings).cleaned()
+    counts = audit.response_frequencies(cleaned)
     return audit.frequency_table(stage(counts, "frequencies"), "response") if wide else counts
 
 

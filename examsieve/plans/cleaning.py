@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from examsieve.cleaning import PRESETS, CleaningRun, CleaningSettings, Lookups, scores
+from examsieve.cleaning.ledger import REJECT_COLUMNS
 from examsieve.operators import lists
 from examsieve.operators.cohort import IS_BANK
 from examsieve.operators.grouping import attach
@@ -52,7 +53,7 @@ def sitting_verdicts(
 ) -> DataFrame:
     """Third stage: every sitting, with the first rule that removes it, or null if it is kept."""
     sittings = steps.start_scoring_run(Tables(spark, data_dir), settings).sittings()
-    return sittings.selectExpr("activity_id", "student_id", "enrollment_id", "template_id", "reason")
+    return sittings.selectExpr("activity_id", *REJECT_COLUMNS)
 
 
 def clean_responses(

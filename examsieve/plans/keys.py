@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from examsieve.operators import content, keys
+from examsieve.operators import content, keys, prepare
 from examsieve.plans import steps
 from examsieve.schemas import VERSION
 from examsieve.sources.tables import Tables
@@ -31,6 +33,18 @@ def key_catalogue(spark: SparkSession, data_dir: str, credited: str = keys.CREDI
 def describe_key_conflicts(
     spark: SparkSession, data_dir: str, credited: str = keys.CREDITED
 ) -> DataFrame:
-    """For questions with several keys, how many students were credited for each answer, and when."""
+    """For questions with several keys, how many students got credit for each answer, and when."""
     prepared = steps.prepared_with_copies(Tables(spark, data_dir)).joined()
     return keys.describe_key_conflicts(prepared, credited)
+
+
+def key_scoring_conflicts(
+    spark: SparkSession, data_dir: str, ordered_types: Sequence[str] = ("order-interaction",)
+) -> DataFrame:
+    """The item versions whose delivered scores contradict their declared key, and how often."""
+    tables = Tables(spark, data_dir)
+    loaded = prepare.load_responses(tables["responses"])
+    responses = prepare.prepare(
+        loaded, tables["activities"], steps.versions(tables), ordered_types=ordered_types
+    )
+    return keys.key_scoring_conflicts(responses.joined())

@@ -29,7 +29,7 @@ def canonical_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per item version: refreshed points, merged tags, a canonical key, no break screens."""
+    """Every item version but break screens, with fresh points, merged tags and a canonical key."""
     return steps.versions(Tables(spark, data_dir))
 
 
@@ -47,7 +47,7 @@ def prepare_responses(
     loaded = stage(prepare.load_responses(tables["responses"], required_columns), "loaded")
     inputs = loaded, tables["activities"], steps.versions(tables)
     ReportFolder(spark, output_dir).write(join_row_counts=prepare.join_row_counts(*inputs))
-    columns = [*prepare.ANSWER_COLUMNS, *prepare.SITTING_COLUMNS, "max_points", "correct_answer"]
+    columns = [*prepare.ANSWER_COLUMNS, *prepare.SITTING_COLUMNS, *prepare.VERSION_COLUMNS]
     return prepare.prepare(*inputs).joined().selectExpr(*SITTING, *columns)
 
 

@@ -20,7 +20,7 @@ def apply_response_delivery(
 ) -> DataFrame:
     """Merge the data folder's responses, as one delivery, into the cleaned table in ``state_dir``.
 
-    Verdicts that the new rows overturn are revised. ``delivery`` is its number; by default the next.
+    Verdicts that its rows overturn are revised. ``delivery`` is its number; by default the next.
     """
     tables = Tables(spark, data_dir)
     store = open_cleaned_store(tables, state_dir, settings)

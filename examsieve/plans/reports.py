@@ -76,7 +76,8 @@ def student_item_totals(
     spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT
 ) -> DataFrame:
     """Each student's cleaned work counted in questions, with first and last test dates."""
-    return reports.student_item_totals(steps.start_scoring_run(Tables(spark, data_dir), settings).cleaned())
+    cleaned = steps.start_scoring_run(Tables(spark, data_dir), settings).cleaned()
+    return reports.student_item_totals(cleaned)
 
 
 def student_item_matrix(
@@ -86,7 +87,8 @@ def student_item_matrix(
     style: MatrixStyle = MatrixStyle(),
 ) -> DataFrame:
     """Each student's score, answer and time on each item met, coded if omitted or not reached."""
-    return matrices.matrix_cells(steps.start_run(Tables(spark, data_dir), settings).cleaned(), style)
+    cleaned = steps.start_run(Tables(spark, data_dir), settings).cleaned()
+    return matrices.matrix_cells(cleaned, style)
 
 
 def export_matrices(

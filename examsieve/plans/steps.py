@@ -196,7 +196,7 @@ def wide_student_summary(students: DataFrame) -> DataFrame:
 def wide_matrices(
     cleaned: DataFrame, order: DataFrame | None, style: matrices.MatrixStyle
 ) -> dict[str, DataFrame]:
-    """The wide matrices by name: students by id, and the items of ``order`` or else all, by name."""
+    """The wide matrices, with students by id, and the items of ``order`` or else all by name."""
     cells = matrices.matrix_cells(cleaned, style)
     if order is None:
         cells = stage(cells, "matrix-cells")

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from examsieve.operators.grouping import attach, summarize
+from examsieve.operators.grouping import attach, derive, summarize
 from examsieve.sources import files
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 _COMMITTED = "_COMMITTED"
+_LOOKUP_RANGES = 64
 
 
 class KeyedTable:
@@ -57,35 +58,36 @@ class KeyedTable:
             changes = changes.unionByName(markers, allowMissingColumns=True)
         self._commit(changes, version, _CHANGES)
         if len(self._live_parts(None)) > self._compact_every:
-            # Sorted by key, so that a lookup can skip most of a snapshot's row groups.
-            current = self.read().selectExpr("*", "false AS _gone")
-            self._commit(current.sortWithinPartitions(*self._key), version, _SNAPSHOT)
+            self._commit(self.read().selectExpr("*", "false AS _gone"), version, _SNAPSHOT)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The rows as they are now, or were ``before`` a version.
 
-        ``keys`` narrows them, ahead of any other work, to its values of some of the key columns.
+        ``keys`` narrows them, ahead of any other work, to its values of some of the key columns. If
+        those include the first, and it is an id, the pages that hold none of them are not read.
         """
         parts = self._live_parts(before)
-        rows = self._scan(parts, keys)
+        rows = self._scan(parts)
+        if parts and keys is not None:
+            if dict(keys.dtypes).get(self._key[0]) == "bigint":
+                rows = rows.where(_covering_ranges(keys, self._key[0]))
+            rows = attach(rows, keys.distinct(), keys.columns, "left_semi", match_nulls=True)
         if len(parts) > 1:
             # The oldest part, usually by far the largest, only passes through the join.
-            newest = summarize(self._scan(parts[1:], keys), self._key, _newest="max(_version)")
+            revisions = rows.where(f"_version > {parts[0][0]}")
+            newest = summarize(revisions, self._key, _newest="max(_version)")
             rows = attach(rows, newest, self._key, "left", match_nulls=True)
             rows = rows.where("_newest IS NULL OR _version = _newest")
         return rows.where("NOT _gone").selectExpr(*self.columns)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one committed version wrote."""
-        return self._scan([(version, _CHANGES)], None).where("NOT _gone").selectExpr(*self.columns)
+        return self._scan([(version, _CHANGES)]).where("NOT _gone").selectExpr(*self.columns)
 
-    def _scan(self, parts: Sequence[tuple[int, str]], keys: DataFrame | None) -> DataFrame:
+    def _scan(self, parts: Sequence[tuple[int, str]]) -> DataFrame:
         if not parts:
             return self._spark.createDataFrame([], self._stored).limit(0)
-        rows = self._spark.read.schema(self._stored).parquet(*(self._path(*p) for p in parts))
-        if keys is None:
-            return rows
-        return attach(rows, keys.distinct(), keys.columns, "left_semi", match_nulls=True)
+        return self._spark.read.schema(self._stored).parquet(*(self._path(*p) for p in parts))
 
     def _live_parts(self, before: int | None) -> list[tuple[int, str]]:
         """The newest snapshot and the change sets after it, oldest first."""
@@ -103,7 +105,7 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         path = self._path(version, kind)
         stored = rows.selectExpr("*", f"{version:d}L AS _version").to(self._stored)
-        stored.write.parquet(path, mode="overwrite")
+        stored.sortWithinPartitions(self._key[0]).write.parquet(path, mode="overwrite")
         files.write_text(self._spark, f"{path}/{_COMMITTED}", "")
 
     def _is_committed(self, path: str) -> bool:
@@ -111,3 +113,17 @@ class KeyedTable:
 
     def _path(self, version: int, kind: str) -> str:
         return files.child(self._folder, f"{version:012d}-{kind}")
+
+
+def _covering_ranges(keys: DataFrame, column: str) -> str:
+    """SQL for a few ranges that hold all values of an id column, which a Parquet scan can use.
+
+    Ids are handed out in rising order, so those of one batch tend to lie close together.
+    """
+    ids = keys.selectExpr(f"{column} AS id")
+    extent = summarize(ids, [], extent="array(double(min(id)), double(max(id)))")
+    cell = f"width_bucket(id, extent[0], extent[1], {_LOOKUP_RANGES})"
+    cells = derive(derive(ids, extent=extent.scalar()), cell=cell).where("id IS NOT NULL")
+    ranges = summarize(cells, ["cell"], low="min(id)", high="max(id)").collect()
+    conditions = [f"{column} BETWEEN {row.low} AND {row.high}" for row in ranges]
+    return " OR ".join([f"{column} IS NULL", *conditions])

@@ -80,14 +80,15 @@ class LiveTable(ABC):
             return _STATE_SETTINGS
         # State partitions are never coalesced, and each is a database of its own.
         cores = self.spark.sparkContext.defaultParallelism
-        return {**_STATE_SETTINGS, _PARTITIONS: str(min(cores, int(self.spark.conf.get(_PARTITIONS))))}
+        partitions = min(cores, int(self.spark.conf.get(_PARTITIONS)))
+        return {**_STATE_SETTINGS, _PARTITIONS: str(partitions)}
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it.
 
-    ``dropDuplicates`` on a stream shuffles every copy to one task. An aggregate merges copies before
-    the shuffle, and a row is new as long as all its copies carry the time of a single batch.
+    ``dropDuplicates`` on a stream shuffles every copy to one task. An aggregate merges copies
+    before the shuffle, and a row is new as long as all its copies carry the time of one batch.
     """
     timed = stream.selectExpr("*", "current_timestamp() AS batch_time")
     seen = summarize(timed, stream.columns, is_new="min(batch_time) = max(batch_time)")

@@ -61,7 +61,7 @@ class WorkSessions(LiveTable):
 
     Spark's session windows need a watermark, and sort all of a sitting's events in one task. Here
     events are first merged per time slot as long as the gap, inside which no session can end. Only
-    those spans are sorted, with the sitting's stored sessions, so a late event can join two of them.
+    those spans are sorted, with the sitting's stored sessions, which a late event may so join.
     """
 
     def __init__(self, events: DataFrame, folder: str | None = None, gap_minutes: int = 30) -> None:
@@ -94,7 +94,8 @@ class WorkSessions(LiveTable):
 
     def _join_spans(self, spans: DataFrame) -> DataFrame:
         in_order = "PARTITION BY activity_id ORDER BY session_start"
-        reach = f"max(session_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        reach = f"max(session_end) OVER ({earlier})"
         marked = derive(
             spans, after_pause=f"session_start > {reach} + INTERVAL {self._gap_minutes:d} MINUTES"
         )
@@ -145,12 +146,8 @@ class AnswersAfterCompletion(LiveTable):
                         date(event_timestamp) + 1, NULL, event_timestamp)
                AS (day, first_today, last_yesterday)""",
         ).unionByName(self._completions.read(version, batch.selectExpr("activity_id")))
-        self._completions.upsert(
-            version,
-            summarize(
-                days, self._DAY, first_today="min(first_today)", last_yesterday="max(last_yesterday)"
-            ),
-        )
+        extremes = {"first_today": "min(first_today)", "last_yesterday": "max(last_yesterday)"}
+        self._completions.upsert(version, summarize(days, self._DAY, **extremes))
 
         arrived = self._judge(batch.where("is_completion IS NULL"), version)
         waiting = self._waiting.read(version, completed.selectExpr("activity_id"))

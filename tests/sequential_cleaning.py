@@ -79,7 +79,8 @@ class SequentialCleaning:
         return {row["entry"] for row in records(self.duck, entries)}
 
     def section(self, row: dict) -> dict | None:
-        return row["section_title"] and self.limits.get((row["template_name"], row["section_title"]))
+        title = row["section_title"]
+        return title and self.limits.get((row["template_name"], title))
 
     def drop(self, rule: str, hits: Callable, *by: str, on: bool | None = None) -> None:
         """Drop the rows that ``hits``, or with ``by`` the groups of rows that it hits."""
@@ -92,7 +93,8 @@ class SequentialCleaning:
         before, gone_ids = self.sizes(), set(map(id, gone))
         self.rows = [row for row in self.rows if id(row) not in gone_ids]
         self.funnel.append((rule, *(a - b for a, b in zip(before, self.sizes()))))
-        self.rejects |= {(r["student_id"], r["enrollment_id"], r["template_id"], rule) for r in gone}
+        for row in gone:
+            self.rejects.add((row["student_id"], row["enrollment_id"], row["template_id"], rule))
 
     def drop_sittings_with(self, rule: str, hits: Callable) -> None:
         self.drop(rule, lambda rows: any(map(hits, rows)), "activity_id")
@@ -140,7 +142,9 @@ class SequentialCleaning:
         if has_test_map:
             self.drop("unmapped_form", lambda r: r["form"] is None)
         if has_test_map and fixed_form:
-            self.drop("too_many_questions", lambda r: less(r["form"]["num_questions"], r["row_count"]))
+            self.drop(
+                "too_many_questions", lambda r: less(r["form"]["num_questions"], r["row_count"])
+            )
             self.drop("over_time", lambda r: less(r["form"]["minutes_allowed"], r["minutes"]))
         self.drop_by_sections(
             "section_over_time",
@@ -171,8 +175,9 @@ class SequentialCleaning:
         is_repeat = self.later_rows(("student_id", "content_item_id"), place)
         least, most = self.settings.min_milliseconds, self.settings.max_milliseconds
         self.omit("start", lambda r: False)
-        self.omit("before_cutoff", lambda r: any(less(r["timestamp_created"], c) for c in cutoffs(r)))
-        self.omit("after_cutoff", lambda r: any(less(c, r["timestamp_created"]) for c in cutoffs(r)))
+        created = "timestamp_created"
+        self.omit("before_cutoff", lambda r: any(less(r[created], date) for date in cutoffs(r)))
+        self.omit("after_cutoff", lambda r: any(less(date, r[created]) for date in cutoffs(r)))
         self.omit("listed_version", lambda r: r["content_item_id"] in old)
         self.omit("old_key", lambda r: r["content_item_id"] in superseded)
         self.omit("repeat", is_repeat)
@@ -183,7 +188,7 @@ class SequentialCleaning:
 
     def judge(self) -> None:
         settings = self.settings
-        excluded = {tuple(r.values()) for r in records(self.duck, statement("excluded_enrollments"))}
+        excluded = set(self.duck.sql(statement("excluded_enrollments")).fetchall())
         for category in ("free_trial", "online_companion", "repeat_purchase"):
             self.drop(category, lambda r, c=category: (r["enrollment_id"], c) in excluded)
         self.drop("tutor_mode", lambda r: r["tutor_mode"])
@@ -219,20 +224,24 @@ class SequentialCleaning:
                 for row in rows:
                     row["section_p_total"] = ratio(score(rows), self.section(row)["num_questions"])
         if is_plain_test:
-            self.drop("low_attempt_rate", lambda r: less(r["rate"], r["form"]["response_threshold"]))
+            self.drop(
+                "low_attempt_rate", lambda r: less(r["rate"], r["form"]["response_threshold"])
+            )
         elif settings.question_bank:
             self.judge_sessions()
         else:
             self.judge_sections()
 
     def judge_sessions(self) -> None:
-        self.drop("short_session", lambda r: r["num_attempted"] < self.settings.min_session_attempts)
+        least = self.settings.min_session_attempts
+        self.drop("short_session", lambda r: r["num_attempted"] < least)
         if not self.settings.by_section:
             self.score_students(pooled=True)
         for rows in groups([row for row in self.rows if row["timestamp_created"]], "student_id"):
             order = sorted({(row["timestamp_created"], row["activity_id"]) for row in rows})
             for row in rows:
-                row["session_order"] = order.index((row["timestamp_created"], row["activity_id"])) + 1
+                place = row["timestamp_created"], row["activity_id"]
+                row["session_order"] = order.index(place) + 1
 
     def judge_sections(self) -> None:
         minimums = defaultdict(list)
@@ -247,7 +256,8 @@ class SequentialCleaning:
         def is_sparse(rows, limits):
             source = rows[0]["form"] if self.settings.sections_use_form_threshold else limits
             rate = ratio(attempts(rows), limits["num_questions"])
-            return not minimums[limits["template_name"]] and less(rate, source["response_threshold"])
+            has_minimums = minimums[limits["template_name"]]
+            return not has_minimums and less(rate, source["response_threshold"])
 
         self.drop_by_sections("below_section_minimum", is_short)
         self.drop_by_sections("below_section_rate", is_sparse)
@@ -260,7 +270,8 @@ class SequentialCleaning:
         self.drop("unscored", lambda r: r["is_scored"] != 1)
         self.drop("listed", lambda r: r["activity_id"] in excluded)
         self.drop(
-            "no_item_info", lambda r: (r["content_item_id"], r["content_item_name"]) not in described
+            "no_item_info",
+            lambda r: (r["content_item_id"], r["content_item_name"]) not in described,
         )
         is_retake = self.later_rows(
             ("student_id", "template_name"), lambda r: (r["timestamp_created"], r["activity_id"])

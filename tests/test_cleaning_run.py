@@ -42,8 +42,9 @@ FUNNEL = ["rule", "sittings", "students", "item_names", "response_rows"]
 
 def compared_columns(case: str) -> list[str]:
     settings = CASES[case]
-    columns = """student_id activity_id item_position content_item_id response item_score item_status
-                 attempted repeat_omitted orig_response orig_score num_attempted raw_correct p_total"""
+    columns = """student_id activity_id item_position content_item_id response item_score
+                 item_status attempted repeat_omitted orig_response orig_score num_attempted
+                 raw_correct p_total"""
     if settings.by_section or settings.question_bank:
         columns += " overall_p_total overall_p_plus"
     if settings.by_section:
@@ -61,7 +62,8 @@ def runs(spark, data_dir):
     responses = prepare.prepare(loaded, tables["activities"], versions)
 
     def run(case: str) -> dict:
-        lookups = steps.lookups(tables, versions, CASES[case], Loading(item_info_tags=ITEM_INFO_TAGS))
+        loading = Loading(item_info_tags=ITEM_INFO_TAGS)
+        lookups = steps.lookups(tables, versions, CASES[case], loading)
         if "without_test_map" in case:
             lookups = replace(lookups, test_map=None)
         done = CleaningRun(responses, CASES[case], lookups)

@@ -87,7 +87,8 @@ def test_truncating_leaves_a_time_in_the_daylight_saving_gap_where_it_is(spark):
 
 
 def test_pearson_of_a_constant_is_null_however_the_rows_are_split(spark):
-    rows = spark.range(1000, numPartitions=7).selectExpr("id", "0.1D AS flat", "-3D * id AS falling")
+    numbers = spark.range(1000, numPartitions=7)
+    rows = numbers.selectExpr("id", "0.1D AS flat", "-3D * id AS falling")
     found = summarize(rows, [], flat=pearson("id", "flat"), falling=pearson("id", "falling"))
     assert rows_of(found) == [(None, pytest.approx(-1))]
 
@@ -96,6 +97,7 @@ def test_columns_are_renamed_whole_by_fragment_and_by_style(spark):
     rows = frame(spark, "`Item-Name` string, sequenceId long, mSec long", [])
     conformed = conform_columns(rows, {"mSec": "time_used"}, {"sequence": "activity"}, "snake")
     assert conformed.columns == ["item_name", "activity_id", "time_used"]
-    assert conform_columns(conformed, style="camel").columns == ["itemName", "activityId", "timeUsed"]
+    camel = conform_columns(conformed, style="camel")
+    assert camel.columns == ["itemName", "activityId", "timeUsed"]
     with pytest.raises(ValueError, match="one name"):
         conform_columns(rows, {"mSec": "sequenceId"})

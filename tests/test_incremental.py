@@ -32,7 +32,7 @@ def test_each_sitting_keeps_its_highest_pull_in_any_order(spark, tmp_path):
     assert stored == [(1, 1, 7), (1, 2, 7), (2, 1, None), (3, 2, 8), (4, 1, 5)]
 
 
-def test_a_later_delivery_overturns_stored_verdicts_even_after_a_crash(spark, tmp_path, monkeypatch):
+def test_a_later_delivery_overturns_verdicts_even_after_a_crash(spark, tmp_path, monkeypatch):
     earlier = NOON - timedelta(days=9)
     sittings = {
         "then deleted": sitting(1, 1),

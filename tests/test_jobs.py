@@ -125,7 +125,7 @@ def test_wide_matrices_hold_exactly_the_long_cells(result, folder, duck):
     cells = records(duck, statement("student_item_matrix"))
     for matrix in ("score", "response", "milliseconds"):
         (first, *items), rows = read_csv(folder / matrix)
-        columns = [row for row in result.sort_by("column_no").to_pylist() if row["matrix"] == matrix]
+        columns = [r for r in result.sort_by("column_no").to_pylist() if r["matrix"] == matrix]
         assert (first, items) == ("student_id", [row["content_item_name"] for row in columns])
         expected = {
             (str(cell["student_id"]), cell["content_item_name"]): cell[f"{matrix}_cell"]
@@ -134,7 +134,7 @@ def test_wide_matrices_hold_exactly_the_long_cells(result, folder, duck):
         }
         students = sorted({student for student, _ in expected}, key=int)
         assert rows == [
-            {"student_id": student, **{item: expected.get((student, item), "-99") for item in items}}
+            {"student_id": student} | {item: expected.get((student, item), "-99") for item in items}
             for student in students
         ]
 
@@ -176,7 +176,8 @@ def test_every_unwanted_row_is_charged_to_one_rule(result, folder, duck):
 @for_jobs("drop_repeat_items", "keep_first_administration")
 def test_students_who_lost_rows_are_in_the_rejects(job, folder, duck):
     rows = "SELECT student_id, activity_id, content_item_id FROM ({})"
-    lost = f"{rows.format(statement('responses_in_sittings'))} EXCEPT ALL {rows.format(statement(job))}"
+    before, after = rows.format(statement("responses_in_sittings")), rows.format(statement(job))
+    lost = f"{before} EXCEPT ALL {after}"
     rejected = {int(row["student_id"]) for row in read_csv(folder / "reject_ledger")[1]}
     assert rejected == {row["student_id"] for row in records(duck, lost)}
 

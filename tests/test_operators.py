@@ -30,7 +30,7 @@ def split_spark(spark):
 
 
 def cleaned_frame(spark, rows: list[dict]):
-    usual = {"activity_id": 1, "attempted": True, "repeat_omitted": False, "item_status": "responded"}
+    usual = dict(activity_id=1, attempted=True, repeat_omitted=False, item_status="responded")
     values = [[{**usual, **row}.get(name) for name in CLEANED_RESPONSES.names] for row in rows]
     return frame(spark, CLEANED_RESPONSES.simpleString(), values)
 
@@ -53,7 +53,8 @@ def test_components_of_a_chain_a_hub_and_loners_in_tiny_chunks(split_spark):
 
 
 def test_running_totals_continue_across_the_slices_of_a_large_group(split_spark):
-    rows = [(group, n, n % 5) for group, size in (("a", 3), ("hot", 400), (None, 90)) for n in range(size)]
+    sizes = {"a": 3, "hot": 400, None: 90}
+    rows = [(group, n, n % 5) for group, size in sizes.items() for n in range(size)]
     ordered = OrderedGroups(frame(split_spark, "g string, n int, w int", rows), ["g"], ["n"])
     assert ordered.rows.where("g = 'hot'").select("_slice").distinct().count() > 2
     expected = [(group, n, w, sum(earlier % 5 for earlier in range(n))) for group, n, w in rows]
@@ -79,20 +80,33 @@ def test_item_pairs_across_tiles_equal_pairwise_correlations(split_spark):
 
 
 def test_correlations_are_pairwise_and_stable_far_from_zero(spark):
-    rows = [(10**12 + 1, 1.0, 0.1, None), (10**12 + 2, 3.0, 0.1, None), (10**12 + 3, 2.0, None, None)]
-    numbers = frame(spark, "big long, x double, flat double, none int", [*rows, (None, 9.0, 0.1, None)])
-    found = {row[:2]: row[2:] for row in rows_of(profiling.correlation_matrix(numbers, numbers.columns))}
+    big = [10**12 + 1, 10**12 + 2, 10**12 + 3, None]
+    rows = zip(big, [1.0, 3.0, 2.0, 9.0], [0.1, 0.1, None, 0.1], [None] * 4)
+    numbers = frame(spark, "big long, x double, flat double, none int", rows)
+    matrix = profiling.correlation_matrix(numbers, numbers.columns)
+    found = {row[:2]: row[2:] for row in rows_of(matrix)}
     assert found["big", "x"] == found["x", "big"] == (3, pytest.approx(0.5))
     assert (found["x", "flat"], found["flat", "flat"]) == ((3, None), (3, None))
     assert (found["x", "x"], found["none", "x"]) == ((4, pytest.approx(1)), (0, None))
     assert rows_of(profiling.correlation_matrix(numbers.limit(0), ["x"])) == [("x", "x", 0, None)]
 
 
+def test_timing_profile_of_one_answer_and_of_none(spark):
+    columns = "content_item_name string, milliseconds_used long, response string"
+    rows = frame(spark, columns, [("a", -5, "1"), ("b", 10, None), ("c", None, "1")])
+    single = (1, -5.0, None, -5, -5.0, -5.0, -5.0, -5, 1)
+    unanswered = (0, *[None] * 7, 0)
+    profile = rows_of(profiling.timing_profile(rows, 5000))
+    assert profile == [(None, *single, 2), ("a", *single, 1), ("b", *unanswered, 1)]
+    assert rows_of(profiling.timing_profile(rows.limit(0), 5000)) == [(None, *unanswered, 0)]
+
+
 def test_join_sizes_on_two_columns_with_nulls(spark):
     left = frame(spark, "k string, n int", [("a", 1), ("a", 1), ("b", 1), ("a", None)])
     right = frame(spark, "key string, n int", [("a", 1)] * 3 + [("c", 1)] + [("a", None)] * 2)
     sizes = rows_of(profiling.join_cardinality(left, right, {"k": "key", "n": "n"}))
-    assert {how: size for how, drop, size in sizes if drop} == dict(inner=6, left=7, right=7, outer=8)
+    without_nulls = {how: size for how, drop, size in sizes if drop}
+    assert without_nulls == {"inner": 6, "left": 7, "right": 7, "outer": 8}
     assert [size for _, drop, size in sizes if not drop] == [8, 9, 10, 9]
 
 
@@ -162,7 +176,7 @@ def test_matrix_cells_take_the_callers_codes_and_the_earliest_version(spark):
         {"content_item_name": "unscored"},
         {"content_item_name": "untimed", "item_score": 1.0, "milliseconds_used": 0},
     ]
-    cleaned = cleaned_frame(spark, [{"student_id": 1, "milliseconds_used": 9, **row} for row in rows])
+    cleaned = cleaned_frame(spark, [{"student_id": 1, "milliseconds_used": 9} | r for r in rows])
     cells = matrices.matrix_cells(cleaned, matrices.MatrixStyle("o'", "NA", True))
     scores = dict(rows_of(cells.select("content_item_name", "score_cell")))
     assert scores == {"later": "1.5", "omitted": "o'", "unreached": "NA", "unscored": "NA"}
@@ -187,14 +201,15 @@ def test_a_table_too_wide_to_pivot_is_refused(spark):
 
 
 def test_without_a_test_map_the_panel_is_what_the_student_was_given(spark):
-    rows = [{"student_id": 1, "activity_id": activity, "template_name": "bank"} for activity in (5, 5, 7)]
+    rows = [{"student_id": 1, "activity_id": n, "template_name": "bank"} for n in (5, 5, 7)]
     cleaned = cleaned_frame(spark, rows).selectExpr("*", "activity_id AS row_count")
     summary = reports.student_summary(cleaned, None)
     assert rows_of(summary.select("forms_taken", "total_panel")) == [(1, 12)]
 
 
 def test_sketched_quantiles_are_within_one_percent_of_their_rank(spark, data_dir, duck):
-    query = """SELECT lower(item_name), list(time_test_total) FROM (SELECT DISTINCT * FROM item_events)
+    query = """SELECT lower(item_name), list(time_test_total)
+               FROM (SELECT DISTINCT * FROM item_events)
                WHERE event_type = 'interact' AND is_submitted = 1
                  AND item_name IS NOT NULL AND time_test_total IS NOT NULL GROUP BY ALL"""
     exact = {name: np.array(times) for name, times in duck.sql(query).fetchall()}
@@ -214,5 +229,5 @@ def test_sketched_reach_is_close_to_the_distinct_count(spark, data_dir, duck):
                    FROM responses WHERE item_submitted_timestamp IS NOT NULL
                ) WHERE student_id IS NOT NULL AND item IS NOT NULL GROUP BY ALL"""
     exact = {(item, period): size for item, period, size in duck.sql(query).fetchall()}
-    found = {(item, period): size for item, period, size in rows_of(approx_item_reach(spark, data_dir))}
+    found = {row[:2]: row[2] for row in rows_of(approx_item_reach(spark, data_dir))}
     assert found == pytest.approx(exact, rel=0.05, abs=2)

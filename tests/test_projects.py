@@ -109,7 +109,7 @@ def folders(tmp_path_factory) -> dict[str, Path]:
 
 @pytest.fixture(scope="module")
 def results(spark, folders):
-    return in_background({name: partial(case, spark, folders[name]) for name, case in CASES.items()})
+    return in_background({name: partial(CASES[name], spark, folders[name]) for name in CASES})
 
 
 def test_a_project_follows_its_parameters_and_replaces_earlier_output(results, folders):

@@ -30,14 +30,18 @@ def test_timing_limits_exclude_the_minimum_and_include_the_maximum(spark):
     times = [-1, 5000, 5001, 300_000, 300_001, None]
     rows = frame(spark, "milliseconds_used long", [(time,) for time in times])
     reasons = dict(rows_of(tag(rows, ["too_slow", "too_fast"])))
-    assert [reasons[time] for time in times] == ["too_fast", "too_fast", None, None, "too_slow", None]
+    assert list(map(reasons.get, times)) == ["too_fast", "too_fast", None, None, "too_slow", None]
 
 
 def test_recoding_again_keeps_the_first_reason_and_the_originals(spark):
     rows = frame(
         spark,
         f"milliseconds_used long, {ANSWER}",
-        [(0, None, None, "not-reached"), (10, "2", 1.0, "responded"), (9000, "0", 0.5, "responded")],
+        [
+            (0, None, None, "not-reached"),
+            (10, "2", 1.0, "responded"),
+            (9000, "0", 0.5, "responded"),
+        ],
     )
     once = omit(rows, ["too_fast"])
     twice = omit(omit(once, ["too_fast"]), ["too_slow"], CleaningSettings(max_milliseconds=9000))
@@ -51,7 +55,8 @@ def test_recoding_again_keeps_the_first_reason_and_the_originals(spark):
 
 def test_deleted_forms_need_a_digit_and_a_lower_case_suffix(spark):
     names = ["form1_d", "form_d", "form1_D", "form1_d\n", None]
-    sittings = frame(spark, "template_name string, activity_status string", [(n, "4") for n in names])
+    columns = "template_name string, activity_status string"
+    sittings = frame(spark, columns, [(name, "4") for name in names])
     tagged = rows_of(tag(sittings, ["deleted", "incomplete"]))
     assert [(name, reason) for name, _, reason in tagged if reason] == [("form1_d", "deleted")]
 
@@ -59,7 +64,9 @@ def test_deleted_forms_need_a_digit_and_a_lower_case_suffix(spark):
 def test_cutoffs_are_strict_and_match_by_id_only_without_a_name(spark):
     columns = "content_item_id long, content_item_name string"
     cutoffs = frame(
-        spark, f"{columns}, cutoff_date timestamp_ntz", [(2, "a", NOON), (3, None, NOON), (3, None, None)]
+        spark,
+        f"{columns}, cutoff_date timestamp_ntz",
+        [(2, "a", NOON), (3, None, NOON), (3, None, None)],
     )
     rows = frame(
         spark,
@@ -176,7 +183,7 @@ def test_mistakes_in_a_parameter_file_are_refused(values):
 
 
 def test_saved_parameters_read_back_the_same():
-    cleaning = {"preset": "default", "enable": ["too_slow"], "max_seconds": 60, "blank_codes": ["0"]}
+    cleaning = dict(preset="default", enable=["too_slow"], max_seconds=60, blank_codes=["0"])
     parameters = ProjectParameters.from_json({"report_name": "trial", "cleaning": cleaning})
     again = ProjectParameters.from_json(json.loads(parameters.to_json()))
     assert (again.cleaning, again.to_json()) == (parameters.cleaning, parameters.to_json())

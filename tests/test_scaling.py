@@ -46,7 +46,8 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_several_tasks(cluster, hot_
     facts = cluster.range(ROWS, numPartitions=12).selectExpr(key, "md5(string(id)) AS payload")
     joined = attach(facts, summarize(facts, ["key"], size="count(*)"), ["key"], how)
     placed = joined.selectExpr("spark_partition_id() AS task", "hash(*) AS checksum")
-    sizes = [row[1] for row in rows_of(summarize(placed, ["task"], rows="count(*)", any="max(checksum)"))]
+    tasks = summarize(placed, ["task"], rows="count(*)", checksum="max(checksum)")
+    sizes = [size for _, size, _ in rows_of(tasks)]
     assert sum(sizes) == ROWS
     assert max(sizes) < ROWS / 6
 
@@ -74,7 +75,8 @@ def test_cleaning_needs_no_broadcast_and_no_window_over_responses(cluster, data_
 
 def test_filters_and_column_choices_reach_the_scans(cluster, data_dir):
     cluster.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    pushed = " ".join(re.findall("PushedFilters: .*?ReadSchema", plan_of(extraction.select_cohort(cluster, data_dir))))
+    selecting = plan_of(extraction.select_cohort(cluster, data_dir))
+    pushed = " ".join(re.findall("PushedFilters: .*?ReadSchema", selecting))
     assert "GreaterThanOrEqual(timestamp_completed" in pushed and "In(template_name" in pushed
     inferring = plan_of(keys.infer_keys(cluster, data_dir))
     assert "EqualTo(item_score,1.0)" in inferring and "milliseconds_review_total" not in inferring

@@ -20,11 +20,11 @@ from tests.comparing import rows_of
 
 # Made-up answers with everything that a delimited file could trip over.
 AWKWARD_TEXTS = [" a ", "a\tb", '"', '""', 'say "a"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "量"]
-GOOD_LINE = "1\t2\tplatform\t200\t3\tA\t3\t50\tQ1\tchoice\t900\t1\t1\tb\tresponded\t\t1.0\t{}\t0\t\t"
+GOOD_LINE = "1,2,platform,200,3,A,3,50,Q1,choice,900,1,1,b,responded,,1.0,2024-03-28 12:39:18,0,,"
 
 
 def line(**changes: str) -> str:
-    fields = dict(zip(RESPONSES.names, GOOD_LINE.format("2024-03-28 12:39:18").split("\t")))
+    fields = dict(zip(RESPONSES.names, GOOD_LINE.split(",")))
     return "\t".join({**fields, **changes}.values())
 
 
@@ -76,8 +76,9 @@ def test_extracts_come_back_exactly_as_written(spark, tmp_path):
             for n, text in enumerate(AWKWARD_TEXTS)
         ],
         "activities": [
-            {"activity_id": 1, "timestamp_created": time, "tutor_mode": True, "activity_status": "\r"},
-            {"activity_id": 2, "timestamp_created": time.replace(microsecond=0), "tutor_mode": False},
+            {"activity_id": 1, "timestamp_created": time, "tutor_mode": True},
+            {"activity_id": 2, "timestamp_created": time.replace(microsecond=0)},
+            {"activity_id": 3, "tutor_mode": False, "activity_status": "\r"},
         ],
         "content_info": [],
     }
@@ -113,7 +114,7 @@ def test_bundle_appends_replaces_and_leaves_other_tables_alone(spark, tmp_path):
     bundle.write({"grows": one, "changes": one, "stays": one}, append=["grows"])
     bundle.write({"grows": two, "changes": two}, append=["grows"])
     with pytest.raises(ValueError, match="columns"):
-        bundle.write({"changes": one, "grows": frame(spark, "n string", [("3",)])}, append=["grows"])
+        bundle.write({"changes": one, "grows": one.selectExpr("string(n) AS n")}, append=["grows"])
     stored = {name: rows_of(bundle.read(name)) for name in bundle.names()}
     assert stored == {"changes": [(2,)], "grows": [(1,), (2,)], "stays": [(1,)]}
 
@@ -139,6 +140,15 @@ def test_keyed_table_upserts_deletes_compacts_and_ignores_unfinished_writes(spar
     assert table.next_version() == 4
 
 
+@pytest.mark.parametrize("wanted", [[], [7], [None, 3, 4, 900], [-(2**63), 2**63 - 2, 2**63 - 1]])
+def test_keyed_table_looks_up_ids_by_ranges_without_missing_any(spark, tmp_path, wanted):
+    ids = [None, -(2**63), *range(1000), 2**63 - 2, 2**63 - 1]
+    stored, keys = (frame(spark, "id long", [(n,) for n in values]) for values in (ids, wanted))
+    table = KeyedTable(spark, str(tmp_path), ["id"], stored.schema)
+    table.upsert(0, stored)
+    assert rows_of(table.read(keys=keys)) == rows_of(keys)
+
+
 @pytest.mark.parametrize("max_pushed_ids", [1, 1000])
 def test_warehouse_lists_are_data_of_any_length(spark, tmp_path, max_pushed_ids):
     # The hostile name and the password are made up for the test.
@@ -147,7 +157,8 @@ def test_warehouse_lists_are_data_of_any_length(spark, tmp_path, max_pushed_ids)
     catalogue = [{"item_id": n, "item_name": text, "max_score": 1.0} for n, text in versions]
     input_frame(spark, "item_catalogue", catalogue).write.orc(str(tmp_path / "items"))
     warehouse = WarehouseTable("orc", {"path": str(tmp_path / "items"), "password": "made-up"})
-    content = frame(spark, "content_item_id long, content_item_name string", [(1, "other"), (2, name)])
+    columns = "content_item_id long, content_item_name string"
+    content = frame(spark, columns, [(1, "other"), (2, name)])
     keys = fetch_item_keys(warehouse, content, max_pushed_ids)
     assert rows_of(keys) == [(1, name, None, 1.0), (2, name, None, 1.0)]
     assert "made-up" not in repr(warehouse)

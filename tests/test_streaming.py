@@ -23,7 +23,10 @@ from tests.comparing import assert_matches_sql, assert_same_rows, in_background,
 # Per job, the tables that it streams, and the stored table that it writes last in each batch.
 STREAMS = {
     "stream_rebuild_responses": (["item_events"], "responses"),
-    "stream_answers_after_completion": (["item_events", "activity_events"], "answers_after_completion"),
+    "stream_answers_after_completion": (
+        ["item_events", "activity_events"],
+        "answers_after_completion",
+    ),
     "stream_item_statistics": (["item_events"], "item_totals"),
     "stream_extract_intake": (["extract_lines"], "responses"),
     "stream_work_sessions": (["item_events"], "work_sessions"),
@@ -113,7 +116,8 @@ def test_result_is_that_of_the_whole_input(results, duck, name):
 
 def test_each_bad_line_is_quarantined_once(results, spark, duck, folders):
     folder = folders / "stream_extract_intake"
-    intake = ExtractIntake(Tables(spark, folder / "inputs").stream("extract_lines"), folder / "state")
+    lines = Tables(spark, folder / "inputs").stream("extract_lines")
+    intake = ExtractIntake(lines, folder / "state")
     expected = f"""SELECT pull_id, line_no, verdict FROM ({statement("parsed_lines")})
                    WHERE file_name = 'response_data.tsv' AND verdict <> 'complete'"""
     found = rows_of(intake.quarantine().select("pull_id", "line_no", "reason"))
