@@ -164,13 +164,15 @@ class RuleChain:
 
     def reaches(self, name: str) -> str:
         """SQL: whether a record is still there at the named rule's place, be it on or off."""
-        order = list(RULES)
-        earlier = sum(order.index(step) < order.index(name) for step in self.steps)
-        return f"dropped_at > {earlier}"
+        return f"dropped_at > {sum(_comes_before(step, name) for step in self.steps)}"
 
-    def first_step(self, phase: Phase) -> str:
-        """SQL: the first step of this phase that removes a record, else the final step."""
-        results = {rule: str(self.step(rule.name)) for rule in self.of(phase)}
+    def first_step(self, phase: Phase, before: str | None = None) -> str:
+        """SQL: the first step of this phase that removes a record, else the final step.
+
+        With ``before``, only the steps ahead of the named rule's place count.
+        """
+        rules = [r for r in self.of(phase) if before is None or _comes_before(r.name, before)]
+        results = {rule: str(self.step(rule.name)) for rule in rules}
         return self._first_that_holds(results, str(self.final_step))
 
     def first_name(self, *phases: Phase) -> str:
@@ -189,3 +191,8 @@ class RuleChain:
             for rule, result in results.items()
         )
         return f"CASE {cases} ELSE {otherwise} END" if cases else otherwise
+
+
+def _comes_before(name: str, other: str) -> bool:
+    order = list(RULES)
+    return order.index(name) < order.index(other)

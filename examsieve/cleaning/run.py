@@ -48,8 +48,8 @@ class CleaningRun:
         scope: Sequence[str] = (),
         keep_answer_text: bool = True,
     ) -> None:
-        self._keep_answer_text = keep_answer_text
-        self._responses, self.settings, self.scope = responses, settings, tuple(scope)
+        self._responses, self._keep_answer_text = responses, keep_answer_text
+        self.settings, self.scope = settings, tuple(scope)
         self.lookups = lookups or Lookups()
         if not settings.by_section:
             self.lookups = replace(self.lookups, section_map=None)
@@ -58,6 +58,8 @@ class CleaningRun:
         self.chain = RuleChain(self._applicable_rules(), settings.limits)
         self._sitting = [*scope, "activity_id"]
         self._kept = f"dropped_at = {self.chain.final_step}"
+        # Scores are taken before the first of the extra rules, and not revised afterwards.
+        self._scored = self.chain.reaches("unscored")
 
     def require_input(self) -> None:
         """Refuse a run without responses, or without any row of a test or section map."""
@@ -162,6 +164,7 @@ class CleaningRun:
 
     @cached_property
     def _profile(self) -> DataFrame:
+        """Every sitting that has answers, with what they show of it."""
         keys = self._responses.match_on
         counted = self.chain.reaches("deleted_student")
         profile = self._responses.with_sitting(facts.profile_sittings(self._answers, keys, counted))
@@ -174,6 +177,7 @@ class CleaningRun:
 
     @cached_property
     def _screened(self) -> DataFrame:
+        """The profiles with their form's limits, judged by the disqualifying rules."""
         sittings = with_form_limits(self._profile, self.test_map)
         if "deleted_student" in self.chain:
             deleted = facts.deleted_sittings(self._profile)
@@ -184,22 +188,23 @@ class CleaningRun:
 
     @cached_property
     def _tagged_rows(self) -> DataFrame:
+        """The answers with the step that removes them so far, and the reason to recode them."""
         chain, keys = self.chain, self._responses.match_on
         sittings = self._screened.selectExpr(
             *keys, *self.scope, "timestamp_created", "dropped_at AS screened_at"
         )
         rows = attach(self._answers, sittings, keys, match_nulls=True)
-        first_removal = f"least(dropped_at, screened_at, {chain.first_step(Phase.ROW)})"
         if "repeat" in chain or "repeat_removed" in chain:
             # Which rows are repeats depends on which rows the earlier rules leave.
-            rows = derive(derive(rows, is_repeat="false"), dropped_at=first_removal)
-            rows = facts.flag_repeats(rows.drop("is_repeat"), chain.reaches("repeat"), self.scope)
+            so_far = chain.first_step(Phase.ROW, before="repeat")
+            rows = derive(rows, dropped_at=f"least(dropped_at, screened_at, {so_far})")
+            rows = facts.flag_repeats(rows, chain.reaches("repeat"), self.scope)
         carried = [name for name in self._answers.columns if name not in (*keys, "dropped_at")]
         tagged = rows.selectExpr(
             *SITTING,
             *self.scope,
             *carried,
-            f"{first_removal} AS dropped_at",
+            f"least(dropped_at, screened_at, {chain.first_step(Phase.ROW)}) AS dropped_at",
             f"{chain.first_name(Phase.RECODE)} AS omit_reason",
             f"{'is_repeat' if 'repeat' in chain else 'false'} AS repeat_omitted",
         )
@@ -212,7 +217,7 @@ class CleaningRun:
     @cached_property
     def _sections(self) -> DataFrame:
         """The totals of titled sections after recoding; scored, if there is a section map."""
-        counted = f"{self.chain.reaches('unscored')} AND section_title IS NOT NULL"
+        counted = f"{self._scored} AND section_title IS NOT NULL"
         totals = scores.section_totals(self._recoded_rows.where(counted), self._sitting)
         if not self.settings.by_section:
             return totals
@@ -237,14 +242,12 @@ class CleaningRun:
     @cached_property
     def _judged(self) -> DataFrame:
         """Sittings judged by every rule but 'retake', which needs the verdicts of the others."""
-        # Scores are taken before the extra rules remove rows, and not revised afterwards.
-        counted = self.chain.reaches("unscored")
-        attempts = scores.attempt_measures(counted)
+        attempts = scores.attempt_measures(self._scored)
         totals = summarize(
             self._recoded_rows,
             self._sitting,
             **attempts,
-            **facts.minutes_measures(counted),
+            **facts.minutes_measures(self._scored),
             has_missing_position=f"bool_or({self._kept} AND item_section_position IS NULL)",
             last_row_dropped_at="max(dropped_at)",
         )
@@ -263,6 +266,7 @@ class CleaningRun:
 
     @cached_property
     def _verdicts(self) -> DataFrame:
+        """Every sitting with the step that removes it, or its last row."""
         if "retake" not in self.chain:
             return self._judged
         flagged = facts.flag_retakes(self._judged, self.chain.reaches("retake"), self.scope)
@@ -283,15 +287,16 @@ class CleaningRun:
 
     @cached_property
     def _scored_sittings(self) -> DataFrame:
+        """The verdicts with rates; banks and sections add the student's scores too."""
         if self.settings.mode is Mode.TEST:
             return scores.with_rates(self._verdicts, "num_questions")
         sittings = scores.with_rates(self._verdicts, "row_count")
-        enough_attempts = self.chain.reaches("unscored")
         if self.settings.question_bank:
-            order = scores.session_order(self._verdicts.where(enough_attempts), self.scope)
+            order = scores.session_order(self._verdicts.where(self._scored), self.scope)
             sittings = sittings.join(order, self._sitting, "left")
         # With sections, a student's score includes the sittings that had too few attempts.
         pooled = not self.settings.by_section
-        counted = enough_attempts if pooled else self.chain.reaches("short_session")
+        counted = self._scored if pooled else self.chain.reaches("short_session")
         students = scores.score_students(self._fates.where(counted), self.scope, pooled=pooled)
-        return attach(sittings, students, [*self.scope, "student_id"], "left")
+        scored = attach(sittings, students, [*self.scope, "student_id"], "left")
+        return stage(scored, "scored-sittings")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from examsieve.cleaning import CleaningRun, CleaningSettings, Lookups, facts
 from examsieve.operators.grouping import attach
@@ -33,7 +34,7 @@ class CleanedStore:
         settings: CleaningSettings,
         lookups: Lookups,
     ) -> None:
-        def table(name: str, key: Sequence[str], schema) -> KeyedTable:
+        def table(name: str, key: Sequence[str], schema: StructType) -> KeyedTable:
             return KeyedTable(activities.sparkSession, files.child(folder, name), key, schema)
 
         self._activities, self._versions = activities, versions
@@ -58,19 +59,15 @@ class CleanedStore:
         """
         if self._cleaned.has(number):
             return
-        pending = self._responses.next_version()
-        interrupted = pending > self.next_delivery()
-        if (interrupted and number != pending - 1) or (not interrupted and number < pending):
-            raise ValueError(f"Delivery {number} cannot follow delivery {pending - 1} yet.")
-
+        self._require_next(number)
         arrived = load_responses(delivery, keep_copies=True)
-        sittings = stage(arrived.selectExpr(*SITTING).distinct(), "delivered-sittings")
-        earlier = self._responses.read(before=number, keys=sittings)
+        earlier = self._responses.read(before=number, keys=arrived.selectExpr(*SITTING))
         self._responses.upsert(number, arrived.unionByName(earlier).distinct())
+        whole_sittings = self._responses.changes(number)
 
-        students, lookups = sittings.selectExpr("student_id"), self._lookups
+        students, lookups = whole_sittings.selectExpr("student_id"), self._lookups
         if self._settings.derive_test_map:
-            self._measure(number, sittings)
+            self._measure(number, whole_sittings)
             lookups = replace(lookups, test_map=stage(self._test_map(None), "test-map"))
             students = students.union(self._students_of_changed_forms(number, lookups.test_map))
         students = stage(students.distinct(), "affected-students")
@@ -79,11 +76,18 @@ class CleanedStore:
         run = CleaningRun(history, self._settings.change(derive_test_map=False), lookups)
         self._cleaned.upsert(number, run.cleaned(), replacing=students)
 
+    def _require_next(self, number: int) -> None:
+        last_begun = self._responses.next_version() - 1
+        is_finished = last_begun < self.next_delivery()
+        if not (number > last_begun if is_finished else number == last_begun):
+            state = "finished" if is_finished else "unfinished"
+            raise ValueError(f"Delivery {number} cannot follow the {state} delivery {last_begun}.")
+
     def _prepare(self, responses: DataFrame) -> ResponseSet:
         return prepare(responses, self._activities, self._versions)
 
-    def _measure(self, number: int, sittings: DataFrame) -> None:
-        prepared = self._prepare(self._responses.read(keys=sittings))
+    def _measure(self, number: int, responses: DataFrame) -> None:
+        prepared = self._prepare(responses)
         lengths = facts.count_items(prepared.answers, prepared.match_on)
         self._lengths.upsert(number, prepared.with_sitting(lengths))
 

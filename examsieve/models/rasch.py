@@ -8,10 +8,12 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from examsieve.models.fitting import MAX_DENSE_PARAMETERS, Chunk, PackedStudents, Terms
+from examsieve.models.alternating import fit_by_joins
+from examsieve.models.fitting import Chunk, PackedStudents, SizeLimits, Terms, TooManyItemsError
 from examsieve.operators.grouping import summarize
 from examsieve.operators.item_analysis import scored_attempts
 from examsieve.schemas import ITEM
+from examsieve.sources.scratch import stage
 
 _ABILITY_TOLERANCE = 1e-9
 
@@ -37,7 +39,7 @@ def full_credit_observations(cleaned: DataFrame) -> DataFrame:
 
 
 def fit_rasch(
-    observations: DataFrame, *, centred: bool = False, max_dense: int = MAX_DENSE_PARAMETERS
+    observations: DataFrame, *, centred: bool = False, limits: SizeLimits = SizeLimits()
 ) -> RaschFit:
     """Maximise the joint likelihood, with a standard normal prior on every parameter.
 
@@ -47,12 +49,17 @@ def fit_rasch(
     cells = summarize(
         observations, ["student_id", *ITEM], tries="count(*)", hits="count_if(is_correct)"
     )
-    packed = PackedStudents(cells, observations="sum(tries)", correct="sum(hits)")
-    hits = packed.items["correct"].to_numpy()
-    misses = packed.items["observations"].to_numpy() - hits
-    baseline = float(np.log((hits.sum() + 1) / (misses.sum() + 1))) if centred else 0.0
-    start = baseline + np.log((misses + 2) / (hits + 2))
-    difficulty = packed.fit(partial(_terms, baseline=baseline), start, 1.0, max_dense=max_dense)
+    cells = stage(cells, "cells")
+    items = summarize(cells, ITEM, observations="sum(tries)", correct="sum(hits)")
+    log_odds = "coalesce(ln((sum(hits) + 1) / (sum(tries - hits) + 1)), 0)"
+    baseline = summarize(cells, [], log_odds=log_odds).first().log_odds if centred else 0.0
+    try:
+        packed = PackedStudents(cells, items, limits)
+    except TooManyItemsError:
+        return _fit_by_joins(cells, items, baseline)
+    hits, tries = packed.items["correct"].to_numpy(), packed.items["observations"].to_numpy()
+    start = baseline + np.log((tries - hits + 2) / (hits + 2))
+    difficulty = packed.fit(partial(_terms, baseline=baseline), start, penalty=1.0)
     traits = partial(_abilities, easiness=baseline - difficulty)
     return RaschFit(
         packed.item_table(difficulty=difficulty),
@@ -61,6 +68,24 @@ def fit_rasch(
     )
 
 
+def _fit_by_joins(cells: DataFrame, items: DataFrame, baseline: float) -> RaschFit:
+    chance = f"(1 / (1 + exp(-({baseline!r}D + effect))))"
+    students, effects = fit_by_joins(
+        cells,
+        items.selectExpr(*ITEM, "0D AS item_effect"),
+        surplus=f"hits - tries * {chance}",
+        weight=f"tries * {chance} * (1 - {chance})",
+        item_penalty=1.0,
+    )
+    return RaschFit(
+        items.join(effects, *ITEM).selectExpr(*items.columns, "-item_effect AS difficulty"),
+        students.selectExpr(
+            "student_id", "student_effect AS ability", "1 / sqrt(information) AS ability_error"
+        ),
+        baseline,
+    )
+
+
 def _surplus_and_weight(chunk: Chunk, log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per cell, its correct answers beyond those expected, and their variance."""
     chance = (1 + np.tanh(log_odds / 2)) / 2

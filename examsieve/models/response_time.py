@@ -8,10 +8,12 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from examsieve.models.fitting import MAX_DENSE_PARAMETERS, Chunk, PackedStudents, Terms
+from examsieve.models.alternating import fit_by_joins
+from examsieve.models.fitting import Chunk, PackedStudents, SizeLimits, Terms, TooManyItemsError
 from examsieve.operators.content import lower_item_names
 from examsieve.operators.grouping import summarize, where_filled
 from examsieve.schemas import ITEM
+from examsieve.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -27,9 +29,7 @@ class ResponseTimeFit:
     students: DataFrame
 
 
-def fit_response_times(
-    responses: DataFrame, max_dense: int = MAX_DENSE_PARAMETERS
-) -> ResponseTimeFit:
+def fit_response_times(responses: DataFrame, limits: SizeLimits = SizeLimits()) -> ResponseTimeFit:
     """Least squares on the log times of the distinct answered rows.
 
     Squared student effects are added to the loss. That fixes the scale, and keeps a student with
@@ -42,11 +42,15 @@ def fit_response_times(
         answers="count(*)",
         log_time="avg(ln(milliseconds_used))",
     )
-    packed = PackedStudents(
-        cells, observations="sum(answers)", log_time="sum(answers * log_time) / sum(answers)"
+    cells = stage(cells, "cells")
+    items = summarize(
+        cells, ITEM, observations="sum(answers)", log_time="sum(answers * log_time) / sum(answers)"
     )
-    start = packed.items["log_time"].to_numpy()
-    demand = packed.fit(_terms, start, 0.0, tolerance=1e-9, max_dense=max_dense)
+    try:
+        packed = PackedStudents(cells, items, limits)
+    except TooManyItemsError:
+        return _fit_by_joins(cells, items)
+    demand = packed.fit(_terms, packed.items["log_time"].to_numpy(), penalty=0.0, tolerance=1e-9)
     students = packed.student_table(partial(_paces, demand=demand), ["pace", "answers"])
     return ResponseTimeFit(
         packed.item_table(typical_milliseconds=np.exp(demand)).drop("log_time"),
@@ -56,6 +60,24 @@ def fit_response_times(
     )
 
 
+def _fit_by_joins(cells: DataFrame, items: DataFrame) -> ResponseTimeFit:
+    students, effects = fit_by_joins(
+        cells,
+        items.selectExpr(*ITEM, "log_time AS item_effect"),
+        surplus="answers * (log_time - effect)",
+        weight="answers",
+        item_penalty=0.0,
+    )
+    return ResponseTimeFit(
+        items.join(effects, *ITEM).selectExpr(
+            *ITEM, "observations", "exp(item_effect) AS typical_milliseconds"
+        ),
+        summarize(cells, ["student_id"], observations="sum(answers)")
+        .join(students, "student_id")
+        .selectExpr("student_id", "observations", "exp(student_effect) AS time_factor"),
+    )
+
+
 def _paces(chunk: Chunk, demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     answers = chunk.values["answers"]
     totals = chunk.per_student(answers)

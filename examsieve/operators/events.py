@@ -73,7 +73,9 @@ class LogContext:
     item_types: DataFrame
 
     @classmethod
-    def of(cls, activities: DataFrame, activity_events: DataFrame, catalogue: DataFrame):
+    def of(
+        cls, activities: DataFrame, activity_events: DataFrame, catalogue: DataFrame
+    ) -> LogContext:
         """The context of the titled sections of logged ``activities`` that were started."""
         logged = activities.where(f"source_system = '{LOGGED_SYSTEM}'").selectExpr(*SITTING)
         started = activity_events.where("event_type = 'start'").selectExpr("activity_id")

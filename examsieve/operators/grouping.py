@@ -6,6 +6,7 @@ one task. An aggregation reduces them before the shuffle, and a join can be spli
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -45,15 +46,19 @@ def attach(
     """Join ``facts``, in which any key may be hot, to a ``lookup`` with few rows per key.
 
     Spark broadcasts the lookup if it measures small enough. Otherwise adaptive execution splits hot
-    partitions, but only if both sides come straight from a shuffle, which an aggregate on the join
-    keys does not. Null-safe equality partitions by derived keys: both sides get a shuffle of their
-    own, and no later aggregate depends on the join keeping each key in one task.
+    partitions, but only if both sides come straight from a shuffle, and nothing later relies on the
+    join's partitioning. An aggregate or join on the same keys before or after would prevent that,
+    so this join partitions by keys of its own: the given ones, and a tag unique to its inputs.
     """
+    tag = 2**32 + zlib.crc32(repr((facts.columns, lookup.columns, how)).encode())
     if not match_nulls:
         lookup = where_filled(lookup, on)
     aliases = {key: f"_lookup_{key}" for key in on}
-    condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    return facts.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    equalities = [f"{key} <=> {alias}" for key, alias in aliases.items()]
+    # Both sides are always the tag, which exceeds any hash. A plain constant would be folded away.
+    equalities.append(f"greatest(hash({on[0]}), {tag}) = greatest(hash({aliases[on[0]]}), {tag})")
+    joined = facts.join(lookup.withColumnsRenamed(aliases), F.expr(" AND ".join(equalities)), how)
+    return joined.drop(*aliases.values())
 
 
 def flag_listed(facts: DataFrame, listed: DataFrame, on: Sequence[str], name: str) -> DataFrame:

@@ -13,89 +13,67 @@ from examsieve.functions import digits_to_long, is_digit_string, pearson
 from examsieve.operators.grouping import attach, derive, summarize
 from examsieve.operators.ranking import OrderedGroups
 from examsieve.schemas import ITEM
+from examsieve.sources.scratch import stage
 
 QUARTILES = {"q1_ms": 0.25, "median_ms": 0.5, "q3_ms": 0.75}
+# Which columns a row has filled is kept as the bits of one number.
+MAX_CORRELATED_COLUMNS = 63
 
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson correlation of every ordered pair of columns, over the rows that have both.
 
-    Rows with the same columns filled count for the same pairs. So one scan takes the moments of
-    each such pattern, and a pair's correlation is pooled from its patterns: variation within them,
-    plus variation between their means.
+    Rows with the same columns filled count for the same pairs. So moments are taken once per such
+    pattern, and a pair's correlation is pooled from its patterns: the variation within them, plus
+    that between their means.
     """
     numbers = range(len(columns))
     pairs = list(combinations_with_replacement(numbers, 2))
-    filled = [f"filled{n}" for n in numbers]
-    rows = frame.selectExpr(
-        *(f"double({name}) AS x{n}" for n, name in enumerate(columns)),
-        *(f"{name} IS NOT NULL AS filled{n}" for n, name in enumerate(columns)),
-    )
-    spans = ", ".join(
-        f"struct(avg(x{n}) AS mean, min(x{n}) AS low, max(x{n}) AS high)" for n in numbers
-    )
-    covariances = ", ".join(f"covar_pop(x{a}, x{b})" for a, b in pairs)
-    patterns = summarize(
-        rows, filled, size="count(*)", spans=f"array({spans})", within=f"array({covariances})"
-    )
     places = ", ".join(
-        f"struct({a} AS i, {b} AS j, {pairs.index((min(a, b), max(a, b)))} AS ij,"
-        f" {pairs.index((a, a))} AS ii, {pairs.index((b, b))} AS jj)"
-        for a in numbers
-        for b in numbers
-    )
+        f"""struct('{columns[i]}' AS column_a, '{columns[j]}' AS column_b, {i} AS i, {j} AS j,
+                   {pairs.index((min(i, j), max(i, j)))} AS ij,
+                   {pairs.index((i, i))} AS ii, {pairs.index((j, j))} AS jj)"""
+        for i in numbers
+        for j in numbers
+    )
+    moments = """struct(size, spans[i] AS a, spans[j] AS b,
+                        products[ij] AS ab, products[ii] AS aa, products[jj] AS bb)"""
     parts = (
-        _with_blank_row(patterns)
+        _with_blank_row(_pattern_moments(frame, columns, pairs))
         .selectExpr("*", f"inline(array({places}))")
-        .selectExpr(
-            "i",
-            "j",
-            "if(within[ij] IS NULL, NULL, size) AS size",
-            "if(within[ij] IS NULL, NULL, spans[i]) AS a",
-            "if(within[ij] IS NULL, NULL, spans[j]) AS b",
-            "within[ij] AS ab",
-            "within[ii] AS aa",
-            "within[jj] AS bb",
-        )
-    )
-    per_pair = "OVER (PARTITION BY i, j)"
-    pooled_mean = f"sum(size * {{}}.mean) {per_pair} / sum(size) {per_pair}"
-    centred = derive(
-        parts, da=f"a.mean - {pooled_mean.format('a')}", db=f"b.mean - {pooled_mean.format('b')}"
-    )
-    pooled = summarize(
-        centred,
-        ["i", "j"],
+        .selectExpr("column_a", "column_b", f"if(products[ij] IS NULL, NULL, {moments}) AS part")
+        .selectExpr("column_a", "column_b", "part.*")
+    )
+    per_pair = "OVER (PARTITION BY column_a, column_b)"
+    offset = f"{{0}}.mean - sum(size * {{0}}.mean) {per_pair} / sum(size) {per_pair}"
+    return summarize(
+        derive(parts, da=offset.format("a"), db=offset.format("b")),
+        ["column_a", "column_b"],
         pair_rows="coalesce(sum(size), 0)",
         correlation="""
             if(min(a.low) < max(a.high) AND min(b.low) < max(b.high),
-               try_divide(sum(size * (ab + da * db)),
-                          sqrt(sum(size * (aa + da * da)) * sum(size * (bb + db * db)))),
+               try_divide(sum(ab + size * da * db),
+                          sqrt(sum(aa + size * da * da) * sum(bb + size * db * db))),
                NULL)""",
     )
-    names = f"array({', '.join(map(repr, columns))})"
-    return pooled.selectExpr(
-        f"{names}[i] AS column_a", f"{names}[j] AS column_b", "pair_rows", "correlation"
-    )
 
 
 def point_biserial(frame: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
     """Per feature, its means where a 0-or-1 ``target`` is 1 and 0, and their correlation."""
-    measures = {}
-    for n, feature in enumerate(features):
-        paired_target = f"if({feature} IS NULL, NULL, {target})"
-        measures[f"rows{n}"] = f"count({feature})"
-        measures[f"correct{n}"] = f"avg(if({target} = 1, {feature}, NULL))"
-        measures[f"wrong{n}"] = f"avg(if({target} = 0, {feature}, NULL))"
-        measures[f"correlation{n}"] = pearson(feature, paired_target)
-    rows = ", ".join(
-        f"'{feature}', rows{n}, correct{n}, wrong{n}, correlation{n}"
-        for n, feature in enumerate(features)
+    values = ", ".join(f"double({feature})" for feature in features)
+    rows = _with_blank_row(frame.where(f"{target} IN (0, 1)")).selectExpr(
+        f"{target} AS target", f"posexplode(array({values})) AS (place, value)"
     )
-    return summarize(frame.where(f"{target} IN (0, 1)"), [], **measures).selectExpr(
-        f"""stack({len(features)}, {rows})
-            AS (feature, pair_rows, mean_correct, mean_wrong, correlation)"""
+    measured = summarize(
+        derive(rows, target="if(value IS NULL, NULL, target)"),
+        ["place"],
+        pair_rows="count(value)",
+        mean_correct="avg(if(target = 1, value, NULL))",
+        mean_wrong="avg(if(target = 0, value, NULL))",
+        correlation=pearson("value", "target"),
     )
+    names = ", ".join(f"'{feature}'" for feature in features)
+    return measured.selectExpr(f"array({names})[place] AS feature", "* EXCEPT (place)")
 
 
 def value_type_profile(frame: DataFrame) -> DataFrame:
@@ -190,6 +168,30 @@ def timing_profile(rows: DataFrame, min_milliseconds: float) -> DataFrame:
     return derive(profile, squares=deviation).withColumnRenamed("squares", "stddev_ms")
 
 
+def _pattern_moments(
+    frame: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """Per pattern of filled columns: its ``size``, the columns' ``spans``, and ``products``.
+
+    Those are summed around the pattern's own means, from a first scan, so no digits cancel.
+    """
+    if len(columns) > MAX_CORRELATED_COLUMNS:
+        raise ValueError(f"At most {MAX_CORRELATED_COLUMNS} columns can be correlated at a time.")
+    pattern = " + ".join(f"nvl2({name}, {1 << n}L, 0)" for n, name in enumerate(columns))
+    rows = frame.selectExpr(
+        f"{pattern} AS pattern", *(f"double({name}) AS x{n}" for n, name in enumerate(columns))
+    )
+    numbers = range(len(columns))
+    spans = (f"struct(avg(x{n}) AS mean, min(x{n}) AS low, max(x{n}) AS high)" for n in numbers)
+    patterns = summarize(rows, ["pattern"], size="count(*)", spans=f"array({', '.join(spans)})")
+    patterns = stage(patterns, "null-patterns")
+    centred = attach(rows, patterns, ["pattern"], "left").selectExpr(
+        "pattern", *(f"x{n} - spans[{n}].mean AS x{n}" for n in numbers)
+    )
+    products = ", ".join(f"sum(x{i} * x{j})" for i, j in pairs)
+    return summarize(centred, ["pattern"], products=f"array({products})").join(patterns, "pattern")
+
+
 def _interpolated_quantile(share: float) -> str:
     place = f"{share}D * (answered - 1)"
     low, high = (

@@ -19,7 +19,7 @@ from examsieve.sources.scratch import stage
 from examsieve.sources.tables import Tables
 
 PROJECT = PRESETS["project"]
-MANIFEST = "manifest.json"
+MANIFEST = "_manifest.json"
 
 _log = logging.getLogger(__name__)
 
@@ -114,7 +114,7 @@ def audit_pack(
     if has_violations:
         _log.warning("Some cleaned responses have a status that contradicts their answer or score.")
     manifest = {"tables": list(chosen), "status_violations_found": has_violations}
-    files.write_text(spark, files.child(bundle.folder, MANIFEST), json.dumps(manifest, indent=2))
+    files.write_text(spark, f"{bundle.folder}/{MANIFEST}", json.dumps(manifest, indent=2))
     return steps.table_totals(written).drop("score_sum")
 
 

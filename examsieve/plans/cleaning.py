@@ -142,7 +142,8 @@ def clean_bank_sessions(
     tables = Tables(spark, data_dir)
     sessions = tables["activities"].where(IS_BANK)
     # Narrowed first, so that the responses of fixed tests are never deduplicated.
-    responses = attach(tables["responses"], sessions, ["activity_id"], "left_semi")
+    ids = sessions.selectExpr("activity_id").distinct()
+    responses = attach(tables["responses"], ids, ["activity_id"], "left_semi")
     banks = tables.replace(activities=sessions, responses=responses)
     run = steps.start_run(banks, settings.change(question_bank=True))
     _deliver(run, ReportFolder(spark, output_dir))

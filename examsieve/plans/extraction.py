@@ -10,7 +10,6 @@ from examsieve.operators import cohort, events
 from examsieve.plans import steps
 from examsieve.plans.parameters import Loading, read_parameters
 from examsieve.schemas import INSTANCE, SITTING, VERSION
-from examsieve.sources import files
 from examsieve.sources.tables import Tables
 from examsieve.sources.warehouse import WarehouseTable, fetch_item_keys
 
@@ -25,9 +24,9 @@ def read_warehouse(
 
     The source is any Spark format with its options; by default, the data folder's own catalogue.
     """
-    options = source_options or {"path": files.child(data_dir, "item_catalogue.parquet")}
-    content = Tables(spark, data_dir)["content_info"]
-    return fetch_item_keys(WarehouseTable(source_format, options), content)
+    tables = Tables(spark, data_dir)
+    options = source_options or {"path": tables.path("item_catalogue")}
+    return fetch_item_keys(WarehouseTable(source_format, options), tables["content_info"])
 
 
 def non_test_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

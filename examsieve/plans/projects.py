@@ -8,10 +8,11 @@ earlier version, so a run that was stopped is simply started again.
 from __future__ import annotations
 
 import json
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from examsieve.concurrency import run_together
 from examsieve.operators import events, lists, matrices, prepare, reports
 from examsieve.operators.grouping import attach
 from examsieve.plans import steps
@@ -48,9 +49,9 @@ def run_project(
     cleaning = ProjectCleaning(project.with_extracts(parameters.extract_dir), parameters)
     cleaning.run.require_input()
     tables = {**cleaning.core_reports(), **cleaning.further_reports()}
-    ReportFolder(spark, project.folder(DIAGNOSTICS)).write(**cleaning.diagnostics())
-    folder = project.report_folder()
-    folder.write(**tables)
+    folder, notes = project.report_folder(), ReportFolder(spark, project.folder(DIAGNOSTICS))
+    writes = [partial(folder.write, **tables), partial(notes.write, **cleaning.diagnostics())]
+    run_together(spark, writes)
     return steps.table_totals({name: folder.read(name) for name in tables}, _SCORE_COLUMNS)
 
 

@@ -1,10 +1,15 @@
 -- uses: last_events, last_submissions
-WITH placed AS (
+WITH sections AS (
+    SELECT DISTINCT activity_id, section_id, section_title
+    FROM activity_events
+    WHERE section_title IS NOT NULL
+),
+placed AS (
     SELECT DISTINCT student_id, activity_id, section_id, section_title, parent_instance_id, item_id,
            item_name, item_position, scorable
     FROM (FROM item_events WHERE event_type = 'add_content')
     JOIN (FROM activities WHERE source_system = 'platform') USING (activity_id)
-    JOIN (FROM activity_events WHERE section_title IS NOT NULL) USING (activity_id, section_id)
+    JOIN sections USING (activity_id, section_id)
     WHERE activity_id IN (SELECT activity_id FROM activity_events WHERE event_type = 'start')
 ),
 trial_items AS (

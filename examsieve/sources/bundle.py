@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -27,7 +28,8 @@ class Bundle:
 
     def names(self) -> list[str]:
         """The tables that the bundle holds."""
-        return files.list_names(self.spark, self.folder)
+        stored = files.list_names(self.spark, self.folder)
+        return [unquote(name) for name in stored if not name.startswith(("_", "."))]
 
     def write(self, tables: Mapping[str, DataFrame], append: Collection[str] = ()) -> None:
         """Create each table, or replace it; those named in ``append`` are added to instead.

@@ -23,16 +23,22 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            path = files.child(self.folder, f"{name}.parquet")
-            self._frames[name] = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+            reader = self.spark.read.schema(TABLE_SCHEMAS[name])
+            self._frames[name] = reader.parquet(self.path(name))
         return self._frames[name]
 
+    def path(self, name: str) -> str:
+        """Where a table is stored."""
+        return files.child(self.folder, f"{name}.parquet")
+
     def replace(self, **given: DataFrame) -> Tables:
         """The same folder, with some tables taken from elsewhere."""
         return Tables(self.spark, self.folder, **{**self._frames, **given})
 
     def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """The table as a stream of its files: those present, and those that land later."""
+        if not files.exists(self.spark, self.path(name)):
+            raise FileNotFoundError(self.path(name))
         # A file stream wants a folder or a pattern, and a pattern also matches a one-file table.
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder.rstrip("/"))
         return (

@@ -205,7 +205,7 @@ def test_loaded_and_quarantined_lines_are_stored(result, folder):
 @for_jobs("audit_pack")
 def test_audit_manifest_names_the_tables_and_the_verdict(result, folder):
     sizes = {row["table_name"]: row["row_count"] for row in result.to_pylist()}
-    manifest = json.loads((folder / "manifest.json").read_text())
+    manifest = json.loads((folder / "_manifest.json").read_text())
     assert {name: pq.read_table(folder / name).num_rows for name in manifest["tables"]} == sizes
     assert manifest["status_violations_found"] == (sizes["status_violations"] > 0)
 

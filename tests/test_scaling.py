@@ -8,7 +8,7 @@ import pytest
 
 from examsieve.cleaning import PRESETS
 from examsieve.operators import events
-from examsieve.operators.grouping import attach, summarize
+from examsieve.operators.grouping import attach, flag_listed, summarize
 from examsieve.plans import extraction, keys, steps
 from examsieve.sources import scratch
 from examsieve.sources.tables import Tables
@@ -40,11 +40,12 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("hot_key, how", [("0", "inner"), ("0", "left_semi"), ("NULL", "left")])
-def test_a_key_with_a_third_of_the_rows_is_joined_by_several_tasks(cluster, hot_key, how):
+def skewed_facts(session, hot_key: str = "0"):
     key = f"if(id % 3 = 0, {hot_key}, id DIV 10) AS key"
-    facts = cluster.range(ROWS, numPartitions=12).selectExpr(key, "md5(string(id)) AS payload")
-    joined = attach(facts, summarize(facts, ["key"], size="count(*)"), ["key"], how)
+    return session.range(ROWS, numPartitions=12).selectExpr(key, "md5(string(id)) AS payload")
+
+
+def assert_evenly_spread(joined) -> None:
     placed = joined.selectExpr("spark_partition_id() AS task", "hash(*) AS checksum")
     tasks = summarize(placed, ["task"], rows="count(*)", checksum="max(checksum)")
     sizes = [size for _, size, _ in rows_of(tasks)]
@@ -52,6 +53,18 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_several_tasks(cluster, hot_
     assert max(sizes) < ROWS / 6
 
 
+@pytest.mark.parametrize("hot_key, how", [("0", "inner"), ("0", "left_semi"), ("NULL", "left")])
+def test_a_key_with_a_third_of_the_rows_is_joined_by_several_tasks(cluster, hot_key, how):
+    facts = skewed_facts(cluster, hot_key)
+    assert_evenly_spread(attach(facts, summarize(facts, ["key"], size="count(*)"), ["key"], how))
+
+
+def test_joins_on_the_same_key_do_not_keep_each_other_from_splitting_it(cluster):
+    keys = cluster.range(ROWS // 10).toDF("key")
+    facts = flag_listed(skewed_facts(cluster), keys, ["key"], "first")
+    assert_evenly_spread(attach(facts, flag_listed(keys, keys, ["key"], "second"), ["key"]))
+
+
 def test_a_stuck_clients_events_are_reduced_before_the_shuffle(cluster, data_dir):
     plan = plan_of(events.latest_events(Tables(cluster, data_dir)["item_events"]))
     assert plan.count("Exchange") == 1

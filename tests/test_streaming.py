@@ -136,5 +136,10 @@ def test_an_empty_log_gives_an_empty_table(results):
     assert results["empty"].result() == []
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.stream_work_sessions(spark, tmp_path)
+
+
 def test_streams_leave_the_session_settings_as_they_were(results, spark):
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
