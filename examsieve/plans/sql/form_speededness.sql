@@ -1,5 +1,6 @@
 WITH sittings AS (
-    SELECT template_name, min(item_position) AS first_place, max(item_position) AS last_place,
+    SELECT template_name, min(item_position)::BIGINT AS first_place,
+           max(item_position) AS last_place,
            coalesce(max(item_position) FILTER (raw_response IS NOT NULL), first_place - 1) AS got_to
     FROM responses
     JOIN activities USING (student_id, activity_id)

@@ -21,25 +21,22 @@ REQUIRED_COLUMNS = {
 }
 
 # Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^\t]*+)'
-_SPLIT_LINE = rf"""
-    CASE
-        WHEN NOT contains(line_text, '"') THEN split(line_text, '\t', -1)
-        WHEN line_text RLIKE r'\A{_FIELD}(?:\t{_FIELD})*+\z' THEN transform(
-            regexp_extract_all(concat(line_text, '\t'), r'({_FIELD})\t', 1),
-            field -> if(
-                startswith(field, '"'),
-                replace(substr(field, 2, length(field) - 2), '""', '"'),
-                field))
-    END"""
-
+_TEXT_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^\t]*+)'
 _VALUE_PATTERNS = {
-    "int": r"[+-]?\d+",
-    "bigint": r"[+-]?\d+",
-    "double": r"[+-]?(\d+(\.\d*)?|\.\d+)",
-    "boolean": r"(True|False)",
+    "int": r"[+-]?\d++",
+    "bigint": r"[+-]?\d++",
+    "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)",
+    "boolean": r"(?:True|False)",
     "timestamp_ntz": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
 }
+_SPLIT_LINE = rf"""
+    transform(
+        if(contains(line_text, '"'),
+           regexp_extract_all(concat(line_text, '\t'), r'({_TEXT_FIELD})\t', 1),
+           split(line_text, '\t', -1)),
+        field -> CASE WHEN field = '' OR field = '""' THEN NULL
+                      WHEN NOT startswith(field, '"') THEN field
+                      ELSE replace(substr(field, 2, length(field) - 2), '""', '"') END)"""
 
 
 def parse_lines(lines: DataFrame, table: str, required: Sequence[str] | None = None) -> DataFrame:
@@ -52,8 +49,14 @@ def parse_lines(lines: DataFrame, table: str, required: Sequence[str] | None = N
     """
     schema = TABLE_SCHEMAS[table]
     required = REQUIRED_COLUMNS[table] if required is None else required
+    layout = r"\A" + r"\t".join(map(_field_pattern, schema)) + r"\z"
+    values = [
+        f"try_cast(get(fields, {position}) AS {field.dataType.simpleString()}) AS {field.name}"
+        for position, field in enumerate(schema)
+    ]
+    # A value of the right shape may still be out of range, or a day that does not exist.
     misfit = " OR ".join(
-        f"(get(fields, {position}) != '' AND {field.name} IS NULL)"
+        f"(get(fields, {position}) IS NOT NULL AND {field.name} IS NULL)"
         for position, field in enumerate(schema)
         if field.dataType != T.StringType()
     )
@@ -61,14 +64,14 @@ def parse_lines(lines: DataFrame, table: str, required: Sequence[str] | None = N
     verdict = f"""
         CASE
             WHEN line_no = 1 OR line_text = '' THEN 'skipped'
-            WHEN fields IS NULL OR size(fields) != {len(schema)} OR {misfit} THEN 'malformed'
+            WHEN fields IS NULL OR {misfit} THEN 'malformed'
             WHEN {missing} THEN 'incomplete'
             ELSE 'complete'
         END"""
     return (
         lines.where(f"file_name = '{EXTRACT_FILES[table]}'")
-        .selectExpr("*", f"{_SPLIT_LINE} AS fields")
-        .selectExpr("*", *(_typed_value(position, field) for position, field in enumerate(schema)))
+        .selectExpr("*", f"if(line_text RLIKE r'{layout}', {_SPLIT_LINE}, NULL) AS fields")
+        .selectExpr("*", *values)
         .selectExpr("*", f"{verdict} AS verdict")
         .selectExpr(
             "* EXCEPT (fields, line_text)",
@@ -90,9 +93,6 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _typed_value(position: int, field: T.StructField) -> str:
-    text, kind = f"get(fields, {position})", field.dataType.simpleString()
-    if kind == "string":
-        return f"if({text} != '', {text}, NULL) AS {field.name}"
-    fits = rf"{text} RLIKE r'\A{_VALUE_PATTERNS[kind]}\z'"
-    return f"if({fits}, try_cast({text} AS {kind}), NULL) AS {field.name}"
+def _field_pattern(field: T.StructField) -> str:
+    value = _VALUE_PATTERNS.get(field.dataType.simpleString())
+    return f'(?:{value}||"{value}"|"")' if value else _TEXT_FIELD

@@ -48,6 +48,7 @@ def test_every_kind_of_bad_line_gets_its_verdict(spark):
     verdicts = {
         line(): "complete",
         line(raw_response='5" tall'): "complete",
+        line(student_id='"12"', field_test='""', item_score=".5"): "complete",
         "": "skipped",
         line(raw_response=""): "incomplete",
         line(raw_response='""'): "incomplete",
