@@ -2,11 +2,12 @@
 
 from examsieve.cleaning.lookups import Lookups
 from examsieve.cleaning.run import CleaningRun, EmptyInputError
-from examsieve.cleaning.settings import PRESETS, CleaningSettings
+from examsieve.cleaning.settings import PRESETS, PROJECT, CleaningSettings
 from examsieve.cleaning.tagging import omit, recode_omitted, tag
 
 __all__ = [
     "PRESETS",
+    "PROJECT",
     "CleaningRun",
     "CleaningSettings",
     "EmptyInputError",

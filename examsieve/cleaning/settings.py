@@ -117,15 +117,17 @@ class CleaningSettings:
         return PRESETS[preset].change(**changes)
 
 
+# What jobs use unless told otherwise: first sittings only, without hasty answers.
+PROJECT = CleaningSettings().change(
+    enable=["too_many_questions", "too_fast", "retake"],
+    disable=["deleted", "over_time", "incomplete"],
+    derive_test_map=True,
+)
+
 PRESETS = {
     # Finished tests, judged by the analysts' own test map.
     "default": CleaningSettings(),
-    # What the project reports use: first sittings only, without hasty answers.
-    "project": CleaningSettings().change(
-        enable=["too_many_questions", "too_fast", "retake"],
-        disable=["deleted", "over_time", "incomplete"],
-        derive_test_map=True,
-    ),
+    "project": PROJECT,
     # Everything that can be held against a record, for calibrating high-stakes items.
     "strict": CleaningSettings(frozenset(RULES)).change(
         disable=["after_cutoff", "repeat_removed", "no_item_info", "section_over_time"]

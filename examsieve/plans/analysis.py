@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examsieve.cleaning import PRESETS, CleaningSettings
+from examsieve.cleaning import PROJECT, CleaningSettings
 from examsieve.operators import fairness, item_analysis, item_pairs, linking
 from examsieve.operators.cohort import IS_BANK
 from examsieve.operators.prepare import load_sittings
@@ -13,8 +13,6 @@ from examsieve.plans import steps
 from examsieve.plans.parameters import Loading
 from examsieve.sources.tables import Tables
 
-PROJECT = PRESETS["project"]
-
 
 def item_discrimination(
     spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT

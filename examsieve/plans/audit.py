@@ -8,17 +8,16 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examsieve.cleaning import PRESETS, CleaningSettings
+from examsieve.cleaning import PROJECT, CleaningSettings
 from examsieve.operators import audit, lists, prepare
 from examsieve.operators.grouping import attach
-from examsieve.plans import steps
+from examsieve.plans import exports, steps
 from examsieve.schemas import CLEANED_RESPONSES
 from examsieve.sources import files
 from examsieve.sources.bundle import Bundle
 from examsieve.sources.scratch import stage
 from examsieve.sources.tables import Tables
 
-PROJECT = PRESETS["project"]
 MANIFEST = "_manifest.json"
 
 _log = logging.getLogger(__name__)
@@ -115,7 +114,7 @@ def audit_pack(
         _log.warning("Some cleaned responses have a status that contradicts their answer or score.")
     manifest = {"tables": list(chosen), "status_violations_found": has_violations}
     files.write_text(spark, f"{bundle.folder}/{MANIFEST}", json.dumps(manifest, indent=2))
-    return steps.table_totals(written).drop("score_sum")
+    return exports.table_totals(written).drop("score_sum")
 
 
 def _audit_tables(tables: Tables, settings: CleaningSettings) -> dict[str, DataFrame]:

@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examsieve.cleaning import PRESETS, CleaningRun, CleaningSettings, Lookups, scores
+from examsieve.cleaning import PRESETS, PROJECT, CleaningRun, CleaningSettings, Lookups, scores
 from examsieve.cleaning.ledger import REJECT_COLUMNS
 from examsieve.operators import lists
 from examsieve.operators.cohort import IS_BANK
 from examsieve.operators.grouping import attach
-from examsieve.plans import steps
+from examsieve.plans import exports, steps
 from examsieve.schemas import CLEANED_RESPONSES, SITTING, VERSION
 from examsieve.sources.bundle import ReportFolder
 from examsieve.sources.tables import Tables
 
-PROJECT = PRESETS["project"]
-
 
 def disqualify_sittings(
     spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT
@@ -70,7 +68,7 @@ def clean_responses(
     run.require_input()
     cleaned = run.cleaned()
     ReportFolder(spark, output_dir).write(
-        clean_responses=steps.in_display_order(cleaned), **steps.account_of(run)
+        clean_responses=exports.in_display_order(cleaned), **exports.account_of(run)
     )
     return cleaned.selectExpr(*CLEANED_RESPONSES.names)
 
@@ -90,7 +88,7 @@ def reject_ledger(
 ) -> DataFrame:
     """Whose records were removed, on which enrollment and form, and why. Also written as CSV."""
     rejects = steps.start_scoring_run(Tables(spark, data_dir), settings).rejects()
-    ReportFolder(spark, output_dir).write(reject_ledger=steps.in_ledger_order(rejects))
+    ReportFolder(spark, output_dir).write(reject_ledger=exports.in_ledger_order(rejects))
     return rejects
 
 
@@ -205,4 +203,4 @@ def clean_sectioned_tests(
 
 
 def _deliver(run: CleaningRun, folder: ReportFolder) -> None:
-    folder.write(clean_responses=run.cleaned(), **steps.account_of(run))
+    folder.write(clean_responses=run.cleaned(), **exports.account_of(run))

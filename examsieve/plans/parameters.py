@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from examsieve.cleaning import PRESETS, CleaningSettings
+from examsieve.cleaning import PROJECT, CleaningSettings
 from examsieve.operators.cohort import Cohort
 from examsieve.operators.columns import NAME_STYLES
 from examsieve.operators.matrices import MatrixStyle
@@ -23,7 +23,6 @@ class Loading:
 
     Attributes:
         required_columns: Rows without these are dropped, as are those without student or sitting.
-        line_breaks_in_fields: Switch off if extract files have none, so that Spark can split them.
         rescore_rationale: Take the scores of rationale questions from the event log.
         ordered_types: Interaction types in whose answers the order of the choices is kept.
         extra_columns: Further response or sitting columns to carry into the cleaned responses.
@@ -32,7 +31,6 @@ class Loading:
     """
 
     required_columns: Sequence[str] = ()
-    line_breaks_in_fields: bool = True
     rescore_rationale: bool = False
     ordered_types: Sequence[str] = ()
     extra_columns: Sequence[str] = ()
@@ -45,6 +43,7 @@ class ProjectParameters:
     """One project: whose sittings to pull, how to clean them, and how to lay out the reports.
 
     Attributes:
+        cohort: The sittings to pull and to clean; all of them if there is none.
         extract_dir: A folder with the three extract files, to read instead of the tables.
         item_list: The analysts' list that limits and orders the reported items.
         item_list_file: A CSV file with such a list, which takes precedence.
@@ -53,10 +52,10 @@ class ProjectParameters:
     """
 
     report_name: str
-    cohort: Cohort = Cohort()
+    cohort: Cohort | None = None
     extract_dir: str | None = None
     loading: Loading = Loading()
-    cleaning: CleaningSettings = PRESETS["project"]
+    cleaning: CleaningSettings = PROJECT
     item_list: str | None = None
     item_list_file: str | None = None
     items_by_position: bool = False
@@ -70,8 +69,9 @@ class ProjectParameters:
     @classmethod
     def from_json(cls, values: Mapping[str, Any]) -> ProjectParameters:
         """Parameters from parsed JSON. An unknown key is an error, since it is likely a typo."""
+        cohort = values.get("cohort")
         sections = {
-            "cohort": Cohort(**values.get("cohort", {})),
+            "cohort": None if cohort is None else Cohort(**cohort),
             "loading": Loading(**values.get("loading", {})),
             "cleaning": CleaningSettings.from_json(values.get("cleaning", {})),
             "matrices": MatrixStyle(**values.get("matrices", {})),

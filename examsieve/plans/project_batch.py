@@ -15,7 +15,7 @@ from examsieve.operators import lists, reports
 from examsieve.operators.cohort import Cohort
 from examsieve.operators.grouping import derive, stack
 from examsieve.operators.matrices import headings
-from examsieve.plans import steps
+from examsieve.plans import exports, steps
 from examsieve.plans.parameters import ProjectParameters
 from examsieve.plans.projects import Project
 from examsieve.sources import files
@@ -130,9 +130,9 @@ class _SharedRun:
         order = steps.project_item_list(self._tables, project)
         listed = lists.restrict_to_items(cleaned, order)
         Project(self._tables, project, root).report_folder().write(
-            clean_responses=steps.in_display_order(listed, project.loading),
-            cleaning_funnel=steps.in_step_order(funnel),
-            reject_ledger=steps.in_ledger_order(rejects),
-            item_statistics=steps.in_list_order(items, order),
+            clean_responses=exports.in_display_order(listed, project.loading),
+            cleaning_funnel=exports.in_step_order(funnel),
+            reject_ledger=exports.in_ledger_order(rejects),
+            item_statistics=exports.in_list_order(items, order),
         )
         return derive(lists.restrict_to_items(items, order), project=F.lit(project.report_name))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from examsieve.concurrency import run_together
 from examsieve.operators import events, lists, matrices, prepare, reports
 from examsieve.operators.grouping import attach
-from examsieve.plans import steps
+from examsieve.plans import exports, steps
 from examsieve.plans.parameters import ProjectParameters, read_parameters
 from examsieve.sources import extracts, files
 from examsieve.sources.bundle import ReportFolder
@@ -46,13 +46,17 @@ def run_project(
     """
     parameters = read_parameters(spark, parameter_file, "whole_extract")
     project = Project(Tables(spark, data_dir), parameters, output_dir)
-    cleaning = ProjectCleaning(project.with_extracts(parameters.extract_dir), parameters)
+    inputs = project.with_extracts(parameters.extract_dir)
+    if parameters.cohort is not None:
+        sittings = stage(steps.cohort_sittings(inputs, parameters.cohort), "cohort")
+        inputs = inputs.replace(activities=sittings)
+    cleaning = ProjectCleaning(inputs, parameters)
     cleaning.run.require_input()
     tables = {**cleaning.core_reports(), **cleaning.further_reports()}
     folder, notes = project.report_folder(), ReportFolder(spark, project.folder(DIAGNOSTICS))
     writes = [partial(folder.write, **tables), partial(notes.write, **cleaning.diagnostics())]
     run_together(spark, writes)
-    return steps.table_totals({name: folder.read(name) for name in tables}, _SCORE_COLUMNS)
+    return exports.table_totals({name: folder.read(name) for name in tables}, _SCORE_COLUMNS)
 
 
 def pull_extract(
@@ -94,7 +98,9 @@ def pull_and_report(
 class Project:
     """A project's folders, and its first stage: the data pull."""
 
-    def __init__(self, tables: Tables, parameters: ProjectParameters, output_dir: str | None):
+    def __init__(
+        self, tables: Tables, parameters: ProjectParameters, output_dir: str | None
+    ) -> None:
         self._tables, self._parameters, self._spark = tables, parameters, tables.spark
         root = output_dir or new_folder(self._spark, "projects")
         self._root = files.child(root, parameters.report_name)
@@ -113,9 +119,7 @@ class Project:
         """The warehouse's tables, with the three extracts taken from ``folder`` if one is given."""
         if folder is None:
             return self._tables
-        line_breaks = self._parameters.loading.line_breaks_in_fields
-        found = extracts.read_extracts(self._spark, folder, line_breaks_in_fields=line_breaks)
-        return self._tables.replace(**found)
+        return self._tables.replace(**extracts.read_extracts(self._spark, folder))
 
     def pull(self) -> None:
         """Export the cohort's responses, sittings and content, and then the parameters used."""
@@ -173,9 +177,9 @@ class ProjectCleaning:
     def core_reports(self) -> dict[str, DataFrame]:
         """The cleaned responses, the funnel, the rejects and the item report, each in order."""
         return {
-            "clean_responses": steps.in_display_order(self._cleaned, self._parameters.loading),
-            **steps.account_of(self.run),
-            "item_statistics": steps.in_list_order(self.item_report, self._order),
+            "clean_responses": exports.in_display_order(self._cleaned, self._parameters.loading),
+            **exports.account_of(self.run),
+            "item_statistics": exports.in_list_order(self.item_report, self._order),
         }
 
     def further_reports(self) -> dict[str, DataFrame]:
@@ -187,8 +191,8 @@ class ProjectCleaning:
         students = stage(reports.student_summary(self._cleaned, panel), "student-summary")
         return {
             "activity_summary": reports.activity_summary(self._cleaned),
-            "student_summary": steps.wide_student_summary(students),
-            **steps.wide_matrices(self._cleaned, columns, parameters.matrices),
+            "student_summary": exports.wide_student_summary(students),
+            **exports.wide_matrices(self._cleaned, columns, parameters.matrices),
         }
 
     def diagnostics(self) -> dict[str, DataFrame]:
@@ -197,7 +201,7 @@ class ProjectCleaning:
         return {
             "join_row_counts": prepare.join_row_counts(self._loaded, activities, self._versions),
             "unmatched_content": prepare.reconcile_content(self._loaded, content),
-            "item_list_effect": steps.item_list_effect(self.run.cleaned(), self._order),
+            "item_list_effect": exports.item_list_effect(self.run.cleaned(), self._order),
         }
 
     @cached_property

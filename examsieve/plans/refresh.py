@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examsieve.cleaning import PRESETS, CleaningSettings
+from examsieve.cleaning import PROJECT, CleaningSettings
 from examsieve.incremental.cleaned_store import CleanedStore
 from examsieve.plans import steps
 from examsieve.sources.scratch import new_folder, stage
@@ -16,7 +16,7 @@ def apply_response_delivery(
     data_dir: str,
     state_dir: str | None = None,
     delivery: int | None = None,
-    settings: CleaningSettings = PRESETS["project"],
+    settings: CleaningSettings = PROJECT,
 ) -> DataFrame:
     """Merge the data folder's responses, as one delivery, into the cleaned table in ``state_dir``.
 
@@ -29,7 +29,7 @@ def apply_response_delivery(
 
 
 def open_cleaned_store(
-    tables: Tables, folder: str | None = None, settings: CleaningSettings = PRESETS["project"]
+    tables: Tables, folder: str | None = None, settings: CleaningSettings = PROJECT
 ) -> CleanedStore:
     """The cleaned table in ``folder``, which takes sittings, content and lists from ``tables``."""
     versions = stage(steps.versions(tables), "versions")

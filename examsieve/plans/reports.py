@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examsieve.cleaning import PRESETS, CleaningSettings
+from examsieve.cleaning import PROJECT, CleaningSettings
 from examsieve.operators import keys, lists, matrices, reports
 from examsieve.operators.matrices import MatrixStyle
-from examsieve.plans import steps
+from examsieve.plans import exports, steps
 from examsieve.schemas import ITEM, SITTING
 from examsieve.sources.bundle import ReportFolder
 from examsieve.sources.scratch import stage
 from examsieve.sources.tables import Tables
 
-PROJECT = PRESETS["project"]
-
 
 def item_statistics(
     spark: SparkSession,
@@ -68,7 +66,7 @@ def student_summary(
     run = steps.start_scoring_run(Tables(spark, data_dir), settings)
     panel = None if settings.question_bank else run.test_map
     students = stage(reports.student_summary(run.cleaned(), panel), "student-summary")
-    ReportFolder(spark, output_dir).write(student_summary=steps.wide_student_summary(students))
+    ReportFolder(spark, output_dir).write(student_summary=exports.wide_student_summary(students))
     return students.drop("form_list")
 
 
@@ -101,7 +99,7 @@ def export_matrices(
     """Write the three wide matrices in the analysts' item order, and count each column's cells."""
     tables = Tables(spark, data_dir)
     cleaned = steps.start_run(tables, settings).cleaned()
-    wide = steps.wide_matrices(cleaned, steps.item_list(tables), style)
+    wide = exports.wide_matrices(cleaned, steps.item_list(tables), style)
     folder = ReportFolder(spark, output_dir)
     folder.write(**wide)
     written = {name: folder.read(name) for name in wide}
@@ -122,7 +120,7 @@ def restrict_to_item_list(
     tables = Tables(spark, data_dir)
     order = steps.item_list(tables, list_name)
     cleaned = steps.start_scoring_run(tables, settings).cleaned()
-    ReportFolder(spark, output_dir).write(item_list_effect=steps.item_list_effect(cleaned, order))
+    ReportFolder(spark, output_dir).write(item_list_effect=exports.item_list_effect(cleaned, order))
     return lists.restrict_to_items(cleaned, order).selectExpr(
         *SITTING,
         "item_position",

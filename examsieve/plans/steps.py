@@ -1,24 +1,19 @@
-"""Steps that many jobs share, from a folder's tables to a cleaning run and its written account."""
+"""Steps that many jobs share, from a folder's tables to a cleaning run."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from examsieve.cleaning import PRESETS, CleaningRun, CleaningSettings, Lookups
-from examsieve.cleaning.ledger import before_and_after
+from examsieve.cleaning import PROJECT, CleaningRun, CleaningSettings, Lookups
 from examsieve.cleaning.rules import in_order
-from examsieve.operators import content, lists, matrices, prepare
+from examsieve.operators import content, lists, prepare
 from examsieve.operators.cohort import Cohort, excluded_enrollments, select_cohort
 from examsieve.operators.events import LogContext, rescore_rationale
-from examsieve.operators.grouping import flag_listed, stack, summarize
 from examsieve.operators.prepare import ResponseSet
 from examsieve.plans.parameters import Loading, ProjectParameters
-from examsieve.schemas import CLEANED_RESPONSES, ITEM, SITTING
 from examsieve.sources.extracts import read_item_list
-from examsieve.sources.scratch import stage
 from examsieve.sources.tables import Tables
 
 REPORT_LIST = "report_order"
@@ -34,8 +29,10 @@ def log_context(tables: Tables) -> LogContext:
     return LogContext.of(tables["activities"], tables["activity_events"], tables["item_catalogue"])
 
 
-def cohort_sittings(tables: Tables, cohort: Cohort) -> DataFrame:
-    """The sittings of a cohort."""
+def cohort_sittings(tables: Tables, cohort: Cohort | None) -> DataFrame:
+    """The distinct sittings of a cohort; without one, all sittings."""
+    if cohort is None:
+        return tables["activities"].distinct().selectExpr("*", "bigint(NULL) AS person_id")
     contacts = None if cohort.include_test_accounts else tables["contacts"]
     return select_cohort(
         tables["activities"], tables["enrollments"], tables["products"], contacts, cohort
@@ -71,7 +68,7 @@ def prepared_with_copies(tables: Tables, item_versions: DataFrame | None = None)
 
 def start_run(
     tables: Tables,
-    settings: CleaningSettings = PRESETS["project"],
+    settings: CleaningSettings = PROJECT,
     *,
     item_versions: DataFrame | None = None,
     loaded: DataFrame | None = None,
@@ -145,85 +142,3 @@ def project_item_list(tables: Tables, parameters: ProjectParameters) -> DataFram
         order = lists.item_order(read_item_list(tables.spark, parameters.item_list_file))
         return None if order.isEmpty() else order
     return item_list(tables, parameters.item_list) if parameters.item_list else None
-
-
-def item_list_effect(cleaned: DataFrame, order: DataFrame | None) -> DataFrame:
-    """The rows, items, students and sittings before and after keeping only the listed items."""
-    if order is None:
-        return before_and_after(cleaned, "true")
-    return before_and_after(flag_listed(cleaned, order, ITEM, "is_listed"), "is_listed")
-
-
-def in_display_order(cleaned: DataFrame, loading: Loading = Loading()) -> DataFrame:
-    """Cleaned responses as they are exported: by student, sitting and display position."""
-    requested = [*loading.extra_columns, *loading.item_info_columns]
-    columns = dict.fromkeys([*CLEANED_RESPONSES.names, *requested])
-    # The last two keys let the sort spread even a single huge sitting over many tasks.
-    order = [*SITTING, "item_section_position", "item_position", "content_item_id"]
-    return cleaned.selectExpr(*columns).orderBy(*order)
-
-
-def in_ledger_order(rejects: DataFrame) -> DataFrame:
-    """Rejects as they are exported: by student and form id."""
-    return rejects.orderBy("student_id", "template_id", "enrollment_id", "reason")
-
-
-def in_step_order(funnel: DataFrame) -> DataFrame:
-    """A funnel, which has one row per rule, as a single file in the order of the rules."""
-    return funnel.coalesce(1).sortWithinPartitions("step")
-
-
-def in_list_order(items: DataFrame, order: DataFrame | None) -> DataFrame:
-    """The listed rows of an item report, by their place in the list and then by name."""
-    listed = lists.restrict_to_items(items, order)
-    return listed.orderBy(F.asc_nulls_last("ordinal"), *ITEM).drop("ordinal")
-
-
-def account_of(run: CleaningRun) -> dict[str, DataFrame]:
-    """The funnel and the rejects of a run, in the order in which they are exported."""
-    return {
-        "cleaning_funnel": in_step_order(run.funnel()),
-        "reject_ledger": in_ledger_order(run.rejects()),
-    }
-
-
-def wide_student_summary(students: DataFrame) -> DataFrame:
-    """A student summary with a column for each form that anyone took."""
-    forms = matrices.headings(students.selectExpr("explode(form_list) AS form"), "form")
-    return matrices.with_form_columns(students, forms)
-
-
-def wide_matrices(
-    cleaned: DataFrame, order: DataFrame | None, style: matrices.MatrixStyle
-) -> dict[str, DataFrame]:
-    """The wide matrices, with students by id, and the items of ``order`` or else all by name."""
-    cells = matrices.matrix_cells(cleaned, style)
-    if order is None:
-        cells = stage(cells, "matrix-cells")
-        items = matrices.headings(cells, *ITEM)
-    else:
-        items = matrices.headings(order, *ITEM, ["ordinal"])
-    values = {name: f"{name}_cell" for name in matrices.MATRICES}
-    gathered = matrices.gather_cells(cells, "student_id", *ITEM, items, list(values.values()))
-    rows = stage(gathered, "matrix-rows").orderBy("student_id")
-    return {
-        name: matrices.spread(rows, "student_id", items, value, style.not_seen_code)
-        for name, value in values.items()
-    }
-
-
-def table_totals(
-    tables: Mapping[str, DataFrame], score_columns: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Per ``table_name``, its ``row_count``, and its ``score_sum`` if it has a score column."""
-    scores = {name: (score_columns or {}).get(name, "NULL") for name in tables}
-    rows = stack(
-        frame.selectExpr(f"'{name}' AS table_name", "1 AS size", f"double({scores[name]}) AS score")
-        for name, frame in tables.items()
-    )
-    zeros = ", ".join(
-        f"('{name}', 0, double({'NULL' if column == 'NULL' else 0}))"
-        for name, column in scores.items()
-    )
-    rows = rows.union(rows.sparkSession.sql(f"VALUES {zeros}"))
-    return summarize(rows, ["table_name"], row_count="sum(size)", score_sum="sum(score)")

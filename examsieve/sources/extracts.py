@@ -11,12 +11,13 @@ from pyspark.sql import types as T
 from examsieve.concurrency import run_together
 from examsieve.operators.columns import snake_case
 from examsieve.schemas import EXTRACT_FILES, TABLE_SCHEMAS
-from examsieve.sources import files
-from examsieve.sources.delimited import DIALECT, read_delimited, write_delimited
+from examsieve.sources import delimited, files
 from examsieve.sources.lines import REQUIRED_COLUMNS
 
 # Headers that older exports use for two of the columns.
 HEADER_ALIASES = {"status": "activity_status", "interaction_type_tag": "interaction_tag"}
+# A larger file is not left to a single task.
+MAX_FILE_BYTES = 2**30
 
 
 def write_extracts(spark: SparkSession, folder: str, extracts: Mapping[str, DataFrame]) -> None:
@@ -25,7 +26,7 @@ def write_extracts(spark: SparkSession, folder: str, extracts: Mapping[str, Data
         spark,
         [
             partial(
-                write_delimited,
+                delimited.write_delimited,
                 frame.selectExpr(*TABLE_SCHEMAS[table].names),
                 files.child(folder, EXTRACT_FILES[table]),
                 "\t",
@@ -36,7 +37,7 @@ def write_extracts(spark: SparkSession, folder: str, extracts: Mapping[str, Data
 
 
 def read_extract(
-    spark: SparkSession, folder: str, table: str, *, line_breaks_in_fields: bool = True
+    spark: SparkSession, folder: str, table: str, max_file_bytes: int = MAX_FILE_BYTES
 ) -> DataFrame:
     """Read the extract that holds ``table`` into its declared schema.
 
@@ -45,16 +46,16 @@ def read_extract(
     """
     path = files.child(folder, EXTRACT_FILES[table])
     declared = {field.name: field.dataType for field in TABLE_SCHEMAS[table]}
-    first_line = "".join(row.value for row in spark.read.text(path, lineSep="\n").take(1))
+    first_line = delimited.read_header(spark, path)
     headers = map(snake_case, first_line.split("\t"))
     names = [HEADER_ALIASES.get(header, header) for header in headers]
     if missing := sorted(set(REQUIRED_COLUMNS[table]) - set(names)):
         raise ValueError(f"{path} lacks the columns {missing}.")
     schema = T.StructType([T.StructField(n, declared.get(n, T.StringType())) for n in names])
     line_end = "\r\n" if first_line.endswith("\r") else "\n"
-    rows = read_delimited(
-        spark, path, schema, "\t", line_breaks_in_fields=line_breaks_in_fields, line_end=line_end
-    )
+    is_huge = files.has_file_over(spark, path, max_file_bytes)
+    read = delimited.read_delimited_in_pieces if is_huge else delimited.read_delimited
+    rows = read(spark, path, schema, "\t", line_end)
     return rows.selectExpr(
         *(
             name if name in names else f"CAST(NULL AS {kind.simpleString()}) AS {name}"
@@ -63,9 +64,9 @@ def read_extract(
     )
 
 
-def read_extracts(spark: SparkSession, folder: str, **options: bool) -> dict[str, DataFrame]:
+def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """All three extracts of a pull, by table name."""
-    reads = [partial(read_extract, spark, folder, table, **options) for table in EXTRACT_FILES]
+    reads = [partial(read_extract, spark, folder, table) for table in EXTRACT_FILES]
     return dict(zip(EXTRACT_FILES, run_together(spark, reads)))
 
 
@@ -74,7 +75,7 @@ def read_item_list(spark: SparkSession, path: str) -> DataFrame:
 
     They are ordered by the file's ``ordinal`` column if it has one, else by their place in it.
     """
-    rows = spark.read.csv(path, **DIALECT)
+    rows = spark.read.csv(path, header=True, **delimited.DIALECT)
     ordinal = "bigint(ordinal)" if "ordinal" in rows.columns else "monotonically_increasing_id()"
     named = rows.toDF("content_item_name", *rows.columns[1:])
     return named.selectExpr("content_item_name", f"{ordinal} AS ordinal")

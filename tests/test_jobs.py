@@ -11,11 +11,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from examsieve.cleaning import PROJECT
 from examsieve.cli import find_jobs
 from examsieve.expected import statement, statement_names
 from examsieve.plans import steps
 from examsieve.plans.parameters import ProjectParameters
 from examsieve.schemas import ACTIVITIES, CLEANED_RESPONSES, RESPONSES
+from examsieve.sources.tables import Tables
 from tests.builders import read_csv
 from tests.comparing import assert_matches_sql, in_background, records
 
@@ -39,13 +41,13 @@ def results(request, spark, data_dir, outputs):
 
     @cache
     def project_run(keep_answer_text):
-        run = start_run(steps.Tables(spark, data_dir), keep_answer_text=keep_answer_text)
+        run = start_run(Tables(spark, data_dir), keep_answer_text=keep_answer_text)
         run.cleaned()
         return run
 
-    def start_or_share(tables, settings=steps.PRESETS["project"], **options):
+    def start_or_share(tables, settings=PROJECT, **options):
         is_special = options.keys() - {"item_versions", "keep_answer_text"}
-        if is_special or settings != steps.PRESETS["project"]:
+        if is_special or settings != PROJECT:
             return start_run(tables, settings, **options)
         with lock:
             return project_run(options.get("keep_answer_text", True))

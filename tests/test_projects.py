@@ -54,6 +54,14 @@ def project_from_files(spark, folder: Path):
     return rows_of(projects.run_project(spark, data, folder, parameter_file(folder, parameters)))
 
 
+def project_of_one_cohort(spark, folder: Path):
+    data = write_tables(folder / "data", **TABLES)
+    rules, cohort = {"disable": ["too_fast"]}, {"programs": ["DENTAL"]}
+    file = parameter_file(folder, {"report_name": "trial", "cohort": cohort, "cleaning": rules})
+    projects.run_project(spark, data, folder, file)
+    return read_csv(folder / "trial" / "cleaning" / "student_summary")[1]
+
+
 def overlapping_projects(spark, folder: Path):
     data = write_tables(folder / "data", **TABLES)
     leave_outdated_output(folder / "a%2Fb" / "cleaning" / "clean_responses")
@@ -94,6 +102,7 @@ def on_empty_tables(job, spark, folder: Path):
 CASES = {
     "batch": overlapping_projects,
     "files": project_from_files,
+    "cohort": project_of_one_cohort,
     "reuse": cleaning_from_an_earlier_pull,
     "audit": audit_of_a_silent_student,
     "empty_project": partial(on_empty_tables, projects.run_project),
@@ -123,6 +132,10 @@ def test_a_project_follows_its_parameters_and_replaces_earlier_output(results, f
     assert read_csv(folder / "student_summary")[0][-2:] == ["incl_Form", "incl_form"]
 
 
+def test_a_project_with_a_cohort_cleans_only_its_sittings(results):
+    assert [row["student_id"] for row in results["cohort"].result()] == ["2"]
+
+
 def test_projects_of_a_batch_may_share_sittings_and_differ_in_settings(results, folders):
     attempts = {project: (item, count) for project, item, _, count, *_ in results["batch"].result()}
     assert attempts == {"nursing": ("q3", 1), "everyone": ("q3", 1), "lenient": ("q3", 2)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -98,6 +99,22 @@ def test_delivered_files_are_matched_by_header(spark, tmp_path, line_end):
     assert rows_of(shown) == [(7, 8, "completed", None)]
 
 
+@pytest.mark.parametrize(
+    "texts, line_end", [(AWKWARD_TEXTS, "\n"), (AWKWARD_TEXTS, "\r\n"), (['"a"\tb'], "\n")]
+)
+def test_a_huge_file_is_split_among_tasks_even_inside_a_record(spark, tmp_path, texts, line_end):
+    long_answer = [line_end.join(["", "", 'a "b"', *"c" * 1500])] if len(texts) > 1 else []
+    rows = list(enumerate(texts * 30 + long_answer + texts * 300))
+    with (tmp_path / "content_info.tsv").open("w", newline="", encoding="utf-8") as file:
+        writer = csv.writer(file, delimiter="\t", lineterminator=line_end)
+        writer.writerows([("content_item_id", "content_item_name"), *rows])
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    found = extracts.read_extract(splitting, str(tmp_path), "content_info", max_file_bytes=2000)
+    assert found.rdd.getNumPartitions() > 1
+    assert rows_of(found.select("content_item_id", "content_item_name")) == rows
+
+
 def test_a_file_without_a_required_column_is_refused(spark, tmp_path):
     (tmp_path / "content_info.tsv").write_text("content_item_id\n1\n")
     with pytest.raises(ValueError, match="content_item_name"):
