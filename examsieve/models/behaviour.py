@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from examsieve.concurrency import run_together
 from examsieve.operators.grouping import derive, summarize
 from examsieve.sources.scratch import stage
 
@@ -14,6 +17,8 @@ FEATURES = ("omitted_share", "unreached_share", "fast_share", "mean_seconds")
 # An item left open for longer says that the student walked away, not how fast they work.
 LONGEST_MILLISECONDS = 300_000
 
+# K-means finds a local optimum, so the tightest of several starts is kept.
+_STARTS = 3
 _MAX_ITERATIONS = 100
 _TOLERANCE = 0.01
 
@@ -67,10 +72,10 @@ def _fit_centres(points: DataFrame, clusters: int, seed: int) -> list[list[float
     few = points.take(clusters + 1)
     if len(few) <= clusters:
         return sorted(row.point for row in few) or [[0.0] * len(FEATURES)]
-    kmeans = KMeans(
-        k=clusters, weightCol="weight", seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-    )
-    model = kmeans.fit(derive(points, features=array_to_vector(F.expr("point"))))
+    vectors = derive(points, features=array_to_vector(F.expr("point")))
+    options = {"k": clusters, "weightCol": "weight", "maxIter": _MAX_ITERATIONS, "tol": _TOLERANCE}
+    fits = [partial(KMeans(seed=seed + n, **options).fit, vectors) for n in range(_STARTS)]
+    model = min(run_together(points.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
     sizes = model.summary.clusterSizes
     centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), sizes) if size]
     # Spark may end with fewer clusters than asked for; the most remote points make up for them.
