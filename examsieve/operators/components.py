@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,28 +18,34 @@ CHUNK_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
-    """Give every ``node`` of the text pairs (``a``, ``b``) the same ``component`` as its partners.
+    """Give every ``node`` of the pairs (``a``, ``b``) the same ``component`` as its partners.
+
+    Nodes are texts or integers, and a component is named after one of its nodes.
 
     Each pass sorts the edges by one end and cuts them into chunks, which also splits a hub. A task
     merges whatever is connected within a chunk into one root. A node that meets several roots links
     them, and those links are the graph of the next pass. Roots are drawn by a fresh hash each time,
-    so even a long chain shrinks by a steady factor and the passes number about log(nodes).
+    so even a long chain shrinks by a steady factor and the passes number about log(nodes). Once the
+    links between roots fit into a single chunk, one more pass settles them.
     """
+    kind = edges.schema["a"].dataType.simpleString()
     merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        chunks = (
-            both_ways.distinct()
-            .repartitionByRange("a", "b")
-            .sortWithinPartitions("a")
-            .selectExpr("a", "b", *(f"xxhash64({end}, {len(merges)}) AS lot_{end}" for end in "ab"))
-        )
-        schema = "node string, root string, lot long"
+    remaining = math.inf
+    while remaining:
+        if remaining <= chunk_edges:
+            chunks = edges.coalesce(1)
+        else:
+            both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+            chunks = both_ways.distinct().repartitionByRange("a", "b").sortWithinPartitions("a")
+        lots = (f"xxhash64({end}, {len(merges)}) AS lot_{end}" for end in "ab")
+        chunks = chunks.selectExpr("a", "b", *lots)
+        schema = f"node {kind}, root {kind}, lot long"
         roots = stage(map_in_arrow(chunks, _local_roots, schema, chunk_edges), "local-roots")
         merged = summarize(roots, ["node"], component="min(struct(lot, root)).root")
         merges.append(merged)
         links = attach(roots, merged, ["node"]).where("root != component")
         edges = stage(links.selectExpr("root AS a", "component AS b"), "root-links")
+        remaining = edges.count()
 
     components = merges.pop()
     while merges:

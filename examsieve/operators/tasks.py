@@ -10,12 +10,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 
+def ship_code_with_tasks() -> None:
+    """Let this package's code travel with each job, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
+
+
 def map_in_arrow(
     frame: DataFrame, task: Callable[..., Iterator[pa.RecordBatch]], schema: str, *arguments: object
 ) -> DataFrame:
-    """Apply ``task(batches, *arguments)`` to every partition.
-
-    The task's code travels with the job, so executors need not have this package installed.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
+    """Apply ``task(batches, *arguments)`` to every partition."""
+    ship_code_with_tasks()
     return frame.mapInArrow(lambda batches: task(batches, *arguments), schema)

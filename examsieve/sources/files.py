@@ -22,6 +22,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it means the same on every machine."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its full path."""
+    system, target = _locate(spark, path)
+    system.mkdirs(target)
+    return full_path(spark, path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     system, target = _locate(spark, folder)
