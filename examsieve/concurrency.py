@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,10 +18,11 @@ Result = TypeVar("Result")
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run the actions concurrently, so that the tail of one does not leave the cluster idle.
 
-    They inherit the caller's job group and tags. A failure is raised once all have ended.
+    They inherit the caller's job group, tags and context. A failure is raised once all have ended.
     """
     if len(actions) == 1:
         return [actions[0]()]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]

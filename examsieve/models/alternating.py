@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from examsieve.operators.grouping import attach, derive, summarize
 from examsieve.schemas import ITEM
-from examsieve.sources.scratch import stage
+from examsieve.sources.scratch import RollingStage
 
 _STUDENT = ("student_id",)
 _MAX_SWEEPS = 2000
@@ -31,6 +31,7 @@ def fit_by_joins(
     the squared student effects is subtracted, and ``item_penalty`` times half the items'.
     """
     students = cells.selectExpr(*_STUDENT, "0D AS student_effect").distinct()
+    latest = {key: RollingStage("effects") for key in (_STUDENT, ITEM)}
 
     def improve(key: tuple[str, ...], name: str, penalty: float) -> DataFrame:
         rows = attach(cells, items.selectExpr(*ITEM, "item_effect"), ITEM)
@@ -42,7 +43,7 @@ def fit_by_joins(
             information=f"sum({weight}) + {penalty!r}D",
         )
         stepped = derive(sums, step="signum(slope) * log1p(abs(slope / information))")
-        return stage(derive(stepped, **{name: f"{name} + step"}), "effects")
+        return latest[key].replace(derive(stepped, **{name: f"{name} + step"}))
 
     def totals(effects: DataFrame, name: str):
         measures = {"total": f"sum({name})", "size": "count(*)", "step": "max(abs(step))"}

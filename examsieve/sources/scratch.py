@@ -11,12 +11,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from examsieve.session import runs_on_one_machine
 from examsieve.sources import files
 
+_TEMPORARY: ContextVar[list[files.OwnFolder] | None] = ContextVar("temporary", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session falls back on a temporary one."""
@@ -34,15 +37,45 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.child(shared_root(spark), f"examsieve-{label}-{uuid.uuid4().hex}")
 
 
-def stage(frame: DataFrame, label: str, split_by: str | None = None) -> DataFrame:
-    """Compute ``frame`` once and return it without its lineage. It lasts for the application.
+def stage(
+    frame: DataFrame, label: str, split_by: str | None = None, *, keep: bool = False
+) -> DataFrame:
+    """Compute ``frame`` once and return it without its lineage.
 
-    A reader that filters on the integer column ``split_by`` opens only its own files.
+    It lasts until the enclosing :func:`temporary_stages` ends. Outside one, or if it is to ``keep``
+    as a job's result, it lasts for the application. A reader that filters on the integer column
+    ``split_by`` opens only its own files.
     """
-    folder = files.OwnFolder(frame.sparkSession, new_folder(frame.sparkSession, label))
-    frame.write.parquet(folder.path, partitionBy=split_by)
-    folder.remove_on_exit()
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+    folder, staged = _write(frame, label, split_by)
+    if not keep and (temporary := _TEMPORARY.get()) is not None:
+        temporary.append(folder)
+    return staged
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove the tables that are staged within the block, once it ends."""
+    token = _TEMPORARY.set(folders := [])
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+class RollingStage:
+    """The latest state of an iteration, which frees the one before it."""
+
+    def __init__(self, label: str) -> None:
+        self._label, self._folder = label, None
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Stage ``frame``. It may read the earlier state, but nothing may do so afterwards."""
+        earlier, (self._folder, staged) = self._folder, _write(frame, self._label)
+        if earlier:
+            earlier.remove()
+        return staged
 
 
 @contextmanager
@@ -57,3 +90,12 @@ def staged_briefly(spark: SparkSession, frame: DataFrame, label: str) -> Iterato
         yield spark.read.schema(frame.schema).parquet(folder.path)
     finally:
         folder.remove()
+
+
+def _write(
+    frame: DataFrame, label: str, split_by: str | None = None
+) -> tuple[files.OwnFolder, DataFrame]:
+    folder = files.OwnFolder(frame.sparkSession, new_folder(frame.sparkSession, label))
+    frame.write.parquet(folder.path, partitionBy=split_by)
+    folder.remove_on_exit()
+    return folder, frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
