@@ -8,13 +8,16 @@ millions of events of a stuck client leave each task as a few rows, and redelive
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from examsieve.concurrency import run_together
 from examsieve.functions import truncate_time
 from examsieve.operators.content import lower_item_names
-from examsieve.operators.grouping import attach, derive, summarize, where_filled
+from examsieve.operators.grouping import attach, derive, flag_listed, summarize, where_filled
+from examsieve.operators.pruning import covering_ranges
 from examsieve.schemas import INSTANCE, ITEM, RESPONSES, SITTING, VERSION
 from examsieve.sources.scratch import stage
 
@@ -90,7 +93,7 @@ class LogContext:
             types="collect_set(if(item_type = 'question', struct(interaction_type), NULL))",
         )
         return cls(
-            stage(attach(titles.distinct(), sittings, ["activity_id"]), "sections"),
+            stage(attach(titles.distinct(), sittings, ["activity_id"], hot_keys=False), "sections"),
             items.selectExpr("item_id", "field_test", "inline_outer(types)"),
         )
 
@@ -142,15 +145,25 @@ def rebuild_responses(
 def rebuild_some_responses(events: DataFrame, context: LogContext, placed: DataFrame) -> DataFrame:
     """The responses, with copies, of a small share of the placements, such as one cohort's.
 
-    The log is narrowed to the placed item versions, and to the range of instance ids of each. That
-    filter has the size of the item bank, so the raw log is never shuffled. Sittings and names would
-    not do, since they may be wrong on the very event that is an instance's latest.
+    The placements are read only within the ranges of the context's sitting ids, and the log within
+    those of their item and instance ids; both filters reach the scan. The log is then narrowed to
+    the placed versions and the instances of each, by a table the size of the item bank, so it is
+    never shuffled raw. Sittings and names would not do for that, since they may be wrong on the
+    very event that is an instance's latest.
     """
-    placed = stage(placed, "placements")
-    ranges = summarize(
+    placed = stage(placed.where(covering_ranges(context.sections, "activity_id")), "placements")
+    by_item = summarize(
         placed, ["item_id"], low="min(parent_instance_id)", high="max(parent_instance_id)"
     )
-    relevant = attach(events, stage(ranges, "instance-ranges"), ["item_id"])
+    ranges, *filters = run_together(
+        events.sparkSession,
+        [
+            partial(stage, by_item, "instance-ranges"),
+            *(partial(covering_ranges, placed, column) for column in INSTANCE),
+        ],
+    )
+    covered = events.where(" AND ".join(f"({condition})" for condition in filters))
+    relevant = attach(covered, ranges, ["item_id"])
     latest = latest_events(relevant.where("parent_instance_id BETWEEN low AND high"))
     return context.responses(placed, latest).selectExpr(*REBUILT_COLUMNS)
 
@@ -184,10 +197,12 @@ def rescore_rationale(
         .distinct()
     )
     rows = lower_item_names(loaded).withColumnRenamed("item_score", "extract_score")
-    others = attach(rows, names, ITEM, "left_anti")
-    rationale = attach(rows, names, ITEM, "left_semi")
-    return attach(rationale, logged_scores, match_on, match_nulls=True).unionByName(
-        others.selectExpr("*", "extract_score AS item_score", "false AS rescored")
+    rows = flag_listed(rows, names, ITEM, "is_rationale")
+    matched = attach(rows, logged_scores, match_on, "left", match_nulls=True)
+    return derive(
+        matched.where("is_rationale IS NULL OR rescored").drop("is_rationale"),
+        item_score="if(rescored, item_score, extract_score)",
+        rescored="rescored IS NOT NULL",
     )
 
 

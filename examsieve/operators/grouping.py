@@ -42,21 +42,24 @@ def attach(
     how: str = "inner",
     *,
     match_nulls: bool = False,
+    hot_keys: bool = True,
 ) -> DataFrame:
-    """Join ``facts``, in which any key may be hot, to a ``lookup`` with few rows per key.
+    """Join ``facts`` to a ``lookup`` with few rows per key. Filters on the keys reach both sides.
 
     Spark broadcasts the lookup if it measures small enough. Otherwise adaptive execution splits hot
     partitions, but only if both sides come straight from a shuffle, and nothing later relies on the
     join's partitioning. An aggregate or join on the same keys before or after would prevent that,
-    so this join partitions by keys of its own: the given ones, and a tag unique to its inputs.
+    so the join also partitions by a tag unique to its inputs. Facts without ``hot_keys`` need no
+    tag, and can so reuse a partitioning or buckets.
     """
-    tag = 2**32 + zlib.crc32(repr((facts.columns, lookup.columns, how)).encode())
-    if not match_nulls:
-        lookup = where_filled(lookup, on)
     aliases = {key: f"_lookup_{key}" for key in on}
-    equalities = [f"{key} <=> {alias}" for key, alias in aliases.items()]
-    # Both sides are always the tag, which exceeds any hash. A plain constant would be folded away.
-    equalities.append(f"greatest(hash({on[0]}), {tag}) = greatest(hash({aliases[on[0]]}), {tag})")
+    equals = "<=>" if match_nulls else "="
+    equalities = [f"{key} {equals} {alias}" for key, alias in aliases.items()]
+    if hot_keys:
+        tag = 2**32 + zlib.crc32(repr((facts.columns, lookup.columns, how)).encode())
+        # This is always the tag, which exceeds any hash. A plain constant would be folded away.
+        tagged = f"greatest(hash({{}}), {tag})".format
+        equalities.append(f"{tagged(on[0])} = {tagged(aliases[on[0]])}")
     joined = facts.join(lookup.withColumnsRenamed(aliases), F.expr(" AND ".join(equalities)), how)
     return joined.drop(*aliases.values())
 

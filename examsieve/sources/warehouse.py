@@ -6,12 +6,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from examsieve.operators.grouping import attach
-
-# The longest IN list that common databases accept.
-MAX_PUSHED_IDS = 1000
+from examsieve.operators.pruning import covering_ranges
 
 
 @dataclass(frozen=True)
@@ -30,23 +27,16 @@ class WarehouseTable:
         return spark.read.format(self.format).options(**self.options).load()
 
 
-def fetch_item_keys(
-    warehouse: WarehouseTable, content: DataFrame, max_pushed_ids: int = MAX_PUSHED_IDS
-) -> DataFrame:
+def fetch_item_keys(warehouse: WarehouseTable, content: DataFrame) -> DataFrame:
     """The distinct keys and points of catalogue rows whose id and name both occur in ``content``.
 
-    A short id list is sent to the warehouse as a filter. A longer one is applied as a join, as
-    names always are, so neither list has a length limit and no name becomes SQL text.
+    The warehouse is sent a few ranges that cover the ids, and both lists are then applied as joins.
+    So neither has a length limit, and no name becomes SQL text.
     """
-    catalogue = warehouse.read(content.sparkSession)
-    ids = content.selectExpr("content_item_id AS item_id").dropna().distinct()
+    ids = content.selectExpr("content_item_id AS item_id").distinct()
     names = content.selectExpr("content_item_name AS item_name").distinct()
-    probe = [row.item_id for row in ids.take(max_pushed_ids + 1)]
-    if len(probe) <= max_pushed_ids:
-        listed = f"item_id IN ({', '.join(f'{item_id:d}L' for item_id in probe) or 'NULL'})"
-        catalogue = catalogue.where(F.expr(listed))
-    else:
-        catalogue = attach(catalogue, ids, ["item_id"], "left_semi")
+    covered = warehouse.read(content.sparkSession).where(covering_ranges(ids, "item_id"))
+    catalogue = attach(covered, ids, ["item_id"], "left_semi")
     return (
         attach(catalogue, names, ["item_name"], "left_semi")
         .selectExpr(
