@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from examsieve.operators.grouping import attach, derive, summarize
+from examsieve.operators.grouping import attach, summarize
+from examsieve.operators.pruning import covering_ranges
 from examsieve.sources import files
 
+COMPACT_EVERY = 32
+
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 _COMMITTED = "_COMMITTED"
-_LOOKUP_RANGES = 64
+# The folders of stored tables that this run has made, and so may remove again.
+_OWN_FOLDERS: dict[str, files.OwnFolder] = {}
 
 
 class KeyedTable:
@@ -20,8 +24,9 @@ class KeyedTable:
 
     An upsert writes only the keys that it touches, and is visible once it is marked as committed.
     So a job that stops midway leaves the table as it was, and repeating a version does nothing.
-    Every ``compact_every`` versions are folded into a snapshot. Nothing is ever deleted; folders
-    numbered below the newest snapshot but one are no longer read, and may be expired.
+    Every ``compact_every`` versions are folded into a snapshot. The snapshot before it stays for
+    readers that are under way, and older folders are removed if this run made them. Those of
+    earlier runs are left to their owner, and :meth:`outdated_folders` lists them.
     """
 
     def __init__(
@@ -30,7 +35,7 @@ class KeyedTable:
         folder: str,
         key: Sequence[str],
         schema: T.StructType,
-        compact_every: int = 32,
+        compact_every: int = COMPACT_EVERY,
     ) -> None:
         self._spark, self._folder, self._key = spark, folder, list(key)
         self._compact_every = compact_every
@@ -59,6 +64,15 @@ class KeyedTable:
         self._commit(changes, version, _CHANGES)
         if len(self._live_parts(None)) > self._compact_every:
             self._commit(self.read().selectExpr("*", "false AS _gone"), version, _SNAPSHOT)
+            for path in self.outdated_folders():
+                if own := _OWN_FOLDERS.pop(path, None):
+                    own.remove()
+
+    def outdated_folders(self) -> list[str]:
+        """The folders that nothing reads any more: all before the newest snapshot but one."""
+        parts = self._parts()
+        snapshots = [p for p in parts if p[1] == _SNAPSHOT and self._is_committed(self._path(*p))]
+        return [self._path(*part) for part in parts if [part] < snapshots[-2:-1]]
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The rows as they are now, or were ``before`` a version.
@@ -70,7 +84,8 @@ class KeyedTable:
         rows = self._scan(parts)
         if parts and keys is not None:
             if dict(keys.dtypes).get(self._key[0]) == "bigint":
-                rows = rows.where(_covering_ranges(keys, self._key[0]))
+                ranges = covering_ranges(keys, self._key[0])
+                rows = rows.where(f"{self._key[0]} IS NULL OR {ranges}")
             rows = attach(rows, keys.distinct(), keys.columns, "left_semi", match_nulls=True)
         if len(parts) > 1:
             # The oldest part, usually by far the largest, only passes through the join.
@@ -89,21 +104,26 @@ class KeyedTable:
             return self._spark.createDataFrame([], self._stored).limit(0)
         return self._spark.read.schema(self._stored).parquet(*(self._path(*p) for p in parts))
 
+    def _parts(self) -> list[tuple[int, str]]:
+        """The version and kind of every folder, committed or not, oldest first."""
+        names = (name.partition("-") for name in files.list_names(self._spark, self._folder))
+        return [(int(number), kind) for number, _, kind in names if kind in (_CHANGES, _SNAPSHOT)]
+
     def _live_parts(self, before: int | None) -> list[tuple[int, str]]:
         """The newest snapshot and the change sets after it, oldest first."""
         parts: list[tuple[int, str]] = []
-        for name in reversed(files.list_names(self._spark, self._folder)):
-            number, _, kind = name.partition("-")
-            if kind not in (_CHANGES, _SNAPSHOT) or (before is not None and int(number) >= before):
-                continue
-            if self._is_committed(self._path(int(number), kind)):
-                parts.insert(0, (int(number), kind))
+        for version, kind in reversed(self._parts()):
+            is_earlier = before is None or version < before
+            if is_earlier and self._is_committed(self._path(version, kind)):
+                parts.insert(0, (version, kind))
                 if kind == _SNAPSHOT:
                     break
         return parts
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         path = self._path(version, kind)
+        if not files.exists(self._spark, path):
+            _OWN_FOLDERS[path] = files.OwnFolder(self._spark, path)
         stored = rows.selectExpr("*", f"{version:d}L AS _version").to(self._stored)
         stored.sortWithinPartitions(self._key[0]).write.parquet(path, mode="overwrite")
         files.write_text(self._spark, f"{path}/{_COMMITTED}", "")
@@ -113,17 +133,3 @@ class KeyedTable:
 
     def _path(self, version: int, kind: str) -> str:
         return files.child(self._folder, f"{version:012d}-{kind}")
-
-
-def _covering_ranges(keys: DataFrame, column: str) -> str:
-    """SQL for a few ranges that hold all values of an id column, which a Parquet scan can use.
-
-    Ids are handed out in rising order, so those of one batch tend to lie close together.
-    """
-    ids = keys.selectExpr(f"{column} AS id")
-    extent = summarize(ids, [], extent="array(double(min(id)), double(max(id)))")
-    cell = f"width_bucket(id, extent[0], extent[1], {_LOOKUP_RANGES})"
-    cells = derive(derive(ids, extent=extent.scalar()), cell=cell).where("id IS NOT NULL")
-    ranges = summarize(cells, ["cell"], low="min(id)", high="max(id)").collect()
-    conditions = [f"{column} BETWEEN {row.low} AND {row.high}" for row in ranges]
-    return " OR ".join([f"{column} IS NULL", *conditions])

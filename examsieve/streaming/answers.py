@@ -12,9 +12,12 @@ from examsieve.schemas import INSTANCE, ITEM_EVENTS, RESPONSES
 from examsieve.streaming.live_table import LiveTable
 
 
-def _latest_submissions(events: DataFrame, *columns: str) -> DataFrame:
-    latest = f"max(struct(event_timestamp, event_id, {', '.join(columns)}))"
-    instances = summarize(log.submissions(events), INSTANCE, latest=latest)
+def _latest(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each instance's latest row of either table. The stored table is the stream's only state."""
+    order = ("event_timestamp", "event_id")
+    others = (name for name in arrived.columns if name not in (*INSTANCE, *order))
+    latest = f"max(struct({', '.join([*order, *others])}))"
+    instances = summarize(arrived.unionByName(stored), INSTANCE, latest=latest)
     return instances.selectExpr(*INSTANCE, "latest.*")
 
 
@@ -22,14 +25,12 @@ class LatestSubmissions(LiveTable):
     """Each item instance's latest submitted answer, by event time and not by arrival."""
 
     def __init__(self, events: DataFrame, folder: str | None = None) -> None:
-        answer = "choice_native_position AS raw_response"
-        latest = _latest_submissions(events, "activity_id", answer, "item_score", "time_test_total")
-        updates = latest.selectExpr(
+        updates = log.submissions(events).selectExpr(
             *INSTANCE,
             "activity_id",
             "event_id",
             "event_timestamp",
-            "raw_response",
+            "choice_native_position AS raw_response",
             "item_score",
             "time_test_total",
         )
@@ -37,7 +38,8 @@ class LatestSubmissions(LiveTable):
         self._latest = self.table("latest_submissions", INSTANCE, updates.schema)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self._latest.upsert(version, batch)
+        stored = self._latest.read(version, batch.selectExpr(*INSTANCE))
+        self._latest.upsert(version, _latest(batch, stored))
 
     def read(self) -> DataFrame:
         return self._latest.read()
@@ -58,8 +60,10 @@ class LiveItemStatistics(LiveTable):
         min_milliseconds: float = CleaningSettings.min_milliseconds,
     ) -> None:
         is_fast = f"time_test_total <= {min_milliseconds}"
-        updates = _latest_submissions(events, "item_score", "time_test_total").selectExpr(
+        updates = log.submissions(events).selectExpr(
             *INSTANCE,
+            "event_timestamp",
+            "event_id",
             f"if({is_fast}, 1L, 0L) AS too_fast",
             f"CAST(if({is_fast}, 0, coalesce(item_score, 0)) AS DECIMAL(38, 15)) AS total_score",
         )
@@ -74,15 +78,16 @@ class LiveItemStatistics(LiveTable):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         replaced = self._answers.read(version, batch.selectExpr(*INSTANCE))
+        self._answers.upsert(version, _latest(batch, replaced))
+        current = self._answers.changes(version)
         terms = [
             self._totals.read(version),
-            batch.selectExpr("item_id", "1L AS answers", "too_fast", "total_score"),
+            current.selectExpr("item_id", "1L AS answers", "too_fast", "total_score"),
             replaced.selectExpr(
                 "item_id", "-1L AS answers", "-too_fast AS too_fast", "-total_score AS total_score"
             ),
         ]
         sums = {name: f"sum({name})" for name in ("answers", "too_fast", "total_score")}
-        self._answers.upsert(version, batch)
         self._totals.upsert(version, summarize(stack(terms), ["item_id"], **sums))
 
     def read(self) -> DataFrame:

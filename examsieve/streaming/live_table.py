@@ -7,14 +7,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from examsieve.operators.grouping import summarize
+from examsieve.operators.tasks import map_in_arrow
 from examsieve.session import runs_on_one_machine
 from examsieve.sources import files
-from examsieve.sources.keyed_table import KeyedTable
+from examsieve.sources.keyed_table import COMPACT_EVERY, KeyedTable
 from examsieve.sources.scratch import new_folder, staged_briefly
 
 # Without a watermark, state grows with the log; RocksDB keeps it off the heap.
@@ -38,6 +39,8 @@ class LiveTable(ABC):
     object again on the same folder.
     """
 
+    compact_every = COMPACT_EVERY
+
     def __init__(self, updates: DataFrame, folder: str | None) -> None:
         self.spark = updates.sparkSession
         self.folder = str(folder or new_folder(self.spark, "stream"))
@@ -69,7 +72,8 @@ class LiveTable(ABC):
     def table(self, name: str, key: Sequence[str], schema: T.StructType | str) -> KeyedTable:
         """A stored table in this stream's folder."""
         schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return KeyedTable(self.spark, files.child(self.folder, name), key, schema)
+        folder = files.child(self.folder, name)
+        return KeyedTable(self.spark, folder, key, schema, self.compact_every)
 
     def _on_batch(self, batch: DataFrame, version: int) -> None:
         # Stateful operators must run exactly once, and a stream's own session has adaptive
@@ -89,12 +93,16 @@ class LiveTable(ABC):
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it.
 
-    ``dropDuplicates`` on a stream shuffles every copy to one task. An aggregate merges copies
-    before the shuffle, and a row is new as long as all its copies carry the time of one batch.
+    ``dropDuplicates`` on a stream shuffles every copy of a row to one task, so each task first
+    drops the copies that lie close together.
     """
-    timed = stream.selectExpr("*", "current_timestamp() AS batch_time")
-    seen = summarize(timed, stream.columns, is_new="min(batch_time) = max(batch_time)")
-    return seen.where("is_new").drop("is_new")
+    return map_in_arrow(stream, _without_copies, stream.schema.toDDL()).dropDuplicates()
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+        yield from rows.aggregate([]).to_batches()
 
 
 @contextmanager

@@ -115,6 +115,7 @@ class AnswersAfterCompletion(LiveTable):
     A stream-to-stream join would pair each of a stuck client's submissions with each completion.
     Two times per sitting and day decide the matter instead: the first completion of the same day,
     and the last of the day before. A submission waits in a stored table until one of them flags it.
+    All tables are keyed, so a redelivered event only replaces itself.
     """
 
     _COLUMNS = ("event_id", "activity_id", "item_id", "event_timestamp", "item_score")
@@ -127,9 +128,7 @@ class AnswersAfterCompletion(LiveTable):
         completed = activity_events.where("event_type = 'complete'").selectExpr(
             "activity_id", "event_timestamp", "true AS is_completion"
         )
-        super().__init__(
-            first_arrivals(sent.unionByName(completed, allowMissingColumns=True)), folder
-        )
+        super().__init__(sent.unionByName(completed, allowMissingColumns=True), folder)
         self._waiting = self.table("waiting", ["activity_id", "event_id"], sent.schema)
         self._flagged = self.table("answers_after_completion", ["event_id"], sent.schema)
         self._completions = self.table(
@@ -149,11 +148,12 @@ class AnswersAfterCompletion(LiveTable):
         extremes = {"first_today": "min(first_today)", "last_yesterday": "max(last_yesterday)"}
         self._completions.upsert(version, summarize(days, self._DAY, **extremes))
 
-        arrived = self._judge(batch.where("is_completion IS NULL"), version)
+        arrived = self._judge(batch.where("is_completion IS NULL").distinct(), version)
         waiting = self._waiting.read(version, completed.selectExpr("activity_id"))
         caught_up = self._judge(waiting, version).where("is_flagged")
         self._waiting.upsert(version, arrived.where("NOT is_flagged"), replacing=caught_up)
-        self._flagged.upsert(version, arrived.where("is_flagged").unionByName(caught_up))
+        # A waiting submission may be delivered again in the very batch that flags it.
+        self._flagged.upsert(version, arrived.where("is_flagged").unionByName(caught_up).distinct())
 
     def read(self) -> DataFrame:
         return self._flagged.read()

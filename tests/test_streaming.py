@@ -16,6 +16,7 @@ from examsieve.schemas import TABLE_SCHEMAS
 from examsieve.sources import files
 from examsieve.sources.tables import Tables
 from examsieve.streaming import jobs
+from examsieve.streaming.answers import LatestSubmissions
 from examsieve.streaming.extracts import ExtractIntake
 from tests.builders import NOON, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, in_background, rows_of
@@ -99,6 +100,7 @@ def results(spark, data_dir, folders):
     boundaries, empty = boundary_tables(folders / "boundaries"), write_tables(folders / "empty")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(files, "write_text", write_or_crash)
+        patch.setattr(LatestSubmissions, "compact_every", 1)
         return in_background(
             {
                 **{name: partial(run_with_a_crash, name) for name in STREAMS},
@@ -114,6 +116,14 @@ def test_result_is_that_of_the_whole_input(results, duck, name):
     assert_matches_sql(results[name].result(), duck, statement(name))
 
 
+def test_compactions_leave_only_the_last_two_generations_and_no_second_state(results, folders):
+    results["stream_latest_submissions"].result()
+    state = folders / "stream_latest_submissions" / "state"
+    kept = sorted(part.name.lstrip("0") for part in (state / "latest_submissions").iterdir())
+    assert kept == ["1-snapshot", "2-changes", "2-snapshot"]
+    assert not (state / "checkpoint" / "state").exists()
+
+
 def test_each_bad_line_is_quarantined_once(results, spark, duck, folders):
     folder = folders / "stream_extract_intake"
     lines = Tables(spark, folder / "inputs").stream("extract_lines")
