@@ -16,8 +16,9 @@ from examsieve.schemas import ITEM
 from examsieve.sources.scratch import stage
 
 QUARTILES = {"q1_ms": 0.25, "median_ms": 0.5, "q3_ms": 0.75}
-# Which columns a row has filled is kept as the bits of one number.
-MAX_CORRELATED_COLUMNS = 63
+ROWS_AS_BIGINT = """coalesce(
+    try_cast(joined_rows AS BIGINT),
+    raise_error(concat('A join has ', joined_rows, ' rows, which needs as_decimal.')))"""
 
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -27,21 +28,18 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     pattern, and a pair's correlation is pooled from its patterns: the variation within them, plus
     that between their means.
     """
-    numbers = range(len(columns))
-    pairs = list(combinations_with_replacement(numbers, 2))
-    places = ", ".join(
-        f"""struct('{columns[i]}' AS column_a, '{columns[j]}' AS column_b, {i} AS i, {j} AS j,
-                   {pairs.index((min(i, j), max(i, j)))} AS ij,
-                   {pairs.index((i, i))} AS ii, {pairs.index((j, j))} AS jj)"""
-        for i in numbers
-        for j in numbers
-    )
-    moments = """struct(size, spans[i] AS a, spans[j] AS b,
-                        products[ij] AS ab, products[ii] AS aa, products[jj] AS bb)"""
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    names = ", ".join(f"'{name}'" for name in columns)
+    # The product of columns i <= j, by its place in ``pairs``.
+    product = f"products[{{0}} * ({2 * len(columns) - 1} - {{0}}) DIV 2 + {{1}}]".format
+    ab = product("least(i, j)", "greatest(i, j)")
+    moments = f"""struct(size, spans[i] AS a, spans[j] AS b,
+                         {ab} AS ab, {product("i", "i")} AS aa, {product("j", "j")} AS bb)"""
     parts = (
         _with_blank_row(_pattern_moments(frame, columns, pairs))
-        .selectExpr("*", f"inline(array({places}))")
-        .selectExpr("column_a", "column_b", f"if(products[ij] IS NULL, NULL, {moments}) AS part")
+        .selectExpr("*", f"posexplode(array({names})) AS (i, column_a)")
+        .selectExpr("*", f"posexplode(array({names})) AS (j, column_b)")
+        .selectExpr("column_a", "column_b", f"if({ab} IS NULL, NULL, {moments}) AS part")
         .selectExpr("column_a", "column_b", "part.*")
     )
     per_pair = "OVER (PARTITION BY column_a, column_b)"
@@ -175,9 +173,8 @@ def _pattern_moments(
 
     Those are summed around the pattern's own means, from a first scan, so no digits cancel.
     """
-    if len(columns) > MAX_CORRELATED_COLUMNS:
-        raise ValueError(f"At most {MAX_CORRELATED_COLUMNS} columns can be correlated at a time.")
-    pattern = " + ".join(f"nvl2({name}, {1 << n}L, 0)" for n, name in enumerate(columns))
+    marks = ", ".join(f"nvl2({name}, '1', '0')" for name in columns)
+    pattern = f"concat({marks})"
     rows = frame.selectExpr(
         f"{pattern} AS pattern", *(f"double({name}) AS x{n}" for n, name in enumerate(columns))
     )

@@ -57,15 +57,18 @@ def coerce_digit_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.selectExpr(*SITTING, "item_position", *parts)
 
 
-def join_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact size of three joins from the responses, unrun; null if it exceeds 64 bits."""
+def join_cardinality(spark: SparkSession, data_dir: str, as_decimal: bool = False) -> DataFrame:
+    """The exact size of three joins from the responses, without running them.
+
+    A size beyond 64 bits fails the job, unless sizes are asked for ``as_decimal``.
+    """
     tables = Tables(spark, data_dir)
     return stack(
         profiling.join_cardinality(tables["responses"], tables[other], on).selectExpr(
             f"'{name}' AS join_name",
             "join_type",
             "drop_null_keys",
-            "try_cast(joined_rows AS BIGINT) AS joined_rows",
+            "joined_rows" if as_decimal else f"{profiling.ROWS_AS_BIGINT} AS joined_rows",
         )
         for name, (other, on) in _JOINS.items()
     )
