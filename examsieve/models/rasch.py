@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from examsieve.models.alternating import fit_by_joins
 from examsieve.models.fitting import Chunk, PackedStudents, SizeLimits, Terms, TooManyItemsError
+from examsieve.operators.classical_statistics import scored_attempts
 from examsieve.operators.grouping import summarize
-from examsieve.operators.item_analysis import scored_attempts
 from examsieve.schemas import ITEM
 from examsieve.sources.scratch import stage
 

@@ -1,7 +1,7 @@
 """Correlating all pairs of items, by matrix products instead of a join of scores with themselves.
 
 A self-join would emit a row for every pair of every student's items. Here each task lays a batch of
-students out as a matrix, and sends on one row of sums per pair of items that occurs in its batches.
+students out as a matrix, adds up its batches, and sends on one row of sums per pair that it met.
 """
 
 from __future__ import annotations
@@ -13,14 +13,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from examsieve.operators.classical_statistics import scored_attempts
 from examsieve.operators.grouping import summarize
-from examsieve.operators.item_analysis import scored_attempts
 from examsieve.operators.matrices import earliest_exposures
 from examsieve.operators.reports import IS_SEEN
 from examsieve.operators.tasks import map_in_arrow
 
 # Students and items per matrix; they bound a task's memory whatever the size of the item bank.
 TILE_STUDENTS, TILE_ITEMS = 4096, 1024
+# A task that has met more pairs than this sends their sums on, and starts afresh.
+HELD_PAIRS = 2_000_000
 
 _PAIR = ["item_a", "item_b"]
 _SUMS = ["n", "a", "b", "aa", "bb", "ab"]
@@ -49,9 +51,24 @@ def inter_item_correlations(cleaned: DataFrame, tile_items: int = TILE_ITEMS) ->
 
 
 def _pair_sums(batches: Iterator[pa.RecordBatch], tile_items: int) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
     for batch in batches:
         for start in range(0, batch.num_rows, TILE_STUDENTS):
-            yield from _tile_sums(batch["scores"].slice(start, TILE_STUDENTS), tile_items)
+            for sums in _tile_sums(batch["scores"].slice(start, TILE_STUDENTS), tile_items):
+                held.append(sums)
+                if sum(map(len, held)) > 2 * HELD_PAIRS:
+                    held = _added_up(held)
+                    if sum(map(len, held)) > HELD_PAIRS:
+                        yield from held
+                        held = []
+    if held:
+        yield from _added_up(held)
+
+
+def _added_up(sums: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    pairs = pa.Table.from_batches(sums).group_by(_PAIR, use_threads=False)
+    totals = pairs.aggregate([(name, "sum") for name in _SUMS])
+    return totals.rename_columns([*_PAIR, *_SUMS]).to_batches()
 
 
 def _tile_sums(students: pa.ListArray, tile_items: int) -> Iterator[pa.RecordBatch]:
@@ -60,21 +77,26 @@ def _tile_sums(students: pa.ListArray, tile_items: int) -> Iterator[pa.RecordBat
     item = pc.index_in(cells.field("content_item_name"), names).to_numpy()
     student = np.repeat(np.arange(len(students)), students.value_lengths().to_numpy())
     score = cells.field("item_score").to_numpy()
+    by_item = np.argsort(item)
+    tiles = np.split(by_item, item[by_item].searchsorted(range(tile_items, len(names), tile_items)))
+
+    def matrices(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A tile's cells, for just the students who are in the other too, and just their items."""
+        shared = own[np.isin(student[own], student[other])]
+        takers, row = np.unique(student[shared], return_inverse=True)
+        items, column = np.unique(item[shared], return_inverse=True)
+        present, value = np.zeros((2, len(takers), len(items)))
+        present[row, column], value[row, column] = 1, score[shared]
+        return items, present, value
 
-    def tile(first: int) -> tuple[np.ndarray, np.ndarray]:
-        inside = (item >= first) & (item < first + tile_items)
-        present, value = np.zeros((2, len(students), min(tile_items, len(names) - first)))
-        present[student[inside], item[inside] - first] = 1
-        value[student[inside], item[inside] - first] = score[inside]
-        return present, value
-
-    for first_a in range(0, len(names), tile_items):
-        has_a, a = tile(first_a)
-        for first_b in range(first_a, len(names), tile_items):
-            has_b, b = tile(first_b)
-            together = has_a.T @ has_b
-            rows, columns = np.nonzero(np.triu(together, first_a - first_b + 1))
-            factors = [(a, has_b), (has_a, b), (a * a, has_b), (has_a, b * b), (a, b)]
-            sums = [together, *(left.T @ right for left, right in factors)]
-            pair = [names.take(first_a + rows), names.take(first_b + columns)]
-            yield pa.record_batch([*pair, *(s[rows, columns] for s in sums)], [*_PAIR, *_SUMS])
+    takes = np.zeros((len(tiles), len(students)), np.float32)
+    takes[item // tile_items, student] = 1
+    for first, second in np.argwhere(np.triu(takes @ takes.T)):
+        items_a, has_a, a = matrices(tiles[first], tiles[second])
+        items_b, has_b, b = matrices(tiles[second], tiles[first])
+        together = has_a.T @ has_b
+        rows, columns = np.nonzero((together > 0) & (items_a[:, None] < items_b))
+        factors = [(a, has_b), (has_a, b), (a * a, has_b), (has_a, b * b), (a, b)]
+        sums = [together, *(left.T @ right for left, right in factors)]
+        pair = [names.take(items_a[rows]), names.take(items_b[columns])]
+        yield pa.record_batch([*pair, *(s[rows, columns] for s in sums)], [*_PAIR, *_SUMS])

@@ -8,9 +8,10 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from examsieve.operators import audit, events, keys, matrices, profiling, reports
+from examsieve.operators import audit, events, item_pairs, keys, matrices, profiling, reports
 from examsieve.operators.components import connected_components
 from examsieve.operators.content import version_history
 from examsieve.operators.item_pairs import inter_item_correlations
@@ -79,6 +80,31 @@ def test_item_pairs_across_tiles_equal_pairwise_correlations(split_spark):
     assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.parametrize("held_pairs, rows_sent", [(1000, 2), (0, 40)])
+def test_a_task_sends_each_pair_once_while_its_pairs_fit(monkeypatch, held_pairs, rows_sent):
+    monkeypatch.setattr(item_pairs, "TILE_STUDENTS", 10)
+    monkeypatch.setattr(item_pairs, "HELD_PAIRS", held_pairs)
+    forms = [[{"content_item_name": i, "item_score": 1.0} for i in form] for form in ("ab", "cd")]
+    students = pa.record_batch({"scores": forms * 100})
+    sums = pa.Table.from_batches(item_pairs._pair_sums(iter([students]), 2))
+    assert (sums.num_rows, sum(sums["n"].to_pylist())) == (rows_sent, 200)
+
+
+def test_more_columns_correlate_than_a_number_has_bits(spark):
+    values = pd.DataFrame(np.random.default_rng(1).normal(size=(12, 66))).add_prefix("c")
+    values.iloc[0, 65] = values.iloc[1, 1] = np.nan
+    matrix = profiling.correlation_matrix(spark.createDataFrame(pa.table(values)), list(values))
+    found = {row[:2]: row[3] for row in rows_of(matrix)}
+    assert found == pytest.approx(values.corr().stack().to_dict())
+
+
+def test_a_join_size_beyond_64_bits_is_an_error_and_not_a_null(spark):
+    fitting, beyond = (spark.sql(f"SELECT {n}BD AS joined_rows") for n in (2**63 - 1, 2**63))
+    assert rows_of(fitting.selectExpr(profiling.ROWS_AS_BIGINT)) == [(2**63 - 1,)]
+    with pytest.raises(Exception, match=f"{2**63} rows, which needs as_decimal"):
+        beyond.selectExpr(profiling.ROWS_AS_BIGINT).collect()
+
+
 def test_correlations_are_pairwise_and_stable_far_from_zero(spark):
     big = [10**12 + 1, 10**12 + 2, 10**12 + 3, None]
     rows = zip(big, [1.0, 3.0, 2.0, 9.0], [0.1, 0.1, None, 0.1], [None] * 4)
