@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
+from examsieve.cleaning.rules import STAGED_ITEM_ID
+from examsieve.operators.classical_statistics import scored_attempts
+from examsieve.operators.cohort import IS_BANK
+from examsieve.operators.content import lower_item_names
 from examsieve.operators.grouping import attach, derive, summarize, where_filled
-from examsieve.operators.item_analysis import scored_attempts
-from examsieve.schemas import ITEM, SITTING
+from examsieve.schemas import ITEM, SITTING, VERSION
 
 # Turns a log odds ratio into the customary delta scale, on which 1.5 or more is a large effect.
 DELTA_PER_LOG_ODDS = -2.35
@@ -51,13 +54,16 @@ def differential_functioning(cleaned: DataFrame, is_focal: Column) -> DataFrame:
     )
 
 
-def form_speededness(responses: DataFrame, sittings: DataFrame) -> DataFrame:
+def form_speededness(responses: DataFrame, sittings: DataFrame, versions: DataFrame) -> DataFrame:
     """Per form, how far its completed sittings got; many unanswered endings mean too little time.
 
-    A sitting reached every position up to the last one that it answered.
+    A sitting reached every position up to the last one that it answered. Only questions that were
+    shown count: no staged rows, and no break screens, which are not among the ``versions``.
+    Practice banks have no fixed end, and are left out.
     """
+    shown = where_filled(responses, ["item_position"]).where(f"content_item_id != {STAGED_ITEM_ID}")
     progress = summarize(
-        where_filled(responses, ["item_position"]),
+        attach(lower_item_names(shown), versions, VERSION, "left_semi"),
         SITTING,
         offered="bigint(max(item_position)) - min(item_position) + 1",
         reached="""coalesce(bigint(max(item_position) FILTER (WHERE raw_response IS NOT NULL))
@@ -65,7 +71,7 @@ def form_speededness(responses: DataFrame, sittings: DataFrame) -> DataFrame:
     )
     completed = sittings.where("lower(activity_status) = 'completed' AND template_name IS NOT NULL")
     return summarize(
-        attach(progress, completed, SITTING),
+        attach(progress, completed.where(f"NOT {IS_BANK}"), SITTING, hot_keys=False),
         ["template_name"],
         sittings="count(*)",
         reached_end="count_if(reached = offered) / count(*)",

@@ -6,9 +6,13 @@ among them. An answer counts as credited if it scored exactly 1, unless the call
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from examsieve.operators.grouping import attach, derive, sort_key, summarize, where_filled
+from examsieve.operators.prepare import answer_spelled_by_type
 from examsieve.schemas import ITEM, VERSION
 from examsieve.sources.scratch import stage
 
@@ -89,19 +93,21 @@ def describe_key_conflicts(prepared: DataFrame, credited: str = CREDITED) -> Dat
     )
 
 
-def key_scoring_conflicts(prepared: DataFrame) -> DataFrame:
+def key_scoring_conflicts(prepared: DataFrame, ordered_types: Sequence[str] = ()) -> DataFrame:
     """The versions with scores that their declared key does not explain.
 
     ``denied`` counts answers equal to the key without full points, and ``granted`` other answers
-    with full points. Many of either mean that the content and the scoring engine disagree.
+    with full points. Many of either mean that the content and the scoring engine disagree. The key
+    is first spelled as each answer was, so ``ordered_types`` must be those of the preparation.
     """
     judged = where_filled(prepared, ["response", "correct_answer", "item_score"])
+    key = answer_spelled_by_type("correct_answer", ordered_types)
     versions = summarize(
-        judged.where("max_points > 0"),
+        derive(judged.where("max_points > 0"), is_key=F.col("response") == key),
         [*VERSION, "correct_answer"],
         answers="count(*)",
-        denied="count_if(response = correct_answer AND item_score < max_points)",
-        granted="count_if(response != correct_answer AND item_score >= max_points)",
+        denied="count_if(is_key AND item_score < max_points)",
+        granted="count_if(NOT is_key AND item_score >= max_points)",
     )
     conflicting = versions.where("denied + granted > 0")
     return conflicting.selectExpr("*", "(denied + granted) / answers AS conflict_share")

@@ -80,6 +80,15 @@ def as_delivered(loaded: DataFrame) -> DataFrame:
     return _conform(loaded, "raw_response").selectExpr(*SITTING, *ANSWER_COLUMNS, "attempted")
 
 
+def answer_spelled_by_type(answer: str, ordered_types: Sequence[str]) -> Column:
+    """The canonical spelling, in order where the ``interaction_type`` is an ordered one."""
+    if not ordered_types:
+        return canonical_answer(answer)
+    is_ordered = F.col("interaction_type").isin(*ordered_types)
+    in_order = canonical_answer(answer, keep_order=True)
+    return F.when(is_ordered, in_order).otherwise(canonical_answer(answer))
+
+
 def prepare(
     loaded: DataFrame,
     activities: DataFrame,
@@ -97,12 +106,7 @@ def prepare(
     extra = [name for name in extra_columns if name not in always]
     of_sitting = [name for name in extra if name in activities.columns]
     of_answer = [name for name in extra if name not in of_sitting]
-    response = canonical_answer("raw_response")
-    if ordered_types:
-        in_order = canonical_answer("raw_response", keep_order=True)
-        is_ordered = F.col("interaction_type").isin(*ordered_types)
-        response = F.when(is_ordered, in_order).otherwise(response)
-    answers = _conform(loaded, response)
+    answers = _conform(loaded, answer_spelled_by_type("raw_response", ordered_types))
     return ResponseSet(
         attach(
             answers.selectExpr(*SITTING_IN_DATABASE, *ANSWER_COLUMNS, "attempted", *of_answer),

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examsieve.cleaning import PROJECT, CleaningSettings
-from examsieve.operators import fairness, item_analysis, item_pairs, linking
+from examsieve.operators import (
+    classical_statistics,
+    copying,
+    equating,
+    fairness,
+    item_pairs,
+    linking,
+    topics,
+)
 from examsieve.operators.cohort import IS_BANK
 from examsieve.operators.prepare import load_sittings
 from examsieve.plans import steps
@@ -19,7 +27,7 @@ def item_discrimination(
 ) -> DataFrame:
     """How well each question of each form separates strong from weak students."""
     cleaned = steps.start_scoring_run(Tables(spark, data_dir), settings).cleaned()
-    return item_analysis.item_discrimination(cleaned)
+    return classical_statistics.item_discrimination(cleaned)
 
 
 def distractor_analysis(
@@ -29,16 +37,36 @@ def distractor_analysis(
     tables = Tables(spark, data_dir)
     versions = steps.versions(tables)
     cleaned = steps.start_run(tables, settings, item_versions=versions).cleaned()
-    return item_analysis.distractor_analysis(cleaned, versions)
+    return classical_statistics.distractor_analysis(cleaned, versions)
 
 
 def form_reliability(
     spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT
 ) -> DataFrame:
     """The internal consistency of each fixed form, as coefficient alpha."""
-    loading = Loading(extra_columns=["activity_type"])
-    cleaned = steps.start_scoring_run(Tables(spark, data_dir), settings, loading=loading).cleaned()
-    return item_analysis.form_reliability(cleaned.where(f"NOT {IS_BANK}"))
+    return classical_statistics.form_reliability(_fixed_forms(Tables(spark, data_dir), settings))
+
+
+def equate_forms(
+    spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT
+) -> DataFrame:
+    """Each sitting's total on the scale of every fixed form that shares questions with its own."""
+    return equating.equate_forms(_fixed_forms(Tables(spark, data_dir), settings))
+
+
+def topic_scores(
+    spark: SparkSession, data_dir: str, settings: CleaningSettings = PROJECT
+) -> DataFrame:
+    """Each student's points per topic, against what everyone earns on the same questions."""
+    tables = Tables(spark, data_dir)
+    cleaned = steps.start_scoring_run(tables, settings).cleaned()
+    return topics.topic_scores(cleaned, tables["item_catalogue"])
+
+
+def answer_copying(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each sitting, the simultaneous one of another student with the most errors in common."""
+    tables = Tables(spark, data_dir)
+    return copying.closest_simultaneous_sittings(tables["responses"], tables["activities"])
 
 
 def inter_item_correlations(
@@ -54,7 +82,7 @@ def score_norms(
 ) -> DataFrame:
     """Every cleaned sitting's percentile rank and T score among the sittings of its form."""
     sittings = steps.start_scoring_run(Tables(spark, data_dir), settings).sittings()
-    return item_analysis.score_norms(sittings.where("reason IS NULL"))
+    return classical_statistics.score_norms(sittings.where("reason IS NULL"))
 
 
 def item_drift(
@@ -62,7 +90,7 @@ def item_drift(
 ) -> DataFrame:
     """Each question's easiness month by month against its past, to spot leaked or dated items."""
     cleaned = steps.start_scoring_run(Tables(spark, data_dir), settings).cleaned()
-    return item_analysis.item_drift(cleaned)
+    return classical_statistics.item_drift(cleaned)
 
 
 def item_system_bias(
@@ -80,8 +108,9 @@ def item_system_bias(
 def form_speededness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many completed sittings of each form got to its end, to find forms short of time."""
     tables = Tables(spark, data_dir)
-    sittings = load_sittings(tables["activities"], ["template_name", "activity_status"])
-    return fairness.form_speededness(tables["responses"], sittings)
+    described = ["template_name", "activity_status", "activity_type"]
+    sittings = load_sittings(tables["activities"], described)
+    return fairness.form_speededness(tables["responses"], sittings, steps.versions(tables))
 
 
 def cleaning_effect(
@@ -102,3 +131,9 @@ def form_linking_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of forms that shared questions connect, and that can so be put on one scale."""
     tables = Tables(spark, data_dir)
     return linking.form_linking_groups(tables["responses"], tables["activities"])
+
+
+def _fixed_forms(tables: Tables, settings: CleaningSettings) -> DataFrame:
+    loading = Loading(extra_columns=["activity_type"])
+    cleaned = steps.start_scoring_run(tables, settings, loading=loading).cleaned()
+    return cleaned.where(f"NOT {IS_BANK}")

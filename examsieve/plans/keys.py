@@ -45,6 +45,10 @@ def key_scoring_conflicts(
     tables = Tables(spark, data_dir)
     loaded = prepare.load_responses(tables["responses"])
     responses = prepare.prepare(
-        loaded, tables["activities"], steps.versions(tables), ordered_types=ordered_types
+        loaded,
+        tables["activities"],
+        steps.versions(tables),
+        ordered_types=ordered_types,
+        extra_columns=["interaction_type"],
     )
-    return keys.key_scoring_conflicts(responses.joined())
+    return keys.key_scoring_conflicts(responses.joined(), ordered_types)
