@@ -55,6 +55,7 @@ def profile_sittings(answers: DataFrame, keys: Sequence[str], counted: str = "tr
         per_item,
         keys,
         row_count="sum(answers)",
+        named_rows="sum(if(content_item_name IS NULL, 0, answers))",
         item_count="count_if(content_item_name IS NOT NULL AND answers > 0)",
         has_duplicate_item="bool_or(content_item_name IS NOT NULL AND shown > 1)",
         has_impossible_score="bool_or(impossible)",
@@ -102,33 +103,57 @@ def deleted_sittings(sittings: DataFrame) -> DataFrame:
 
 def flag_repeats(rows: DataFrame, among: str = "true", scope: Sequence[str] = ()) -> DataFrame:
     """Add ``is_repeat``: the student met this item version earlier, ``among`` the same rows."""
-    exposures = _Sequences([*scope, "student_id", "content_item_id"], ["item_position"], among)
+    exposures = _exposures(among, scope)
     # Staged, so that Spark knows their size in time to spare the rows a shuffle if they are few.
     return exposures.flag_later(rows, stage(exposures.firsts(rows), "first-exposures"), "is_repeat")
 
 
+def repeats_by_sitting(rows: DataFrame, among: str, scope: Sequence[str] = ()) -> DataFrame:
+    """The sittings that repeat item versions, with ``first_places``: where each was first met.
+
+    That map has an entry per version at most, and spares :func:`flag_known_repeats` a join.
+    """
+    exposures = _exposures(among, scope)
+    repeats = attach(rows, exposures.firsts(rows), exposures.group).where(exposures.after("_first"))
+    places = "map_from_entries(collect_set(struct(content_item_id, _first)))"
+    return summarize(repeats, [*scope, "activity_id"], first_places=places)
+
+
+def flag_known_repeats(rows: DataFrame, among: str) -> DataFrame:
+    """Like :func:`flag_repeats`, for rows that have the ``first_places`` of their sitting."""
+    is_repeat = _exposures(among, ()).after("first_places[content_item_id]")
+    return rows.selectExpr("* EXCEPT (first_places)", f"{is_repeat} AS is_repeat")
+
+
 def flag_retakes(sittings: DataFrame, among: str = "true", scope: Sequence[str] = ()) -> DataFrame:
     """Add ``is_retake``: the student sat this form earlier, ``among`` the same sittings."""
     takes = _Sequences([*scope, "student_id", "template_name"], [], among)
     return takes.flag_later(sittings, takes.firsts(sittings), "is_retake")
 
 
+def _exposures(among: str, scope: Sequence[str]) -> _Sequences:
+    return _Sequences([*scope, "student_id", "content_item_id"], ["item_position"], among)
+
+
 class _Sequences:
     """Dated rows in groups, ordered by their sitting's creation, its id, and ``tie_breakers``."""
 
     def __init__(self, group: Sequence[str], tie_breakers: Sequence[str], among: str) -> None:
-        self._group = group
+        self.group = group
         self._takes_part = f"({among}) AND timestamp_created IS NOT NULL"
         self._place = sort_key("timestamp_created", "activity_id", *tie_breakers)
 
     def firsts(self, rows: DataFrame) -> DataFrame:
         """The first place of each group that has more than one row; most have just one."""
         first = f"if(count(*) > 1, min({self._place}), NULL)"
-        groups = summarize(rows.where(self._takes_part), self._group, _first=first)
+        groups = summarize(rows.where(self._takes_part), self.group, _first=first)
         return groups.where("_first IS NOT NULL")
 
+    def after(self, first: str) -> str:
+        """SQL: whether a row comes strictly after the place ``first``; false if that is null."""
+        return f"coalesce({self._takes_part} AND {self._place} > {first}, false)"
+
     def flag_later(self, rows: DataFrame, firsts: DataFrame, name: str) -> DataFrame:
         """Flag the rows that come strictly after the first of their group."""
-        is_later = f"coalesce({self._takes_part} AND {self._place} > _first, false)"
-        flagged = attach(rows, firsts, self._group, "left")
-        return flagged.selectExpr("* EXCEPT (_first)", f"{is_later} AS {name}")
+        flagged = attach(rows, firsts, self.group, "left")
+        return flagged.selectExpr("* EXCEPT (_first)", f"{self.after('_first')} AS {name}")

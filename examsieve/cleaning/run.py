@@ -19,6 +19,8 @@ from examsieve.operators.prepare import ResponseSet
 from examsieve.schemas import SITTING, VERSION
 from examsieve.sources.scratch import stage
 
+_WORKING_COLUMNS = ("screened_at", "named_rows")
+
 
 class EmptyInputError(ValueError):
     """There are no responses to clean, or no map to judge them by."""
@@ -28,13 +30,16 @@ class CleaningRun:
     """Applies the rules to ``responses``, and offers the outcome from several angles.
 
     Nothing is filtered along the way: every answer and sitting is tagged with the step that removes
-    it. However many rules are on, that takes three passes over the answers, each made on first use
-    and staged:
+    it. The answers are written down once. However many rules are on, three passes then read a few
+    of their columns, each on first use, and stage one row per sitting at most:
 
     1. profile every sitting, and let the disqualifying rules judge it;
-    2. tag the answers by the rules that remove or recode single rows;
+    2. find the items that each sitting repeats;
     3. total every sitting after recoding, and let the remaining rules judge it.
 
+    An answer's own tags follow from those facts in one join, whenever they are read. Responses that
+    come from a staged table need not ``stage_answers`` again.
+
     Sittings that differ in a ``scope`` column are cleaned as if the others did not exist, which
     lets many projects share one run, and even a sitting. Work that only needs scores is faster
     without ``keep_answer_text``; answers and keys then read as null.
@@ -47,8 +52,10 @@ class CleaningRun:
         lookups: Lookups | None = None,
         scope: Sequence[str] = (),
         keep_answer_text: bool = True,
+        stage_answers: bool = True,
     ) -> None:
         self._responses, self._keep_answer_text = responses, keep_answer_text
+        self._stage_answers = stage_answers or settings.by_section
         self.settings, self.scope = settings, tuple(scope)
         self.lookups = lookups or Lookups()
         if not settings.by_section:
@@ -91,18 +98,19 @@ class CleaningRun:
 
     def sittings(self) -> DataFrame:
         """Every sitting with its scores, and the ``reason`` for its removal; null if it is kept."""
-        return self._with_reason(self._scored_sittings)
+        return self._with_reason(self._scored_sittings.drop(*_WORKING_COLUMNS))
 
     def cleaned(self) -> DataFrame:
         """The surviving answers, recoded, with the columns and scores of their sitting."""
-        rows = self._recoded_rows.where(self._kept).drop("dropped_at", "student_id")
         sittings = self._scored_sittings.where(self._kept).drop("dropped_at")
-        on = self._sitting
         if self.settings.by_section:
             named = (f"{name} AS section_{name}" for name in scores.SECTION_SCORES)
-            sections = self._sections.selectExpr(*on, "section_title", *named)
-            sittings, on = sittings.join(sections, on), [*on, "section_title"]
-        rows = attach(rows, sittings, on)
+            sections = self._sections.selectExpr(*self._sitting, "section_title", *named)
+            tagged = self._tag(sittings.join(sections, self._sitting), ["section_title"])
+        else:
+            tagged = self._tag(sittings)
+        rows = recode_omitted(tagged.where(self._kept), "omit_reason")
+        rows = rows.drop("dropped_at", *_WORKING_COLUMNS)
         if "no_item_info" in self.chain:
             replaced = set(self.lookups.item_info.columns) - set(VERSION)
             rows = attach(rows.drop(*replaced), self.lookups.item_info, VERSION)
@@ -160,7 +168,8 @@ class CleaningRun:
         rows = derive(rows, attempted=attempted, dropped_at=dropped_at)
         if not self._keep_answer_text:
             rows = derive(rows, response="string(NULL)", correct_answer="string(NULL)")
-        return stage(rows.drop("template_name", "is_mapped"), "answers")
+        rows = rows.drop("template_name", "is_mapped")
+        return stage(rows, "answers") if self._stage_answers else rows
 
     @cached_property
     def _profile(self) -> DataFrame:
@@ -187,28 +196,43 @@ class CleaningRun:
         return stage(screened, "screened-sittings")
 
     @cached_property
-    def _tagged_rows(self) -> DataFrame:
-        """The answers with the step that removes them so far, and the reason to recode them."""
-        chain, keys = self.chain, self._responses.match_on
-        sittings = self._screened.selectExpr(
-            *keys, *self.scope, "timestamp_created", "dropped_at AS screened_at"
+    def _screening(self) -> DataFrame:
+        """The least that :meth:`_tag` needs to know of each sitting."""
+        return self._screened.selectExpr(
+            *self._responses.match_on, *self.scope, "timestamp_created", "dropped_at AS screened_at"
         )
+
+    def _before_repeats(self, sittings: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+        """The answers of ``sittings``. Which are repeats depends on which earlier rules leave."""
+        keys = [*self._responses.match_on, *also_on]
+        so_far = self.chain.first_step(Phase.ROW, before="repeat")
         rows = attach(self._answers, sittings, keys, match_nulls=True)
+        return derive(rows, dropped_at=f"least(dropped_at, screened_at, {so_far})")
+
+    @cached_property
+    def _repeats(self) -> DataFrame:
+        rows, among = self._before_repeats(self._screening), self.chain.reaches("repeat")
+        return stage(facts.repeats_by_sitting(rows, among, self.scope), "repeats")
+
+    def _tag(self, sittings: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+        """Join the answers to ``sittings``, with the row rule that removes or recodes each."""
+        chain = self.chain
         if "repeat" in chain or "repeat_removed" in chain:
-            # Which rows are repeats depends on which rows the earlier rules leave.
-            so_far = chain.first_step(Phase.ROW, before="repeat")
-            rows = derive(rows, dropped_at=f"least(dropped_at, screened_at, {so_far})")
-            rows = facts.flag_repeats(rows, chain.reaches("repeat"), self.scope)
-        carried = [name for name in self._answers.columns if name not in (*keys, "dropped_at")]
-        tagged = rows.selectExpr(
-            *SITTING,
-            *self.scope,
-            *carried,
-            f"least(dropped_at, screened_at, {chain.first_step(Phase.ROW)}) AS dropped_at",
-            f"{chain.first_name(Phase.RECODE)} AS omit_reason",
-            f"{'is_repeat' if 'repeat' in chain else 'false'} AS repeat_omitted",
-        )
-        return stage(tagged, "tagged-answers")
+            sittings = sittings.join(self._repeats, self._sitting, "left")
+            rows = self._before_repeats(sittings, also_on)
+            rows = facts.flag_known_repeats(rows, chain.reaches("repeat"))
+        else:
+            rows = self._before_repeats(sittings, also_on)
+        return derive(
+            rows,
+            dropped_at=f"least(dropped_at, {chain.first_step(Phase.ROW)})",
+            omit_reason=chain.first_name(Phase.RECODE),
+            repeat_omitted="is_repeat" if "repeat" in chain else "false",
+        ).drop("is_repeat")
+
+    @cached_property
+    def _tagged_rows(self) -> DataFrame:
+        return self._tag(self._screening).drop("screened_at", "timestamp_created")
 
     @cached_property
     def _recoded_rows(self) -> DataFrame:
@@ -258,7 +282,9 @@ class CleaningRun:
         judged = sittings.selectExpr(
             *self._responses.sittings.columns,
             "row_count",
+            "named_rows",
             "num_questions",
+            "dropped_at AS screened_at",
             *attempts,
             f"least(last_row_dropped_at, {self.chain.first_step(Phase.VERDICT)}) AS dropped_at",
         )
@@ -279,10 +305,8 @@ class CleaningRun:
     @cached_property
     def _fates(self) -> DataFrame:
         """Every answer with the step at which it goes, be it alone or with its sitting."""
-        verdicts = self._verdicts.selectExpr(
-            *self._sitting, "enrollment_id", "template_id", "dropped_at AS sitting_dropped_at"
-        )
-        rows = attach(self._recoded_rows, verdicts, self._sitting)
+        verdicts = self._verdicts.withColumnRenamed("dropped_at", "sitting_dropped_at")
+        rows = recode_omitted(self._tag(verdicts), "omit_reason")
         return derive(rows, dropped_at="least(dropped_at, sitting_dropped_at)")
 
     @cached_property
@@ -290,7 +314,7 @@ class CleaningRun:
         """The verdicts with rates; banks and sections add the student's scores too."""
         if self.settings.mode is Mode.TEST:
             return scores.with_rates(self._verdicts, "num_questions")
-        sittings = scores.with_rates(self._verdicts, "row_count")
+        sittings = scores.with_rates(self._verdicts, "named_rows")
         if self.settings.question_bank:
             order = scores.session_order(self._verdicts.where(self._scored), self.scope)
             sittings = sittings.join(order, self._sitting, "left")

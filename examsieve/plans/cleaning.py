@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examsieve.cleaning import PRESETS, PROJECT, CleaningRun, CleaningSettings, Lookups, scores
+from examsieve.cleaning import PRESETS, PROJECT, CleaningRun, CleaningSettings, scores
 from examsieve.cleaning.ledger import REJECT_COLUMNS
 from examsieve.operators import lists
-from examsieve.operators.cohort import IS_BANK
-from examsieve.operators.grouping import attach
 from examsieve.plans import exports, steps
 from examsieve.schemas import CLEANED_RESPONSES, SITTING, VERSION
 from examsieve.sources.bundle import ReportFolder
+from examsieve.sources.scratch import temporary_stages
 from examsieve.sources.tables import Tables
 
 
@@ -113,6 +112,7 @@ def clean_default_preset(
     return run.sittings().selectExpr("activity_id", "student_id", "reason", *totals)
 
 
+@temporary_stages()
 def clean_strict_preset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -137,13 +137,7 @@ def clean_bank_sessions(
 
     Writes their responses with these scores attached, and the funnel and rejects.
     """
-    tables = Tables(spark, data_dir)
-    sessions = tables["activities"].where(IS_BANK)
-    # Narrowed first, so that the responses of fixed tests are never deduplicated.
-    ids = sessions.selectExpr("activity_id").distinct()
-    responses = attach(tables["responses"], ids, ["activity_id"], "left_semi")
-    banks = tables.replace(activities=sessions, responses=responses)
-    run = steps.start_run(banks, settings.change(question_bank=True))
+    run = steps.start_bank_run(Tables(spark, data_dir), settings)
     _deliver(run, ReportFolder(spark, output_dir))
     return (
         run.sittings()
@@ -187,15 +181,8 @@ def clean_sectioned_tests(
 
     Writes the kept responses with section, sitting and student scores, and the funnel and rejects.
     """
-    tables = Tables(spark, data_dir)
-    run = CleaningRun(
-        steps.delivered_responses(tables),
-        PRESETS["sections"].change(sections_use_form_threshold=use_form_threshold),
-        Lookups(
-            test_map=lists.form_limits(tables["test_maps"]) if use_form_threshold else None,
-            section_map=lists.section_limits(tables["test_maps"]),
-        ),
-    )
+    settings = PRESETS["sections"].change(sections_use_form_threshold=use_form_threshold)
+    run = steps.start_section_run(Tables(spark, data_dir), settings)
     _deliver(run, ReportFolder(spark, output_dir))
     with_sections = run.sittings().where("NOT reason <=> 'unmapped_section'")
     totals = ["num_attempted", "raw_correct", "reason", *scores.STUDENT_SCORES]

@@ -10,10 +10,11 @@ from examsieve.operators.matrices import MatrixStyle
 from examsieve.plans import exports, steps
 from examsieve.schemas import ITEM, SITTING
 from examsieve.sources.bundle import ReportFolder
-from examsieve.sources.scratch import stage
+from examsieve.sources.scratch import stage, temporary_stages
 from examsieve.sources.tables import Tables
 
 
+@temporary_stages()
 def item_statistics(
     spark: SparkSession,
     data_dir: str,
@@ -27,6 +28,7 @@ def item_statistics(
     return _publish("item_statistics", reports.item_statistics(cleaned, versions), output_dir)
 
 
+@temporary_stages()
 def item_statistics_by_form(
     spark: SparkSession,
     data_dir: str,
@@ -42,6 +44,7 @@ def item_statistics_by_form(
     return _publish("item_statistics_by_form", report, output_dir)
 
 
+@temporary_stages()
 def activity_summary(
     spark: SparkSession,
     data_dir: str,
@@ -53,6 +56,7 @@ def activity_summary(
     return _publish("activity_summary", reports.activity_summary(cleaned), output_dir)
 
 
+@temporary_stages()
 def student_summary(
     spark: SparkSession,
     data_dir: str,
@@ -65,7 +69,7 @@ def student_summary(
     """
     run = steps.start_scoring_run(Tables(spark, data_dir), settings)
     panel = None if settings.question_bank else run.test_map
-    students = stage(reports.student_summary(run.cleaned(), panel), "student-summary")
+    students = stage(reports.student_summary(run.cleaned(), panel), "student-summary", keep=True)
     ReportFolder(spark, output_dir).write(student_summary=exports.wide_student_summary(students))
     return students.drop("form_list")
 
@@ -89,6 +93,7 @@ def student_item_matrix(
     return matrices.matrix_cells(cleaned, style)
 
 
+@temporary_stages()
 def export_matrices(
     spark: SparkSession,
     data_dir: str,
@@ -134,6 +139,6 @@ def restrict_to_item_list(
 
 
 def _publish(name: str, report: DataFrame, output_dir: str | None) -> DataFrame:
-    report = stage(report, "report")
+    report = stage(report, "report", keep=True)
     ReportFolder(report.sparkSession, output_dir).write(**{name: report})
     return report

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from examsieve.cleaning import PROJECT, CleaningRun, CleaningSettings, Lookups
 from examsieve.cleaning.rules import in_order
 from examsieve.operators import content, lists, prepare
-from examsieve.operators.cohort import Cohort, excluded_enrollments, select_cohort
+from examsieve.operators.cohort import IS_BANK, Cohort, excluded_enrollments, select_cohort
 from examsieve.operators.events import LogContext, rescore_rationale
+from examsieve.operators.grouping import attach
 from examsieve.operators.prepare import ResponseSet
 from examsieve.plans.parameters import Loading, ProjectParameters
 from examsieve.sources.extracts import read_item_list
@@ -76,7 +77,7 @@ def start_run(
     scope: Sequence[str] = (),
     keep_answer_text: bool = True,
 ) -> CleaningRun:
-    """Load and prepare the responses, unless they are given as ``loaded``, and set up a run."""
+    """Load and prepare the responses, unless they are staged as ``loaded``, and set up a run."""
     item_versions = versions(tables) if item_versions is None else item_versions
     responses = prepare.prepare(
         loaded_responses(tables, loading) if loaded is None else loaded,
@@ -86,7 +87,7 @@ def start_run(
         extra_columns=[*loading.extra_columns, *scope],
     )
     side_tables = lookups(tables, item_versions, settings, loading)
-    return CleaningRun(responses, settings, side_tables, scope, keep_answer_text)
+    return CleaningRun(responses, settings, side_tables, scope, keep_answer_text, loaded is None)
 
 
 def start_scoring_run(tables: Tables, settings: CleaningSettings, **options) -> CleaningRun:
@@ -94,9 +95,26 @@ def start_scoring_run(tables: Tables, settings: CleaningSettings, **options) ->
     return start_run(tables, settings, keep_answer_text=False, **options)
 
 
+def start_bank_run(
+    tables: Tables, settings: CleaningSettings, loading: Loading = Loading()
+) -> CleaningRun:
+    """A run over the practice-bank sessions alone."""
+    sessions = tables["activities"].where(IS_BANK)
+    # Narrowed first, so that the responses of fixed tests are never deduplicated.
+    ids = sessions.selectExpr("activity_id").distinct()
+    responses = attach(tables["responses"], ids, ["activity_id"], "left_semi")
+    banks = tables.replace(activities=sessions, responses=responses)
+    return start_run(banks, settings.change(question_bank=True), loading=loading)
+
+
+def start_section_run(tables: Tables, settings: CleaningSettings) -> CleaningRun:
+    """A run over the mapped sections of the responses as delivered, without their content."""
+    return CleaningRun(delivered_responses(tables), settings, lookups(tables, None, settings))
+
+
 def lookups(
     tables: Tables,
-    item_versions: DataFrame,
+    item_versions: DataFrame | None,
     settings: CleaningSettings,
     loading: Loading = Loading(),
 ) -> Lookups:
@@ -111,7 +129,9 @@ def lookups(
         "field_test_items": lambda: listed("field_test"),
         "cutoffs": lambda: listed("cutoff"),
         "old_versions": lambda: listed("old_version"),
-        "superseded_versions": lambda: content.superseded_versions(item_versions),
+        "superseded_versions": lambda: content.superseded_versions(
+            versions(tables) if item_versions is None else item_versions
+        ),
         "excluded_enrollments": lambda: excluded_enrollments(
             tables["enrollments"], tables["products"]
         ),
