@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import logging
 from collections.abc import Collection, Mapping
 from functools import partial
@@ -13,7 +14,7 @@ from pyspark.sql import types as T
 from examsieve.concurrency import run_together
 from examsieve.operators.columns import conform_columns
 from examsieve.sources import files
-from examsieve.sources.delimited import read_delimited, write_delimited
+from examsieve.sources.delimited import read_header, read_report, write_delimited
 from examsieve.sources.scratch import new_folder
 
 _log = logging.getLogger(__name__)
@@ -107,4 +108,11 @@ class ReportFolder:
             plain = field.name.isascii() and field.name.isidentifier() and field.name.islower()
             usable = plain and field.name not in schema.names
             schema.add(field.name if usable else f"column_{position}", field.dataType)
-        return read_delimited(self.spark, files.child(self.folder, name), schema)
+        return read_report(self.spark, files.child(self.folder, name), schema)
+
+    def read_leading(self, name: str, schema: T.StructType) -> DataFrame:
+        """The first columns of a report that any run wrote, whatever style its headers are in."""
+        path = files.child(self.folder, name)
+        width = len(next(csv.reader([read_header(self.spark, path)])))
+        rest = [T.StructField(f"column_{n}", T.StringType()) for n in range(len(schema), width)]
+        return read_report(self.spark, path, T.StructType([*schema, *rest])).select(*schema.names)

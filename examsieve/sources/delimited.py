@@ -3,12 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from examsieve.operators.grouping import derive, summarize
-from examsieve.operators.ranking import OrderedGroups
-
 # Quotes are doubled inside quoted fields, backslashes are ordinary, and nothing is trimmed.
 DIALECT = {
     "quote": '"',
@@ -39,49 +35,15 @@ def write_delimited(frame: DataFrame, path: str, separator: str = ",") -> None:
     frame.write.csv(path, mode="overwrite", sep=separator, header=True, lineSep="\n", **DIALECT)
 
 
-def read_delimited(
-    spark: SparkSession, path: str, schema: T.StructType, separator: str = ",", line_end: str = "\n"
-) -> DataFrame:
-    """Read files with headers into ``schema``, by position. A bad record stops the job.
+def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the comma-separated parts that :func:`write_delimited` wrote, by position.
 
-    Fields may hold line breaks, so each file is read by one task. That suits the part files of
-    :func:`write_delimited`; for a huge file see :func:`read_delimited_in_pieces`.
+    One task wrote each part, and one reads it. A bad record stops the job.
     """
     reader = spark.read.schema(schema).options(**DIALECT, **_READING)
-    return reader.csv(path, sep=separator, header=True, multiLine=True, lineSep=line_end)
-
-
-def read_delimited_in_pieces(
-    spark: SparkSession, path: str, schema: T.StructType, separator: str = ",", line_end: str = "\n"
-) -> DataFrame:
-    """Like :func:`read_delimited`, with every file split among many tasks at its line ends."""
-    lines = spark.read.text(path, lineSep=line_end).selectExpr(
-        "value",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-        "regexp_count(value, '\"') % 2 AS is_odd",
-    )
-    records = lines if lines.where("is_odd = 1").isEmpty() else _rejoin_lines(lines, line_end)
-    value = F.expr("value")
-    data = records.where(~value.isin("", read_header(spark, path).removesuffix("\r")))
-    record = F.from_csv(value, schema.toDDL(), {"sep": separator, **DIALECT, **_READING})
-    return data.select(record.alias("record")).selectExpr("record.*")
+    return reader.csv(path, header=True, multiLine=True, lineSep="\n")
 
 
 def read_header(spark: SparkSession, path: str) -> str:
     """The first line of a file or of a folder's parts, with its carriage return if it has one."""
     return "".join(row.value for row in spark.read.text(path, lineSep="\n").take(1))
-
-
-def _rejoin_lines(lines: DataFrame, line_end: str) -> DataFrame:
-    """A record with line breaks runs from a line with an odd number of quotes to the next such."""
-    counted = OrderedGroups(lines, ["file"], ["block", "place"]).with_total_before("is_odd", "odds")
-    is_piece = "(is_odd = 1 OR odds % 2 = 1)"
-    pieces = F.expr("sort_array(collect_list(struct(block, place, value))).value")
-    rejoined = summarize(
-        derive(counted.where(is_piece), record="odds DIV 2"),
-        ["file", "record"],
-        value=F.array_join(pieces, line_end),
-    )
-    return counted.where(f"NOT {is_piece}").selectExpr("value").union(rejoined.selectExpr("value"))

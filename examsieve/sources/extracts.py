@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from examsieve.concurrency import run_together
 from examsieve.operators.columns import snake_case
+from examsieve.operators.grouping import derive
 from examsieve.schemas import EXTRACT_FILES, TABLE_SCHEMAS
 from examsieve.sources import delimited, files
-from examsieve.sources.lines import REQUIRED_COLUMNS
+from examsieve.sources.lines import REQUIRED_COLUMNS, SPLIT_LINE, has_fields
+from examsieve.sources.records import read_records
+from examsieve.sources.scratch import stage
 
 # Headers that older exports use for two of the columns.
 HEADER_ALIASES = {"status": "activity_status", "interaction_type_tag": "interaction_tag"}
-# A larger file is not left to a single task.
-MAX_FILE_BYTES = 2**30
+
+_log = logging.getLogger(__name__)
+
+
+class Extract(NamedTuple):
+    """The good ``rows`` of a file, and the ``file`` and ``line_text`` and number of the others."""
+
+    rows: DataFrame
+    quarantine: DataFrame
+    quarantined: int
 
 
 def write_extracts(spark: SparkSession, folder: str, extracts: Mapping[str, DataFrame]) -> None:
@@ -36,35 +49,42 @@ def write_extracts(spark: SparkSession, folder: str, extracts: Mapping[str, Data
     )
 
 
-def read_extract(
-    spark: SparkSession, folder: str, table: str, max_file_bytes: int = MAX_FILE_BYTES
-) -> DataFrame:
+def read_extract(spark: SparkSession, folder: str, table: str) -> Extract:
     """Read the extract that holds ``table`` into its declared schema.
 
     Columns are found by header, in any order and case style. Unknown columns are ignored and
-    absent ones are null, but a file without a required column is refused.
+    absent ones are null, but a file without a required column is refused. Empty lines and repeats
+    of the header are skipped. A quote inside a field is data. A line with the wrong number of
+    fields, an unclosed quote or a value of the wrong type is quarantined, and counted in the log.
     """
     path = files.child(folder, EXTRACT_FILES[table])
-    declared = {field.name: field.dataType for field in TABLE_SCHEMAS[table]}
     first_line = delimited.read_header(spark, path)
     headers = map(snake_case, first_line.split("\t"))
     names = [HEADER_ALIASES.get(header, header) for header in headers]
     if missing := sorted(set(REQUIRED_COLUMNS[table]) - set(names)):
         raise ValueError(f"{path} lacks the columns {missing}.")
-    schema = T.StructType([T.StructField(n, declared.get(n, T.StringType())) for n in names])
     line_end = "\r\n" if first_line.endswith("\r") else "\n"
-    is_huge = files.has_file_over(spark, path, max_file_bytes)
-    read = delimited.read_delimited_in_pieces if is_huge else delimited.read_delimited
-    rows = read(spark, path, schema, "\t", line_end)
-    return rows.selectExpr(
-        *(
-            name if name in names else f"CAST(NULL AS {kind.simpleString()}) AS {name}"
-            for name, kind in declared.items()
-        )
+    records = read_records(spark, path, len(names), line_end)
+    records = records.where(~F.col("line_text").isin("", first_line.removesuffix("\r")))
+
+    values, misfits = {}, ["fields IS NULL"]
+    for field in TABLE_SCHEMAS[table]:
+        text = f"get(fields, {names.index(field.name)})" if field.name in names else "NULL"
+        values[field.name] = f"try_cast({text} AS {field.dataType.simpleString()})"
+        misfits.append(f"({text} IS NOT NULL AND {field.name} IS NULL)")
+    split = derive(records, fields=f"if({has_fields(len(names))}, {SPLIT_LINE}, NULL)")
+    parsed = derive(split, **values).selectExpr(
+        *values, f"if({' OR '.join(misfits)}, struct(file, line_text), NULL) AS bad"
     )
+    counter = Observation()
+    parsed = stage(parsed.observe(counter, F.count("bad").alias("bad")), "extract")
+    if quarantined := counter.get["bad"]:
+        _log.warning("Quarantined %d lines of %s", quarantined, path)
+    bad = parsed.where("bad IS NOT NULL").select("bad.*")
+    return Extract(parsed.where("bad IS NULL").drop("bad"), bad, quarantined)
 
 
-def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_extracts(spark: SparkSession, folder: str) -> dict[str, Extract]:
     """All three extracts of a pull, by table name."""
     reads = [partial(read_extract, spark, folder, table) for table in EXTRACT_FILES]
     return dict(zip(EXTRACT_FILES, run_together(spark, reads)))

@@ -43,14 +43,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
-def has_file_over(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether the file at ``path``, or any file in that folder, has more than ``size`` bytes."""
-    system, target = _locate(spark, path)
-    if system.getContentSummary(target).getLength() <= size:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(f"length > {size:d}").isEmpty()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file, such as a parameter file."""
     system, target = _locate(spark, path)

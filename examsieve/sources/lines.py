@@ -21,7 +21,8 @@ REQUIRED_COLUMNS = {
 }
 
 # Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
-_TEXT_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^\t]*+)'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+TEXT_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")[^\t]*+)'
 _VALUE_PATTERNS = {
     "int": r"[+-]?\d++",
     "bigint": r"[+-]?\d++",
@@ -29,16 +30,21 @@ _VALUE_PATTERNS = {
     "boolean": r"(?:True|False)",
     "timestamp_ntz": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
 }
-_SPLIT_LINE = rf"""
+SPLIT_LINE = rf"""
     transform(
         if(contains(line_text, '"'),
-           regexp_extract_all(concat(line_text, '\t'), r'({_TEXT_FIELD})\t', 1),
+           regexp_extract_all(concat(line_text, '\t'), r'({TEXT_FIELD})\t', 1),
            split(line_text, '\t', -1)),
         field -> CASE WHEN field = '' OR field = '""' THEN NULL
                       WHEN NOT startswith(field, '"') THEN field
                       ELSE replace(substr(field, 2, length(field) - 2), '""', '"') END)"""
 
 
+def has_fields(count: int) -> str:
+    """SQL: whether ``line_text`` is exactly so many fields, each plain or properly quoted."""
+    return rf"line_text RLIKE r'\A{TEXT_FIELD}(?:\t{TEXT_FIELD}){{{count - 1}}}+\z'"
+
+
 def parse_lines(lines: DataFrame, table: str, required: Sequence[str] | None = None) -> DataFrame:
     """Parse the lines of the extract file that holds ``table``.
 
@@ -70,7 +76,7 @@ def parse_lines(lines: DataFrame, table: str, required: Sequence[str] | None = N
         END"""
     return (
         lines.where(f"file_name = '{EXTRACT_FILES[table]}'")
-        .selectExpr("*", f"if(line_text RLIKE r'{layout}', {_SPLIT_LINE}, NULL) AS fields")
+        .selectExpr("*", f"if(line_text RLIKE r'{layout}', {SPLIT_LINE}, NULL) AS fields")
         .selectExpr("*", *values)
         .selectExpr("*", f"{verdict} AS verdict")
         .selectExpr(
@@ -95,4 +101,4 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
 
 def _field_pattern(field: T.StructField) -> str:
     value = _VALUE_PATTERNS.get(field.dataType.simpleString())
-    return f'(?:{value}||"{value}"|"")' if value else _TEXT_FIELD
+    return f'(?:{value}||"{value}"|"")' if value else TEXT_FIELD

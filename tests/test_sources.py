@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import csv
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from examsieve.concurrency import run_together
 from examsieve.operators.lists import item_order
 from examsieve.schemas import RESPONSES
 from examsieve.sources import extracts, files, scratch
@@ -86,7 +86,7 @@ def test_extracts_come_back_exactly_as_written(spark, tmp_path):
     }
     frames = {table: input_frame(spark, table, rows) for table, rows in written.items()}
     extracts.write_extracts(spark, str(tmp_path), frames)
-    for table, found in extracts.read_extracts(spark, str(tmp_path)).items():
+    for table, (found, *_) in extracts.read_extracts(spark, str(tmp_path)).items():
         assert (found.dtypes, rows_of(found)) == (frames[table].dtypes, rows_of(frames[table]))
 
 
@@ -94,27 +94,11 @@ def test_extracts_come_back_exactly_as_written(spark, tmp_path):
 def test_delivered_files_are_matched_by_header(spark, tmp_path, line_end):
     lines = ["studentId\textra\tactivity_id\tstatus", "7\tx\t8\tcompleted", ""]
     (tmp_path / "activity_info.tsv").write_bytes(line_end.join(lines).encode())
-    found = extracts.read_extract(spark, str(tmp_path), "activities")
+    found = extracts.read_extract(spark, str(tmp_path), "activities").rows
     shown = found.selectExpr("student_id", "activity_id", "activity_status", "tutor_mode")
     assert rows_of(shown) == [(7, 8, "completed", None)]
 
 
-@pytest.mark.parametrize(
-    "texts, line_end", [(AWKWARD_TEXTS, "\n"), (AWKWARD_TEXTS, "\r\n"), (['"a"\tb'], "\n")]
-)
-def test_a_huge_file_is_split_among_tasks_even_inside_a_record(spark, tmp_path, texts, line_end):
-    long_answer = [line_end.join(["", "", 'a "b"', *"c" * 1500])] if len(texts) > 1 else []
-    rows = list(enumerate(texts * 30 + long_answer + texts * 300))
-    with (tmp_path / "content_info.tsv").open("w", newline="", encoding="utf-8") as file:
-        writer = csv.writer(file, delimiter="\t", lineterminator=line_end)
-        writer.writerows([("content_item_id", "content_item_name"), *rows])
-    splitting = spark.newSession()
-    splitting.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    found = extracts.read_extract(splitting, str(tmp_path), "content_info", max_file_bytes=2000)
-    assert found.rdd.getNumPartitions() > 1
-    assert rows_of(found.select("content_item_id", "content_item_name")) == rows
-
-
 def test_a_file_without_a_required_column_is_refused(spark, tmp_path):
     (tmp_path / "content_info.tsv").write_text("content_item_id\n1\n")
     with pytest.raises(ValueError, match="content_item_name"):
@@ -167,8 +151,24 @@ def test_keyed_table_looks_up_ids_by_ranges_without_missing_any(spark, tmp_path,
     assert rows_of(table.read(keys=keys)) == rows_of(keys)
 
 
-@pytest.mark.parametrize("max_pushed_ids", [1, 1000])
-def test_warehouse_lists_are_data_of_any_length(spark, tmp_path, max_pushed_ids):
+def test_keyed_table_expires_its_own_outdated_folders_and_no_others(spark, tmp_path):
+    def rows(value):
+        return frame(spark, "key long, value int", [(value % 3, value)])
+
+    earlier_run = tmp_path / "000000000000-changes"
+    rows(0).selectExpr("*", "0L AS _version", "false AS _gone").write.parquet(str(earlier_run))
+    (earlier_run / "_COMMITTED").touch()
+    for version in range(1, 8):
+        table = KeyedTable(spark, str(tmp_path), ["key"], rows(0).schema, compact_every=2)
+        table.upsert(version, rows(version))
+        assert len(list(tmp_path.iterdir())) <= 6
+    assert rows_of(table.read()) == [(0, 6), (1, 7), (2, 5)]
+    assert rows_of(table.read(before=6)) == [(0, 3), (1, 4), (2, 5)]
+    assert table.outdated_folders() == [str(earlier_run)]
+
+
+@pytest.mark.parametrize("further_ids", [0, 5000])
+def test_warehouse_lists_are_data_of_any_length(spark, tmp_path, further_ids):
     # The hostile name and the password are made up for the test.
     name = "o'brien\"); DROP TABLE items; --"
     versions = [(1, name), (1, name), (2, name), (2, "OTHER"), (3, "other")]
@@ -177,7 +177,9 @@ def test_warehouse_lists_are_data_of_any_length(spark, tmp_path, max_pushed_ids)
     warehouse = WarehouseTable("orc", {"path": str(tmp_path / "items"), "password": "made-up"})
     columns = "content_item_id long, content_item_name string"
     content = frame(spark, columns, [(1, "other"), (2, name)])
-    keys = fetch_item_keys(warehouse, content, max_pushed_ids)
+    content = content.union(spark.range(further_ids).selectExpr("10 + 3 * id", "NULL"))
+    keys = fetch_item_keys(warehouse, content)
+    assert "GreaterThanOrEqual(item_id,1)" in keys._jdf.queryExecution().executedPlan().toString()
     assert rows_of(keys) == [(1, name, None, 1.0), (2, name, None, 1.0)]
     assert "made-up" not in repr(warehouse)
 
@@ -194,6 +196,19 @@ def test_staged_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
 
 
+def test_temporary_stages_go_with_their_block_and_a_rolling_one_with_the_next(spark):
+    def is_stored(staged) -> bool:
+        return files.exists(spark, staged.inputFiles()[0])
+
+    numbers, rolling = spark.range(1, numPartitions=1), scratch.RollingStage("numbers")
+    with scratch.temporary_stages():
+        temporary = run_together(spark, [lambda: scratch.stage(numbers, "numbers")] * 2)
+        kept = scratch.stage(temporary[0], "result", keep=True)
+    first = rolling.replace(kept)
+    second = rolling.replace(first)
+    assert list(map(is_stored, [*temporary, kept, first, second])) == [0, 0, 1, 0, 1]
+
+
 def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
