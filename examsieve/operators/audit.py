@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 
 from examsieve.operators.content import current_versions, version_history
@@ -23,7 +26,7 @@ def no_response_students(rows: DataFrame) -> DataFrame:
     return students.where("attempts = 0").drop("attempts")
 
 
-def status_violations(rows: DataFrame) -> DataFrame:
+def status_violations(rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The responses whose status contradicts their answer, score or ``attempted`` flag."""
     contradictory = """
         CASE item_status
@@ -31,9 +34,8 @@ def status_violations(rows: DataFrame) -> DataFrame:
             WHEN 'not-reached' THEN response IS NOT NULL OR item_score IS NOT NULL OR attempted
             WHEN 'omitted' THEN response != '0' OR item_score = 1 OR attempted
         END"""
-    return rows.where(contradictory).selectExpr(
-        *SITTING, "item_position", "content_item_id", "item_status", "response", "item_score"
-    )
+    shown = ["item_position", "content_item_id", "item_status", "response", "item_score"]
+    return rows.where(contradictory).selectExpr(*SITTING, *shown, *carried)
 
 
 def item_list_coverage(order: DataFrame, versions: DataFrame) -> DataFrame:
@@ -103,6 +105,27 @@ def frequency_table(frequencies: DataFrame, value: str) -> DataFrame:
     return spread(gathered, *ITEM, labels, "frequency", 0)
 
 
+def item_overview(pack: Mapping[str, DataFrame]) -> DataFrame:
+    """One row of counts from the tables of an audit, per listed or cleaned item."""
+    in_bucket = "if(bucket = '{0}', frequency, 0) AS {0}".format
+    parts = {
+        "matched_items": ["matched"],
+        "unmatched_items": ["matched"],
+        "item_sample_sizes": ["true AS matched", "initial_count", "after_cleaning"],
+        "score_frequencies": [in_bucket("scored"), in_bucket("omitted")],
+        "response_frequencies": ["int(bucket = 'answered') AS distinct_answers"],
+        "status_violations": ["1 AS violations"],
+        "item_version_audit": ["1 AS audited_versions"],
+    }
+    rows = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        (pack[name].selectExpr(*ITEM, *columns) for name, columns in parts.items()),
+    )
+    flags = {"matched": "bool_and(matched)", "initial_count": "max(initial_count)"}
+    sums = {name: f"coalesce(sum({name}), 0)" for name in rows.drop(*ITEM, *flags).columns}
+    return summarize(rows, ITEM, **flags, **sums).where("matched IS NOT NULL")
+
+
 def _frequencies(cleaned: DataFrame, column: str, bucket: str, name: str) -> DataFrame:
     has_value = "coalesce(item_status, 'omitted') NOT IN ('omitted', 'not-reached')"
     combinations = (

@@ -30,10 +30,11 @@ class MatrixStyle:
 def earliest_exposures(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per student and item, with ``columns`` from the first version that they met."""
     order = sort_key("timestamp_created", "activity_id", "item_position")
+    picked = sorted({"item_status", "attempted", *columns} - {"student_id", *ITEM})
     pairs = summarize(
         first_exposures(cleaned),
         ["student_id", *ITEM],
-        earliest=f"min_by(struct(item_status, attempted, {', '.join(columns)}), {order})",
+        earliest=f"min_by(struct({', '.join(picked)}), {order})",
     )
     return pairs.selectExpr("student_id", *ITEM, "earliest.*")
 
@@ -127,12 +128,7 @@ def count_cells(
     wide: Mapping[str, DataFrame], items: Sequence[str], style: MatrixStyle
 ) -> DataFrame:
     """Per wide matrix and item column, how many cells hold a value and how many each code."""
-    cells = stack(
-        table.drop("student_id").selectExpr(
-            f"'{name}' AS matrix", "posexplode(CAST(array(*) AS ARRAY<STRING>)) AS (place, cell)"
-        )
-        for name, table in wide.items()
-    )
+    cells = _long_cells(wide)
     counts = summarize(
         cells,
         ["matrix", "place"],
@@ -152,6 +148,24 @@ def count_cells(
     )
 
 
+def seen_cells(
+    wide: Mapping[str, DataFrame], items: Sequence[str], style: MatrixStyle
+) -> DataFrame:
+    """The cells of wide matrices that are not coded as unseen, with their item and its column."""
+    cells = _long_cells(wide).where(~F.col("cell").eqNullSafe(style.not_seen_code))
+    return attach(cells, _numbered(cells.sparkSession, items, *ITEM), ["place"]).selectExpr(
+        "matrix", "student_id", *ITEM, "place + 1 AS column_no", "cell"
+    )
+
+
+def _long_cells(wide: Mapping[str, DataFrame]) -> DataFrame:
+    cells = "posexplode(CAST(array(* EXCEPT (student_id)) AS ARRAY<STRING>)) AS (place, cell)"
+    return stack(
+        derive(table.selectExpr("student_id", cells), matrix=F.lit(name))
+        for name, table in wide.items()
+    )
+
+
 def _numbered(spark: SparkSession, labels: Sequence[str], name: str) -> DataFrame:
     one_row = spark.range(1, numPartitions=1)
     return one_row.select(F.posexplode(_string_array(labels))).toDF("place", name)

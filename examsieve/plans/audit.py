@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +12,10 @@ from examsieve.cleaning import PROJECT, CleaningSettings
 from examsieve.operators import audit, lists, prepare
 from examsieve.operators.grouping import attach
 from examsieve.plans import exports, steps
-from examsieve.schemas import CLEANED_RESPONSES
+from examsieve.schemas import CLEANED_RESPONSES, ITEM
 from examsieve.sources import files
 from examsieve.sources.bundle import Bundle
-from examsieve.sources.scratch import stage
+from examsieve.sources.scratch import stage, temporary_stages
 from examsieve.sources.tables import Tables
 
 MANIFEST = "_manifest.json"
@@ -84,6 +84,7 @@ def response_frequencies(
     return audit.frequency_table(stage(counts, "frequencies"), "response") if wide else counts
 
 
+@temporary_stages()
 def audit_pack(
     spark: SparkSession,
     data_dir: str,
@@ -97,14 +98,25 @@ def audit_pack(
     manifest names the tables of the latest run, and says whether it found a status violation.
     """
     tables = Tables(spark, data_dir)
-    pack = _audit_tables(tables, settings)
+    versions = stage(steps.versions(tables), "versions")
+    run = steps.start_run(tables, settings, item_versions=versions)
+    cleaned = stage(run.cleaned().selectExpr(*CLEANED_RESPONSES.names), "cleaned")
+    order = steps.item_list(tables)
+    pack = audit_tables(cleaned, run.funnel(), run.prepared_rows(), versions, order)
+    written = write_audit(Bundle(spark, output_dir), pack, skip)
+    return exports.table_totals(written).drop("score_sum")
+
+
+def write_audit(
+    bundle: Bundle, pack: Mapping[str, DataFrame], skip: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """Write audit tables and their manifest, and return the tables as stored."""
     if unknown := set(skip) - pack.keys():
         raise ValueError(f"Unknown audit tables {sorted(unknown)}; choose from {list(pack)}.")
     chosen = {name: frame for name, frame in pack.items() if name not in skip}
     if not chosen:
         raise ValueError("Every audit table is switched off.")
 
-    bundle = Bundle(spark, output_dir)
     # A table that an earlier run wrote and this one skips is emptied, as it describes other data.
     outdated = {name: pack[name].limit(0) for name in bundle.names() if name in skip}
     bundle.write({**chosen, **outdated})
@@ -113,27 +125,32 @@ def audit_pack(
     if has_violations:
         _log.warning("Some cleaned responses have a status that contradicts their answer or score.")
     manifest = {"tables": list(chosen), "status_violations_found": has_violations}
-    files.write_text(spark, f"{bundle.folder}/{MANIFEST}", json.dumps(manifest, indent=2))
-    return exports.table_totals(written).drop("score_sum")
-
-
-def _audit_tables(tables: Tables, settings: CleaningSettings) -> dict[str, DataFrame]:
-    versions = stage(steps.versions(tables), "versions")
-    run = steps.start_run(tables, settings, item_versions=versions)
-    cleaned = stage(run.cleaned().selectExpr(*CLEANED_RESPONSES.names), "cleaned")
+    files.write_text(bundle.spark, f"{bundle.folder}/{MANIFEST}", json.dumps(manifest, indent=2))
+    return written
+
+
+def audit_tables(
+    cleaned: DataFrame,
+    funnel: DataFrame,
+    prepared: DataFrame,
+    versions: DataFrame,
+    order: DataFrame | None,
+) -> dict[str, DataFrame]:
+    """The ten audit tables of a run's output and input, and of its item list if it has one."""
     silent = stage(audit.no_response_students(cleaned), "silent-students")
     responding = attach(cleaned, silent, ["student_id"], "left_anti")
-    order = lists.item_order(lists.named_list(tables["analyst_lists"], steps.REPORT_LIST))
+    if order is None:
+        order = lists.item_order(versions.selectExpr("*", "bigint(NULL) AS ordinal").limit(0))
     coverage = audit.item_list_coverage(order, versions)
     return {
-        "cleaning_funnel": run.funnel(),
+        "cleaning_funnel": funnel,
         "no_response_students": silent,
-        "status_violations": audit.status_violations(responding),
+        "status_violations": audit.status_violations(responding, ITEM),
         "matched_items": coverage.where("matched"),
         "unmatched_items": coverage.where("NOT matched"),
-        "item_version_audit": audit.item_version_audit(run.prepared_rows(), versions),
+        "item_version_audit": audit.item_version_audit(prepared, versions),
         "item_change_flags": audit.item_change_flags(versions),
-        "item_sample_sizes": audit.item_sample_sizes(run.prepared_rows(), responding),
+        "item_sample_sizes": audit.item_sample_sizes(prepared, responding),
         "score_frequencies": audit.score_frequencies(responding),
         "response_frequencies": audit.response_frequencies(responding),
     }

@@ -11,8 +11,9 @@ from examsieve.cleaning import CleaningRun
 from examsieve.cleaning.ledger import before_and_after
 from examsieve.operators import lists, matrices
 from examsieve.operators.grouping import flag_listed, stack, summarize
+from examsieve.operators.reports import first_exposures
 from examsieve.plans.parameters import Loading
-from examsieve.schemas import CLEANED_RESPONSES, ITEM, SITTING
+from examsieve.schemas import CLEANED_RESPONSES, ITEM, SCORED_RESPONSES, SITTING
 from examsieve.sources.scratch import stage
 
 
@@ -24,9 +25,15 @@ def item_list_effect(cleaned: DataFrame, order: DataFrame | None) -> DataFrame:
 
 
 def in_display_order(cleaned: DataFrame, loading: Loading = Loading()) -> DataFrame:
-    """Cleaned responses as they are exported: by student, sitting and display position."""
+    """Cleaned responses as they are exported: by student, sitting and display position.
+
+    The fixed columns come first, then the requested ones, then any scores of banks and sections.
+    """
     requested = [*loading.extra_columns, *loading.item_info_columns]
-    columns = dict.fromkeys([*CLEANED_RESPONSES.names, *requested])
+    wanted = [*CLEANED_RESPONSES.names, *requested]
+    if "overall_correct" in cleaned.columns:
+        wanted += SCORED_RESPONSES.names
+    columns = [name for name in dict.fromkeys(wanted) if name in cleaned.columns]
     # The last two keys let the sort spread even a single huge sitting over many tasks.
     order = [*SITTING, "item_section_position", "item_position", "content_item_id"]
     return cleaned.selectExpr(*columns).orderBy(*order)
@@ -63,17 +70,19 @@ def wide_student_summary(students: DataFrame) -> DataFrame:
 
 
 def wide_matrices(
-    cleaned: DataFrame, order: DataFrame | None, style: matrices.MatrixStyle
+    cleaned: DataFrame,
+    order: DataFrame | None,
+    style: matrices.MatrixStyle,
+    columns: Mapping[str, str] = matrices.MATRICES,
 ) -> dict[str, DataFrame]:
-    """The wide matrices, with students by id, and the items of ``order`` or else all by name."""
-    cells = matrices.matrix_cells(cleaned, style)
+    """A wide matrix of each of ``columns``, with the items of ``order`` or else all by name."""
     if order is None:
-        cells = stage(cells, "matrix-cells")
-        items = matrices.headings(cells, *ITEM)
+        items = matrices.headings(first_exposures(cleaned), *ITEM)
     else:
         items = matrices.headings(order, *ITEM, ["ordinal"])
-    values = {name: f"{name}_cell" for name in matrices.MATRICES}
-    gathered = matrices.gather_cells(cells, "student_id", *ITEM, items, list(values.values()))
+    cells = matrices.matrix_cells(cleaned, style, {column: column for column in columns.values()})
+    values = {name: f"{column}_cell" for name, column in columns.items()}
+    gathered = matrices.gather_cells(cells, "student_id", *ITEM, items, sorted({*values.values()}))
     rows = stage(gathered, "matrix-rows").orderBy("student_id")
     return {
         name: matrices.spread(rows, "student_id", items, value, style.not_seen_code)
@@ -86,13 +95,10 @@ def table_totals(
 ) -> DataFrame:
     """Per ``table_name``, its ``row_count``, and its ``score_sum`` if it has a score column."""
     scores = {name: (score_columns or {}).get(name, "NULL") for name in tables}
-    rows = stack(
-        frame.selectExpr(f"'{name}' AS table_name", "1 AS size", f"double({scores[name]}) AS score")
-        for name, frame in tables.items()
-    )
-    zeros = ", ".join(
-        f"('{name}', 0, double({'NULL' if column == 'NULL' else 0}))"
-        for name, column in scores.items()
-    )
-    rows = rows.union(rows.sparkSession.sql(f"VALUES {zeros}"))
-    return summarize(rows, ["table_name"], row_count="sum(size)", score_sum="sum(score)")
+    parts = []
+    for name, frame in tables.items():
+        zero = "NULL" if scores[name] == "NULL" else 0
+        rows = frame.selectExpr("1 AS size", f"double({scores[name]}) AS score")
+        with_zero = rows.union(frame.sparkSession.sql(f"VALUES (0, double({zero}))"))
+        parts.append(with_zero.withColumn("table_name", F.lit(name)))
+    return summarize(stack(parts), ["table_name"], row_count="sum(size)", score_sum="sum(score)")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from importlib import resources
 from typing import Any
 
@@ -13,9 +13,19 @@ from pyspark.sql import SparkSession
 from examsieve.cleaning import PROJECT, CleaningSettings
 from examsieve.operators.cohort import Cohort
 from examsieve.operators.columns import NAME_STYLES
-from examsieve.operators.matrices import MatrixStyle
+from examsieve.operators.matrices import MATRICES, MatrixStyle
 from examsieve.sources import files
 
+# The tables that a project writes beside its matrices.
+REPORT_NAMES = (
+    "clean_responses",
+    "cleaning_funnel",
+    "reject_ledger",
+    "item_statistics",
+    "activity_summary",
+    "student_summary",
+)
+
 
 @dataclass(frozen=True)
 class Loading:
@@ -48,6 +58,8 @@ class ProjectParameters:
         item_list: The analysts' list that limits and orders the reported items.
         item_list_file: A CSV file with such a list, which takes precedence.
         items_by_position: Without a list, order matrix columns by form and position, not by name.
+        matrix_columns: The matrices to write, as table names with the column that each shows. Any
+            column of the responses, the sittings or the cleaned responses will do.
         header_style: 'unchanged', 'snake' or 'camel', for the headers of the cleaned responses.
     """
 
@@ -60,11 +72,14 @@ class ProjectParameters:
     item_list_file: str | None = None
     items_by_position: bool = False
     matrices: MatrixStyle = MatrixStyle()
+    matrix_columns: Mapping[str, str] = field(default_factory=MATRICES.copy)
     header_style: str = "unchanged"
 
     def __post_init__(self) -> None:
         if self.header_style not in NAME_STYLES:
             raise ValueError(f"header_style must be one of {list(NAME_STYLES)}.")
+        if not self.matrix_columns or not self.matrix_columns.keys().isdisjoint(REPORT_NAMES):
+            raise ValueError(f"matrix_columns needs one or more names other than {REPORT_NAMES}.")
 
     @classmethod
     def from_json(cls, values: Mapping[str, Any]) -> ProjectParameters:
@@ -83,7 +98,15 @@ class ProjectParameters:
         return json.dumps(asdict(self), default=sorted, indent=2, ensure_ascii=False)
 
 
-def read_parameters(spark: SparkSession, path: str | None, default: str) -> ProjectParameters:
+def require_distinct_names(projects: Sequence[ProjectParameters]) -> None:
+    """Refuse projects that would overwrite each other."""
+    if len({project.report_name for project in projects}) < len(projects):
+        raise ValueError("Two projects have the same report_name, and would share a folder.")
+
+
+def read_parameters(
+    spark: SparkSession, path: str | None, default: str = "whole_extract"
+) -> ProjectParameters:
     """The parameters in the file at ``path``, or else in the named file of the defaults folder."""
     if path:
         text = files.read_text(spark, path)

@@ -1,35 +1,70 @@
-"""Running many projects over the same extract in one go."""
+"""Running many projects in one go: over one shared extract, or each from its own files."""
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Sequence
+from dataclasses import replace
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examsieve.cleaning import EmptyInputError
 from examsieve.concurrency import run_together
 from examsieve.operators import lists, reports
 from examsieve.operators.cohort import Cohort
-from examsieve.operators.grouping import derive, stack
-from examsieve.operators.matrices import headings
+from examsieve.operators.grouping import attach, derive, stack
 from examsieve.plans import exports, steps
-from examsieve.plans.parameters import ProjectParameters
+from examsieve.plans.parameters import ProjectParameters, read_parameters, require_distinct_names
 from examsieve.plans.projects import Project
 from examsieve.sources import files
-from examsieve.sources.scratch import new_folder, stage
+from examsieve.sources.scratch import new_folder, stage, temporary_stages
 from examsieve.sources.tables import Tables
 
 SUMMARY = "_batch_summary.json"
 
 _RESULT = """project string, content_item_name string, count_seen long, count_att long,
              total_score double, p_value double"""
+_TOTALS = "project string, table_name string, row_count long, score_sum double"
 
 _log = logging.getLogger(__name__)
 
 
+def run_listed_projects(
+    spark: SparkSession,
+    data_dir: str,
+    parameter_files: Sequence[str],
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run the whole of ``run_project`` for each parameter file, with its own extracts and settings.
+
+    A project without responses or form lengths is refused, which a summary beside the projects'
+    folders records, and the others go on. Returns the totals of each ``project``'s tables.
+    """
+    projects = [read_parameters(spark, path) for path in parameter_files]
+    require_distinct_names(projects)
+    tables, root = Tables(spark, data_dir), str(output_dir or new_folder(spark, "projects"))
+    nothing, refused = spark.createDataFrame([], _TOTALS).limit(0), {}
+
+    @temporary_stages()
+    def run(parameters: ProjectParameters) -> DataFrame:
+        project, name = Project(tables, parameters, root), parameters.report_name
+        try:
+            return derive(project.deliver(project.cleaning()), project=F.lit(name))
+        except EmptyInputError as error:
+            _log.warning("Project %s is refused: %s", name, error)
+            refused[name] = str(error)
+            return nothing
+
+    totals = run_together(spark, [partial(run, project) for project in projects])
+    _write_summary(spark, root, projects, refused=dict(sorted(refused.items())))
+    return stack([nothing, *totals])
+
+
+@temporary_stages()
 def run_project_batch(
     spark: SparkSession,
     data_dir: str,
@@ -49,28 +84,57 @@ def run_project_batch(
         projects = [ProjectParameters.from_json(values) for values in listed]
     else:
         projects = _one_project_per_program(tables)
-    names = [project.report_name for project in projects]
-    if len(set(names)) < len(names):
-        raise ValueError("Two projects have the same report_name, and would share a folder.")
+    require_distinct_names(projects)
     if any(project.extract_dir for project in projects):
-        raise ValueError("A batch shares one extract; use run_project for an extract_dir.")
+        raise ValueError("A batch shares one extract; use run_listed_projects for an extract_dir.")
 
     root = str(output_dir or new_folder(spark, "projects"))
     versions = stage(steps.versions(tables), "versions")
     result, without_input = spark.createDataFrame([], _RESULT).limit(0), []
-    for group in _by_settings(projects):
-        shared = _SharedRun(tables, versions, group)
-        deliveries = [partial(shared.deliver, number, root) for number in range(len(group))]
-        items = [report.select(*result.columns) for report in run_together(spark, deliveries)]
-        result = stack([result, *items])
+    for group in _grouped(projects, lambda project: (project.cleaning, repr(project.loading))):
+        shared = _SharedRun(tables, versions, [projects[number] for number in group])
+        run_together(spark, [partial(shared.deliver, number, root) for number in range(len(group))])
+        result = result.union(shared.item_reports().select(*result.columns))
         without_input += shared.without_input()
     if without_input:
         _log.warning("These projects have no responses: %s", ", ".join(without_input))
-    summary = json.dumps({"projects": names, "without_input": without_input}, indent=2)
-    files.write_text(spark, f"{root}/{SUMMARY}", summary)
+    _write_summary(spark, root, projects, without_input=without_input)
     return result
 
 
+def project_members(tables: Tables, cohorts: Sequence[Cohort | None]) -> DataFrame:
+    """The sittings of each cohort, with its place in ``cohorts`` as ``project_no``.
+
+    Cohorts that differ only in their programs are selected together, however many they are.
+    """
+
+    def but_for_programs(cohort: Cohort | None) -> Hashable:
+        return cohort and (repr(replace(cohort, programs=())), bool(cohort.programs))
+
+    members = []
+    for numbers in _grouped(cohorts, but_for_programs):
+        cohort = cohorts[numbers[0]]
+        if not (cohort and cohort.programs):
+            sittings = steps.cohort_sittings(tables, cohort)
+            members.append(derive(sittings, project_no=F.explode(F.lit(numbers))))
+            continue
+        pairs = [(name, number) for number in numbers for name in set(cohorts[number].programs)]
+        columns = pa.schema({"program_short_name": pa.string(), "project_no": pa.int32()})
+        programs = tables.spark.createDataFrame(pa.table(list(zip(*pairs)), schema=columns))
+        products = tables["products"].join(programs, "program_short_name")
+        bought = attach(tables["enrollments"], products, ["product_id"])
+        sittings = steps.cohort_sittings(tables, replace(cohort, programs=()))
+        members.append(attach(sittings, bought["enrollment_id", "project_no"], ["enrollment_id"]))
+    return stack(members)
+
+
+def _write_summary(
+    spark: SparkSession, root: str, projects: Sequence[ProjectParameters], **findings: object
+) -> None:
+    summary = {"projects": [project.report_name for project in projects], **findings}
+    files.write_text(spark, f"{root}/{SUMMARY}", json.dumps(summary, indent=2))
+
+
 def _one_project_per_program(tables: Tables) -> list[ProjectParameters]:
     everyone = partial(
         Cohort,
@@ -79,14 +143,15 @@ def _one_project_per_program(tables: Tables) -> list[ProjectParameters]:
         include_banks=True,
         include_test_accounts=True,
     )
-    programs = headings(tables["products"], "program_short_name")
-    return [ProjectParameters(program, everyone(programs=[program])) for program in programs]
+    programs = tables["products"].select("program_short_name").dropna().distinct().collect()
+    return [ProjectParameters(name, everyone(programs=[name])) for (name,) in sorted(programs)]
 
 
-def _by_settings(projects: Sequence[ProjectParameters]) -> list[list[ProjectParameters]]:
-    groups: dict[tuple, list[ProjectParameters]] = {}
-    for project in projects:
-        groups.setdefault((project.cleaning, repr(project.loading)), []).append(project)
+def _grouped(values: Sequence, key: Callable[..., Hashable]) -> list[list[int]]:
+    """The places of the values, in groups of equal keys."""
+    groups: dict[Hashable, list[int]] = {}
+    for number, value in enumerate(values):
+        groups.setdefault(key(value), []).append(number)
     return list(groups.values())
 
 
@@ -97,23 +162,32 @@ class _SharedRun:
         self, tables: Tables, versions: DataFrame, projects: Sequence[ProjectParameters]
     ) -> None:
         self._tables, self._projects = tables, projects
-        members = stack(
-            steps.cohort_sittings(tables, project.cohort).selectExpr("*", f"{number} AS project_no")
-            for number, project in enumerate(projects)
-        )
         run = steps.start_run(
-            tables.replace(activities=members),
+            tables.replace(activities=project_members(tables, [each.cohort for each in projects])),
             projects[0].cleaning,
             item_versions=versions,
-            loaded=steps.loaded_responses(tables, projects[0].loading),
             loading=projects[0].loading,
             scope=["project_no"],
         )
         cleaned = run.cleaned()
         items = reports.item_statistics(cleaned, versions, run.scope)
         outputs = [cleaned, run.funnel(), run.rejects(), items]
-        stages = [partial(stage, frame, "by-project", "project_no") for frame in outputs]
+        stages = [partial(stage, o, "by-project", "project_no", keep=o is items) for o in outputs]
         self._outputs = run_together(tables.spark, stages)
+        self._by_list = _grouped(projects, lambda each: (each.item_list, each.item_list_file))
+        self._orders: dict[int, DataFrame | None] = {}
+        for numbers in self._by_list:
+            order = steps.project_item_list(tables, projects[numbers[0]])
+            self._orders.update(dict.fromkeys(numbers, order))
+
+    def item_reports(self) -> DataFrame:
+        """The listed rows of all item reports, each with the name of its ``project``."""
+        names = F.lit([project.report_name for project in self._projects])
+        items = derive(self._outputs[-1], project=names[F.col("project_no")])
+        return stack(
+            lists.restrict_to_items(items.where(items.project_no.isin(same)), self._orders[same[0]])
+            for same in self._by_list
+        )
 
     def without_input(self) -> list[str]:
         """The projects none of whose sittings has a prepared response."""
@@ -121,13 +195,12 @@ class _SharedRun:
         started = {row.project_no for row in funnels.where("step = 0").collect()}
         return [p.report_name for number, p in enumerate(self._projects) if number not in started]
 
-    def deliver(self, number: int, root: str) -> DataFrame:
-        """Write one project's reports, and return its item report."""
-        project = self._projects[number]
+    def deliver(self, number: int, root: str) -> None:
+        """Write one project's reports."""
+        project, order = self._projects[number], self._orders[number]
         cleaned, funnel, rejects, items = (
             frame.where(f"project_no = {number}").drop("project_no") for frame in self._outputs
         )
-        order = steps.project_item_list(self._tables, project)
         listed = lists.restrict_to_items(cleaned, order)
         Project(self._tables, project, root).report_folder().write(
             clean_responses=exports.in_display_order(listed, project.loading),
@@ -135,4 +208,3 @@ class _SharedRun:
             reject_ledger=exports.in_ledger_order(rejects),
             item_statistics=exports.in_list_order(items, order),
         )
-        return derive(lists.restrict_to_items(items, order), project=F.lit(project.report_name))

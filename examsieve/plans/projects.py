@@ -1,28 +1,32 @@
 """Whole projects: pull a cohort's data, clean it, and write its reports.
 
 A project writes to ``<output_dir>/<report_name>``: the pull to ``data_pull``, the reports to
-``cleaning``, and row counts and unmatched content to ``diagnostics``. Every table replaces its
-earlier version, so a run that was stopped is simply started again.
+``cleaning``, what was lost on the way to ``diagnostics``, and its audit to ``audit``. Every table
+replaces its earlier version, so a run that was stopped is simply started again.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from dataclasses import replace
 from functools import cached_property, partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from examsieve.concurrency import run_together
 from examsieve.operators import events, lists, matrices, prepare, reports
-from examsieve.operators.grouping import attach
+from examsieve.operators.grouping import attach, stack
 from examsieve.plans import exports, steps
 from examsieve.plans.parameters import ProjectParameters, read_parameters
+from examsieve.schemas import ACTIVITIES, RESPONSES
 from examsieve.sources import extracts, files
 from examsieve.sources.bundle import ReportFolder
-from examsieve.sources.scratch import new_folder, stage
+from examsieve.sources.scratch import new_folder, stage, temporary_stages
 from examsieve.sources.tables import Tables
 
-PULL, CLEANING, DIAGNOSTICS = "data_pull", "cleaning", "diagnostics"
+PULL, CLEANING, DIAGNOSTICS, AUDIT = "data_pull", "cleaning", "diagnostics", "audit"
 SAVED_PARAMETERS = "parameters.json"
 
 # The column of each report that adds up to the project's total score.
@@ -34,6 +38,7 @@ _SCORE_COLUMNS = {
 }
 
 
+@temporary_stages()
 def run_project(
     spark: SparkSession,
     data_dir: str,
@@ -46,17 +51,7 @@ def run_project(
     """
     parameters = read_parameters(spark, parameter_file, "whole_extract")
     project = Project(Tables(spark, data_dir), parameters, output_dir)
-    inputs = project.with_extracts(parameters.extract_dir)
-    if parameters.cohort is not None:
-        sittings = stage(steps.cohort_sittings(inputs, parameters.cohort), "cohort")
-        inputs = inputs.replace(activities=sittings)
-    cleaning = ProjectCleaning(inputs, parameters)
-    cleaning.run.require_input()
-    tables = {**cleaning.core_reports(), **cleaning.further_reports()}
-    folder, notes = project.report_folder(), ReportFolder(spark, project.folder(DIAGNOSTICS))
-    writes = [partial(folder.write, **tables), partial(notes.write, **cleaning.diagnostics())]
-    run_together(spark, writes)
-    return exports.table_totals({name: folder.read(name) for name in tables}, _SCORE_COLUMNS)
+    return project.deliver(project.cleaning())
 
 
 def pull_extract(
@@ -72,9 +67,10 @@ def pull_extract(
     parameters = read_parameters(spark, parameter_file, "nursing_cohort")
     project = Project(Tables(spark, data_dir), parameters, output_dir)
     project.pull()
-    return extracts.read_extract(spark, project.folder(PULL), "responses")
+    return extracts.read_extract(spark, project.folder(PULL), "responses").rows
 
 
+@temporary_stages()
 def pull_and_report(
     spark: SparkSession,
     data_dir: str,
@@ -85,18 +81,22 @@ def pull_and_report(
     """Pull a cohort, clean the exported files, and return the cohort's item report.
 
     With ``reuse_pull``, cleaning starts from the files of a finished earlier pull, if there is one.
+    A cohort without responses is refused, and leaves earlier reports as they are.
     """
     parameters = read_parameters(spark, parameter_file, "nursing_cohort")
     project = Project(Tables(spark, data_dir), parameters, output_dir)
     if not (reuse_pull and project.is_pulled()):
         project.pull()
-    cleaning = ProjectCleaning(project.with_extracts(project.folder(PULL)), parameters)
+    inputs, quarantine = project.with_extracts(project.folder(PULL))
+    cleaning = ProjectCleaning(inputs, parameters)
+    cleaning.run.require_input()
     project.report_folder().write(**cleaning.core_reports())
+    ReportFolder(spark, project.folder(DIAGNOSTICS)).write(quarantined_lines=quarantine)
     return cleaning.item_report
 
 
 class Project:
-    """A project's folders, and its first stage: the data pull."""
+    """A project's folders, and what is read from and written to them."""
 
     def __init__(
         self, tables: Tables, parameters: ProjectParameters, output_dir: str | None
@@ -115,12 +115,49 @@ class Project:
         styles = {"clean_responses": self._parameters.header_style}
         return ReportFolder(self._spark, self.folder(CLEANING), styles)
 
-    def with_extracts(self, folder: str | None) -> Tables:
-        """The warehouse's tables, with the three extracts taken from ``folder`` if one is given."""
-        if folder is None:
-            return self._tables
-        return self._tables.replace(**extracts.read_extracts(self._spark, folder))
-
+    def with_extracts(self, folder: str) -> tuple[Tables, DataFrame]:
+        """The tables with the three extracts taken from ``folder``, and its quarantined lines."""
+        found = extracts.read_extracts(self._spark, folder)
+        tables = self._tables.replace(**{name: extract.rows for name, extract in found.items()})
+        return tables, stack(extract.quarantine for extract in found.values())
+
+    def inputs(self) -> tuple[Tables, DataFrame | None]:
+        """The tables narrowed to the cohort, and the quarantined lines if they come from files."""
+        folder, cohort = self._parameters.extract_dir, self._parameters.cohort
+        tables, quarantine = self.with_extracts(folder) if folder else (self._tables, None)
+        if cohort is not None:
+            sittings = stage(steps.cohort_sittings(tables, cohort), "cohort")
+            tables = tables.replace(activities=sittings)
+        return tables, quarantine
+
+    def cleaning(self) -> ProjectCleaning:
+        """Load the project's responses, ready to be cleaned."""
+        tables, quarantine = self.inputs()
+        return ProjectCleaning(tables, self._parameters, quarantine)
+
+    def deliver(self, cleaning: ProjectCleaning) -> DataFrame:
+        """Write all reports and diagnostics, and return each report's totals from its files."""
+        cleaning.run.require_input()
+        folder, notes = self.report_folder(), ReportFolder(self._spark, self.folder(DIAGNOSTICS))
+
+        def write(target: ReportFolder, make: Callable[[], dict[str, DataFrame]]) -> list[str]:
+            tables = make()
+            target.write(**tables)
+            return list(tables)
+
+        def clean_and_report() -> list[str]:
+            cleaning.clean()
+            groups = [cleaning.matrices, cleaning.core_reports, cleaning.summaries]
+            writes = [partial(write, folder, group) for group in groups]
+            effect = partial(write, notes, cleaning.list_effect)
+            *names, _ = run_together(self._spark, [*writes, effect])
+            return list(chain(*names))
+
+        losses = partial(write, notes, cleaning.losses)
+        names, _ = run_together(self._spark, [clean_and_report, losses])
+        return exports.table_totals({name: folder.read(name) for name in names}, _SCORE_COLUMNS)
+
+    @temporary_stages()
     def pull(self) -> None:
         """Export the cohort's responses, sittings and content, and then the parameters used."""
         tables = self._tables
@@ -154,56 +191,79 @@ class Project:
 
 
 class ProjectCleaning:
-    """A project's second stage: one cleaning run, limited to the item list, and its reports."""
+    """A project's second stage: one cleaning run, limited to the item list, and its reports.
+
+    The responses are staged twice: as loaded, and as cleaned.
+    """
 
-    def __init__(self, tables: Tables, parameters: ProjectParameters) -> None:
-        self._tables, self._parameters = tables, parameters
-        self._versions = stage(steps.versions(tables), "versions")
-        self._loaded = stage(steps.loaded_responses(tables, parameters.loading), "loaded")
+    def __init__(
+        self, tables: Tables, parameters: ProjectParameters, quarantine: DataFrame | None = None
+    ) -> None:
+        self._tables, self._parameters, self._quarantine = tables, parameters, quarantine
+        self._all_cleaned: DataFrame | None = None
+        self._loaded, self.versions, self.order = run_together(
+            tables.spark,
+            [
+                lambda: stage(steps.loaded_responses(tables, parameters.loading), "loaded"),
+                lambda: stage(steps.versions(tables), "versions"),
+                lambda: steps.project_item_list(tables, parameters),
+            ],
+        )
+        shown = {*parameters.matrix_columns.values()} & {*RESPONSES.names, *ACTIVITIES.names}
+        extra_columns = sorted({*parameters.loading.extra_columns, *shown})
         self.run = steps.start_run(
             tables,
             parameters.cleaning,
-            item_versions=self._versions,
+            item_versions=self.versions,
             loaded=self._loaded,
-            loading=parameters.loading,
+            loading=replace(parameters.loading, extra_columns=extra_columns),
         )
-        self._order = steps.project_item_list(tables, parameters)
+
+    def clean(self) -> DataFrame:
+        """The cleaned responses to listed items. The first call does the work."""
+        if self._all_cleaned is None:
+            self._all_cleaned = stage(self.run.cleaned(), "cleaned")
+        return lists.restrict_to_items(self._all_cleaned, self.order)
 
     @cached_property
     def item_report(self) -> DataFrame:
         """The statistics of the listed items."""
-        return stage(reports.item_statistics(self._cleaned, self._versions), "item-report")
+        return stage(reports.item_statistics(self.clean(), self.versions), "item-report", keep=True)
 
     def core_reports(self) -> dict[str, DataFrame]:
         """The cleaned responses, the funnel, the rejects and the item report, each in order."""
         return {
-            "clean_responses": exports.in_display_order(self._cleaned, self._parameters.loading),
+            "clean_responses": exports.in_display_order(self.clean(), self._parameters.loading),
             **exports.account_of(self.run),
-            "item_statistics": exports.in_list_order(self.item_report, self._order),
+            "item_statistics": exports.in_list_order(self.item_report, self.order),
         }
 
-    def further_reports(self) -> dict[str, DataFrame]:
-        """The summaries of sittings and students, and the three matrices."""
-        parameters, columns = self._parameters, self._order
-        if columns is None and parameters.items_by_position:
-            columns = matrices.display_order(self._cleaned)
-        panel = None if parameters.cleaning.question_bank else self.run.test_map
-        students = stage(reports.student_summary(self._cleaned, panel), "student-summary")
+    def summaries(self) -> dict[str, DataFrame]:
+        """The summaries of sittings and students."""
+        panel = None if self._parameters.cleaning.question_bank else self.run.test_map
+        students = stage(reports.student_summary(self.clean(), panel), "student-summary")
         return {
-            "activity_summary": reports.activity_summary(self._cleaned),
+            "activity_summary": reports.activity_summary(self.clean()),
             "student_summary": exports.wide_student_summary(students),
-            **exports.wide_matrices(self._cleaned, columns, parameters.matrices),
         }
 
-    def diagnostics(self) -> dict[str, DataFrame]:
-        """What was lost outside the rules: in the joins, for lack of content, and to the list."""
+    def matrices(self) -> dict[str, DataFrame]:
+        """The wide matrices of the chosen columns."""
+        parameters, items, cleaned = self._parameters, self.order, self.clean()
+        if items is None and parameters.items_by_position:
+            items = matrices.display_order(cleaned)
+        return exports.wide_matrices(cleaned, items, parameters.matrices, parameters.matrix_columns)
+
+    def losses(self) -> dict[str, DataFrame]:
+        """What was lost ahead of the rules: in the files, in the joins and for lack of content."""
         activities, content = self._tables["activities"], self._tables["content_info"]
         return {
-            "join_row_counts": prepare.join_row_counts(self._loaded, activities, self._versions),
+            "join_row_counts": prepare.join_row_counts(self._loaded, activities, self.versions),
             "unmatched_content": prepare.reconcile_content(self._loaded, content),
-            "item_list_effect": exports.item_list_effect(self.run.cleaned(), self._order),
+            **({} if self._quarantine is None else {"quarantined_lines": self._quarantine}),
         }
 
-    @cached_property
-    def _cleaned(self) -> DataFrame:
-        return stage(lists.restrict_to_items(self.run.cleaned(), self._order), "cleaned")
+    def list_effect(self) -> dict[str, DataFrame]:
+        """What was lost to the item list."""
+        self.clean()
+        return {"item_list_effect": exports.item_list_effect(self._all_cleaned, self.order)}

@@ -191,6 +191,43 @@ CLEANED_RESPONSES = _schema(
     p_plus=_DOUBLE,
 )
 
+# The main columns of cleaned responses that carry the scores of their section and their student.
+SCORED_RESPONSES = _schema(
+    student_id=_LONG,
+    activity_id=_LONG,
+    item_position=_INT,
+    section_title=_TEXT,
+    content_item_id=_LONG,
+    content_item_name=_TEXT,
+    item_score=_DOUBLE,
+    session_order=_INT,
+    num_attempted=_LONG,
+    raw_correct=_DOUBLE,
+    p_total=_DOUBLE,
+    p_plus=_DOUBLE,
+    section_num_attempted=_LONG,
+    section_num_omitted=_LONG,
+    section_num_scored=_LONG,
+    section_raw_correct=_DOUBLE,
+    section_perc_attempted=_DOUBLE,
+    section_p_total=_DOUBLE,
+    section_p_plus=_DOUBLE,
+    overall_correct=_DOUBLE,
+    overall_attempted=_LONG,
+    overall_p_total=_DOUBLE,
+    overall_p_plus=_DOUBLE,
+)
+
+FUNNEL = _schema(
+    step=_INT,
+    stage=_TEXT,
+    rule=_TEXT,
+    sittings=_LONG,
+    students=_LONG,
+    item_names=_LONG,
+    response_rows=_LONG,
+)
+
 SITTING_LENGTHS = _schema(
     activity_id=_LONG,
     student_id=_LONG,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import threading
+from contextvars import Context
 from functools import cache, partial
 from pathlib import Path
 
@@ -50,7 +51,8 @@ def results(request, spark, data_dir, outputs):
         if is_special or settings != PROJECT:
             return start_run(tables, settings, **options)
         with lock:
-            return project_run(options.get("keep_answer_text", True))
+            # In a context of its own, so that the run outlasts the job that happens to start it.
+            return Context().run(project_run, options.get("keep_answer_text", True))
 
     def run(name):
         writes = "output_dir" in inspect.signature(JOBS[name]).parameters
@@ -247,3 +249,21 @@ def test_every_project_of_a_batch_has_its_own_folder(result, folder):
         assert len(list(reports.iterdir())) == 4
         items = read_csv(reports / "item_statistics")[1]
         assert len(items) == result["project"].to_pylist().count(project)
+
+
+@for_jobs("audit_project_run")
+def test_a_projects_audit_agrees_with_its_item_report(result, folder):
+    report = read_csv(folder / "whole-extract" / "cleaning" / "item_statistics")[1]
+    audited = {row["content_item_name"]: row["after_cleaning"] for row in result.to_pylist()}
+    assert report and all(audited[r["content_item_name"]] == int(r["count_att"]) for r in report)
+    manifest = json.loads((folder / "whole-extract" / "audit" / "_manifest.json").read_text())
+    assert len(manifest["tables"]) == 10
+
+
+@for_jobs("export_scored_responses")
+def test_scored_responses_are_written_in_order_with_their_answers(folder):
+    for project, score in (("bank", "session_order"), ("sections", "section_p_plus")):
+        header, rows = read_csv(folder / project / "cleaning" / "clean_responses")
+        places = numbers(rows, "student_id", "activity_id", "item_section_position")
+        assert {"response", "overall_p_plus", score} <= set(header) and places == sorted(places)
+        assert len(list((folder / project / "cleaning").iterdir())) == 3

@@ -11,7 +11,7 @@ import pytest
 
 from examsieve import cli
 from examsieve.cleaning import PRESETS, EmptyInputError
-from examsieve.plans import audit, cleaning, project_batch, projects, reports
+from examsieve.plans import audit, cleaning, project_batch, project_exports, projects, reports
 from examsieve.plans.parameters import ProjectParameters
 from examsieve.schemas import EXTRACT_FILES
 from examsieve.sources.extracts import write_extracts
@@ -95,17 +95,41 @@ def audit_of_a_silent_student(spark, folder: Path):
     return dict(rows_of(pack))
 
 
+def projects_from_their_own_files(spark, folder: Path):
+    warehouse = {name: rows for name, rows in TABLES.items() if name not in EXTRACT_FILES}
+    data = write_tables(folder / "data", **warehouse)
+    export_extracts(spark, folder / "extract")
+    # A deliberately cut line.
+    (folder / "extract" / "response_data.tsv" / "part-99999").write_text("1\t2\n")
+    bank = {
+        "report_name": "bank",
+        "extract_dir": str(folder / "extract"),
+        "cleaning": {"preset": "bank", "derive_test_map": True},
+        "matrix_columns": {"item's type": "interaction_type", "begun": "timestamp_created"},
+        "header_style": "camel",
+    }
+    listed = parameter_file(folder, {"report_name": "none"}), parameter_file(folder / "data", bank)
+    totals = rows_of(project_batch.run_listed_projects(spark, data, listed, folder))
+    written = sorted((folder / "bank" / "cleaning").rglob("*"))
+    overview = project_exports.audit_project_run(spark, data, folder, listed[1], reuse_run=True)
+    assert sorted((folder / "bank" / "cleaning").rglob("*")) == written
+    return totals, rows_of(overview)
+
+
 def on_empty_tables(job, spark, folder: Path):
     return rows_of(job(spark, write_tables(folder)))
 
 
 CASES = {
     "batch": overlapping_projects,
+    "listed": projects_from_their_own_files,
     "files": project_from_files,
     "cohort": project_of_one_cohort,
     "reuse": cleaning_from_an_earlier_pull,
     "audit": audit_of_a_silent_student,
     "empty_project": partial(on_empty_tables, projects.run_project),
+    "empty_pull": partial(on_empty_tables, projects.pull_and_report),
+    "empty_chosen": partial(on_empty_tables, project_exports.export_chosen_matrices),
     "empty_funnel": partial(on_empty_tables, cleaning.cleaning_funnel),
     "empty_matrices": partial(on_empty_tables, reports.export_matrices),
 }
@@ -144,6 +168,24 @@ def test_projects_of_a_batch_may_share_sittings_and_differ_in_settings(results,
     assert read_csv(folders["batch"] / "a%2Fb" / "cleaning" / "clean_responses")[1] == []
 
 
+def test_a_refused_project_does_not_stop_the_others_on_the_list(results, folders):
+    (totals, overview), folder = results["listed"].result(), folders["listed"]
+    assert {project for project, *_ in totals} == {"bank"} and len(totals) == 8
+    assert json.loads((folder / project_batch.SUMMARY).read_text())["refused"].keys() == {"none"}
+    assert overview == [(f"q{n}", True, 2, 2, 2, 0, 1, 0, 0) for n in range(8)]
+
+
+def test_a_project_writes_its_scores_its_chosen_matrices_and_its_bad_lines(results, folders):
+    results["listed"].result()
+    project = folders["listed"] / "bank"
+    first = read_csv(project / "cleaning" / "clean_responses")[1][0]
+    assert (first["sessionOrder"], first["overallCorrect"]) == ("1", "8.0")
+    assert read_csv(project / "cleaning" / "item%27s%20type")[1][0]["q0"] == "order-interaction"
+    assert read_csv(project / "cleaning" / "begun")[1][0]["q0"] == "2024-05-01 12:00:00"
+    quarantined = read_csv(project / "diagnostics" / "quarantined_lines")[1]
+    assert [row["line_text"] for row in quarantined] == ["1\t2"]
+
+
 def test_cleaning_can_restart_from_a_pull_and_a_new_pull_replaces_it(results):
     assert results["reuse"].result() == (8, 0)
 
@@ -156,10 +198,11 @@ def test_audit_leaves_out_silent_students_and_skipped_tables(results, folders):
 
 
 def test_a_project_refuses_empty_input_but_reports_are_just_empty(results):
-    with pytest.raises(EmptyInputError):
-        results["empty_project"].result()
+    for refused in ("empty_project", "empty_pull"):
+        with pytest.raises(EmptyInputError):
+            results[refused].result()
     assert [row[3:] for row in results["empty_funnel"].result()] == [(0, 0, 0, 0)] * 17
-    assert results["empty_matrices"].result() == []
+    assert results["empty_matrices"].result() == results["empty_chosen"].result() == []
 
 
 def test_the_command_line_passes_settings_and_saves_the_result(spark, tmp_path, monkeypatch):

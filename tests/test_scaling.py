@@ -8,9 +8,10 @@ import pytest
 
 from examsieve.cleaning import PRESETS
 from examsieve.operators import events
+from examsieve.operators.cohort import Cohort
 from examsieve.operators.grouping import attach, flag_listed, summarize
-from examsieve.plans import extraction, keys, steps
-from examsieve.sources import scratch
+from examsieve.plans import extraction, keys, project_batch, projects, reports, steps
+from examsieve.sources import files, scratch
 from examsieve.sources.tables import Tables
 from tests.comparing import rows_of
 
@@ -40,6 +41,20 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def staged(spark, monkeypatch) -> dict[str, tuple[list[str], str]]:
+    """The columns and the plan of every table that is staged during the test, by path."""
+    tables, writer_class = {}, type(spark.range(1).write)
+    write = writer_class.parquet
+
+    def record(writer, path, *arguments, **options):
+        tables[path] = writer._df.columns, plan_of(writer._df)
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(writer_class, "parquet", record)
+    return tables
+
+
 def skewed_facts(session, hot_key: str = "0"):
     key = f"if(id % 3 = 0, {hot_key}, id DIV 10) AS key"
     return session.range(ROWS, numPartitions=12).selectExpr(key, "md5(string(id)) AS payload")
@@ -71,17 +86,10 @@ def test_a_stuck_clients_events_are_reduced_before_the_shuffle(cluster, data_dir
     assert "partial_max" in plan.partition("Exchange")[2] and "Window" not in plan
 
 
-def test_cleaning_needs_no_broadcast_and_no_window_over_responses(cluster, data_root, monkeypatch):
-    plans, write = [], type(cluster.range(1).write).parquet
-
-    def record(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(type(cluster.range(1).write), "parquet", record)
+def test_cleaning_needs_no_broadcast_and_no_window_over_responses(cluster, data_root, staged):
     run = steps.start_run(Tables(cluster, data_root / "sf0.001"), PRESETS["strict"])
     assert not scratch.stage(run.cleaned(), "cleaned").isEmpty()
-    whole = "\n".join(plans)
+    whole = "\n".join(plan for _, plan in staged.values())
     assert not re.search("Broadcast|Cartesian|SinglePartition|EvalPython", whole)
     assert set(re.findall(r"windowspecdefinition\(([a-z_]+)", whole)) == {"content_item_name"}
 
@@ -93,3 +101,40 @@ def test_filters_and_column_choices_reach_the_scans(cluster, data_dir):
     assert "GreaterThanOrEqual(timestamp_completed" in pushed and "In(template_name" in pushed
     inferring = plan_of(keys.infer_keys(cluster, data_dir))
     assert "EqualTo(item_score,1.0)" in inferring and "milliseconds_review_total" not in inferring
+
+
+def test_a_filter_on_the_lookup_reaches_the_scan_of_the_facts(cluster, data_dir):
+    cluster.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    tables = Tables(cluster, data_dir)
+    items = tables["item_catalogue"].where("item_id < 100").select("item_id")
+    plan = plan_of(attach(tables["item_events"], items, ["item_id"]))
+    assert re.search(r"item_events.parquet.*PushedFilters: .*LessThan\(item_id,100\)", plan)
+
+
+def test_a_join_without_hot_keys_reuses_the_partitioning_of_aggregates(cluster):
+    sizes, firsts = (summarize(skewed_facts(cluster), ["key"], **{n: "count(*)"}) for n in "ab")
+    assert plan_of(attach(sizes, firsts, ["key"], hot_keys=False)).count("Exchange") == 2
+
+
+@pytest.mark.parametrize("job", [projects.pull_extract, extraction.rescore_rationale])
+def test_id_ranges_reach_every_scan_of_the_event_log(spark, data_root, staged, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    plans = [plan_of(job(session, data_root / "sf0.001")), *(plan for _, plan in staged.values())]
+    scans = re.findall(r"item_events.parquet.*PushedFilters: (.*)", "\n".join(plans))
+    ranged = {frozenset(re.findall(r"GreaterThanOrEqual\((\w+)", scan)) for scan in scans}
+    assert ranged == {frozenset({"activity_id"}), frozenset({"item_id", "parent_instance_id"})}
+
+
+@pytest.mark.parametrize("job, most", [(reports.item_statistics, 1), (projects.run_project, 2)])
+def test_responses_are_rarely_staged_and_then_freed(spark, data_root, staged, job, most):
+    assert not job(spark, data_root / "sf0.001").isEmpty()
+    per_response = {"student_id", "content_item_name"}
+    assert sum(per_response <= set(columns) for columns, _ in staged.values()) == most
+    assert sum(files.exists(spark, path) for path in staged) == 1
+
+
+def test_projects_that_differ_in_their_programs_share_one_scan_of_the_sittings(spark, data_dir):
+    cohorts = [Cohort(programs=[f"program {n}"]) for n in range(50)]
+    plan = plan_of(project_batch.project_members(Tables(spark, data_dir), cohorts))
+    assert len(re.findall(r"FileScan parquet \[activity_id", plan)) == 1
