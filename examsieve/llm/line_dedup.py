@@ -72,7 +72,7 @@ def repeated_chunks(
 
         return F.transform("spans", lambda s: s.withField("bytes", content(s).cast("binary")))
 
-    contents = attach(keyed, stage(suspects, "suspects"), ["document"]).select(
+    contents = _join_texts(keyed, stage(suspects, "suspects"), "inner").select(
         "document", F.inline(_let(_lines(F.col("text")), with_bytes))
     )
     with releasing_shuffles(docs.sparkSession):
@@ -128,11 +128,16 @@ def _with_remainder(docs: DataFrame, window_lines: int) -> DataFrame:
 
     text = F.col("row.text")
     remainder = F.when(F.isnull("spans"), text).otherwise(_let(_lines(text), outside_spans))
-    return attach(packed, stage(losses, "lost-chunks"), ["document"], "left").select(
+    return _join_texts(packed, stage(losses, "lost-chunks"), "left").select(
         "row", remainder.alias("remainder"), F.coalesce("spans", F.array()).alias("spans")
     )
 
 
+def _join_texts(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Spans grow with the corpus and are not broadcast. Hashing them spares the texts a sort."""
+    return attach(texts, spans.hint("shuffle_hash"), ["document"], how)
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
