@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 
 from examsieve.llm import bpe
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, data_folder, document_table
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, data_folder, document_table, prose
 
 
 @pytest.fixture(scope="session")
