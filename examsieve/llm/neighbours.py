@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from examsieve.llm.kmeans_tree import KMeansTree
@@ -83,6 +83,7 @@ class NeighbourIndex:
         sizes = self.rows.groupBy("leaf").count().toArrow()
         self._leaf_sizes = np.zeros(self._tree.leaves, np.int64)
         self._leaf_sizes[sizes["leaf"].to_numpy()] = sizes["count"]
+        self._shard_of, self._blocks = self._shards()
 
     def calibrate(self, queries: DataFrame, k: int, recall: float = 0.97) -> Calibration:
         """The fewest leaf visits with which a sample of ``queries`` reaches ``recall`` at ``k``."""
@@ -106,22 +107,39 @@ class NeighbourIndex:
 
         Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product summed
         in order in double precision. Ties go to the smaller id.
+
+        A query first searches around its best leaf. What it finds there is a ``floor`` for all its
+        other tiles, which so return a few rivals between them, and not ``k`` rows each.
         """
-        shard_of, blocks = self._shards()
-        route = (self._tree, self._leaf_sizes, shard_of, visits, 2 * (k + 1))
-        named = queries.withColumn("query_hash", F.xxhash64("vector")).distinct()
+        route = (self._tree, self._leaf_sizes, self._shard_of, visits, 2 * (k + 1))
+        named = queries.withColumn("query_hash", F.xxhash64("vector"))
+        # Routing takes longer than the size of its input suggests, so Spark must not merge tasks.
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        named = named.repartition(tasks, "vec_id", "query_hash").distinct()
         schema = f"{named.schema.toDDL()}, stops array<struct<shard: int, leaves: array<int>>>"
         routes = stage(map_in_arrow(named, _route, schema, *route), "routes")
-        stops = routes.select(*named.columns, F.inline("stops"))
 
+        home = routes.selectExpr(*named.columns, "inline(slice(stops, 1, 1))")
+        first = stage(_best(self._search_stops(home, k), k), "first-neighbours")
+        floors = first.where(F.col("rank") == k).selectExpr(
+            "query_id AS vec_id", "query_hash", "score AS floor"
+        )
+        onward = routes.join(floors, ["vec_id", "query_hash"], "left").selectExpr(
+            *named.columns, "floor", "inline(slice(stops, 2, size(stops)))"
+        )
+        found = first.drop("rank").unionByName(self._search_stops(onward, k))
+        return _best(found, k).select("query_id", "rank", "vec_id", "score")
+
+    def _search_stops(self, stops: DataFrame, k: int) -> DataFrame:
+        """Bring queries and the vectors of their ``leaves`` together, in tiles by ``shard``."""
         # A row per shard, of which there are no more than leaves.
         load = summarize(stops, ["shard"], lanes=f"ceil(count(*) / {self._settings.tile_rows:d})")
         load = load.toArrow()
-        grid = load.append_column("blocks", pa.array(blocks[load["shard"].to_numpy()]))
-        placing = pa.table({"leaf": np.arange(len(shard_of)), "shard": shard_of})
-        grid, placing = map(F.broadcast, map(queries.sparkSession.createDataFrame, (grid, placing)))
+        grid = load.append_column("blocks", pa.array(self._blocks[load["shard"].to_numpy()]))
+        placing = pa.table({"leaf": np.arange(self._tree.leaves), "shard": self._shard_of})
+        grid, placing = map(F.broadcast, map(stops.sparkSession.createDataFrame, (grid, placing)))
 
-        def tiled(rows: DataFrame, split: str, repeated: str):
+        def tiled(rows: DataFrame, split: str, repeated: str) -> GroupedData:
             placed = rows.join(grid, "shard").selectExpr(
                 "* EXCEPT (lanes, blocks)",
                 f"pmod(xxhash64(vec_id), {split}s) AS {split}",
@@ -129,12 +147,9 @@ class NeighbourIndex:
             )
             return placed.groupBy("shard", "block", "lane")
 
-        dimension = self._tree.dimension
-        tiles = tiled(stops, "lane", "block").cogroup(
-            tiled(self.rows.join(placing, "leaf"), "block", "lane")
-        )
-        found = tiles.applyInArrow(lambda a, b: _search_tile(a, b, dimension, k), _FOUND)
-        return _best(found, k).select("query_id", "rank", "vec_id", "score")
+        asking, dimension = tiled(stops, "lane", "block"), self._tree.dimension
+        tiles = asking.cogroup(tiled(self.rows.join(placing, "leaf"), "block", "lane"))
+        return tiles.applyInArrow(lambda a, b: _search_tile(a, b, dimension, k), _FOUND)
 
     def _shards(self) -> tuple[np.ndarray, np.ndarray]:
         """Runs of leaves that fill a tile: each leaf's run, and each run's number of blocks."""
@@ -240,13 +255,16 @@ def _top_pairs(
 ) -> pa.Table:
     """Each query's best ``k`` among the rows that it meets; a meeting lists positions of both.
 
-    Matrix products pick the contenders. Their rounding depends on a vector's place in the matrix,
-    so they do that with a margin, and the contenders are scored again in a fixed order.
+    Matrix products pick the contenders, above a query's ``floor`` if it has one. Their rounding
+    depends on a vector's place in the matrix, so they do that with a margin, and the contenders are
+    scored again in a fixed order.
     """
     left, right = _matrix(queries, dimension), _matrix(rows, dimension)
     query_ids, row_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
     margin = 4 * dimension * np.finfo(float).eps * (abs(left) @ abs(right).max(axis=0, initial=0))
     best = np.full((len(left), k), -np.inf)
+    if "floor" in queries.column_names:
+        best[:] = queries["floor"].fill_null(-np.inf).to_numpy()[:, None]
     contenders = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for asking, members in meetings:
         for block in np.array_split(members, len(members) // _ROWS_PER_PRODUCT + 1):
