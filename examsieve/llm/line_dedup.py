@@ -1,12 +1,14 @@
 """Removing repeated runs of lines by content-defined chunking, in Spark's own functions only.
 
-A rolling hash over the hashes of neighbouring lines gives every line break a value, and a text is
-cut wherever that value is a local minimum. The cuts depend only on the lines around them, so a
-passage is cut alike wherever it stands, and two cuts are never adjacent, so a chunk has at least
-two lines and three on average.
-
-Chunks are first counted by hash, which moves no text. Only those whose hash repeats are then
-compared byte by byte; of equal ones, the first in the corpus stays and all others go.
+A rolling hash over the hashes of neighbouring lines gives every line break a value. A text is cut
+wherever that value is a local minimum, which makes chunks of at least two lines and three on
+average. It is also cut wherever the value occurs only once in the corpus, since no repeated chunk
+can span such a break. Both kinds of cut depend on content and not on position: the second finds
+the edges of a repeated passage, and the first cuts its inside alike wherever it stands, even where
+only a part of it is quoted.
+
+Counting the hashes moves no text. Only the chunks that remain with several lines are then compared
+byte by byte; of equal ones, the first in the corpus stays and all others go.
 """
 
 from __future__ import annotations
@@ -22,58 +24,53 @@ from examsieve.llm.rows import document_key, unpack_with_text, whole_row
 from examsieve.operators.grouping import attach, summarize
 from examsieve.sources.scratch import stage
 
-# The lines that the rolling hash covers. A passage is cut alike from about so many lines in.
+# The lines that the rolling hash covers, and so the fewest that a repeated chunk can have.
 WINDOW_LINES = 2
-# Blank lines repeat everywhere, so a chunk counts only if so many of its lines hold a word.
-MIN_LINES = 2
 
+LineHash = Callable[[Column], Column]
+
+
+def split_lines(text: Column) -> Column:
+    """The lines of a text. A blank line counts as part of the line before it."""
+    return F.split(text, r"\n(?=[^\S\n]*+\S)")
 
-def line_chunks(text: Column, window_lines: int = WINDOW_LINES) -> Column:
-    """The chunks of a text, in order, as structs of ``first_line`` (from 0) and ``lines``."""
-    if not 1 <= window_lines <= 64:
-        raise ValueError("window_lines must be from 1 to 64.")
 
-    def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        rolled = _let(hashes, lambda each: _rolling_hashes(each, window_lines))
-        edges = F.concat(F.array(F.lit(0)), _let(rolled, _local_minima), F.array(F.size(lines)))
-        return _let(edges, lambda at: _between(lines, at))
+def line_chunks(lines: Column, line_hash: LineHash = F.xxhash64) -> Column:
+    """Cut lines at the minima of their rolling hash: structs of ``first_line`` and ``lines``."""
 
-    return _let(_lines(text), cut)
+    def cut(each: Column) -> Column:
+        minima = _let(_rolling_hashes(each, line_hash), _local_minima)
+        edges = F.concat(F.array(F.lit(0)), minima, F.array(F.size(each)))
+        return _let(edges, lambda at: _between(each, at))
 
+    return _let(lines, cut)
 
-def repeated_chunks(
-    docs: DataFrame,
-    window_lines: int = WINDOW_LINES,
-    chunk_hash: Callable[[Column], Column] = F.xxhash64,
-) -> DataFrame:
+
+def repeated_chunks(docs: DataFrame, line_hash: LineHash = F.xxhash64) -> DataFrame:
     """The chunks that repeat an earlier one, as ``document``, ``first_line`` and ``n_lines``.
 
-    Earlier means by ``doc_id``, nulls last, and then by line. ``chunk_hash`` only picks the chunks
-    to compare, so a weak one costs time but does not change the result.
+    Earlier means by ``doc_id``, nulls last, and then by line. ``line_hash`` only places the cuts,
+    so not even a weak one makes different chunks count as equal.
     """
     keyed = docs.select(document_key().alias("document"), "text")
-    chunks = keyed.select("document", F.inline(line_chunks(F.col("text"), window_lines)))
-    worded = F.size(F.filter("lines", lambda line: line.rlike(r"\S")))
-    hashed = chunks.where(worded >= MIN_LINES).select(
-        "document",
-        F.struct("first_line", F.size("lines").alias("n_lines")).alias("span"),
-        chunk_hash(F.col("lines")).alias("chunk_hash"),
-    )
-    hashed = stage(hashed, "chunk-hashes")
-    repeats = summarize(hashed, ["chunk_hash"], copies="count(*)").where("copies > 1")
-    suspects = summarize(
-        attach(hashed, repeats, ["chunk_hash"]), ["document"], spans="collect_set(span)"
-    )
-
-    def with_bytes(lines: Column) -> Column:
-        def content(span: Column) -> Column:
-            return F.array_join(F.slice(lines, span.first_line + 1, span.n_lines), "\n")
 
-        return F.transform("spans", lambda s: s.withField("bytes", content(s).cast("binary")))
+    def chunks(lines: Column, stretch: Column) -> Column:
+        found = line_chunks(F.slice(lines, stretch.first_line + 1, stretch.n_lines), line_hash)
+        return F.transform(
+            found, lambda each: each.withField("first_line", stretch.first_line + each.first_line)
+        )
 
-    contents = _join_texts(keyed, stage(suspects, "suspects"), "inner").select(
-        "document", F.inline(_let(_lines(F.col("text")), with_bytes))
+    in_stretches = _let(
+        split_lines(F.col("text")),
+        lambda lines: F.flatten(F.transform("stretches", lambda stretch: chunks(lines, stretch))),
+    )
+    contents = (
+        _join_texts(keyed, stage(_repeating_stretches(keyed, line_hash), "stretches"), "inner")
+        .select("document", F.inline(in_stretches))
+        # Only a text's first line can be blank, and then it does not count.
+        .where(F.col("lines")[0].rlike(r"\S") | (F.size("lines") > WINDOW_LINES))
+        .withColumns({"n_lines": F.size("lines"), "bytes": F.array_join("lines", "\n")})
+        .select("document", "first_line", "n_lines", F.col("bytes").cast("binary"))
     )
     with releasing_shuffles(docs.sparkSession):
         contents = stage(contents, "suspect-chunks")
@@ -85,36 +82,36 @@ def repeated_chunks(
     )
 
 
-def remove_repeated_chunks(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """Every row's ``doc_id`` and remaining ``text``, with an account of what was removed.
 
     ``n_lines`` counts the original lines, ``removed_lines`` those that went, and ``removed_spans``
-    lists them as ``first_line`` and ``n_lines``. Lines end at line feeds and are compared exactly.
+    lists them as ``first_line`` and ``n_lines``. Lines are those of :func:`split_lines`, from 0.
 
     Null, empty and one-line texts stay as they are, and a text that loses all lines becomes empty.
     Rows with the same id and text are one document, and all get its result. A null id sorts last.
     Texts of any length are chunked whole, other columns are ignored, and no rows give no rows.
     """
-    return _with_remainder(docs.select("doc_id", "text"), window_lines).select(
+    return _with_remainder(docs.select("doc_id", "text")).select(
         "row.doc_id",
         F.col("remainder").alias("text"),
-        F.coalesce(F.array_size(_lines(F.col("row.text"))), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.array_size(split_lines(F.col("row.text"))), F.lit(0)).cast("long").alias("n_lines"),
         F.expr("aggregate(spans, 0L, (total, span) -> total + span.n_lines) AS removed_lines"),
         F.col("spans").alias("removed_spans"),
     )
 
 
-def without_repeated_chunks(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
+def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with the texts of :func:`remove_repeated_chunks`, less those left without a word."""
-    cleaned = _with_remainder(docs, window_lines)
+    cleaned = _with_remainder(docs)
     kept = cleaned.where((F.size("spans") == 0) | F.col("remainder").rlike(r"\S"))
     return unpack_with_text(kept, F.col("remainder"))
 
 
-def _with_remainder(docs: DataFrame, window_lines: int) -> DataFrame:
+def _with_remainder(docs: DataFrame) -> DataFrame:
     """Each whole ``row``, the sorted ``spans`` that it loses and the ``remainder`` of its text."""
     losses = summarize(
-        repeated_chunks(docs, window_lines),
+        repeated_chunks(docs),
         ["document"],
         spans="sort_array(collect_set(struct(first_line, n_lines)))",
     )
@@ -127,7 +124,7 @@ def _with_remainder(docs: DataFrame, window_lines: int) -> DataFrame:
         return F.array_join(F.flatten(runs), "\n")
 
     text = F.col("row.text")
-    remainder = F.when(F.isnull("spans"), text).otherwise(_let(_lines(text), outside_spans))
+    remainder = F.when(F.isnull("spans"), text).otherwise(_let(split_lines(text), outside_spans))
     return _join_texts(packed, stage(losses, "lost-chunks"), "left").select(
         "row", remainder.alias("remainder"), F.coalesce("spans", F.array()).alias("spans")
     )
@@ -138,28 +135,43 @@ def _join_texts(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     return attach(texts, spans.hint("shuffle_hash"), ["document"], how)
 
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n")
+def _repeating_stretches(keyed: DataFrame, line_hash: LineHash) -> DataFrame:
+    """Per ``document``, the ``stretches`` of several lines between breaks that occur only once."""
+    rolled = F.posexplode(_rolling_hashes(split_lines(F.col("text")), line_hash))
+    breaks = keyed.select("document", rolled.alias("line", "rolled")).where("line > 0")
+    breaks = stage(breaks, "line-breaks")
+    repeats = summarize(breaks, ["rolled"], copies="count(*)").where("copies > 1")
+    repeated = attach(breaks, repeats.hint("shuffle_hash"), ["rolled"])
+    return summarize(repeated, ["document"], at="sort_array(collect_set(line))").selectExpr(
+        "document",
+        """zip_with(filter(at, (line, n) -> NOT get(at, n - 1) <=> line - 1),
+                    filter(at, (line, n) -> NOT get(at, n + 1) <=> line + 1),
+                    (low, high) -> struct(low - 1 AS first_line, high - low + 2 AS n_lines))
+           AS stretches""",
+    )
 
 
-def _rolling_hashes(hashes: Column, window_lines: int) -> Column:
+def _rolling_hashes(lines: Column, line_hash: LineHash) -> Column:
     """For the break before each line, a cyclic polynomial hash of the lines around it."""
 
-    def around(_: Column, line: Column) -> Column:
+    def around(hashes: Column, line: Column) -> Column:
         terms = []
-        for turn in range(window_lines):
-            value = F.coalesce(F.get(hashes, line + (turn - window_lines // 2)), F.lit(0))
+        for turn in range(WINDOW_LINES):
+            value = F.coalesce(F.get(hashes, line + (turn - WINDOW_LINES // 2)), F.lit(0))
             terms.append(F.shiftleft(value, turn).bitwiseOR(F.shiftrightunsigned(value, 64 - turn)))
         return reduce(lambda rolled, term: rolled.bitwiseXOR(term), terms)
 
-    return F.transform(hashes, around)
+    return _let(
+        F.transform(lines, lambda line: line_hash(line)),
+        lambda hashes: F.transform(hashes, lambda _, line: around(hashes, line)),
+    )
 
 
 def _local_minima(rolled: Column) -> Column:
-    """The lines that start a new chunk. None leaves a single line at either end of the text."""
+    """The lines that start a new chunk. None leaves a single line at either end."""
 
     def if_minimum(value: Column, line: Column) -> Column:
-        inside = line.between(MIN_LINES, F.size(rolled) - MIN_LINES)
+        inside = line.between(WINDOW_LINES, F.size(rolled) - WINDOW_LINES)
         lowest = (value < F.get(rolled, line - 1)) & (value <= F.get(rolled, line + 1))
         return F.when(inside & lowest, line)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 import xxhash
@@ -13,60 +15,73 @@ from tests.comparing import rows_of
 from tests.llm.corpus import by_id, documents, prose, with_clashes
 
 
-def plain_chunks(text: str, window: int = 2) -> list[list[str]]:
-    lines = text.split("\n")
-    hashes = {n: xxhash.xxh64(line.encode(), seed=42).intdigest() for n, line in enumerate(lines)}
+def plain_lines(text: str | None) -> list[str]:
+    lines: list[str] = []
+    for line in [] if text is None else text.split("\n"):
+        lines.append(f"{lines.pop()}\n{line}" if lines and not line.encode().split() else line)
+    return lines
 
-    def rolled(line: int) -> int:
-        total = 0
-        for turn in range(window):
-            value = hashes.get(line + turn - window // 2, 0)
-            total ^= (value << turn | value >> 64 - turn) % 2**64
-        return total - 2**64 * (total >> 63)
 
-    cuts = [n for n in range(2, len(lines) - 1) if rolled(n - 1) > rolled(n) <= rolled(n + 1)]
-    return [lines[start:end] for start, end in zip([0, *cuts], [*cuts, len(lines)])]
+def plain_chunks(lines: list[str]) -> list[list[str]]:
+    hashes = [xxhash.xxh64(line.encode(), seed=42).intdigest() for line in lines]
+    unsigned = (a ^ (b << 1 | b >> 63) % 2**64 for a, b in pairwise(hashes))
+    rolled = [None, *(value - 2**64 * (value >> 63) for value in unsigned)]
+    cuts = [n for n in range(2, len(lines) - 1) if rolled[n - 1] > rolled[n] <= rolled[n + 1]]
+    return [lines[start:end] for start, end in pairwise([0, *cuts, len(lines)])]
 
 
 def test_the_query_equals_a_sequential_pass(spark, corpus_dir, corpus):
+    docs = {key: plain_lines(text) for key, text in rows_of(corpus.select(["doc_id", "text"]))}
+    breaks = Counter(pair for lines in docs.values() for pair in pairwise(lines))
     seen, expected = set(), []
-    for key, text in rows_of(corpus.select(["doc_id", "text"])):
-        kept, total = [], 0
-        for chunk in map(tuple, [] if text is None else plain_chunks(text)):
-            total += len(chunk)
-            kept += [] if chunk in seen else chunk
-            if sum(bool(line.encode().split()) for line in chunk) >= 2:
-                seen.add(chunk)
-        expected.append((key, None if text is None else "\n".join(kept), total, total - len(kept)))
+    for key, lines in docs.items():
+        lone, kept = [n for n, pair in enumerate(pairwise(lines), 1) if breaks[pair] == 1], []
+        for start, end in pairwise([0, *lone, len(lines)]):
+            for chunk in map(tuple, plain_chunks(lines[start:end])):
+                kept += [] if chunk in seen else chunk
+                if sum(bool(line.encode().split()) for line in chunk) >= 2:
+                    seen.add(chunk)
+        text = "\n".join(kept) if lines else None
+        expected.append((key, text, len(lines), len(lines) - len(kept)))
     assert sum(row[3] for row in expected) > 100
     assert rows_of(queries.line_chunk_dedup(spark, corpus_dir).drop("removed_spans")) == expected
 
 
-@pytest.mark.parametrize("window", [1, 5])
-def test_chunks_follow_the_rolling_hash_for_any_window(spark, window):
-    texts = [prose(12 * lines, lines) for lines in range(1, 40)] + ["same\n" * 9, ""]
-    chunks = line_dedup.line_chunks(F.col("text"), window)["lines"]
+def test_chunks_follow_the_rolling_hash_and_have_several_lines(spark):
+    texts = [prose(12 * lines, lines) for lines in range(1, 40)] + ["same\n" * 9, "", "\na\n \nb"]
+    chunks = line_dedup.line_chunks(line_dedup.split_lines(F.col("text")))["lines"]
     found = by_id(documents(spark, texts).withColumn("chunks", chunks), "chunks")
-    assert found == {n: plain_chunks(text, window) for n, text in enumerate(texts)}
+    assert found == {n: plain_chunks(plain_lines(text)) for n, text in enumerate(texts)}
     assert all(len(chunk) >= 2 for n in range(1, 40) for chunk in found[n])
 
 
-def test_a_passage_goes_wherever_it_stands_and_nothing_else_does(spark):
-    passage = prose(12 * 40, seed=1)
-    own = [(prose(12 * shift, 10 + shift), prose(36, 50 + shift)) for shift in range(1, 12)]
-    texts = [f"{before}\n{passage}\n{after}" for before, after in own]
-    twice = "\n".join([prose(12 * 40, seed=2)] * 2)
-    left = by_id(line_dedup.remove_repeated_chunks(documents(spark, [*texts, twice])), "text")
-    assert left[0] == texts[0]
-    for n, (before, after) in enumerate(own[1:], start=1):
-        assert left[n].startswith(before) and left[n].endswith(after)
-        assert len(set(left[n].split("\n")) & set(passage.split("\n"))) <= 10
-    assert set(left[11].split("\n")) == set(twice.split("\n")) and left[11].count("\n") <= 50
+@pytest.mark.parametrize("line_end", ["\n", "\r\n\r\n"])
+def test_a_passage_goes_wherever_it_stands_and_nothing_else_does(spark, line_end):
+    texts, expected = [], []
+    for lines in (1, 2, 3, 40):
+        passage = prose(12 * lines, seed=lines)
+        for shift in range(1, 5):
+            before, after = prose(12 * shift, 100 + len(texts)), prose(36, 200 + len(texts))
+            texts.append(f"{before}\n{passage}\n{after}")
+            expected.append(texts[-1] if 1 in (shift, lines) else f"{before}\n{after}")
+    texts.append("a\nb\nbetween\na\nb\nend")
+    expected.append("a\nb\nbetween\nend")
+    docs = documents(spark, [text.replace("\n", line_end) for text in texts])
+    left = by_id(line_dedup.remove_repeated_chunks(docs), "text")
+    assert left == {n: text.replace("\n", line_end) for n, text in enumerate(expected)}
+
+
+def test_excerpts_that_start_anywhere_are_cut_like_their_source(spark):
+    lines = prose(12 * 200).split("\n")
+    excerpts = ["\n".join(lines[start : start + 50]) for start in range(1, 150, 13)]
+    found = line_dedup.remove_repeated_chunks(documents(spark, ["\n".join(lines), *excerpts]))
+    removed = by_id(found, "removed_lines")
+    assert removed.pop(0) == 0 and min(removed.values()) >= 40
 
 
 def test_equal_hashes_alone_remove_nothing(spark):
     docs = documents(spark, ["a\nb", "c\nd", "a\nb ", "c\nd"])
-    colliding = line_dedup.repeated_chunks(docs, chunk_hash=lambda lines: F.size(lines))
+    colliding = line_dedup.repeated_chunks(docs, line_hash=lambda line: F.lit(1).cast("long"))
     assert rows_of(colliding.select("document.doc_id", "n_lines")) == [(3, 2)]
 
 
