@@ -9,6 +9,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,23 +22,26 @@ from examsieve.streaming import jobs as streaming_jobs
 _FROM_JSON = {"settings": CleaningSettings.from_json, "style": lambda codes: MatrixStyle(**codes)}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions that start with ``(spark, data_dir)``."""
+def find_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions that start with ``(spark, data_dir)``.
+
+    They are looked for in ``modules``, by default in all those with jobs on exam data.
+    """
     found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
     return {
         name: function
-        for module in [*(import_module(module.name) for module in found), streaming_jobs]
+        for module in modules or [*(import_module(each.name) for each in found), streaming_jobs]
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = ()) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's own arguments."""
-    parser = argparse.ArgumentParser("examsieve", description="Run a job on exam response data.")
+    parser = argparse.ArgumentParser("examsieve", description="Run a job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(find_jobs(modules).items()):
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -55,11 +59,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run the job that the arguments name."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("examsieve").setLevel(logging.INFO)
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     job, destination = options.pop("job"), options.pop("save")
     for name in options.keys() & _FROM_JSON.keys():
         options[name] = _FROM_JSON[name](options[name])
