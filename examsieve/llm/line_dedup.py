@@ -55,7 +55,7 @@ def repeated_chunks(docs: DataFrame, line_hash: LineHash = F.xxhash64) -> DataFr
     keyed = docs.select(document_key().alias("document"), "text")
 
     def chunks(lines: Column, stretch: Column) -> Column:
-        found = line_chunks(F.slice(lines, stretch.first_line + 1, stretch.n_lines), line_hash)
+        found = line_chunks(_part(lines, stretch.first_line, stretch.end_line), line_hash)
         return F.transform(
             found, lambda each: each.withField("first_line", stretch.first_line + each.first_line)
         )
@@ -86,7 +86,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """Every row's ``doc_id`` and remaining ``text``, with an account of what was removed.
 
     ``n_lines`` counts the original lines, ``removed_lines`` those that went, and ``removed_spans``
-    lists them as ``first_line`` and ``n_lines``. Lines are those of :func:`split_lines`, from 0.
+    lists them as ``first_line`` and ``n_lines``. Lines are numbered from 0, as split.
 
     Null, empty and one-line texts stay as they are, and a text that loses all lines becomes empty.
     Rows with the same id and text are one document, and all get its result. A null id sorts last.
@@ -120,7 +120,7 @@ def _with_remainder(docs: DataFrame) -> DataFrame:
     def outside_spans(lines: Column) -> Column:
         resumes = F.array_prepend(F.transform("spans", lambda s: s.first_line + s.n_lines), 0)
         stops = F.array_append(F.col("spans.first_line"), F.size(lines))
-        runs = F.zip_with(resumes, stops, lambda start, end: F.slice(lines, start + 1, end - start))
+        runs = F.zip_with(resumes, stops, lambda start, end: _part(lines, start, end))
         return F.array_join(F.flatten(runs), "\n")
 
     text = F.col("row.text")
@@ -146,7 +146,7 @@ def _repeating_stretches(keyed: DataFrame, line_hash: LineHash) -> DataFrame:
         "document",
         """zip_with(filter(at, (line, n) -> NOT get(at, n - 1) <=> line - 1),
                     filter(at, (line, n) -> NOT get(at, n + 1) <=> line + 1),
-                    (low, high) -> struct(low - 1 AS first_line, high - low + 2 AS n_lines))
+                    (low, high) -> struct(low - 1 AS first_line, high + 1 AS end_line))
            AS stretches""",
     )
 
@@ -180,12 +180,17 @@ def _local_minima(rolled: Column) -> Column:
 
 def _between(lines: Column, edges: Column) -> Column:
     def chunk(start: Column, number: Column) -> Column:
-        content = F.slice(lines, start + 1, edges[number + 1] - start)
+        content = _part(lines, start, edges[number + 1])
         return F.struct(start.alias("first_line"), content.alias("lines"))
 
     return F.transform(F.slice(edges, 1, F.size(edges) - 1), chunk)
 
 
+def _part(lines: Column, start: Column, end: Column) -> Column:
+    """``lines[start:end]``. Inside a lambda, ``slice`` would copy all the lines for every part."""
+    return F.transform(F.array_repeat(start, end - start), lambda first, step: lines[first + step])
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once per row. Named inside a lambda, it would be computed per element."""
     return F.transform(F.array(value), lambda computed: use(computed))[0]

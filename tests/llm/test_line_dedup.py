@@ -99,6 +99,12 @@ def test_emptied_documents_go_and_odd_ones_stay(spark):
     assert rows_of(line_dedup.remove_repeated_chunks(documents(spark, []))) == []
 
 
+def test_a_copy_of_very_many_lines_goes_whole(spark):
+    text = "\n".join(map(str, range(300_000)))
+    found = line_dedup.remove_repeated_chunks(documents(spark, [text, f"{text}\nend"]))
+    assert by_id(found, "text") == {0: text, 1: "end"}
+
+
 def test_no_step_runs_python(spark, monkeypatch):
     plans, stage = [], line_dedup.stage
 
