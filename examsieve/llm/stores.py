@@ -27,14 +27,19 @@ def open_file(path: str) -> pa.NativeFile:
 def publishing(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears under its name only once it is complete.
 
-    An attempt that fails or loses its executor leaves a hidden file at most, which readers skip.
+    An attempt that loses its executor leaves a hidden file at most, which readers skip.
     """
     system, location = _locate(path)
     folder, name = posixpath.split(location)
     system.create_dir(folder)
     draft = posixpath.join(folder, f".{name}.{uuid.uuid4().hex}")
-    with system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as stream:
-        yield stream
+    stream = system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        system.delete_file(draft)
+        raise
     system.move(draft, location)
 
 

@@ -80,7 +80,7 @@ def test_a_damaged_archive_fails_by_name_and_publishes_nothing(spark, tmp_path,
     (tmp_path / "broken.warc.gz").write_bytes(damaged)
     with pytest.raises(Exception, match="broken.warc.gz is damaged"):
         warc.normalise_archives(spark, str(tmp_path / "broken.warc.gz"), str(tmp_path / "out"))
-    assert all(file.name.startswith(".") for file in (tmp_path / "out").iterdir())
+    assert list((tmp_path / "out").iterdir()) == []
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
