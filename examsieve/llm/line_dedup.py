@@ -92,10 +92,11 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     Rows with the same id and text are one document, and all get its result. A null id sorts last.
     Texts of any length are chunked whole, other columns are ignored, and no rows give no rows.
     """
+    n_lines = F.array_size(split_lines(F.col("row.text")))
     return _with_remainder(docs.select("doc_id", "text")).select(
         "row.doc_id",
         F.col("remainder").alias("text"),
-        F.coalesce(F.array_size(split_lines(F.col("row.text"))), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(n_lines, F.lit(0)).cast("long").alias("n_lines"),
         F.expr("aggregate(spans, 0L, (total, span) -> total + span.n_lines) AS removed_lines"),
         F.col("spans").alias("removed_spans"),
     )
