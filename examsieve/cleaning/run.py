@@ -248,7 +248,7 @@ class CleaningRun:
         forms = self._screened.selectExpr(
             *self._sitting, "template_name", "response_threshold AS form_threshold"
         )
-        totals = attach(totals, forms, self._sitting)
+        totals = attach(totals, forms, self._sitting, hot_keys=False)
         return stage(scores.score_sections(totals, self.lookups.section_map), "sections")
 
     def _section_facts(self) -> DataFrame:

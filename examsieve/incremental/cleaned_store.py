@@ -96,6 +96,6 @@ class CleanedStore:
 
     def _students_of_changed_forms(self, number: int, test_map: DataFrame) -> DataFrame:
         form = ["template_name", "num_questions"]
-        changed = attach(test_map, self._test_map(before=number), form, "left_anti")
+        changed = attach(test_map, self._test_map(before=number), form, "left_anti", hot_keys=False)
         earlier = self._lengths.read(before=number)
         return attach(earlier, changed, ["template_name"], "left_semi").selectExpr("student_id")

@@ -82,7 +82,7 @@ def item_sample_sizes(prepared: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Per item and form: the item's students before cleaning, and the attempts that remain."""
     before = summarize(prepared, ITEM, initial_count="count(DISTINCT student_id)")
     after = summarize(cleaned, [*ITEM, "template_id"], after_cleaning="count_if(attempted)")
-    sizes = attach(after, before, ITEM)
+    sizes = attach(after, before, ITEM, hot_keys=False)
     return sizes.selectExpr(*ITEM, "template_id", "initial_count", "after_cleaning")
 
 

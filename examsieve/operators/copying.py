@@ -1,27 +1,39 @@
 """Screening for copying: simultaneous sittings that give the same wrong answers.
 
-Two spans of time overlap if the later one starts within the other. So each sitting is filed under
-the one or two cells that it covers in the finest time grid whose cells are as long as itself, and
-looks for others in the one cell of each grid that holds its start. That is an equi-join on form,
-error and cell: sittings meet only over an error that they share and only if they are close in time,
-and a span of a year takes no more cells than one of a minute.
+Two spans of time overlap if one starts within the other. So each sitting is filed under the one or
+two cells that it covers in the finest time grid whose cells are as long as itself, and looks for
+others in the one cell of each grid that holds its start. A span of a year takes no more cells than
+one of a minute.
+
+Within a cell, a matrix product counts the shared errors, and only each sitting's best partner comes
+out. A whole cohort that sits at once so spreads over many tiles, and never becomes a list of pairs.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from examsieve.functions import canonical_answer, time_slot
 from examsieve.operators.grouping import attach, derive, summarize, where_filled
 from examsieve.operators.prepare import load_sittings
+from examsieve.operators.tasks import meet_in_tiles
 from examsieve.sources.scratch import stage
 
-# The cells of each grid are 2^3 times as long as those of the one before, from one minute up.
+# Sittings on either side of a matrix product, and errors in it; they bound a task's memory.
+TILE_SITTINGS, TILE_ERRORS = 2048, 2048
+
+# The cells of each grid are 2^3 times as long as those of the one before.
 _GRID_BITS = 3
-_ERROR = ["template_name", "content_item_id", "answer"]
+_ERROR = ["content_item_id", "answer"]
+_BEST = "activity_id long, partner long, shared long"
 
 
-def closest_simultaneous_sittings(responses: DataFrame, activities: DataFrame) -> DataFrame:
+def closest_simultaneous_sittings(
+    responses: DataFrame, activities: DataFrame, tile_sittings: int = TILE_SITTINGS
+) -> DataFrame:
     """Per sitting with an error, the sitting of another student that shares the most of them.
 
     An error is a distinct answer to an item version that scored 0. The partner is on the same form
@@ -31,22 +43,17 @@ def closest_simultaneous_sittings(responses: DataFrame, activities: DataFrame) -
     timed = where_filled(activities, ["student_id", "template_name"]).where(
         "timestamp_completed >= timestamp_created"
     )
-    sittings = load_sittings(timed, ["template_name", "timestamp_created", "timestamp_completed"])
-    wrong = where_filled(responses.where("item_score = 0"), ["content_item_id", "raw_response"])
-    answers = wrong.select("activity_id", "content_item_id", canonical_answer("raw_response"))
-    distinct = answers.toDF("activity_id", "content_item_id", "answer").distinct()
-    errors = stage(attach(distinct, sittings, ["activity_id"]), "errors")
-
-    both_ways = _shared_errors(errors).selectExpr(
-        "stack(2, earlier, later, later, earlier) AS (activity_id, partner)", "shared"
-    )
+    described = load_sittings(timed, ["template_name", "timestamp_created", "timestamp_completed"])
+    sittings = stage(described.join(_errors(responses), "activity_id"), "erring-sittings")
+    starts, spans = _time_cells(sittings.where("size(common_errors) > 0"))
+    cell = ["template_name", "grid", "cell"]
     partners = summarize(
-        both_ways,
+        meet_in_tiles(starts, spans, cell, "activity_id", tile_sittings, _best_partners, _BEST),
         ["activity_id"],
         partner_activity_id="min(struct(-shared, partner)).partner",
         shared_errors="max(shared)",
     )
-    counts = summarize(errors, ["activity_id", "student_id"], errors="count(*)")
+    counts = sittings.select("activity_id", "student_id", "errors")
     of_partner = counts.selectExpr("activity_id AS partner_activity_id", "errors AS partner_errors")
     partners = attach(partners, of_partner, ["partner_activity_id"])
     return counts.join(partners, "activity_id", "left").selectExpr(
@@ -57,30 +64,63 @@ def closest_simultaneous_sittings(responses: DataFrame, activities: DataFrame) -
     )
 
 
-def _shared_errors(errors: DataFrame) -> DataFrame:
-    """The errors ``shared`` by each ``earlier`` and ``later`` one of two simultaneous sittings."""
+def _errors(responses: DataFrame) -> DataFrame:
+    """Per sitting, its number of ``errors``, and ids for the ``common_errors`` that others made."""
+    wrong = where_filled(responses.where("item_score = 0"), ["content_item_id", "raw_response"])
+    spelled = derive(wrong, answer=canonical_answer("raw_response"))
+    errors = stage(spelled.select("activity_id", *_ERROR).distinct(), "errors")
+    common = summarize(errors, _ERROR, makers="count(*)").where("makers > 1")
+    numbered = stage(derive(common, error_id="monotonically_increasing_id()"), "common-errors")
+    return summarize(
+        attach(errors, numbered, _ERROR, "left"),
+        ["activity_id"],
+        errors="count(*)",
+        common_errors="collect_list(error_id)",
+    )
+
+
+def _time_cells(sittings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sittings by the ``grid`` and ``cell`` of their start, and by those of their span."""
     slotted = derive(
-        errors,
+        sittings,
         first_minute=time_slot("timestamp_created", 1),
         last_minute=time_slot("timestamp_completed", 1),
-        began="struct(timestamp_created, activity_id)",
     )
     bits = "length(bin(last_minute - first_minute))"
     gridded = derive(slotted, grid=f"int({_GRID_BITS} * ceil({bits} / {_GRID_BITS}))")
-    cells = "sequence(shiftright(first_minute, grid), shiftright(last_minute, grid))"
-    spans = gridded.selectExpr(
-        *_ERROR,
-        "grid",
-        f"explode({cells}) AS cell",
-        "struct(began, timestamp_completed, student_id) AS other",
-    )
-    grids = gridded.select("template_name", "grid").distinct()
-    starts = attach(slotted, grids, ["template_name"]).selectExpr(
-        *_ERROR, "grid", "shiftright(first_minute, grid) AS cell", "began", "student_id"
-    )
-    met = attach(starts, spans, [*_ERROR, "grid", "cell"]).where(
-        """began > other.began AND began.timestamp_created <= other.timestamp_completed
-           AND student_id != other.student_id"""
+    in_every_grid = attach(slotted, gridded["template_name", "grid"].distinct(), ["template_name"])
+    first, last = "shiftright(first_minute, grid)", "shiftright(last_minute, grid)"
+    spans = derive(gridded, cell=f"explode(sequence({first}, {last}))")
+    return derive(in_every_grid, cell=first), spans
+
+
+def _best_partners(starts: pa.Table, spans: pa.Table) -> pa.Table:
+    sides = [side.sort_by("activity_id").combine_chunks() for side in (starts, spans)]
+    ids, students, created, completed = (
+        [side[name].to_numpy() for side in sides]
+        for name in ("activity_id", "student_id", "timestamp_created", "timestamp_completed")
     )
-    pairs = met.selectExpr("other.began.activity_id AS earlier", "began.activity_id AS later")
-    return summarize(pairs, ["earlier", "later"], shared="count(*)")
+    shared = _shared_errors(*(side["common_errors"] for side in sides))
+    shared *= (created[0][:, None] <= completed[1]) & (created[1] <= completed[0][:, None])
+    shared *= students[0][:, None] != students[1]
+    best = {
+        "activity_id": np.concatenate(ids),
+        "partner": np.append(ids[1][shared.argmax(axis=1)], ids[0][shared.argmax(axis=0)]),
+        "shared": np.append(shared.max(axis=1), shared.max(axis=0)),
+    }
+    return pa.table(best).filter(best["shared"] > 0)
+
+
+def _shared_errors(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    def made(lists: pa.ChunkedArray, errors: np.ndarray) -> np.ndarray:
+        sitting, error = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
+        matrix, among = np.zeros((len(lists), len(errors)), np.float32), np.isin(error, errors)
+        matrix[sitting[among], errors.searchsorted(error[among])] = 1
+        return matrix
+
+    shared = np.zeros((len(left), len(right)), np.int64)
+    on_both_sides = np.intersect1d(pc.list_flatten(left), pc.list_flatten(right))
+    for start in range(0, len(on_both_sides), TILE_ERRORS):
+        errors = on_both_sides[start : start + TILE_ERRORS]
+        shared += (made(left, errors) @ made(right, errors).T).astype(np.int64)
+    return shared

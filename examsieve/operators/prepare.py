@@ -125,8 +125,11 @@ def join_row_counts(loaded: DataFrame, activities: DataFrame, versions: DataFram
         flagged, SITTING_IN_DATABASE, answers="count(*)", known="count(has_version)"
     )
     sittings = activities.selectExpr(*SITTING_IN_DATABASE, "true AS has_sitting").distinct()
+    matched = attach(
+        per_sitting, sittings, SITTING_IN_DATABASE, "left", match_nulls=True, hot_keys=False
+    )
     totals = summarize(
-        attach(per_sitting, sittings, SITTING_IN_DATABASE, "left", match_nulls=True),
+        matched,
         [],
         loaded="coalesce(sum(answers), 0)",
         with_sitting="coalesce(sum(answers) FILTER (WHERE has_sitting), 0)",

@@ -49,7 +49,7 @@ def item_statistics(
         first_date="min(first_date)",
         last_date="max(last_date)",
     )
-    return attach(items, current_versions(versions), ITEM, "left").selectExpr(
+    return attach(items, current_versions(versions), ITEM, "left", hot_keys=False).selectExpr(
         *scope,
         *ITEM,
         "forms",
@@ -74,7 +74,8 @@ def item_statistics_by_form(
     """Per item and form: attempts and score, beside the item's inferred key, which it must have."""
     by_form = [*ITEM, "template_name", "template_id"]
     items = summarize(first_exposures(cleaned), by_form, **_ITEM_MEASURES)
-    return attach(items, attach(inferred_keys, versions, VERSION, "left"), ITEM).selectExpr(
+    described = attach(inferred_keys, versions, VERSION, "left", hot_keys=False)
+    return attach(items, described, ITEM, hot_keys=False).selectExpr(
         *by_form,
         "count_att",
         "count_seen",

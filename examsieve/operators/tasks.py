@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
+
+from examsieve.operators.grouping import attach, derive, summarize
+from examsieve.sources.scratch import stage
 
 
 def ship_code_with_tasks() -> None:
@@ -21,3 +26,44 @@ def map_in_arrow(
     """Apply ``task(batches, *arguments)`` to every partition."""
     ship_code_with_tasks()
     return frame.mapInArrow(lambda batches: task(batches, *arguments), schema)
+
+
+def meet_in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    identity: str,
+    tile_rows: int,
+    task: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Let ``task`` see every left row with every other right row of the same key, once.
+
+    Each side of a key is split by the column ``identity`` into parts of about ``tile_rows``, and
+    the task gets one part of each. A key with just one identity on both sides is skipped.
+    """
+    marked = left.selectExpr(*on, identity, "true AS is_left").union(
+        right.selectExpr(*on, identity, "false")
+    )
+    parts = summarize(
+        marked,
+        on,
+        left_parts=f"ceil(count_if(is_left) / {tile_rows:d})",
+        right_parts=f"ceil(count_if(NOT is_left) / {tile_rows:d})",
+        has_several=f"min({identity}) < max({identity})",
+    )
+    parts = stage(parts.where("has_several AND left_parts > 0 AND right_parts > 0"), "tiles")
+
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        placed = derive(
+            attach(side, parts, on),
+            **{own: f"pmod(xxhash64({identity}), {own}s)"},
+            **{other: f"explode(sequence(0, {other}s - 1))"},
+        )
+        # Fresh column identities, since both sides may stem from one table.
+        return placed.toDF(*placed.columns).groupBy(*on, "left_part", "right_part")
+
+    nothing = to_arrow_schema(DataType.fromDDL(schema)).empty_table()
+    ship_code_with_tasks()
+    tiles = tiled(left, "left_part", "right_part").cogroup(tiled(right, "right_part", "left_part"))
+    return tiles.applyInArrow(lambda a, b: task(a, b) if len(a) and len(b) else nothing, schema)

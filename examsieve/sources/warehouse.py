@@ -36,9 +36,9 @@ def fetch_item_keys(warehouse: WarehouseTable, content: DataFrame) -> DataFrame:
     ids = content.selectExpr("content_item_id AS item_id").distinct()
     names = content.selectExpr("content_item_name AS item_name").distinct()
     covered = warehouse.read(content.sparkSession).where(covering_ranges(ids, "item_id"))
-    catalogue = attach(covered, ids, ["item_id"], "left_semi")
+    catalogue = attach(covered, ids, ["item_id"], "left_semi", hot_keys=False)
     return (
-        attach(catalogue, names, ["item_name"], "left_semi")
+        attach(catalogue, names, ["item_name"], "left_semi", hot_keys=False)
         .selectExpr(
             "item_id AS content_item_id",
             "item_name AS content_item_name",

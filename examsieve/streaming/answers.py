@@ -93,7 +93,7 @@ class LiveItemStatistics(LiveTable):
     def read(self) -> DataFrame:
         points = summarize(self._catalogue, ["item_id"], max_score="max(max_score)")
         mean_score = "try_divide(double(total_score), answers - too_fast)"
-        return attach(self._totals.read(), points, ["item_id"], "left").selectExpr(
+        return attach(self._totals.read(), points, ["item_id"], "left", hot_keys=False).selectExpr(
             "item_id",
             "answers",
             "too_fast",

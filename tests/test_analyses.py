@@ -122,7 +122,8 @@ def test_equating_finds_a_linear_relation_that_the_anchor_reveals(spark):
     assert (equated[0, "flat"], equated[6, "x"], len(equated)) == (None, None, 14)
 
 
-def test_copying_partners_equal_comparing_all_sittings(spark):
+@pytest.mark.parametrize("tile_sittings", [3, 1000])
+def test_copying_partners_equal_comparing_all_sittings(spark, tile_sittings):
     chance, spans, errors = random.Random(2), {}, {}
     for number in range(120):
         start = NOON + timedelta(minutes=10 * chance.randrange(150))
@@ -152,7 +153,6 @@ def test_copying_partners_equal_comparing_all_sittings(spark):
         for item, choice in errors[n]
         for spelling in (choice, " ab"[int(choice)])
     ]
-    found = copying.closest_simultaneous_sittings(
-        input_frame(spark, "responses", responses), input_frame(spark, "activities", activities)
-    )
+    given = input_frame(spark, "responses", responses), input_frame(spark, "activities", activities)
+    found = copying.closest_simultaneous_sittings(*given, tile_sittings)
     assert_same_rows(rows_of(found), expected)
