@@ -14,17 +14,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from examsieve.llm.kmeans_tree import KMeansTree
-from examsieve.operators.grouping import summarize
-from examsieve.operators.tasks import map_in_arrow
+from examsieve.operators.tasks import map_in_arrow, meet_in_tiles
 from examsieve.sources.scratch import stage
 
 _FOUND = "query_id long, query_hash long, vec_id long, leaf int, score double"
@@ -37,14 +37,14 @@ class IndexSettings:
 
     The tree is fitted on at most ``sample_rows`` vectors. It aims at ``leaf_rows`` vectors per leaf
     as far as that sample can resolve. Recall is calibrated on at most ``calibration_queries``. A
-    tile holds up to about ``tile_rows`` vectors and as many queries.
+    shard is a run of leaves with about ``shard_rows`` vectors, which a query is sent to only once.
     """
 
     branching: int = 16
     leaf_rows: int = 128
     sample_rows: int = 65_536
     calibration_queries: int = 512
-    tile_rows: int = 2_048
+    shard_rows: int = 2_048
 
 
 class Calibration(NamedTuple):
@@ -83,7 +83,8 @@ class NeighbourIndex:
         sizes = self.rows.groupBy("leaf").count().toArrow()
         self._leaf_sizes = np.zeros(self._tree.leaves, np.int64)
         self._leaf_sizes[sizes["leaf"].to_numpy()] = sizes["count"]
-        self._shard_of, self._blocks = self._shards()
+        starts = (self._leaf_sizes.cumsum() - self._leaf_sizes) // settings.shard_rows
+        self._shard_of = np.unique(starts, return_inverse=True)[1].astype(np.int32)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float = 0.97) -> Calibration:
         """The fewest leaf visits with which a sample of ``queries`` reaches ``recall`` at ``k``."""
@@ -132,31 +133,12 @@ class NeighbourIndex:
 
     def _search_stops(self, stops: DataFrame, k: int) -> DataFrame:
         """Bring queries and the vectors of their ``leaves`` together, in tiles by ``shard``."""
-        # A row per shard, of which there are no more than leaves.
-        load = summarize(stops, ["shard"], lanes=f"ceil(count(*) / {self._settings.tile_rows:d})")
-        load = load.toArrow()
-        grid = load.append_column("blocks", pa.array(self._blocks[load["shard"].to_numpy()]))
         placing = pa.table({"leaf": np.arange(self._tree.leaves), "shard": self._shard_of})
-        grid, placing = map(F.broadcast, map(stops.sparkSession.createDataFrame, (grid, placing)))
-
-        def tiled(rows: DataFrame, split: str, repeated: str) -> GroupedData:
-            placed = rows.join(grid, "shard").selectExpr(
-                "* EXCEPT (lanes, blocks)",
-                f"pmod(xxhash64(vec_id), {split}s) AS {split}",
-                f"explode(sequence(0, {repeated}s - 1)) AS {repeated}",
-            )
-            return placed.groupBy("shard", "block", "lane")
-
-        asking, dimension = tiled(stops, "lane", "block"), self._tree.dimension
-        tiles = asking.cogroup(tiled(self.rows.join(placing, "leaf"), "block", "lane"))
-        return tiles.applyInArrow(lambda a, b: _search_tile(a, b, dimension, k), _FOUND)
-
-    def _shards(self) -> tuple[np.ndarray, np.ndarray]:
-        """Runs of leaves that fill a tile: each leaf's run, and each run's number of blocks."""
-        starts = (self._leaf_sizes.cumsum() - self._leaf_sizes) // self._settings.tile_rows
-        shard_of = np.unique(starts, return_inverse=True)[1].astype(np.int32)
-        rows = np.bincount(shard_of, self._leaf_sizes)
-        return shard_of, np.maximum(1, np.round(rows / self._settings.tile_rows)).astype(np.int64)
+        rows = self.rows.join(F.broadcast(stops.sparkSession.createDataFrame(placing)), "leaf")
+        search = partial(_search_tile, dimension=self._tree.dimension, k=k)
+        # A shard ends with a whole leaf, and should not be split for running a little over.
+        tile_rows = self._settings.shard_rows * 3 // 2
+        return meet_in_tiles(stops, rows, ["shard"], "vec_id", tile_rows, search, _FOUND)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

@@ -17,7 +17,7 @@ from tests.builders import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import with_clashes
 
-SMALL = IndexSettings(branching=4, leaf_rows=20, sample_rows=1500, tile_rows=100)
+SMALL = IndexSettings(branching=4, leaf_rows=20, sample_rows=1500, shard_rows=100)
 EVERY_LEAF = 10**6
 
 
