@@ -14,7 +14,6 @@ byte by byte; of equal ones, the first in the corpus stays and all others go.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +23,8 @@ from examsieve.llm.rows import document_key, unpack_with_text, whole_row
 from examsieve.operators.grouping import attach, summarize
 from examsieve.sources.scratch import stage
 
-# The lines that the rolling hash covers, and so the fewest that a repeated chunk can have.
-WINDOW_LINES = 2
+# The fewest lines of a chunk that is removed: those on both sides of one break.
+MIN_LINES = 2
 
 LineHash = Callable[[Column], Column]
 
@@ -68,7 +67,7 @@ def repeated_chunks(docs: DataFrame, line_hash: LineHash = F.xxhash64) -> DataFr
         _join_texts(keyed, stage(_repeating_stretches(keyed, line_hash), "stretches"), "inner")
         .select("document", F.inline(in_stretches))
         # Only a text's first line can be blank, and then it does not count.
-        .where(F.col("lines")[0].rlike(r"\S") | (F.size("lines") > WINDOW_LINES))
+        .where(F.col("lines")[0].rlike(r"\S") | (F.size("lines") > MIN_LINES))
         .withColumns({"n_lines": F.size("lines"), "bytes": F.array_join("lines", "\n")})
         .select("document", "first_line", "n_lines", F.col("bytes").cast("binary"))
     )
@@ -86,7 +85,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """Every row's ``doc_id`` and remaining ``text``, with an account of what was removed.
 
     ``n_lines`` counts the original lines, ``removed_lines`` those that went, and ``removed_spans``
-    lists them as ``first_line`` and ``n_lines``. Lines are numbered from 0, as split.
+    lists them as ``first_line`` and ``n_lines``. Lines count from 0, without blank ones.
 
     Null, empty and one-line texts stay as they are, and a text that loses all lines becomes empty.
     Rows with the same id and text are one document, and all get its result. A null id sorts last.
@@ -153,26 +152,23 @@ def _repeating_stretches(keyed: DataFrame, line_hash: LineHash) -> DataFrame:
 
 
 def _rolling_hashes(lines: Column, line_hash: LineHash) -> Column:
-    """For the break before each line, a cyclic polynomial hash of the lines around it."""
-
-    def around(hashes: Column, line: Column) -> Column:
-        terms = []
-        for turn in range(WINDOW_LINES):
-            value = F.coalesce(F.get(hashes, line + (turn - WINDOW_LINES // 2)), F.lit(0))
-            terms.append(F.shiftleft(value, turn).bitwiseOR(F.shiftrightunsigned(value, 64 - turn)))
-        return reduce(lambda rolled, term: rolled.bitwiseXOR(term), terms)
-
-    return _let(
-        F.transform(lines, lambda line: line_hash(line)),
-        lambda hashes: F.transform(hashes, lambda _, line: around(hashes, line)),
-    )
+    """For the break before each line, a cyclic polynomial hash of the two lines around it."""
+
+    def roll(hashes: Column) -> Column:
+        def with_previous(own: Column, line: Column) -> Column:
+            turned = F.shiftleft(own, 1).bitwiseOR(F.shiftrightunsigned(own, 63))
+            return turned.bitwiseXOR(F.get(hashes, line - 1))
+
+        return F.transform(hashes, with_previous)
+
+    return _let(F.transform(lines, lambda line: line_hash(line)), roll)
 
 
 def _local_minima(rolled: Column) -> Column:
     """The lines that start a new chunk. None leaves a single line at either end."""
 
     def if_minimum(value: Column, line: Column) -> Column:
-        inside = line.between(WINDOW_LINES, F.size(rolled) - WINDOW_LINES)
+        inside = line.between(MIN_LINES, F.size(rolled) - MIN_LINES)
         lowest = (value < F.get(rolled, line - 1)) & (value <= F.get(rolled, line + 1))
         return F.when(inside & lowest, line)
 
