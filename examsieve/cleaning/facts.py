@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from examsieve.cleaning.rules import IS_DELETED, STAGED_ITEM_ID
-from examsieve.operators.grouping import attach, sort_key, summarize
+from examsieve.operators.grouping import attach, summarize
 from examsieve.schemas import ITEM, SITTING
 from examsieve.sources.scratch import stage
 
@@ -108,15 +108,19 @@ def flag_repeats(rows: DataFrame, among: str = "true", scope: Sequence[str] = ()
     return exposures.flag_later(rows, stage(exposures.firsts(rows), "first-exposures"), "is_repeat")
 
 
-def repeats_by_sitting(rows: DataFrame, among: str, scope: Sequence[str] = ()) -> DataFrame:
-    """The sittings that repeat item versions, with ``first_places``: where each was first met.
+def repeats_by_sitting(
+    answers: DataFrame, dated: DataFrame, among: str, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The sittings that may repeat item versions, with ``first_places``: where each was first met.
 
-    That map has an entry per version at most, and spares :func:`flag_known_repeats` a join.
+    ``dated`` are the ``answers`` with the columns of their sitting. The map has an entry per
+    version at most, and spares :func:`flag_known_repeats` a join.
     """
-    exposures = _exposures(among, scope)
-    repeats = attach(rows, exposures.firsts(rows), exposures.group).where(exposures.after("_first"))
+    firsts = _exposures(among, scope).firsts(dated)
+    elsewhere = "activity_id != _first.activity_id OR NOT item_position <=> _first.item_position"
+    others = attach(answers, firsts, ["student_id", "content_item_id"]).where(elsewhere)
     places = "map_from_entries(collect_set(struct(content_item_id, _first)))"
-    return summarize(repeats, [*scope, "activity_id"], first_places=places)
+    return summarize(others, [*scope, *SITTING], first_places=places)
 
 
 def flag_known_repeats(rows: DataFrame, among: str) -> DataFrame:
@@ -141,12 +145,14 @@ class _Sequences:
     def __init__(self, group: Sequence[str], tie_breakers: Sequence[str], among: str) -> None:
         self.group = group
         self._takes_part = f"({among}) AND timestamp_created IS NOT NULL"
-        self._place = sort_key("timestamp_created", "activity_id", *tie_breakers)
+        # Tie-breakers are positions, and a missing one comes last.
+        last = (f"coalesce(bigint({name}), {2**63 - 1}) AS {name}" for name in tie_breakers)
+        self._place = f"struct({', '.join(['timestamp_created', 'activity_id', *last])})"
 
     def firsts(self, rows: DataFrame) -> DataFrame:
         """The first place of each group that has more than one row; most have just one."""
-        first = f"if(count(*) > 1, min({self._place}), NULL)"
-        groups = summarize(rows.where(self._takes_part), self.group, _first=first)
+        placed = rows.where(self._takes_part).selectExpr(*self.group, f"{self._place} AS place")
+        groups = summarize(placed, self.group, _first="if(count(*) > 1, min(place), NULL)")
         return groups.where("_first IS NOT NULL")
 
     def after(self, first: str) -> str:

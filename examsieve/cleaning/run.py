@@ -19,7 +19,7 @@ from examsieve.operators.prepare import ResponseSet
 from examsieve.schemas import SITTING, VERSION
 from examsieve.sources.scratch import stage
 
-_WORKING_COLUMNS = ("screened_at", "named_rows")
+_WORKING_COLUMNS = ("screened_at", "named_rows", "first_places")
 
 
 class EmptyInputError(ValueError):
@@ -63,6 +63,7 @@ class CleaningRun:
         elif self.lookups.section_map is None:
             raise EmptyInputError("Cleaning by section needs a section map.")
         self.chain = RuleChain(self._applicable_rules(), settings.limits)
+        self._finds_repeats = "repeat" in self.chain or "repeat_removed" in self.chain
         self._sitting = [*scope, "activity_id"]
         self._kept = f"dropped_at = {self.chain.final_step}"
         # Scores are taken before the first of the extra rules, and not revised afterwards.
@@ -197,10 +198,13 @@ class CleaningRun:
 
     @cached_property
     def _screening(self) -> DataFrame:
-        """The least that :meth:`_tag` needs to know of each sitting."""
-        return self._screened.selectExpr(
-            *self._responses.match_on, *self.scope, "timestamp_created", "dropped_at AS screened_at"
-        )
+        """The screened sittings with what :meth:`_tag` needs, such as the items they repeat."""
+        sittings = self._screened.withColumnRenamed("dropped_at", "screened_at")
+        if not self._finds_repeats:
+            return sittings
+        dated, among = self._before_repeats(sittings), self.chain.reaches("repeat")
+        repeats = facts.repeats_by_sitting(self._answers, dated, among, self.scope)
+        return stage(sittings.join(repeats, [*self.scope, *SITTING], "left"), "repeats")
 
     def _before_repeats(self, sittings: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
         """The answers of ``sittings``. Which are repeats depends on which earlier rules leave."""
@@ -209,20 +213,11 @@ class CleaningRun:
         rows = attach(self._answers, sittings, keys, match_nulls=True)
         return derive(rows, dropped_at=f"least(dropped_at, screened_at, {so_far})")
 
-    @cached_property
-    def _repeats(self) -> DataFrame:
-        rows, among = self._before_repeats(self._screening), self.chain.reaches("repeat")
-        return stage(facts.repeats_by_sitting(rows, among, self.scope), "repeats")
-
     def _tag(self, sittings: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
         """Join the answers to ``sittings``, with the row rule that removes or recodes each."""
-        chain = self.chain
-        if "repeat" in chain or "repeat_removed" in chain:
-            sittings = sittings.join(self._repeats, self._sitting, "left")
-            rows = self._before_repeats(sittings, also_on)
+        chain, rows = self.chain, self._before_repeats(sittings, also_on)
+        if self._finds_repeats:
             rows = facts.flag_known_repeats(rows, chain.reaches("repeat"))
-        else:
-            rows = self._before_repeats(sittings, also_on)
         return derive(
             rows,
             dropped_at=f"least(dropped_at, {chain.first_step(Phase.ROW)})",
@@ -232,7 +227,8 @@ class CleaningRun:
 
     @cached_property
     def _tagged_rows(self) -> DataFrame:
-        return self._tag(self._screening).drop("screened_at", "timestamp_created")
+        own = [*self._answers.columns, "omit_reason", "repeat_omitted"]
+        return self._tag(self._screening).select(*self.scope, *own)
 
     @cached_property
     def _recoded_rows(self) -> DataFrame:
@@ -275,7 +271,7 @@ class CleaningRun:
             has_missing_position=f"bool_or({self._kept} AND item_section_position IS NULL)",
             last_row_dropped_at="max(dropped_at)",
         )
-        sittings = self._screened.drop("total_minutes").join(totals, self._sitting)
+        sittings = self._screening.drop("total_minutes").join(totals, self._sitting)
         if self.settings.by_section or "slow_section" in self.chain:
             sittings = sittings.join(self._section_facts(), self._sitting, "left")
         sittings = self.lookups.attach_for(sittings, self.chain.of(Phase.VERDICT))
@@ -284,7 +280,8 @@ class CleaningRun:
             "row_count",
             "named_rows",
             "num_questions",
-            "dropped_at AS screened_at",
+            "screened_at",
+            *(["first_places"] if self._finds_repeats else []),
             *attempts,
             f"least(last_row_dropped_at, {self.chain.first_step(Phase.VERDICT)}) AS dropped_at",
         )
