@@ -95,9 +95,14 @@ def without_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_groups`: one with the least id."""
     led = _with_leaders(docs, shingle_words, max_distance)
-    leaders = stage(led.where("document = leader").select("document"), "leaders")
+    leaders = summarize(led.where("document = leader"), ["document"], copies="count(*)")
+    leaders = stage(leaders, "leaders")
     packed = docs.select(whole_row(), document_key().alias("document"))
-    return packed.dropDuplicates(["document"]).join(leaders, "document", "semi").select("row.*")
+    kept = attach(packed, leaders.hint("shuffle_hash"), ["document"], "left_semi")
+    # Only a repeated row matches its leader twice, and only then must the texts move again.
+    if not leaders.where("copies > 1").isEmpty():
+        kept = kept.dropDuplicates(["document"])
+    return kept.select("row.*")
 
 
 def bucket_keys(fingerprints: np.ndarray, code: GolayCode) -> np.ndarray:
