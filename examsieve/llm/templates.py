@@ -68,7 +68,10 @@ class Template:
         """
         lengths: dict[int, int] = {}
         began: dict[int, int] = {}
+        first = self._moves[0]
         for place, word in enumerate(words):
+            if not (began or word in first or _ANY_WORD in first):
+                continue
             before, began = began | {0: place}, {}
             # States stay in the order of their starts, so the first to reach one is the earliest.
             for state, start in before.items():
