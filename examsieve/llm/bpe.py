@@ -17,6 +17,7 @@ import base64
 import heapq
 import os
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -105,7 +106,8 @@ class Codec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self._ranks = ranks
         self._bytes_of = dict(zip(ranks.values(), ranks)).__getitem__
-        self._split = regex.compile(pattern).findall
+        # By default the matcher lets go of the interpreter's lock for every piece.
+        self._split = partial(regex.compile(pattern).findall, concurrent=False)
         self._pieces = _Memo(self._encode_piece)
         self._halves = _Memo(self._reduce)
         self._redone = _Memo(lambda ids: merge_by_rank(self._concatenate(ids), ranks))
