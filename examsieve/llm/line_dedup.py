@@ -7,8 +7,13 @@ can span such a break. Both kinds of cut depend on content and not on position:
 the edges of a repeated passage, and the first cuts its inside alike wherever it stands, even where
 only a part of it is quoted.
 
-Counting the hashes moves no text. Only the chunks that remain with several lines are then compared
-byte by byte; of equal ones, the first in the corpus stays and all others go.
+Two more kinds of chunk may overlap those. A run of breaks that occurs more often than the breaks on
+both sides is chunked again by itself, which finds a passage even in a document that has copies. And
+a line so long that it is a passage in its own right, an unwrapped paragraph, is a chunk alone.
+
+Counting the hashes moves no text. Only the chunks whose hashes repeat are then compared byte by
+byte, line endings aside; of equal ones, the first in the corpus stays and all others go. So the
+first occurrence of any line is never removed.
 """
 
 from __future__ import annotations
@@ -25,6 +30,8 @@ from examsieve.sources.scratch import stage
 
 # The fewest lines of a chunk that is removed: those on both sides of one break.
 MIN_LINES = 2
+# A line of more words than this counts as a chunk even without its neighbours.
+LONG_LINE_WORDS = 50
 
 LineHash = Callable[[Column], Column]
 
@@ -45,11 +52,14 @@ def line_chunks(lines: Column, line_hash: LineHash = F.xxhash64) -> Column:
     return _let(lines, cut)
 
 
-def repeated_chunks(docs: DataFrame, line_hash: LineHash = F.xxhash64) -> DataFrame:
+def repeated_chunks(
+    docs: DataFrame, line_hash: LineHash = F.xxhash64, long_line_words: int | None = LONG_LINE_WORDS
+) -> DataFrame:
     """The chunks that repeat an earlier one, as ``document``, ``first_line`` and ``n_lines``.
 
     Earlier means by ``doc_id``, nulls last, and then by line. ``line_hash`` only places the cuts,
-    so not even a weak one makes different chunks count as equal.
+    so not even a weak one makes different chunks count as equal. A single line is a chunk only if
+    it has more than ``long_line_words`` words, and never if that is None. Chunks may overlap.
     """
     keyed = docs.select(document_key().alias("document"), "text")
 
@@ -60,11 +70,12 @@ def repeated_chunks(docs: DataFrame, line_hash: LineHash = F.xxhash64) -> DataFr
         )
 
     in_stretches = _let(
-        split_lines(F.col("text")),
+        _bare_lines(F.col("text")),
         lambda lines: F.flatten(F.transform("stretches", lambda stretch: chunks(lines, stretch))),
     )
+    stretches = _repeating_stretches(_hashed_lines(keyed, line_hash, long_line_words))
     contents = (
-        _join_texts(keyed, stage(_repeating_stretches(keyed, line_hash), "stretches"), "inner")
+        _join_texts(keyed, stage(stretches, "stretches"), "inner")
         .select("document", F.inline(in_stretches))
         # Only a text's first line can be blank, and then it does not count.
         .where(F.col("lines")[0].rlike(r"\S") | (F.size("lines") > MIN_LINES))
@@ -81,18 +92,20 @@ def repeated_chunks(docs: DataFrame, line_hash: LineHash = F.xxhash64) -> DataFr
     )
 
 
-def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, long_line_words: int | None = LONG_LINE_WORDS
+) -> DataFrame:
     """Every row's ``doc_id`` and remaining ``text``, with an account of what was removed.
 
     ``n_lines`` counts the original lines, ``removed_lines`` those that went, and ``removed_spans``
-    lists them as ``first_line`` and ``n_lines``. Lines count from 0, without blank ones.
+    lists their runs as ``first_line`` and ``n_lines``. Lines count from 0, without blank ones.
 
-    Null, empty and one-line texts stay as they are, and a text that loses all lines becomes empty.
+    Null and empty texts stay as they are, and a text that loses all its lines becomes empty.
     Rows with the same id and text are one document, and all get its result. A null id sorts last.
     Texts of any length are chunked whole, other columns are ignored, and no rows give no rows.
     """
     n_lines = F.array_size(split_lines(F.col("row.text")))
-    return _with_remainder(docs.select("doc_id", "text")).select(
+    return _with_remainder(docs.select("doc_id", "text"), long_line_words).select(
         "row.doc_id",
         F.col("remainder").alias("text"),
         F.coalesce(n_lines, F.lit(0)).cast("long").alias("n_lines"),
@@ -101,20 +114,18 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     )
 
 
-def without_repeated_chunks(docs: DataFrame) -> DataFrame:
+def without_repeated_chunks(
+    docs: DataFrame, long_line_words: int | None = LONG_LINE_WORDS
+) -> DataFrame:
     """``docs`` with the texts of :func:`remove_repeated_chunks`, less those left without a word."""
-    cleaned = _with_remainder(docs)
+    cleaned = _with_remainder(docs, long_line_words)
     kept = cleaned.where((F.size("spans") == 0) | F.col("remainder").rlike(r"\S"))
     return unpack_with_text(kept, F.col("remainder"))
 
 
-def _with_remainder(docs: DataFrame) -> DataFrame:
+def _with_remainder(docs: DataFrame, long_line_words: int | None) -> DataFrame:
     """Each whole ``row``, the sorted ``spans`` that it loses and the ``remainder`` of its text."""
-    losses = summarize(
-        repeated_chunks(docs),
-        ["document"],
-        spans="sort_array(collect_set(struct(first_line, n_lines)))",
-    )
+    losses = _merged_spans(repeated_chunks(docs, long_line_words=long_line_words))
     packed = docs.select(whole_row(), document_key().alias("document"))
 
     def outside_spans(lines: Column) -> Column:
@@ -135,19 +146,70 @@ def _join_texts(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     return attach(texts, spans.hint("shuffle_hash"), ["document"], how)
 
 
-def _repeating_stretches(keyed: DataFrame, line_hash: LineHash) -> DataFrame:
-    """Per ``document``, the ``stretches`` of several lines between breaks that occur only once."""
-    rolled = F.posexplode(_rolling_hashes(split_lines(F.col("text")), line_hash))
-    breaks = keyed.select("document", rolled.alias("line", "rolled")).where("line > 0")
-    breaks = stage(breaks, "line-breaks")
-    repeats = summarize(breaks, ["rolled"], copies="count(*)").where("copies > 1")
-    repeated = attach(breaks, repeats.hint("shuffle_hash"), ["rolled"])
-    return summarize(repeated, ["document"], at="sort_array(collect_set(line))").selectExpr(
+def _merged_spans(chunks: DataFrame) -> DataFrame:
+    """Per ``document``, the ``spans`` of consecutive lines that lie in any of its chunks."""
+    lines = chunks.selectExpr(
+        "document", "explode(sequence(first_line, first_line + n_lines - 1)) AS line"
+    )
+    return summarize(lines, ["document"], at="sort_array(collect_set(line))").selectExpr(
         "document",
         """zip_with(filter(at, (line, n) -> NOT get(at, n - 1) <=> line - 1),
                     filter(at, (line, n) -> NOT get(at, n + 1) <=> line + 1),
-                    (low, high) -> struct(low - 1 AS first_line, high + 1 AS end_line))
-           AS stretches""",
+                    (low, high) -> struct(low AS first_line, high - low + 1 AS n_lines))
+           AS spans""",
+    )
+
+
+def _bare_lines(text: Column) -> Column:
+    """The lines as they are compared: without their endings and the blank lines after them."""
+    return F.transform(
+        split_lines(text), lambda line: F.rtrim(F.substring_index(line, "\n", 1), F.lit("\r"))
+    )
+
+
+def _hashed_lines(keyed: DataFrame, line_hash: LineHash, long_line_words: int | None) -> DataFrame:
+    """A ``hash`` of the break before each ``line``, and one of the line ``alone`` if it is long."""
+
+    def hashes(rolled: Column, line: Column) -> Column:
+        is_long = F.lit(False)
+        if long_line_words is not None:
+            is_long = line.rlike(rf"^\s*+(?:\S++\s++){{{long_line_words:d}}}+\S")
+        return F.struct(rolled.alias("rolled"), F.when(is_long, line_hash(line)).alias("own"))
+
+    per_line = _let(
+        _bare_lines(F.col("text")),
+        lambda lines: F.zip_with(_rolling_hashes(lines, line_hash), lines, hashes),
+    )
+    hashed = keyed.select("document", F.posexplode(per_line).alias("line", "hashes"))
+    both = "stack(2, false, hashes.rolled, true, hashes.own) AS (alone, hash)"
+    return stage(hashed, "line-hashes").selectExpr("document", "line", both).dropna(subset="hash")
+
+
+def _repeating_stretches(hashed: DataFrame) -> DataFrame:
+    """Per ``document``, the ``stretches`` of lines that may hold a repeated chunk.
+
+    They are the runs of repeated breaks, the peaks of frequency within those, and the long lines.
+    """
+    repeats = summarize(hashed, ["hash"], copies="count(*)").where("copies > 1")
+    per_document = summarize(
+        attach(hashed, repeats.hint("shuffle_hash"), ["hash"]),
+        ["document"],
+        at="sort_array(collect_set(struct(line, copies)) FILTER (WHERE NOT alone))",
+        long_lines="collect_set(line) FILTER (WHERE alone)",
+    )
+    neighbour = "if(get(at, n {0}).line = b.line {0}, get(at, n {0}).copies, 1)".format
+    breaks = f"""transform(at, (b, n) -> struct(b.line AS line, b.copies AS copies,
+        {neighbour("- 1")} AS above, {neighbour("+ 1")} AS below))"""
+    between = "struct(low.line - 1 AS first_line, high.line + 1 AS end_line)"
+    runs = f"""zip_with(filter(breaks, b -> b.above = 1), filter(breaks, b -> b.below = 1),
+        (low, high) -> {between})"""
+    peaks = f"""array_compact(zip_with(
+        filter(breaks, b -> b.above != b.copies), filter(breaks, b -> b.below != b.copies),
+        (low, high) ->
+            if(greatest(low.above, high.below) BETWEEN 2 AND low.copies - 1, {between}, NULL)))"""
+    lone = "transform(long_lines, line -> struct(line AS first_line, line + 1 AS end_line))"
+    return per_document.withColumn("breaks", F.expr(breaks)).selectExpr(
+        "document", f"concat({runs}, {peaks}, {lone}) AS stretches"
     )
 
 

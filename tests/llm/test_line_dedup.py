@@ -30,19 +30,33 @@ def plain_chunks(lines: list[str]) -> list[list[str]]:
     return [lines[start:end] for start, end in pairwise([0, *cuts, len(lines)])]
 
 
+def plain_stretches(lines: list[str], breaks: Counter) -> set[tuple[int, int]]:
+    counts = [1, *(breaks[pair] for pair in pairwise(lines)), 1]
+    stretches = set(pairwise(n for n, count in enumerate(counts) if count == 1))
+    for low, high in pairwise(n for n in range(1, len(counts)) if counts[n - 1] != counts[n]):
+        if counts[low - 1] < counts[low] > counts[high]:
+            stretches.add((low - 1, high))
+    return stretches
+
+
 def test_the_query_equals_a_sequential_pass(spark, corpus_dir, corpus):
     docs = {key: plain_lines(text) for key, text in rows_of(corpus.select(["doc_id", "text"]))}
-    breaks = Counter(pair for lines in docs.values() for pair in pairwise(lines))
+    bare = {key: [line.split("\n")[0].rstrip("\r") for line in docs[key]] for key in docs}
+    breaks = Counter(pair for lines in bare.values() for pair in pairwise(lines))
     seen, expected = set(), []
-    for key, lines in docs.items():
-        lone, kept = [n for n, pair in enumerate(pairwise(lines), 1) if breaks[pair] == 1], []
-        for start, end in pairwise([0, *lone, len(lines)]):
+    for key, lines in bare.items():
+        chunks = {(n, (line,)) for n, line in enumerate(lines) if len(line.encode().split()) > 50}
+        for start, end in plain_stretches(lines, breaks):
             for chunk in map(tuple, plain_chunks(lines[start:end])):
-                kept += [] if chunk in seen else chunk
                 if sum(bool(line.encode().split()) for line in chunk) >= 2:
-                    seen.add(chunk)
-        text = "\n".join(kept) if lines else None
-        expected.append((key, text, len(lines), len(lines) - len(kept)))
+                    chunks.add((start, chunk))
+                start += len(chunk)
+        gone = set()
+        for start, chunk in sorted(chunks):
+            gone.update(range(start, start + len(chunk)) if chunk in seen else ())
+            seen.add(chunk)
+        kept = [line for n, line in enumerate(docs[key]) if n not in gone]
+        expected.append((key, "\n".join(kept) if lines else None, len(lines), len(gone)))
     assert sum(row[3] for row in expected) > 100
     assert rows_of(queries.line_chunk_dedup(spark, corpus_dir).drop("removed_spans")) == expected
 
@@ -71,6 +85,31 @@ def test_a_passage_goes_wherever_it_stands_and_nothing_else_does(spark, line_end
     assert left == {n: text.replace("\n", line_end) for n, text in enumerate(expected)}
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n\r\n"])
+def test_a_single_line_goes_only_if_it_is_long(spark, line_end):
+    long, short = prose(51, 1, line_words=51), prose(50, 2, line_words=50)
+    given = [["a", long, "b", short], [short, "c", long], [long, "d", long, "e"], [long], [short]]
+    docs = documents(spark, [line_end.join(lines) for lines in given])
+    left = by_id(line_dedup.remove_repeated_chunks(docs), "text")
+    remaining = [[line for line in left[n].splitlines() if line] for n in range(len(given))]
+    assert remaining == [given[0], [short, "c"], ["d", "e"], [], [short]]
+
+
+def test_long_lines_can_be_left_alone(spark):
+    docs = documents(spark, [prose(200, line_words=200)] * 2)
+    assert rows_of(line_dedup.repeated_chunks(docs, long_line_words=None)) == []
+
+
+def test_a_passage_is_found_in_documents_that_have_copies(spark):
+    passage = prose(24, seed=1)
+    around = [(prose(12 * n, 10 + n), prose(36, 20 + n)) for n in range(1, 7)]
+    hosts = [f"{before}\n{passage}\n{after}" for before, after in around]
+    found = line_dedup.remove_repeated_chunks(documents(spark, hosts * 2)).toArrow()
+    found = found.sort_by("doc_id").to_pydict()
+    assert found["text"] == [hosts[0], *map("\n".join, around[1:]), *[""] * len(hosts)]
+    assert found["removed_spans"][-1] == [{"first_line": 0, "n_lines": 11}]
+
+
 def test_excerpts_that_start_anywhere_are_cut_like_their_source(spark):
     lines = prose(12 * 200).split("\n")
     excerpts = ["\n".join(lines[start : start + 50]) for start in range(1, 150, 13)]
