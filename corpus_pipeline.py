@@ -14,7 +14,7 @@ from examsieve.llm.bpe import Tokenizer
 from examsieve.llm.execution import releasing_shuffles
 from examsieve.llm.language import LanguageModel
 from examsieve.llm.queries import HELD_OUT, read_table
-from examsieve.sources.scratch import stage
+from examsieve.sources.scratch import RollingStage, temporary_stages
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +59,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, with a Parquet table after each."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, function in STAGES:
-        result = function(spark, docs, sf_dir)
-        with releasing_shuffles(spark):
-            docs = stage(result, name)
+    """Apply all stages to the ``documents`` of a data folder, with a Parquet table after each.
+
+    Once a stage's table is written, its working tables and its predecessor's table are removed.
+    """
+    docs, latest = read_table(spark, sf_dir, "documents"), RollingStage("corpus")
+    for _, function in STAGES:
+        with temporary_stages():
+            result = function(spark, docs, sf_dir)
+            with releasing_shuffles(spark):
+                docs = latest.replace(result)
     return docs

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from examsieve.sources.scratch import stage
+from examsieve.sources import files
+from examsieve.sources.scratch import shared_root, stage
 from tests.comparing import rows_of
 from tests.llm.corpus import by_id, data_folder, document_table, documents, prose, with_clashes
 
@@ -46,7 +47,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, library
 
 
 def test_a_whole_corpus_with_odd_rows_is_encoded_without_loss(spark, corpus_dir):
+    tables_before = files.list_names(spark, shared_root(spark))
     result = corpus_pipeline.run(spark, corpus_dir)
+    assert len(files.list_names(spark, shared_root(spark))) == len(tables_before) + 1
     rows, lossless = result.selectExpr("count(*)", "bool_and(lossless)").first()
     assert rows > 500 and lossless
 
