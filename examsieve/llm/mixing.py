@@ -4,6 +4,9 @@ Every document gets a hash-random key, and the corpus is range-sorted by source
 source spreads over many tasks. Prefix sums of the sizes then say where in its source each document
 lies. A source's budget is so many whole epochs and a remainder, and the last epoch is cut where the
 prefix sum reaches that remainder, inside a document if need be.
+
+Only keys and sizes are sorted. A source's cut is a single key, and comparing a document's own key
+with it says how often the document is taken, so the texts stay where they are.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from examsieve.llm.prefix_sums import with_prefix_sums
 from examsieve.llm.rows import text_or_empty, unpack_with_text, whole_row
-from examsieve.operators.grouping import attach, summarize
+from examsieve.operators.grouping import attach, derive, summarize
 from examsieve.sources.scratch import stage
 
 
@@ -65,9 +68,10 @@ def plan_mix(
     columns are ignored, and an empty table gives an empty plan.
     """
     size = word_count() if size is None else F.greatest(size, F.lit(0))
-    sizes = docs.select("doc_id", "source", _lot(budget), size.alias("size"))
-    cut = _cut(stage(sizes, "sizes"), F.col("size"), weights, budget)
-    return cut.select("doc_id", "size", "source_size", "target", "taken", "source")
+    taken = "epochs * size + last_epoch AS taken"
+    return _cut(docs, size, weights, budget).selectExpr(
+        "doc_id", "size", "source_size", "target", taken, "source"
+    )
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, budget: Budget = Budget()) -> DataFrame:
@@ -75,28 +79,37 @@ def mix_documents(docs: DataFrame, weights: DataFrame, budget: Budget = Budget()
 
     A document appears once per epoch that takes it, under its own id. In each source at most one
     copy ends early, after the word that fills the budget. Documents without words are left out.
+    Should rows with the same id and text tie for that place, one of them stands for them all.
     """
-    packed = docs.select(whole_row(), "source", _lot(budget))
-    copies = (
-        _cut(packed, word_count("row.text"), weights, budget)
-        .where("taken > 0")
-        .selectExpr("row", "size", "explode(sequence(taken, 1, -size)) AS words_left")
+    plan = _cut(docs, word_count(), weights, budget)
+    cuts = summarize(
+        plan, ["source"], epochs="int(max(epochs))", last_lot="max(if(last_epoch > 0, lot, NULL))"
     )
+    packed = docs.where(text_or_empty().rlike(r"\S")).select(whole_row(), "source", _lot(budget))
+    placed = attach(packed, stage(cuts, "cuts"), ["source"], match_nulls=True)
+    whole = placed.selectExpr("row", "explode(array_repeat(0, epochs + if(lot < last_lot, 1, 0)))")
+
+    at_cut = placed.where("lot = last_lot").dropDuplicates(["source"])
+    at_cut = stage(at_cut.select("row", "source", "lot"), "cut-documents")
+    last = attach(plan.where("last_epoch > 0"), at_cut, ["source", "lot"], match_nulls=True)
     # Possessive, so that matching does not recurse once per word.
-    first_words = F.format_string(r"^(?:\s*+\S++){%d}+", "words_left")
-    text = F.when(F.col("words_left") >= F.col("size"), F.col("row.text")).otherwise(
+    first_words = F.format_string(r"^(?:\s*+\S++){%d}+", "last_epoch")
+    text = F.when(F.col("last_epoch") == F.col("size"), F.col("row.text")).otherwise(
         F.regexp_substr("row.text", first_words)
     )
-    return unpack_with_text(copies, text)
+    return whole.select("row.*").union(unpack_with_text(last, text))
 
 
 def _lot(budget: Budget) -> Column:
     return F.xxhash64(F.lit(budget.seed), "doc_id", "text").alias("lot")
 
 
-def _cut(rows: DataFrame, size: Column, weights: DataFrame, budget: Budget) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``taken`` to rows with a source and a lot."""
-    placed = with_prefix_sums(rows, ["source", "lot"], {"size": size})
+def _cut(docs: DataFrame, size: Column, weights: DataFrame, budget: Budget) -> DataFrame:
+    """Per document, its source's whole ``epochs``, and what the ``last_epoch`` takes of it."""
+    # The row number only lets the sort split a crowd of equal rows.
+    number = F.monotonically_increasing_id().alias("number")
+    sizes = stage(docs.select("doc_id", "source", _lot(budget), size.alias("size"), number), "lots")
+    placed = with_prefix_sums(sizes, ["source", "lot", "size", "number"], {"size": F.col("size")})
     sources = summarize(placed, ["source"], source_size="sum(size)", start="min(size_before)")
     weighed = attach(
         sources,
@@ -107,9 +120,11 @@ def _cut(rows: DataFrame, size: Column, weights: DataFrame, budget: Budget) -> D
     )
     targets = _with_targets(stage(weighed.fillna(0.0, ["weight"]), "sources"), budget)
     tokens = "bigint(round(target))"
-    last_epoch = f"greatest(0, least(size, {tokens} % source_size - (size_before - start)))"
-    return attach(placed, targets, ["source"], match_nulls=True).withColumn(
-        "taken", F.expr(f"if(size = 0, 0, ({tokens} div source_size) * size + {last_epoch})")
+    still_wanted = f"{tokens} % source_size - (size_before - start)"
+    return derive(
+        attach(placed, targets, ["source"], match_nulls=True),
+        epochs=f"if(source_size = 0, 0, {tokens} div source_size)",
+        last_epoch=f"if(size = 0, 0, greatest(0, least(size, {still_wanted})))",
     )
 
 

@@ -76,6 +76,14 @@ def test_the_mix_holds_what_the_plan_says_however_it_is_partitioned(spark):
     assert taken.total() == pytest.approx(sum(len((t or "").split()) for t in texts) / 2, abs=2)
 
 
+def test_a_cut_among_equal_rows_is_exact_and_shuffles_no_text(spark):
+    docs = documents(spark, ["a b c d"] * 101, doc_id=[None] * 101)
+    weights = frame(spark, WEIGHTS, [("web", 1.0)])
+    mixed = mixing.mix_documents(docs, weights, mixing.Budget(share=1.5))
+    assert Counter(rows_of(mixed.select("text"))) == {("a b c d",): 151, ("a b",): 1}
+    assert "partitioning(" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_seed_picks_the_documents_and_sizes_may_be_any_count(spark):
     docs, weights = documents(spark, ["abcd"] * 100), frame(spark, WEIGHTS, [("web", 1.0)])
     plans = [
