@@ -35,8 +35,11 @@ class Bundle:
     def write(self, tables: Mapping[str, DataFrame], append: Collection[str] = ()) -> None:
         """Create each table, or replace it; those named in ``append`` are added to instead.
 
-        Nothing is written if rows to append differ from their table in column names or types.
+        Nothing is written if rows to append differ from their table in column names or types, or
+        if the folder of a table to replace holds other files than its parts.
         """
+        for name in tables.keys() - set(append):
+            files.require_replaceable(self.spark, files.child(self.folder, name))
         for name in append:
             self._require_same_columns(name, tables[name])
         run_together(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from examsieve.sources import files
+
 # Quotes are doubled inside quoted fields, backslashes are ordinary, and nothing is trimmed.
 DIALECT = {
     "quote": '"',
@@ -22,8 +24,10 @@ _AS_TEXT = {
 def write_delimited(frame: DataFrame, path: str, separator: str = ",") -> None:
     """Write ``frame`` as a folder of part files with headers, replacing an earlier one.
 
-    The parts of a sorted frame are in order when taken by name.
+    The parts of a sorted frame are in order when taken by name. A path that holds other files than
+    such parts is refused.
     """
+    files.require_replaceable(frame.sparkSession, path)
     # Columns go by position, since report headers are data and may differ only in case.
     positions = [f"c{number}" for number in range(len(frame.columns))]
     texts = [

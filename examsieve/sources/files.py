@@ -43,6 +43,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a ``path`` that holds anything but the parts and hidden files of a Spark table."""
+    for name in list_names(spark, path):
+        if not name.startswith(("part-", "_", ".")):
+            raise FileExistsError(f"{path} is not replaced, since no job wrote its {name}.")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file, such as a parameter file."""
     system, target = _locate(spark, path)

@@ -12,7 +12,7 @@ from examsieve.concurrency import run_together
 from examsieve.operators.lists import item_order
 from examsieve.schemas import RESPONSES
 from examsieve.sources import extracts, files, scratch
-from examsieve.sources.bundle import Bundle
+from examsieve.sources.bundle import Bundle, ReportFolder
 from examsieve.sources.keyed_table import KeyedTable
 from examsieve.sources.lines import parse_lines
 from examsieve.sources.warehouse import WarehouseTable, fetch_item_keys
@@ -213,3 +213,15 @@ def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("own_file", ["scores", "scores/remarks.txt"])
+def test_no_table_replaces_files_that_a_person_put_there(spark, tmp_path, own_file):
+    path = tmp_path / own_file
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("mine")
+    with pytest.raises(FileExistsError, match=path.name):
+        ReportFolder(spark, str(tmp_path)).write(scores=spark.range(1))
+    with pytest.raises(FileExistsError, match=path.name):
+        Bundle(spark, str(tmp_path)).write({"scores": spark.range(1)})
+    assert path.read_text() == "mine"
