@@ -37,8 +37,9 @@ class CleaningRun:
     2. find the items that each sitting repeats;
     3. total every sitting after recoding, and let the remaining rules judge it.
 
-    An answer's own tags follow from those facts in one join, whenever they are read. Responses that
-    come from a staged table need not ``stage_answers`` again.
+    An answer's own tags follow from those facts in one join, whenever they are read. It moves only
+    the facts if the responses lie in buckets by sitting. Responses that come from a staged table
+    need not ``stage_answers`` again.
 
     Sittings that differ in a ``scope`` column are cleaned as if the others did not exist, which
     lets many projects share one run, and even a sitting. Work that only needs scores is faster
@@ -55,6 +56,7 @@ class CleaningRun:
         stage_answers: bool = True,
     ) -> None:
         self._responses, self._keep_answer_text = responses, keep_answer_text
+        self._buckets = responses.buckets
         self._stage_answers = stage_answers or settings.by_section
         self.settings, self.scope = settings, tuple(scope)
         self.lookups = lookups or Lookups()
@@ -163,14 +165,14 @@ class CleaningRun:
         if self.settings.by_section:
             keys, section = self._responses.match_on, ["template_name", "section_title"]
             forms = self._responses.sittings.selectExpr(*keys, "template_name").distinct()
-            rows = attach(rows, forms, keys, match_nulls=True)
+            rows = self._buckets.attach(rows, forms, keys)
             rows = flag_listed(rows, self.lookups.section_map, section, "is_mapped")
             dropped_at = f"if(is_mapped, {dropped_at}, {self.chain.step('unmapped_section')})"
         rows = derive(rows, attempted=attempted, dropped_at=dropped_at)
         if not self._keep_answer_text:
             rows = derive(rows, response="string(NULL)", correct_answer="string(NULL)")
         rows = rows.drop("template_name", "is_mapped")
-        return stage(rows, "answers") if self._stage_answers else rows
+        return self._buckets.stage(rows, "answers") if self._stage_answers else rows
 
     @cached_property
     def _profile(self) -> DataFrame:
@@ -210,7 +212,7 @@ class CleaningRun:
         """The answers of ``sittings``. Which are repeats depends on which earlier rules leave."""
         keys = [*self._responses.match_on, *also_on]
         so_far = self.chain.first_step(Phase.ROW, before="repeat")
-        rows = attach(self._answers, sittings, keys, match_nulls=True)
+        rows = self._buckets.attach(self._answers, sittings, keys)
         return derive(rows, dropped_at=f"least(dropped_at, screened_at, {so_far})")
 
     def _tag(self, sittings: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:

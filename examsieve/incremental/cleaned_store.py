@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from examsieve.cleaning import CleaningRun, CleaningSettings, Lookups, facts
+from examsieve.operators.buckets import SittingBuckets
 from examsieve.operators.grouping import attach
 from examsieve.operators.prepare import ResponseSet, load_responses, prepare
 from examsieve.schemas import CLEANED_RESPONSES, RESPONSES, SITTING, SITTING_LENGTHS
 from examsieve.sources import files
-from examsieve.sources.keyed_table import KeyedTable
+from examsieve.sources.keyed_table import GrowingTable, KeyedTable
 from examsieve.sources.scratch import stage
 
 
@@ -34,14 +34,14 @@ class CleanedStore:
         settings: CleaningSettings,
         lookups: Lookups,
     ) -> None:
-        def table(name: str, key: Sequence[str], schema: StructType) -> KeyedTable:
-            return KeyedTable(activities.sparkSession, files.child(folder, name), key, schema)
-
+        spark, path = activities.sparkSession, partial(files.child, folder)
         self._activities, self._versions = activities, versions
         self._settings, self._lookups = settings, lookups
-        self._responses = table("responses", SITTING, RESPONSES)
-        self._lengths = table("sitting_lengths", ["activity_id"], SITTING_LENGTHS)
-        self._cleaned = table("clean_responses", ["student_id"], CLEANED_RESPONSES)
+        self._responses = GrowingTable(spark, path("responses"), SITTING, RESPONSES)
+        self._lengths = KeyedTable(spark, path("sitting_lengths"), ["activity_id"], SITTING_LENGTHS)
+        self._cleaned = KeyedTable(
+            spark, path("clean_responses"), ["student_id"], CLEANED_RESPONSES
+        )
 
     def read(self) -> DataFrame:
         """The cleaned responses of all deliveries so far."""
@@ -60,19 +60,17 @@ class CleanedStore:
         if self._cleaned.has(number):
             return
         self._require_next(number)
-        arrived = load_responses(delivery, keep_copies=True)
-        earlier = self._responses.read(before=number, keys=arrived.selectExpr(*SITTING))
-        self._responses.upsert(number, arrived.unionByName(earlier).distinct())
-        whole_sittings = self._responses.changes(number)
+        self._responses.upsert(number, load_responses(delivery, keep_copies=True))
+        arrived = self._responses.changes(number)
 
-        students, lookups = whole_sittings.selectExpr("student_id"), self._lookups
+        students, lookups = arrived.selectExpr("student_id"), self._lookups
         if self._settings.derive_test_map:
-            self._measure(number, whole_sittings)
+            self._measure(number, self._with_earlier(number, arrived.selectExpr(*SITTING)))
             lookups = replace(lookups, test_map=stage(self._test_map(None), "test-map"))
             students = students.union(self._students_of_changed_forms(number, lookups.test_map))
         students = stage(students.distinct(), "affected-students")
 
-        history = self._prepare(self._responses.read(keys=students))
+        history = self._prepare(self._with_earlier(number, students))
         run = CleaningRun(history, self._settings.change(derive_test_map=False), lookups)
         self._cleaned.upsert(number, run.cleaned(), replacing=students)
 
@@ -83,11 +81,17 @@ class CleanedStore:
             state = "finished" if is_finished else "unfinished"
             raise ValueError(f"Delivery {number} cannot follow the {state} delivery {last_begun}.")
 
+    def _with_earlier(self, number: int, keys: DataFrame) -> DataFrame:
+        """A delivery's responses, and the earlier ones that have one of ``keys``, with copies."""
+        return self._responses.changes(number).union(self._responses.read(number, keys))
+
     def _prepare(self, responses: DataFrame) -> ResponseSet:
-        return prepare(responses, self._activities, self._versions)
+        buckets = SittingBuckets.for_rows(responses)
+        loaded = load_responses(responses, buckets=buckets)
+        return prepare(loaded, self._activities, self._versions, buckets=buckets)
 
     def _measure(self, number: int, responses: DataFrame) -> None:
-        prepared = self._prepare(responses)
+        prepared = prepare(responses, self._activities, self._versions)
         lengths = facts.count_items(prepared.answers, prepared.match_on)
         self._lengths.upsert(number, prepared.with_sitting(lengths))
 

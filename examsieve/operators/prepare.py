@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examsieve.functions import canonical_answer
+from examsieve.operators.buckets import NO_BUCKETS, SittingBuckets
 from examsieve.operators.content import lower_item_names
 from examsieve.operators.grouping import attach, derive, flag_listed, summarize, where_filled
 from examsieve.schemas import SITTING, VERSION
@@ -42,12 +43,13 @@ class ResponseSet:
     """Answers and their sittings, kept apart so that sitting columns stay out of large shuffles.
 
     ``sittings`` has one row per ``activity_id``. The set holds the answers that match a sitting on
-    ``match_on``, and the sittings that have such an answer.
+    ``match_on``, and the sittings that have such an answer. The answers lie in ``buckets``.
     """
 
     answers: DataFrame
     sittings: DataFrame
     match_on: Sequence[str] = SITTING
+    buckets: SittingBuckets = NO_BUCKETS
 
     def joined(self) -> DataFrame:
         """Every answer with the columns of its sitting."""
@@ -55,18 +57,22 @@ class ResponseSet:
 
     def with_sitting(self, rows: DataFrame) -> DataFrame:
         """Attach the sitting's columns to answers, or to totals of them."""
-        return attach(rows, self.sittings, self.match_on, match_nulls=True)
+        return self.buckets.attach(rows, self.sittings, self.match_on)
 
 
 def load_responses(
-    responses: DataFrame, required: Sequence[str] = (), *, keep_copies: bool = False
+    responses: DataFrame,
+    required: Sequence[str] = (),
+    *,
+    keep_copies: bool = False,
+    buckets: SittingBuckets = NO_BUCKETS,
 ) -> DataFrame:
     """The distinct rows that have a student, a sitting and all ``required`` columns.
 
     Work that copies cannot affect should ``keep_copies``: that saves shuffling every column.
     """
     complete = where_filled(responses, [*SITTING, *required])
-    return complete if keep_copies else complete.distinct()
+    return complete if keep_copies else buckets.distinct(complete)
 
 
 def load_sittings(activities: DataFrame, columns: Sequence[str] = SITTING_COLUMNS) -> DataFrame:
@@ -96,11 +102,13 @@ def prepare(
     *,
     ordered_types: Sequence[str] = (),
     extra_columns: Sequence[str] = (),
+    buckets: SittingBuckets = NO_BUCKETS,
 ) -> ResponseSet:
     """Canonical answers to known ``versions``, with their points and key, and their sittings.
 
     Choices keep their order for the interaction types in ``ordered_types``. ``extra_columns`` of
-    either input are carried along; one that both have is the sitting's.
+    either input are carried along; one that both have is the sitting's. ``buckets`` are those that
+    the responses were loaded into.
     """
     always = {*SITTING_IN_DATABASE, *ANSWER_COLUMNS, *SITTING_COLUMNS, *VERSION_COLUMNS}
     extra = [name for name in extra_columns if name not in always]
@@ -115,6 +123,7 @@ def prepare(
         ),
         load_sittings(activities, ["history_db_id", *SITTING_COLUMNS, *of_sitting]),
         SITTING_IN_DATABASE,
+        buckets,
     )
 
 

@@ -63,7 +63,7 @@ class KeyedTable:
             changes = changes.unionByName(markers, allowMissingColumns=True)
         self._commit(changes, version, _CHANGES)
         if len(self._live_parts(None)) > self._compact_every:
-            self._commit(self.read().selectExpr("*", "false AS _gone"), version, _SNAPSHOT)
+            self._commit(self._folded().selectExpr("*", "false AS _gone"), version, _SNAPSHOT)
             for path in self.outdated_folders():
                 if own := _OWN_FOLDERS.pop(path, None):
                     own.remove()
@@ -88,17 +88,25 @@ class KeyedTable:
                 rows = rows.where(f"{self._key[0]} IS NULL OR {ranges}")
             rows = attach(rows, keys.distinct(), keys.columns, "left_semi", match_nulls=True)
         if len(parts) > 1:
-            # The oldest part, usually by far the largest, only passes through the join.
-            revisions = rows.where(f"_version > {parts[0][0]}")
-            newest = summarize(revisions, self._key, _newest="max(_version)")
-            rows = attach(rows, newest, self._key, "left", match_nulls=True)
-            rows = rows.where("_newest IS NULL OR _version = _newest")
+            rows = self._current(rows, oldest=parts[0][0])
         return rows.where("NOT _gone").selectExpr(*self.columns)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one committed version wrote."""
         return self._scan([(version, _CHANGES)]).where("NOT _gone").selectExpr(*self.columns)
 
+    def _current(self, rows: DataFrame, oldest: int) -> DataFrame:
+        """Of the rows of several parts, those that count."""
+        # The oldest part, usually by far the largest, only passes through the join.
+        revisions = rows.where(f"_version > {oldest}")
+        newest = summarize(revisions, self._key, _newest="max(_version)")
+        rows = attach(rows, newest, self._key, "left", match_nulls=True)
+        return rows.where("_newest IS NULL OR _version = _newest")
+
+    def _folded(self) -> DataFrame:
+        """The rows of a new snapshot."""
+        return self.read()
+
     def _scan(self, parts: Sequence[tuple[int, str]]) -> DataFrame:
         if not parts:
             return self._spark.createDataFrame([], self._stored).limit(0)
@@ -133,3 +141,17 @@ class KeyedTable:
 
     def _path(self, version: int, kind: str) -> str:
         return files.child(self._folder, f"{version:012d}-{kind}")
+
+
+class GrowingTable(KeyedTable):
+    """A table in which an upsert adds to the rows of its keys, and replaces or removes none.
+
+    Stored rows are neither read nor written again to add others. So a row that comes twice is also
+    read twice, until a snapshot folds its copies.
+    """
+
+    def _current(self, rows: DataFrame, oldest: int) -> DataFrame:
+        return rows
+
+    def _folded(self) -> DataFrame:
+        return self.read().distinct()

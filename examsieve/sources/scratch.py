@@ -38,15 +38,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def stage(
-    frame: DataFrame, label: str, split_by: str | None = None, *, keep: bool = False
+    frame: DataFrame,
+    label: str,
+    split_by: str | None = None,
+    *,
+    keep: bool = False,
+    buckets: tuple[int, str] | None = None,
 ) -> DataFrame:
     """Compute ``frame`` once and return it without its lineage.
 
     It lasts until the enclosing :func:`temporary_stages` ends. Outside one, or if it is to ``keep``
     as a job's result, it lasts for the application. A reader that filters on the integer column
-    ``split_by`` opens only its own files.
+    ``split_by`` opens only its own files. With ``buckets``, a number and the column by which
+    ``frame`` is partitioned into so many, readers join and group on that column without a shuffle.
     """
-    folder, staged = _write(frame, label, split_by)
+    folder, staged = _write(frame, label, split_by, buckets)
     if not keep and (temporary := _TEMPORARY.get()) is not None:
         temporary.append(folder)
     return staged
@@ -93,9 +99,22 @@ def staged_briefly(spark: SparkSession, frame: DataFrame, label: str) -> Iterato
 
 
 def _write(
-    frame: DataFrame, label: str, split_by: str | None = None
+    frame: DataFrame,
+    label: str,
+    split_by: str | None = None,
+    buckets: tuple[int, str] | None = None,
 ) -> tuple[files.OwnFolder, DataFrame]:
-    folder = files.OwnFolder(frame.sparkSession, new_folder(frame.sparkSession, label))
-    frame.write.parquet(folder.path, partitionBy=split_by)
+    spark = frame.sparkSession
+    folder = files.OwnFolder(spark, new_folder(spark, label))
+    if buckets:
+        # Only the catalog can tell a reader of buckets. Dropping an external table keeps its files.
+        name, path = f"examsieve_{uuid.uuid4().hex}", files.full_path(spark, folder.path)
+        writer = frame.write.bucketBy(*buckets).sortBy(buckets[1])
+        writer.saveAsTable(name, "parquet", partitionBy=split_by, path=path, compression="zstd")
+        staged = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+    else:
+        frame.write.parquet(folder.path, partitionBy=split_by)
+        staged = spark.read.schema(frame.schema).parquet(folder.path)
     folder.remove_on_exit()
-    return folder, frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+    return folder, staged
