@@ -198,12 +198,11 @@ def rescore_rationale(
     )
     rows = lower_item_names(loaded).withColumnRenamed("item_score", "extract_score")
     rows = flag_listed(rows, names, ITEM, "is_rationale")
-    matched = attach(rows, logged_scores, match_on, "left", match_nulls=True)
-    return derive(
-        matched.where("is_rationale IS NULL OR rescored").drop("is_rationale"),
-        item_score="if(rescored, item_score, extract_score)",
-        rescored="rescored IS NOT NULL",
-    )
+    # Only the rationale rows go through the join, so the others are not shuffled for it.
+    confirmed = attach(rows.where("is_rationale"), logged_scores, match_on, match_nulls=True)
+    others = rows.where("is_rationale IS NULL")
+    unchanged = derive(others, item_score="extract_score", rescored="false")
+    return unchanged.unionByName(confirmed).drop("is_rationale")
 
 
 def extract_log_mismatches(responses: DataFrame, rebuilt: DataFrame) -> DataFrame:

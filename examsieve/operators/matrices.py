@@ -95,6 +95,12 @@ def gather_cells(
     return summarize(placed, [key], entries=f"sort_array(collect_list({entry}))")
 
 
+def in_key_order(gathered: DataFrame, key: str, value: str) -> DataFrame:
+    """The rows of :func:`gather_cells` sorted by ``key``. Only one ``value`` is moved and kept."""
+    narrow = gathered.selectExpr(key, "entries.place AS place", f"entries.{value} AS {value}")
+    return narrow.orderBy(key).selectExpr(key, f"arrays_zip(place, {value}) AS entries")
+
+
 def spread(
     gathered: DataFrame, key: str, labels: Sequence[str], value: str, absent: str | int
 ) -> DataFrame:

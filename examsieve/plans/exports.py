@@ -83,9 +83,10 @@ def wide_matrices(
     cells = matrices.matrix_cells(cleaned, style, {column: column for column in columns.values()})
     values = {name: f"{column}_cell" for name, column in columns.items()}
     gathered = matrices.gather_cells(cells, "student_id", *ITEM, items, sorted({*values.values()}))
-    rows = stage(gathered, "matrix-rows").orderBy("student_id")
+    staged = stage(gathered, "matrix-rows")
+    rows = {value: matrices.in_key_order(staged, "student_id", value) for value in values.values()}
     return {
-        name: matrices.spread(rows, "student_id", items, value, style.not_seen_code)
+        name: matrices.spread(rows[value], "student_id", items, value, style.not_seen_code)
         for name, value in values.items()
     }
 

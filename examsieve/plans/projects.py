@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from examsieve.concurrency import run_together
 from examsieve.operators import events, lists, matrices, prepare, reports
+from examsieve.operators.buckets import SittingBuckets
 from examsieve.operators.grouping import attach, stack
 from examsieve.plans import exports, steps
 from examsieve.plans.parameters import ProjectParameters, read_parameters
@@ -201,22 +202,24 @@ class ProjectCleaning:
     ) -> None:
         self._tables, self._parameters, self._quarantine = tables, parameters, quarantine
         self._all_cleaned: DataFrame | None = None
+        loading, buckets = parameters.loading, SittingBuckets.for_rows(tables["responses"])
         self._loaded, self.versions, self.order = run_together(
             tables.spark,
             [
-                lambda: stage(steps.loaded_responses(tables, parameters.loading), "loaded"),
+                lambda: buckets.stage(steps.loaded_responses(tables, loading, buckets), "loaded"),
                 lambda: stage(steps.versions(tables), "versions"),
                 lambda: steps.project_item_list(tables, parameters),
             ],
         )
         shown = {*parameters.matrix_columns.values()} & {*RESPONSES.names, *ACTIVITIES.names}
-        extra_columns = sorted({*parameters.loading.extra_columns, *shown})
+        extra_columns = sorted({*loading.extra_columns, *shown})
         self.run = steps.start_run(
             tables,
             parameters.cleaning,
             item_versions=self.versions,
             loaded=self._loaded,
-            loading=replace(parameters.loading, extra_columns=extra_columns),
+            buckets=buckets,
+            loading=replace(loading, extra_columns=extra_columns),
         )
 
     def clean(self) -> DataFrame:

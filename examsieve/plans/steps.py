@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from examsieve.cleaning import PROJECT, CleaningRun, CleaningSettings, Lookups
 from examsieve.cleaning.rules import in_order
 from examsieve.operators import content, lists, prepare
+from examsieve.operators.buckets import NO_BUCKETS, SittingBuckets
 from examsieve.operators.cohort import IS_BANK, Cohort, excluded_enrollments, select_cohort
 from examsieve.operators.events import LogContext, rescore_rationale
-from examsieve.operators.grouping import attach
+from examsieve.operators.grouping import attach, derive
 from examsieve.operators.prepare import ResponseSet
 from examsieve.plans.parameters import Loading, ProjectParameters
 from examsieve.sources.extracts import read_item_list
@@ -40,14 +41,22 @@ def cohort_sittings(tables: Tables, cohort: Cohort | None) -> DataFrame:
     )
 
 
-def loaded_responses(tables: Tables, loading: Loading) -> DataFrame:
+def loaded_responses(
+    tables: Tables, loading: Loading, buckets: SittingBuckets = NO_BUCKETS
+) -> DataFrame:
     """The distinct, complete responses; on request with the log's scores on rationale questions."""
-    loaded = prepare.load_responses(tables["responses"], loading.required_columns)
+    responses, required = tables["responses"], loading.required_columns
     if not loading.rescore_rationale:
-        return loaded
-    return rescore_rationale(
-        loaded, tables["content_info"], tables["item_events"], log_context(tables)
+        return prepare.load_responses(responses, required, buckets=buckets)
+    # Copies go last, which leaves the rows in their buckets. They still have their delivered name
+    # and score then, so rows that differed on delivery stay apart.
+    complete = prepare.load_responses(responses, required, keep_copies=True)
+    named = derive(complete, delivered_name="content_item_name")
+    rescored = rescore_rationale(
+        named, tables["content_info"], tables["item_events"], log_context(tables)
     )
+    as_named = derive(rescored, content_item_name="delivered_name").drop("delivered_name")
+    return content.lower_item_names(buckets.distinct(as_named))
 
 
 def delivered_answers(tables: Tables) -> DataFrame:
@@ -73,11 +82,12 @@ def start_run(
     *,
     item_versions: DataFrame | None = None,
     loaded: DataFrame | None = None,
+    buckets: SittingBuckets = NO_BUCKETS,
     loading: Loading = Loading(),
     scope: Sequence[str] = (),
     keep_answer_text: bool = True,
 ) -> CleaningRun:
-    """Load and prepare the responses, unless they are staged as ``loaded``, and set up a run."""
+    """Load and prepare the responses, unless ``loaded`` into ``buckets``, and set up a run."""
     item_versions = versions(tables) if item_versions is None else item_versions
     responses = prepare.prepare(
         loaded_responses(tables, loading) if loaded is None else loaded,
@@ -85,6 +95,7 @@ def start_run(
         item_versions,
         ordered_types=loading.ordered_types,
         extra_columns=[*loading.extra_columns, *scope],
+        buckets=buckets,
     )
     side_tables = lookups(tables, item_versions, settings, loading)
     return CleaningRun(responses, settings, side_tables, scope, keep_answer_text, loaded is None)

@@ -65,8 +65,9 @@ def read_records(
         return lines.drop("split")
 
     schema = "file string, split long, place long, record string, line_text string"
-    named = stage(map_in_arrow(judged, _name_records, schema, _left_open(splits)), "named-lines")
-    parts = named.where("record IS NOT NULL")
+    named = map_in_arrow(judged, _name_records, schema, _left_open(splits))
+    # Nearly all lines stand alone. They are read again, which spares writing a copy of the file.
+    parts = stage(named.where("record IS NOT NULL"), "record-parts")
     sizes = summarize(parts, ["file", "record"], size="sum(octet_length(line_text) + 1)")
     parts = attach(parts, sizes, ["file", "record"])
     gathered = summarize(

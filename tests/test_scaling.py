@@ -12,6 +12,7 @@ from examsieve.operators.cohort import Cohort
 from examsieve.operators.grouping import attach, flag_listed, summarize
 from examsieve.plans import extraction, keys, project_batch, projects, reports, steps
 from examsieve.sources import files, scratch
+from examsieve.sources.records import read_records
 from examsieve.sources.tables import Tables
 from tests.comparing import rows_of
 
@@ -138,3 +139,9 @@ def test_projects_that_differ_in_their_programs_share_one_scan_of_the_sittings(s
     cohorts = [Cohort(programs=[f"program {n}"]) for n in range(50)]
     plan = plan_of(project_batch.project_members(Tables(spark, data_dir), cohorts))
     assert len(re.findall(r"FileScan parquet \[activity_id", plan)) == 1
+
+
+def test_of_an_extracts_lines_only_those_that_share_a_record_are_staged(spark, tmp_path, staged):
+    (tmp_path / "lines.tsv").write_text("1\tplain\n" * 50 + '2\t"two\nlines"\n')
+    assert read_records(spark, str(tmp_path / "lines.tsv"), 2).count() == 51
+    assert [spark.read.parquet(path).count() for path in staged] == [2]
