@@ -11,6 +11,7 @@ import pytest
 
 from examsieve.expected import statement
 from examsieve.operators import buckets
+from examsieve.plans.project_exports import audit_project_run
 from examsieve.plans.refresh import open_cleaned_store
 from examsieve.sources import files, scratch
 from examsieve.sources.tables import Tables
@@ -30,6 +31,7 @@ def in_two_deliveries(spark, folder):
 # Per job: its function, the SQL of its result, and the shuffles that may carry answers' times.
 JOBS = {
     "deliveries": (in_two_deliveries, "clean_responses", 4),
+    "audit": (audit_project_run, "audit_project_run", 3),
 }
 
 
