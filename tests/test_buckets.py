@@ -12,6 +12,7 @@ import pytest
 from examsieve.expected import statement
 from examsieve.operators import buckets
 from examsieve.plans.project_exports import audit_project_run
+from examsieve.plans.projects import run_project
 from examsieve.plans.refresh import open_cleaned_store
 from examsieve.sources import files, scratch
 from examsieve.sources.tables import Tables
@@ -32,6 +33,7 @@ def in_two_deliveries(spark, folder):
 JOBS = {
     "deliveries": (in_two_deliveries, "clean_responses", 4),
     "audit": (audit_project_run, "audit_project_run", 3),
+    "project": (run_project, "run_project", 3),
 }
 
 
