@@ -59,14 +59,15 @@ def loaded_responses(
     return content.lower_item_names(buckets.distinct(as_named))
 
 
-def delivered_answers(tables: Tables) -> DataFrame:
+def delivered_answers(tables: Tables, buckets: SittingBuckets = NO_BUCKETS) -> DataFrame:
     """The distinct responses as delivered, for rules that are applied without the content."""
-    return prepare.as_delivered(prepare.load_responses(tables["responses"]))
+    return prepare.as_delivered(prepare.load_responses(tables["responses"], buckets=buckets))
 
 
-def delivered_responses(tables: Tables) -> ResponseSet:
+def delivered_responses(tables: Tables, buckets: SittingBuckets = NO_BUCKETS) -> ResponseSet:
     """The :func:`delivered_answers` with their sittings."""
-    return ResponseSet(delivered_answers(tables), prepare.load_sittings(tables["activities"]))
+    sittings = prepare.load_sittings(tables["activities"])
+    return ResponseSet(delivered_answers(tables, buckets), sittings, buckets=buckets)
 
 
 def prepared_with_copies(tables: Tables, item_versions: DataFrame | None = None) -> ResponseSet:
@@ -89,8 +90,10 @@ def start_run(
 ) -> CleaningRun:
     """Load and prepare the responses, unless ``loaded`` into ``buckets``, and set up a run."""
     item_versions = versions(tables) if item_versions is None else item_versions
+    if loaded is None:
+        buckets = SittingBuckets.for_rows(tables["responses"])
     responses = prepare.prepare(
-        loaded_responses(tables, loading) if loaded is None else loaded,
+        loaded_responses(tables, loading, buckets) if loaded is None else loaded,
         tables["activities"],
         item_versions,
         ordered_types=loading.ordered_types,
@@ -120,7 +123,8 @@ def start_bank_run(
 
 def start_section_run(tables: Tables, settings: CleaningSettings) -> CleaningRun:
     """A run over the mapped sections of the responses as delivered, without their content."""
-    return CleaningRun(delivered_responses(tables), settings, lookups(tables, None, settings))
+    responses = delivered_responses(tables, SittingBuckets.for_rows(tables["responses"]))
+    return CleaningRun(responses, settings, lookups(tables, None, settings))
 
 
 def lookups(
