@@ -12,6 +12,7 @@ import pytest
 from examsieve.expected import statement
 from examsieve.operators import buckets
 from examsieve.plans.cleaning import clean_strict_preset
+from examsieve.plans.project_batch import run_project_batch
 from examsieve.plans.project_exports import audit_project_run
 from examsieve.plans.projects import run_project
 from examsieve.plans.refresh import open_cleaned_store
@@ -36,6 +37,7 @@ JOBS = {
     "audit": (audit_project_run, "audit_project_run", 3),
     "project": (run_project, "run_project", 3),
     "strict": (clean_strict_preset, None, 1),
+    "batch": (run_project_batch, "run_project_batch", 4),
 }
 
 
