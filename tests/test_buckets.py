@@ -11,7 +11,7 @@ import pytest
 
 from examsieve.expected import statement
 from examsieve.operators import buckets
-from examsieve.plans.cleaning import clean_strict_preset
+from examsieve.plans.cleaning import clean_responses, clean_strict_preset
 from examsieve.plans.project_batch import run_project_batch
 from examsieve.plans.project_exports import audit_project_run
 from examsieve.plans.projects import run_project
@@ -38,6 +38,7 @@ JOBS = {
     "project": (run_project, "run_project", 3),
     "strict": (clean_strict_preset, None, 1),
     "batch": (run_project_batch, "run_project_batch", 4),
+    "cleaning": (clean_responses, "clean_responses", 2),
 }
 
 
