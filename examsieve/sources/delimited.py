@@ -14,6 +14,9 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A report's part cannot be split for reading. So many cells make some tens of megabytes.
+CELLS_PER_PART = 8_000_000
+
 _READING = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
 _AS_TEXT = {
     T.TimestampNTZType: "string({})",
@@ -24,8 +27,8 @@ _AS_TEXT = {
 def write_delimited(frame: DataFrame, path: str, separator: str = ",") -> None:
     """Write ``frame`` as a folder of part files with headers, replacing an earlier one.
 
-    The parts of a sorted frame are in order when taken by name. A path that holds other files than
-    such parts is refused.
+    A part holds ``CELLS_PER_PART`` at most, and the parts of a sorted frame are in order when taken
+    by name. A path that holds other files than such parts is refused.
     """
     files.require_replaceable(frame.sparkSession, path)
     # Columns go by position, since report headers are data and may differ only in case.
@@ -36,13 +39,18 @@ def write_delimited(frame: DataFrame, path: str, separator: str = ",") -> None:
     ]
     if texts != positions:
         frame = frame.toDF(*positions).selectExpr(*texts).toDF(*frame.columns)
-    frame.write.csv(path, mode="overwrite", sep=separator, header=True, lineSep="\n", **DIALECT)
+    rows = max(CELLS_PER_PART // len(positions), 1)
+    session_rows = int(frame.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    writer = frame.write
+    if not 0 < session_rows < rows:
+        writer = writer.option("maxRecordsPerFile", rows)
+    writer.csv(path, mode="overwrite", sep=separator, header=True, lineSep="\n", **DIALECT)
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read the comma-separated parts that :func:`write_delimited` wrote, by position.
 
-    One task wrote each part, and one reads it. A bad record stops the job.
+    Fields may hold line breaks, so one task reads a whole part. A bad record stops the job.
     """
     reader = spark.read.schema(schema).options(**DIALECT, **_READING)
     return reader.csv(path, header=True, multiLine=True, lineSep="\n")

@@ -11,7 +11,7 @@ import pytest
 from examsieve.concurrency import run_together
 from examsieve.operators.lists import item_order
 from examsieve.schemas import RESPONSES
-from examsieve.sources import extracts, files, scratch
+from examsieve.sources import delimited, extracts, files, scratch
 from examsieve.sources.bundle import Bundle, ReportFolder
 from examsieve.sources.keyed_table import KeyedTable
 from examsieve.sources.lines import parse_lines
@@ -225,3 +225,14 @@ def test_no_table_replaces_files_that_a_person_put_there(spark, tmp_path, own_fi
     with pytest.raises(FileExistsError, match=path.name):
         Bundle(spark, str(tmp_path)).write({"scores": spark.range(1)})
     assert path.read_text() == "mine"
+
+
+def test_a_long_report_is_cut_into_ordered_parts_that_tasks_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "CELLS_PER_PART", 200, raising=False)
+    rows = spark.range(1200, numPartitions=1).selectExpr("id", "concat('a', char(10), id) AS text")
+    folder = ReportFolder(spark, str(tmp_path))
+    folder.write(long=rows)
+    parts = [part.read_text() for part in sorted(tmp_path.glob("long/part-*"))]
+    firsts = [int(part.splitlines()[1].partition(",")[0]) for part in parts]
+    assert firsts == list(range(0, 1200, 100))
+    assert rows_of(folder.read("long")) == rows_of(rows)
