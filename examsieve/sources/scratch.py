@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from examsieve.session import runs_on_one_machine
 from examsieve.sources import files
 
+ROWS_PER_TASK = 1_000_000
+
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 _TEMPORARY: ContextVar[list[files.OwnFolder] | None] = ContextVar("temporary", default=None)
 
 
@@ -86,18 +89,34 @@ class RollingStage:
 
 @contextmanager
 def staged_briefly(spark: SparkSession, frame: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like :func:`stage`, but read back in ``spark`` and removed after the block.
+    """Like :func:`stage`, but read back with the settings of ``spark`` and removed after the block.
 
-    Streams use this, since they would otherwise leave a table behind for every batch.
+    Streams use this, since they would otherwise leave a table behind for every batch. A task reads
+    about ``ROWS_PER_TASK`` at most: picking the latest events sorts all that it reads, and rows
+    take ten times their stored size in memory.
     """
     folder = files.OwnFolder(spark, new_folder(spark, label))
     try:
-        frame.write.parquet(folder.path)
-        yield spark.read.schema(frame.schema).parquet(folder.path)
+        # A row group is never split, so tasks can only be as small as the files allow.
+        frame.write.option("maxRecordsPerFile", ROWS_PER_TASK // 2).parquet(folder.path)
+        rows = spark.read.schema(frame.schema).parquet(folder.path).count()
+        reader = _with_scan_tasks(spark, -(-rows // ROWS_PER_TASK)).read
+        yield reader.schema(frame.schema).parquet(folder.path)
     finally:
         folder.remove()
 
 
+def _with_scan_tasks(spark: SparkSession, tasks: int) -> SparkSession:
+    """The session, or a copy of it, in which a scan is spread over at least so many ``tasks``."""
+    if tasks <= int(spark.conf.get(_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism):
+        return spark
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set(_SCAN_TASKS, tasks)
+    return session
+
+
 def _write(
     frame: DataFrame,
     label: str,
