@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from examsieve.operators.grouping import attach, summarize
 from examsieve.sources.scratch import stage
@@ -50,19 +51,52 @@ class SittingBuckets:
         """Stage the rows in their buckets. They are shuffled only if they are not there yet."""
         return stage(self._spread(rows), label, buckets=(self.count, _KEY) if self.count else None)
 
-    def attach(self, rows: DataFrame, sittings: DataFrame, on: Sequence[str]) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, sittings: DataFrame, on: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
         """Join ``rows`` to a table with few rows per sitting, ``on`` its id and further columns.
 
         Nulls in those further columns match each other.
         """
         if not self.count:
-            return attach(rows, sittings, on, match_nulls=True)
-        aliases = {name: f"_sitting_{name}" for name in on if name != _KEY}
-        lookup = self._spread(sittings.withColumnsRenamed(aliases)).hint("merge")
-        # Written as <=>, these would be join keys, and Spark would shuffle the rows by all of them.
-        same = [f"coalesce({a} = {b}, {a} IS NULL AND {b} IS NULL)" for a, b in aliases.items()]
-        joined = attach(rows, lookup, [_KEY], hot_keys=False)
-        return joined.where(" AND ".join(same) or "true").drop(*aliases.values())
+            return attach(rows, sittings, on, how, match_nulls=True)
+        return self._merge(rows, sittings, on, how, if_null="{} IS NULL AND {} IS NULL")
+
+    def join(
+        self, sittings: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """Like :meth:`attach`, where both sides have few rows per sitting. Nulls match nothing."""
+        if not self.count:
+            return sittings.join(facts, list(on), how)
+        return self._merge(sittings, facts, on, how, if_null="false")
+
+    def flag(
+        self, sittings: DataFrame, reads: Sequence[str], add_flags: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Give staged ``sittings`` the flags that ``add_flags`` finds by joins on other keys.
+
+        Only the distinct values of the columns that it ``reads``, the id among them, leave the
+        buckets, and only flagged ones come back. So a flag that does not hold may be null.
+        """
+        if not self.count:
+            return add_flags(sittings)
+        flagged = add_flags(sittings.select(*reads).distinct())
+        is_flagged = " OR ".join(flagged.drop(*reads).columns)
+        if not is_flagged:
+            return sittings
+        return self.attach(sittings, flagged.where(is_flagged), reads, "left")
+
+    def _merge(
+        self, rows: DataFrame, sittings: DataFrame, on: Sequence[str], how: str, if_null: str
+    ) -> DataFrame:
+        aliases = {name: f"_sitting_{name}" for name in on}
+        lookup = self._spread(sittings).withColumnsRenamed(aliases).hint("merge")
+        # Plain equalities would be join keys, and Spark would shuffle the rows by all of them.
+        same = [
+            f"{a} = {b}" if a == _KEY else f"coalesce({a} = {b}, {if_null.format(a, b)})"
+            for a, b in aliases.items()
+        ]
+        return rows.join(lookup, F.expr(" AND ".join(same)), how).drop(*aliases.values())
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.count, _KEY) if self.count else rows

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import partial
 
@@ -73,13 +73,22 @@ def exam(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, exam, small_buckets):
+def shuffled() -> dict[object, list[set[str]]]:
+    """The columns of every shuffle of each job's function, as ``outcomes`` records them."""
+    return defaultdict(list)
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, exam, small_buckets, shuffled):
     """Each job's result and shuffles of answers, when items can be broadcast and sittings not."""
     moves, writer_class = Counter(), type(spark.range(1).write)
+    job_of = {}
 
     def count_moves(rows) -> None:
         plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
         moves.update([id(rows.sparkSession)] * len(re.findall(r"\) Exchange\n.*ds_used#", plan)))
+        for columns in re.findall(r"\) Exchange\n(.*)", plan):
+            shuffled[job_of.get(id(rows.sparkSession))].append(set(re.findall(r"(\w+)#", columns)))
 
     def counting(write):
         def counted(writer, *arguments, **options):
@@ -89,6 +98,7 @@ def outcomes(spark, exam, small_buckets):
         return counted
 
     def run(job, session):
+        job_of[id(session)] = job
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", "12k")
         count_moves(result := job(session, exam))
         return result.toArrow(), moves[id(session)]
@@ -112,6 +122,14 @@ def test_a_job_gives_its_rows_and_rarely_shuffles_answers(spark, outcomes, exam,
         assert rows_of(result) == rows_of(job(spark, exam))
 
 
+@pytest.mark.parametrize("name", ["audit", "project", "batch", "cleaning"])
+def test_the_facts_of_sittings_never_leave_their_buckets(outcomes, shuffled, name):
+    outcomes[name].result()
+    moved = set().union(*shuffled[JOBS[name][0]])
+    assert "activity_id" in moved
+    assert not moved & {"has_duplicate_item", "screened_at", "last_row_dropped_at"}
+
+
 @pytest.mark.parametrize(
     "rows, sitting_id, has_buckets",
     [(90_000, "id DIV 9", True), (90_000, "if(id % 3 = 0, id, 0)", False), (900, "id", False)],
