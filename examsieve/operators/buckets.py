@@ -52,14 +52,20 @@ class SittingBuckets:
         return stage(self._spread(rows), label, buckets=(self.count, _KEY) if self.count else None)
 
     def attach(
-        self, rows: DataFrame, sittings: DataFrame, on: Sequence[str], how: str = "inner"
+        self,
+        rows: DataFrame,
+        sittings: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        *,
+        hot_keys: bool = True,
     ) -> DataFrame:
         """Join ``rows`` to a table with few rows per sitting, ``on`` its id and further columns.
 
-        Nulls in those further columns match each other.
+        Nulls in those further columns match each other. ``hot_keys`` matters only without buckets.
         """
         if not self.count:
-            return attach(rows, sittings, on, how, match_nulls=True)
+            return attach(rows, sittings, on, how, match_nulls=True, hot_keys=hot_keys)
         return self._merge(rows, sittings, on, how, if_null="{} IS NULL AND {} IS NULL")
 
     def join(

@@ -81,6 +81,13 @@ def load_sittings(activities: DataFrame, columns: Sequence[str] = SITTING_COLUMN
     return conformed.selectExpr(*SITTING, *columns).distinct()
 
 
+def without_unused_columns(loaded: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """The columns that :func:`prepare` reads. The others only serve to tell copies apart."""
+    read = [*SITTING_IN_DATABASE, *ANSWER_COLUMNS, "raw_response", "interaction_type"]
+    read += map(str.lower, extra_columns)
+    return loaded.drop(*(name for name in loaded.columns if name.lower() not in read))
+
+
 def as_delivered(loaded: DataFrame) -> DataFrame:
     """Loaded responses in the columns that the rules expect, with answers spelled as given."""
     return _conform(loaded, "raw_response").selectExpr(*SITTING, *ANSWER_COLUMNS, "attempted")
@@ -127,15 +134,20 @@ def prepare(
     )
 
 
-def join_row_counts(loaded: DataFrame, activities: DataFrame, versions: DataFrame) -> DataFrame:
+def join_row_counts(
+    loaded: DataFrame,
+    activities: DataFrame,
+    versions: DataFrame,
+    buckets: SittingBuckets = NO_BUCKETS,
+) -> DataFrame:
     """The number of responses before and after each of the two joins of :func:`prepare`."""
     flagged = flag_listed(lower_item_names(loaded), versions, VERSION, "has_version")
     per_sitting = summarize(
         flagged, SITTING_IN_DATABASE, answers="count(*)", known="count(has_version)"
     )
-    sittings = activities.selectExpr(*SITTING_IN_DATABASE, "true AS has_sitting").distinct()
-    matched = attach(
-        per_sitting, sittings, SITTING_IN_DATABASE, "left", match_nulls=True, hot_keys=False
+    sittings = activities.selectExpr(*SITTING_IN_DATABASE, "true AS has_sitting")
+    matched = buckets.attach(
+        per_sitting, buckets.distinct(sittings), SITTING_IN_DATABASE, "left", hot_keys=False
     )
     totals = summarize(
         matched,

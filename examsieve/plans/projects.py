@@ -194,7 +194,7 @@ class Project:
 class ProjectCleaning:
     """A project's second stage: one cleaning run, limited to the item list, and its reports.
 
-    The responses are staged twice: as loaded, and as cleaned.
+    The responses are staged twice, in the same buckets: as loaded, and as cleaned.
     """
 
     def __init__(
@@ -203,16 +203,22 @@ class ProjectCleaning:
         self._tables, self._parameters, self._quarantine = tables, parameters, quarantine
         self._all_cleaned: DataFrame | None = None
         loading, buckets = parameters.loading, SittingBuckets.for_rows(tables["responses"])
+        self._buckets = buckets
+        shown = {*parameters.matrix_columns.values()} & {*RESPONSES.names, *ACTIVITIES.names}
+        extra_columns = sorted({*loading.extra_columns, *shown})
+
+        def load() -> DataFrame:
+            loaded = steps.loaded_responses(tables, loading, buckets)
+            return buckets.stage(prepare.without_unused_columns(loaded, extra_columns), "loaded")
+
         self._loaded, self.versions, self.order = run_together(
             tables.spark,
             [
-                lambda: buckets.stage(steps.loaded_responses(tables, loading, buckets), "loaded"),
+                load,
                 lambda: stage(steps.versions(tables), "versions"),
                 lambda: steps.project_item_list(tables, parameters),
             ],
         )
-        shown = {*parameters.matrix_columns.values()} & {*RESPONSES.names, *ACTIVITIES.names}
-        extra_columns = sorted({*loading.extra_columns, *shown})
         self.run = steps.start_run(
             tables,
             parameters.cleaning,
@@ -225,7 +231,7 @@ class ProjectCleaning:
     def clean(self) -> DataFrame:
         """The cleaned responses to listed items. The first call does the work."""
         if self._all_cleaned is None:
-            self._all_cleaned = stage(self.run.cleaned(), "cleaned")
+            self._all_cleaned = self._buckets.stage(self.run.cleaned(), "cleaned")
         return lists.restrict_to_items(self._all_cleaned, self.order)
 
     @cached_property
@@ -260,8 +266,9 @@ class ProjectCleaning:
     def losses(self) -> dict[str, DataFrame]:
         """What was lost ahead of the rules: in the files, in the joins and for lack of content."""
         activities, content = self._tables["activities"], self._tables["content_info"]
+        counts = prepare.join_row_counts(self._loaded, activities, self.versions, self._buckets)
         return {
-            "join_row_counts": prepare.join_row_counts(self._loaded, activities, self.versions),
+            "join_row_counts": counts,
             "unmatched_content": prepare.reconcile_content(self._loaded, content),
             **({} if self._quarantine is None else {"quarantined_lines": self._quarantine}),
         }

@@ -10,11 +10,12 @@ from functools import partial
 import pytest
 
 from examsieve.expected import statement
-from examsieve.operators import buckets
+from examsieve.operators import buckets, prepare, reports
 from examsieve.plans.cleaning import clean_responses, clean_strict_preset
+from examsieve.plans.parameters import Loading, ProjectParameters
 from examsieve.plans.project_batch import run_project_batch
 from examsieve.plans.project_exports import audit_project_run
-from examsieve.plans.projects import run_project
+from examsieve.plans.projects import ProjectCleaning, run_project
 from examsieve.plans.refresh import open_cleaned_store
 from examsieve.sources import files, scratch
 from examsieve.sources.tables import Tables
@@ -130,6 +131,18 @@ def test_the_facts_of_sittings_never_leave_their_buckets(outcomes, shuffled, nam
     assert not moved & {"has_duplicate_item", "screened_at", "last_row_dropped_at"}
 
 
+def test_a_project_stages_only_what_it_reads_and_totals_sittings_in_place(spark, exam):
+    tables, loading = Tables(spark, exam), Loading(extra_columns=["is_reviewed"])
+    cleaning = ProjectCleaning(tables, ProjectParameters("all", loading=loading))
+    optional = {"is_reviewed", "item_submitted_timestamp", "milliseconds_review_total"}
+    assert optional & set(cleaning._loaded.columns) == {"is_reviewed"}
+    totals = reports.activity_summary(cleaning.clean())
+    assert "Exchange" not in totals._jdf.queryExecution().executedPlan().toString()
+    loaded = prepare.load_responses(tables["responses"])
+    plain = prepare.join_row_counts(loaded, tables["activities"], cleaning.versions)
+    assert rows_of(cleaning.losses()["join_row_counts"]) == rows_of(plain)
+
+
 @pytest.mark.parametrize(
     "rows, sitting_id, has_buckets",
     [(90_000, "id DIV 9", True), (90_000, "if(id % 3 = 0, id, 0)", False), (900, "id", False)],
