@@ -66,10 +66,13 @@ def select_cohort(
     products: DataFrame,
     contacts: DataFrame | None,
     cohort: Cohort,
+    *,
+    keep_copies: bool = False,
 ) -> DataFrame:
     """The distinct ``activities`` rows of the cohort, each with its buyer's ``person_id``.
 
-    A cohort that includes test accounts needs no ``contacts``.
+    A cohort that includes test accounts needs no ``contacts``. Work that removes copies later
+    should ``keep_copies``, which saves a shuffle.
     """
     offered = _among(products, program_short_name=cohort.programs, product_id=cohort.product_ids)
     chosen = _among(enrollments, enrollment_id=cohort.enrollment_ids)
@@ -77,8 +80,9 @@ def select_cohort(
     if not cohort.include_test_accounts:
         people = non_test_accounts(contacts, cohort.test_domains)
         bought = attach(bought, people, ["person_id"], "left_semi")
+    sittings = _filter_sittings(activities, cohort)
     return attach(
-        _filter_sittings(activities, cohort).distinct(),
+        sittings if keep_copies else sittings.distinct(),
         bought.selectExpr("enrollment_id", "person_id"),
         ["enrollment_id"],
     )

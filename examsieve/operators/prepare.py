@@ -75,10 +75,14 @@ def load_responses(
     return complete if keep_copies else buckets.distinct(complete)
 
 
-def load_sittings(activities: DataFrame, columns: Sequence[str] = SITTING_COLUMNS) -> DataFrame:
+def load_sittings(
+    activities: DataFrame,
+    columns: Sequence[str] = SITTING_COLUMNS,
+    buckets: SittingBuckets = NO_BUCKETS,
+) -> DataFrame:
     """One row per sitting, with its student and ``columns``. A missing enrollment becomes 0."""
     conformed = derive(activities, enrollment_id="coalesce(enrollment_id, 0)")
-    return conformed.selectExpr(*SITTING, *columns).distinct()
+    return buckets.distinct(conformed.selectExpr(*SITTING, *columns))
 
 
 def without_unused_columns(loaded: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
@@ -128,7 +132,7 @@ def prepare(
             versions.selectExpr(*VERSION, *VERSION_COLUMNS),
             VERSION,
         ),
-        load_sittings(activities, ["history_db_id", *SITTING_COLUMNS, *of_sitting]),
+        load_sittings(activities, ["history_db_id", *SITTING_COLUMNS, *of_sitting], buckets),
         SITTING_IN_DATABASE,
         buckets,
     )

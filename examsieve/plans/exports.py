@@ -24,8 +24,8 @@ def item_list_effect(cleaned: DataFrame, order: DataFrame | None) -> DataFrame:
     return before_and_after(flag_listed(cleaned, order, ITEM, "is_listed"), "is_listed")
 
 
-def in_display_order(cleaned: DataFrame, loading: Loading = Loading()) -> DataFrame:
-    """Cleaned responses as they are exported: by student, sitting and display position.
+def exported_columns(cleaned: DataFrame, loading: Loading = Loading()) -> list[str]:
+    """The columns of cleaned responses that are exported.
 
     The fixed columns come first, then the requested ones, then any scores of banks and sections.
     """
@@ -33,10 +33,14 @@ def in_display_order(cleaned: DataFrame, loading: Loading = Loading()) -> DataFr
     wanted = [*CLEANED_RESPONSES.names, *requested]
     if "overall_correct" in cleaned.columns:
         wanted += SCORED_RESPONSES.names
-    columns = [name for name in dict.fromkeys(wanted) if name in cleaned.columns]
+    return [name for name in dict.fromkeys(wanted) if name in cleaned.columns]
+
+
+def in_display_order(cleaned: DataFrame, loading: Loading = Loading()) -> DataFrame:
+    """Cleaned responses as they are exported: by student, sitting and display position."""
     # The last two keys let the sort spread even a single huge sitting over many tasks.
     order = [*SITTING, "item_section_position", "item_position", "content_item_id"]
-    return cleaned.selectExpr(*columns).orderBy(*order)
+    return cleaned.selectExpr(*exported_columns(cleaned, loading)).orderBy(*order)
 
 
 def in_ledger_order(rejects: DataFrame) -> DataFrame:

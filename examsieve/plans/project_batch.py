@@ -106,6 +106,7 @@ def project_members(tables: Tables, cohorts: Sequence[Cohort | None]) -> DataFra
     """The sittings of each cohort, with its place in ``cohorts`` as ``project_no``.
 
     Cohorts that differ only in their programs are selected together, however many they are.
+    Copies of a sitting stay, since preparing the responses removes them.
     """
 
     def but_for_programs(cohort: Cohort | None) -> Hashable:
@@ -115,7 +116,7 @@ def project_members(tables: Tables, cohorts: Sequence[Cohort | None]) -> DataFra
     for numbers in _grouped(cohorts, but_for_programs):
         cohort = cohorts[numbers[0]]
         if not (cohort and cohort.programs):
-            sittings = steps.cohort_sittings(tables, cohort)
+            sittings = steps.cohort_sittings(tables, cohort, keep_copies=True)
             members.append(derive(sittings, project_no=F.explode(F.lit(numbers))))
             continue
         pairs = [(name, number) for number in numbers for name in set(cohorts[number].programs)]
@@ -123,8 +124,10 @@ def project_members(tables: Tables, cohorts: Sequence[Cohort | None]) -> DataFra
         programs = tables.spark.createDataFrame(pa.table(list(zip(*pairs)), schema=columns))
         products = tables["products"].join(programs, "program_short_name")
         bought = attach(tables["enrollments"], products, ["product_id"])
-        sittings = steps.cohort_sittings(tables, replace(cohort, programs=()))
-        members.append(attach(sittings, bought["enrollment_id", "project_no"], ["enrollment_id"]))
+        # Staged, so that Spark knows their size in time to spare the sittings a shuffle.
+        bought = stage(bought["enrollment_id", "project_no"], "project-enrollments")
+        sittings = steps.cohort_sittings(tables, replace(cohort, programs=()), keep_copies=True)
+        members.append(attach(sittings, bought, ["enrollment_id"]))
     return stack(members)
 
 
@@ -171,7 +174,8 @@ class _SharedRun:
         )
         cleaned = run.cleaned()
         items = reports.item_statistics(cleaned, versions, run.scope)
-        outputs = [cleaned, run.funnel(), run.rejects(), items]
+        columns = exports.exported_columns(cleaned, projects[0].loading)
+        outputs = [cleaned.selectExpr(*run.scope, *columns), run.funnel(), run.rejects(), items]
         stages = [partial(stage, o, "by-project", "project_no", keep=o is items) for o in outputs]
         self._outputs = run_together(tables.spark, stages)
         self._by_list = _grouped(projects, lambda each: (each.item_list, each.item_list_file))

@@ -31,13 +31,22 @@ def log_context(tables: Tables) -> LogContext:
     return LogContext.of(tables["activities"], tables["activity_events"], tables["item_catalogue"])
 
 
-def cohort_sittings(tables: Tables, cohort: Cohort | None) -> DataFrame:
-    """The distinct sittings of a cohort; without one, all sittings."""
+def cohort_sittings(
+    tables: Tables, cohort: Cohort | None, *, keep_copies: bool = False
+) -> DataFrame:
+    """The sittings of a cohort, distinct unless to ``keep_copies``; without one, all sittings."""
+    activities = tables["activities"]
     if cohort is None:
-        return tables["activities"].distinct().selectExpr("*", "bigint(NULL) AS person_id")
+        sittings = activities if keep_copies else activities.distinct()
+        return sittings.selectExpr("*", "bigint(NULL) AS person_id")
     contacts = None if cohort.include_test_accounts else tables["contacts"]
     return select_cohort(
-        tables["activities"], tables["enrollments"], tables["products"], contacts, cohort
+        activities,
+        tables["enrollments"],
+        tables["products"],
+        contacts,
+        cohort,
+        keep_copies=keep_copies,
     )
 
 
@@ -66,7 +75,7 @@ def delivered_answers(tables: Tables, buckets: SittingBuckets = NO_BUCKETS) -> D
 
 def delivered_responses(tables: Tables, buckets: SittingBuckets = NO_BUCKETS) -> ResponseSet:
     """The :func:`delivered_answers` with their sittings."""
-    sittings = prepare.load_sittings(tables["activities"])
+    sittings = prepare.load_sittings(tables["activities"], buckets=buckets)
     return ResponseSet(delivered_answers(tables, buckets), sittings, buckets=buckets)
 
 

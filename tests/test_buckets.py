@@ -143,6 +143,11 @@ def test_a_project_stages_only_what_it_reads_and_totals_sittings_in_place(spark,
     assert rows_of(cleaning.losses()["join_row_counts"]) == rows_of(plain)
 
 
+def test_a_batch_shuffles_the_described_sittings_once(outcomes, shuffled):
+    outcomes["batch"].result()
+    assert sum("tutor_mode" in columns for columns in shuffled[run_project_batch]) == 1
+
+
 @pytest.mark.parametrize(
     "rows, sitting_id, has_buckets",
     [(90_000, "id DIV 9", True), (90_000, "if(id % 3 = 0, id, 0)", False), (900, "id", False)],
