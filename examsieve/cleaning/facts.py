@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from examsieve.cleaning.rules import IS_DELETED, STAGED_ITEM_ID
+from examsieve.operators.buckets import SittingBuckets
 from examsieve.operators.grouping import attach, summarize
 from examsieve.schemas import ITEM, SITTING
 from examsieve.sources.scratch import stage
@@ -14,6 +15,7 @@ from examsieve.sources.scratch import stage
 # Times are summed as doubles, so that a nonsensical one cannot overflow.
 _MILLISECONDS = "double(coalesce(milliseconds_used, 0))"
 _PER_MINUTE = 60_000
+_VERSION_BIT = "shiftleft(1L, pmod(hash(content_item_id), 64))"
 
 
 def minutes_measures(counted: str = "true") -> dict[str, str]:
@@ -108,6 +110,22 @@ def flag_repeats(rows: DataFrame, among: str = "true", scope: Sequence[str] = ()
     return exposures.flag_later(rows, stage(exposures.firsts(rows), "first-exposures"), "is_repeat")
 
 
+def repeat_masks(answers: DataFrame, sittings: DataFrame) -> DataFrame:
+    """The sittings of students who met a version twice, with a ``repeat_mask`` of those versions.
+
+    A mask is one number however much a student repeats, so versions may share a bit.
+    """
+    met = summarize(answers, ["student_id", "content_item_id"], times="count(*)")
+    masks = summarize(met.where("times > 1"), ["student_id"], repeat_mask=f"bit_or({_VERSION_BIT})")
+    return attach(sittings.selectExpr(*SITTING).distinct(), masks, ["student_id"])
+
+
+def possible_repeats(rows: DataFrame, masks: DataFrame, buckets: SittingBuckets) -> DataFrame:
+    """Every answer to a version that its student met twice, and the few that share such a bit."""
+    masked = buckets.attach(rows, masks, SITTING)
+    return masked.where(f"(repeat_mask & {_VERSION_BIT}) != 0").drop("repeat_mask")
+
+
 def repeats_by_sitting(
     answers: DataFrame, dated: DataFrame, among: str, scope: Sequence[str] = ()
 ) -> DataFrame:

@@ -208,8 +208,13 @@ class CleaningRun:
         sittings = self._screened.withColumnRenamed("dropped_at", "screened_at")
         if not self._finds_repeats:
             return sittings
-        dated, among = self._before_repeats(sittings), self.chain.reaches("repeat")
-        repeats = facts.repeats_by_sitting(self._answers, dated, among, self.scope)
+        answers, dated = self._answers, self._before_repeats(sittings)
+        if self._buckets.count:
+            # Most answers are a student's only one to their version, and can stay where they lie.
+            masks = self._buckets.stage(facts.repeat_masks(answers, sittings), "repeat-masks")
+            answers = facts.possible_repeats(answers, masks, self._buckets)
+            dated = facts.possible_repeats(dated, masks, self._buckets)
+        repeats = facts.repeats_by_sitting(answers, dated, self.chain.reaches("repeat"), self.scope)
         sittings = self._buckets.join(sittings, repeats, [*self.scope, *SITTING], "left")
         return self._buckets.stage(sittings, "repeats")
 

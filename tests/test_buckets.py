@@ -9,8 +9,10 @@ from functools import partial
 
 import pytest
 
+from examsieve.cleaning import PRESETS, facts
 from examsieve.expected import statement
 from examsieve.operators import buckets, prepare, reports
+from examsieve.plans import steps
 from examsieve.plans.cleaning import clean_responses, clean_strict_preset
 from examsieve.plans.parameters import Loading, ProjectParameters
 from examsieve.plans.project_batch import run_project_batch
@@ -148,6 +150,41 @@ def test_a_batch_shuffles_the_described_sittings_once(outcomes, shuffled):
     assert sum("tutor_mode" in columns for columns in shuffled[run_project_batch]) == 1
 
 
+def test_only_possible_repeats_are_searched_for_first_exposures(spark, exam, monkeypatch):
+    students, search = [], facts.repeats_by_sitting
+
+    def recording(rows, dated, *arguments):
+        students.extend(each.select("student_id").distinct().count() for each in (rows, dated))
+        return search(rows, dated, *arguments)
+
+    monkeypatch.setattr(facts, "repeats_by_sitting", recording)
+    steps.start_run(Tables(spark, exam)).recoded_rows()
+    # Of the 5,000 students, 1,000 sat twice.
+    assert len(students) == 2 and all(900 < count <= 1000 for count in students)
+
+
+def test_no_repeat_is_lost_when_versions_share_a_bit(spark):
+    versions = [None, *range(-100, 100)]
+    again = [(1, 11, version) for version in versions[::25]] + [(2, 20, 7), (2, 20, 7)]
+    once = [(student, 10 * student, version) for student in (1, 3) for version in versions]
+    rows = frame(spark, "student_id long, activity_id long, content_item_id long", once + again)
+    found = facts.possible_repeats(rows, facts.repeat_masks(rows, rows), buckets.SittingBuckets(3))
+    kept = Counter(map(tuple, found.collect()))
+    assert kept >= Counter(again + [(1, 10, version) for version in versions[::25]])
+    assert kept.total() < len(versions) / 2
+
+
+@pytest.mark.parametrize("preset", ["strict", "sections"])
+def test_buckets_change_no_verdict_on_rough_tables(spark, data_dir, preset, monkeypatch):
+    start = steps.start_section_run if PRESETS[preset].by_section else steps.start_run
+    settings = PRESETS[preset].change(rules={*PRESETS[preset].rules, "section_over_time"})
+    plain = start(Tables(spark, data_dir), settings)
+    monkeypatch.setattr(buckets.SittingBuckets, "for_rows", lambda rows: buckets.SittingBuckets(3))
+    bucketed = start(Tables(spark, data_dir), settings)
+    done = in_background({"plain": plain.sittings, "bucketed": bucketed.sittings})
+    assert rows_of(done["bucketed"].result()) == rows_of(done["plain"].result()) != []
+
+
 @pytest.mark.parametrize(
     "rows, sitting_id, has_buckets",
     [(90_000, "id DIV 9", True), (90_000, "if(id % 3 = 0, id, 0)", False), (900, "id", False)],
